@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchform.columns import (
     CLASS_CODES,
+    FEATURES,
     FILE_ROW,
     KEY_SIGNALS,
     MATCH_FIELDS,
@@ -25,11 +26,14 @@ from matchform.operators.model_table import feature_matrix, model_table
 from matchform.operators.rows import named, stack
 from matchform.operators.sampling import sample_exact
 from matchform.sources.outputs import Outputs
+from matchform.sources.raw_folder import read_files
 from matchform.sources.scratch import materialize
-from matchform.sources.season_csv import OTHER_FIELDS
+from matchform.sources.season_csv import header_names
 
 PREVIEW_COLUMNS = ("division", "kickoff", "home_team", "away_team", "ftr", "y_ftr")
 
+_ADDED_COLUMNS = ("source_file", "kickoff", "y_ftr", *FEATURES)
+
 
 def write_model_table(raw_folder: str, outputs: Outputs) -> DataFrame:
     """Write the loaded `matches` and the `model_table`, which keeps all their columns."""
@@ -52,7 +56,7 @@ def explore(raw_folder: str, outputs: Outputs) -> DataFrame:
     def line(section: str, item: Column | str, figure: Column | int):
         return {"section": section, "item": item, "figure": F.lit(figure).cast("double")}
 
-    n_columns = len(table.drop("row_no", OTHER_FIELDS).columns)
+    n_columns = header_names(read_files(outputs.spark, raw_folder)).count() + len(_ADDED_COLUMNS)
     outcome, pair = F.col("y_ftr"), F.concat_ws("|", "feature_x", "feature_y")
     shape = [line("shape", "rows", F.col("count")), line("shape", "columns", n_columns)]
     balance = [

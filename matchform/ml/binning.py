@@ -36,23 +36,43 @@ class _CellCounts:
 
     def cuts(self, max_bins: int) -> np.ndarray:
         """The last cell of every bin but the highest."""
-        if len(self.cells) <= max_bins:
-            return self.cells[:-1]
+        if len(self.cells) < 2:
+            return self.cells[:0]
         ranks = self.counts.sum() * np.arange(1, max_bins) / max_bins
         last_cells = np.searchsorted(np.cumsum(self.counts), ranks)
         return self.cells[np.unique(np.minimum(last_cells, len(self.cells) - 2))]
 
 
+@dataclass(frozen=True)
+class BinnedRows:
+    """Rows as trees see them: an array of bin numbers per feature, and numbered divisions."""
+
+    bins: np.ndarray
+    division_codes: np.ndarray
+    code_of_division: dict[int, int]
+
+    @classmethod
+    def of(cls, bins: np.ndarray, division_keys: np.ndarray) -> "BinnedRows":
+        keys, codes = np.unique(division_keys, return_inverse=True)
+        return cls(
+            bins=np.ascontiguousarray(bins.T),
+            division_codes=codes.astype(np.min_scalar_type(len(keys))),
+            code_of_division={key: code for code, key in enumerate(keys.tolist())},
+        )
+
+    def __getitem__(self, which: slice) -> "BinnedRows":
+        return BinnedRows(self.bins[:, which], self.division_codes[which], self.code_of_division)
+
+    def __len__(self) -> int:
+        return len(self.division_codes)
+
+
 @dataclass(frozen=True)
 class Bins:
     """For each feature, the ascending cuts between its bins."""
 
     cuts: list[np.ndarray]
 
-    @property
-    def sizes(self) -> list[int]:
-        return [len(cuts) + 1 for cuts in self.cuts]
-
     def apply(self, features: np.ndarray) -> np.ndarray:
         """Each value's bin number."""
         numbers = [np.searchsorted(cuts, _cells(v)) for cuts, v in zip(self.cuts, features.T)]

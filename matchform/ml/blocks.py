@@ -21,7 +21,7 @@ from matchform.sources.scratch import enable_checkpoints
 
 # No process adds up many more partial sums than this; larger passes reduce in several levels.
 _FAN_IN = 32
-_UPDATES_PER_CHECKPOINT = 8
+_UPDATES_PER_CHECKPOINT = 10
 
 
 def _merge(add: Callable[[Any, Any], Any], left: Any, right: Any) -> Any:
@@ -97,15 +97,16 @@ class Blocks:
     ) -> "Blocks":
         """Split every block into a piece per group, and merge the pieces into one-group blocks.
 
-        The number of tasks stays the same, but each now serves few groups and so returns few
-        partial sums.
+        A task then serves one or two groups, and so returns few partial sums.
         """
-        tasks = self._rdd.getNumPartitions()
+        sources = self._rdd.getNumPartitions()
+        tasks = max(sources, len(groups))
 
         def deal(index: int, blocks: Iterable) -> Iterator:
             for block in blocks:
                 for group, piece in split(block).items():
-                    yield (groups.index(group) * tasks + index) // len(groups), (group, piece)
+                    place = groups.index(group) * sources + index
+                    yield place * tasks // (len(groups) * sources), (group, piece)
 
         def gather(dealt: Iterable) -> Iterator:
             pieces: dict[int, list] = {}

@@ -7,10 +7,12 @@ The upper splits of a tree are then chosen a few rounds early, but its last spli
 leaf values come from exact gradients. `overlap=False` gives the strict order.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, pairwise
+from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +23,24 @@ from matchform.columns import CLASS_CODES, PROBABILITIES, SEED
 from matchform.functions.outcomes import likeliest_class
 from matchform.ml.arrays import N_CLASSES, indicators, log_softmax, reseed, softmax
 from matchform.ml.base import Classifier, OutcomeModel, unpack
-from matchform.ml.binning import Bins, learn_bins
+from matchform.ml.binning import BinnedRows, Bins, learn_bins
 from matchform.ml.blocks import Blocks
 from matchform.ml.training import FIT, LOCAL, Block, Rows, TrainingSet, division_key
-from matchform.ml.trees import DIVISION, SplitRule, Splits, Tree, histogram
+from matchform.ml.trees import (
+    DIVISION,
+    MAX_PACKED_ROWS,
+    Histograms,
+    SplitRule,
+    Splits,
+    Sums,
+    Tree,
+    pack,
+)
 from matchform.operators import metrics
 
-# Gradients are whole multiples of this, so that their sums are exact in any order and the trees
-# are the same on any cluster.
-_GRADIENT_UNIT = 2.0**-14
 # Cached scores are brought up to date once they lag by so many rounds; until then each pass
 # applies the missing trees itself.
-_MAX_SCORE_LAG = 12
+_MAX_SCORE_LAG = 8
 
 Round = Sequence[Tree]
 
@@ -46,10 +54,10 @@ class Forest:
 
     def staged_scores(self, features: np.ndarray, division_keys: np.ndarray) -> Iterator[np.ndarray]:
         """The class scores after each round, as one array that is updated in place."""
-        binned = np.ascontiguousarray(self.bins.apply(features).T)
+        binned = BinnedRows.of(self.bins.apply(features), division_keys)
         scores = np.zeros((N_CLASSES, len(features)))
         for trees in self.rounds:
-            yield _add_rounds(scores, [trees], binned, division_keys)
+            yield _add_rounds(scores, [trees], binned)
 
     def probabilities(self, features: np.ndarray, division_keys: np.ndarray) -> np.ndarray:
         *_, scores = self.staged_scores(features, division_keys)
@@ -118,7 +126,8 @@ class BoostedTrees(Classifier):
 
     def train(self, training: TrainingSet) -> BoostedModel:
         bins = learn_bins(training, self.max_bins)
-        layouts = {fit: _Layout(bins[fit].sizes, training.shared_keys) for fit in bins}
+        growers = {fit: _Grower(self, bins[fit], training.shared_keys) for fit in bins}
+        spans = {fit: grower.spans for fit, grower in growers.items()}
 
         def split(block: Block) -> dict[int, Rows]:
             return {
@@ -127,12 +136,11 @@ class BoostedTrees(Classifier):
             }
 
         def merge(fit: int, parts: list[Rows]) -> _Shard:
-            return _Shard.of(fit, Rows.concatenate(parts), layouts[fit].spans)
+            return _Shard.of(fit, Rows.concatenate(parts), spans[fit])
 
-        growers = {fit: _Grower(self, layout) for fit, layout in layouts.items()}
         with training.blocks.regroup(training.fits, split, merge) as shards:
-            while not all(grower.is_done for grower in growers.values()):
-                self._grow_one_level(shards, growers, training.has_local_divisions)
+            while any(len(grower.rounds) < self.n_rounds for grower in growers.values()):
+                _grow_one_level(shards, growers, training.has_local_divisions)
         forests = {fit: Forest(bins[fit], grower.rounds) for fit, grower in growers.items()}
         return BoostedModel(training.features, forests)
 
@@ -140,56 +148,38 @@ class BoostedTrees(Classifier):
     def rule(self) -> SplitRule:
         return SplitRule(self.leaf_penalty, self.min_child_curvature)
 
-    def _grow_one_level(
-        self, shards: Blocks, growers: Mapping[int, "_Grower"], has_local_divisions: bool
-    ) -> None:
-        if any(len(grower.unapplied) >= _MAX_SCORE_LAG for grower in growers.values()):
-            unapplied = {fit: grower.take_unapplied() for fit, grower in growers.items()}
-            shards.update(lambda shard: shard.after(unapplied[shard.fit]))
-        orders = {fit: grower.next_order() for fit, grower in growers.items()}
-        counted = shards.sum(
-            lambda shard: {shard.fit: shard.histograms(orders[shard.fit])},
-            partial(np.add, dtype=np.int64),
-        )
-        sums = {fit: histograms * _GRADIENT_UNIT for fit, histograms in counted.items()}
-        totals = {fit: growers[fit].layout.totals(sums[fit]) for fit in sums}
-        splits = {fit: growers[fit].best_splits(sums[fit], totals[fit]) for fit in sums}
-        if has_local_divisions:
-            local = shards.sum(
-                lambda shard: {shard.fit: shard.local_splits(orders[shard.fit], totals[shard.fit])},
-                Splits.or_better,
-            )
-            splits = {fit: splits[fit].or_better(local[fit]) for fit in splits}
-        for fit, grower in growers.items():
-            grower.deepen(splits[fit], totals[fit])
-
-
-class _Layout:
-    """The columns of a fit's histograms: each feature's bins, then the divisions.
-
-    Of the latter, the first column pools the local divisions and the others are the shared ones.
-    """
-
-    def __init__(self, bin_counts: Sequence[int], shared_keys: np.ndarray):
-        sizes = [*bin_counts, 1 + len(shared_keys)]
-        self.spans = [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
-        self.shared_keys = shared_keys
-        self.tests = np.repeat([*range(len(bin_counts)), DIVISION], sizes)
-        self.cuts = np.concatenate([*map(np.arange, bin_counts), [0], shared_keys])
 
-    def totals(self, sums: np.ndarray) -> np.ndarray:
-        return sums[:, :, self.spans[-1]].sum(axis=2)
+def _grow_one_level(shards: Blocks, growers: Mapping[int, "_Grower"], has_local: bool) -> None:
+    """One pass for the histograms and, only if there are local divisions, one to try those."""
+    if any(len(grower.unapplied) >= _MAX_SCORE_LAG for grower in growers.values()):
+        unapplied = {fit: grower.take_unapplied() for fit, grower in growers.items()}
+        shards.update(lambda shard: shard.after(unapplied[shard.fit]))
+    orders = {fit: grower.next_order() for fit, grower in growers.items()}
+    sums = shards.sum(lambda shard: {shard.fit: shard.candidate_sums(orders[shard.fit])})
+    totals = {fit: sums[fit].values[:, :, -1] for fit in sums}
+    splits = {fit: growers[fit].best_splits(orders[fit], sums[fit]) for fit in sums}
+    if has_local:
+        local = shards.sum(
+            lambda shard: {shard.fit: shard.local_splits(orders[shard.fit], totals[shard.fit])},
+            Splits.or_better,
+        )
+        splits = {fit: splits[fit].or_better(local[fit]) for fit in splits}
+    for fit, grower in growers.items():
+        grower.deepen(orders[fit], splits[fit], totals[fit])
 
 
-@dataclass(frozen=True)
-class _Sapling:
-    """A tree that is still growing, and the random share of rows and columns that it sees."""
+class _Sapling(NamedTuple):
+    """A tree that is still growing. Its seed draws the rows and the divisions that it sees."""
 
     class_code: int
     seed: int
     features: tuple[int, ...]
     tree: Tree = Tree()
 
+    def sees_rows(self, lots: np.ndarray, share: float) -> np.ndarray:
+        # Multiplying by a random odd number shuffles 32-bit numbers.
+        return lots * np.uint32(self.seed | 1) <= int(share * (2**32 - 1))
+
 
 @dataclass(frozen=True)
 class _Order:
@@ -199,20 +189,38 @@ class _Order:
     unapplied: Sequence[Round]
     saplings: Sequence[_Sapling]
 
+    @property
+    def leaf_counts(self) -> list[int]:
+        return [sapling.tree.n_leaves for sapling in self.saplings]
+
+    def leaf_spans(self) -> Iterator[tuple[_Sapling, slice]]:
+        """Each growing tree, and where its leaves lie among all growing leaves."""
+        return zip(self.saplings, _spans(self.leaf_counts))
+
+    def sees_divisions(self, division_keys: np.ndarray) -> np.ndarray:
+        """For each growing leaf and division, whether the leaf's tree has drawn that indicator."""
+        seeds = np.array([[sapling.seed] for sapling in self.saplings])
+        lots = reseed(division_keys ^ seeds, self.settings.seed)
+        return np.repeat(lots <= self.settings.column_share * 2.0**64, self.leaf_counts, axis=0)
+
 
 class _Grower:
-    """One fit's finished rounds and growing trees, between passes."""
+    """One fit's finished rounds and growing trees, between passes.
+
+    Its candidate splits are every cut of every feature, then every shared division. `spans` tells
+    where those of each feature, and those of the divisions, lie in that order.
+    """
 
-    def __init__(self, settings: BoostedTrees, layout: _Layout):
+    def __init__(self, settings: BoostedTrees, bins: Bins, shared_keys: np.ndarray):
         self.settings = settings
-        self.layout = layout
         self.rounds: list[Round] = []
         self.unapplied: list[Round] = []
         self.saplings: list[_Sapling] = []
-
-    @property
-    def is_done(self) -> bool:
-        return len(self.rounds) == self.settings.n_rounds
+        cuts = [*(np.arange(len(cuts)) for cuts in bins.cuts), shared_keys]
+        sizes = list(map(len, cuts))
+        self.spans = _spans(sizes)
+        self._tests = np.repeat([*range(len(bins.cuts)), DIVISION], sizes)
+        self._cuts = np.concatenate(cuts)
 
     def take_unapplied(self) -> list[Round]:
         taken, self.unapplied = self.unapplied, []
@@ -221,39 +229,29 @@ class _Grower:
     def next_order(self) -> _Order:
         n_started = len(self.rounds) + len(self.saplings) // N_CLASSES
         if n_started < self.settings.n_rounds and (self.settings.overlap or not self.saplings):
-            self.saplings += [self._plant(n_started, code) for code in CLASS_CODES]
+            self.saplings += self._plant(n_started)
         return _Order(self.settings, tuple(self.unapplied), tuple(self.saplings))
 
-    def _plant(self, round_index: int, class_code: int) -> _Sapling:
-        random = np.random.default_rng([self.settings.seed, round_index, class_code])
-        n_features = len(self.layout.spans) - 1
-        n_drawn = max(1, int(self.settings.column_share * n_features + random.random()))
-        features = tuple(random.permutation(n_features)[:n_drawn].tolist())
-        return _Sapling(class_code, int(random.integers(2**32)), features)
-
-    def best_splits(self, sums: np.ndarray, totals: np.ndarray) -> Splits:
-        """The best split of every leaf by a feature or a shared division. Overwrites `sums`."""
-        layout = self.layout
-        *feature_spans, divisions = layout.spans
-        for span in feature_spans:
-            up_to = np.cumsum(sums[:, :, span], axis=2)
-            sums[:, :, span] = up_to[:, :, -1:] - up_to
-        gains = self.settings.rule.gains(sums, totals)
-        for sapling, leaves in _leaf_spans(self.saplings):
-            drawn = _is_drawn(layout.shared_keys, sapling.seed, self.settings.column_share)
-            gains[leaves, divisions] *= np.append(False, drawn)
-        return Splits.best(gains, layout.tests, layout.cuts, sums)
-
-    def deepen(self, splits: Splits, totals: np.ndarray) -> None:
+    def _plant(self, round_index: int) -> Iterator[_Sapling]:
+        random = np.random.default_rng([self.settings.seed, round_index])
+        n_features = len(self.spans) - 1
+        for class_code in CLASS_CODES:
+            n_drawn = max(1, int(self.settings.column_share * n_features + random.random()))
+            features = tuple(random.permutation(n_features)[:n_drawn].tolist())
+            yield _Sapling(class_code, int(random.integers(2**32)), features)
+
+    def best_splits(self, order: _Order, sums: Sums) -> Splits:
+        """The best split of every growing leaf by a feature or a shared division."""
+        right_sums, totals, divisions = sums.values[:, :, :-1].copy(), sums.values[:, :, -1], self.spans[-1]
+        right_sums[:, :, divisions] *= order.sees_divisions(self._cuts[divisions])
+        return self.settings.rule.best(totals, right_sums, self._tests, self._cuts)
+
+    def deepen(self, order: _Order, splits: Splits, totals: np.ndarray) -> None:
         """Split the leaves of all growing trees, and finish the oldest round if it is complete."""
-        children = np.stack([totals - splits.right_sums, splits.right_sums], axis=1)
-        values = self.settings.learning_rate * self.settings.rule.leaf_value(children)
+        values = self.settings.learning_rate * self.settings.rule.child_values(totals, splits)
         self.saplings = [
-            replace(
-                sapling,
-                tree=sapling.tree.deepened(splits.tests[at], splits.cuts[at], values[:, at].ravel()),
-            )
-            for sapling, at in _leaf_spans(self.saplings)
+            sapling._replace(tree=sapling.tree.deepened(splits.tests[at], splits.cuts[at], values[:, at]))
+            for sapling, at in order.leaf_spans()
         ]
         if self.saplings[0].tree.depth == self.settings.max_depth:
             finished = [sapling.tree for sapling in self.saplings[:N_CLASSES]]
@@ -268,84 +266,78 @@ class _Shard:
 
     fit: int
     spans: Sequence[slice]
-    bins: np.ndarray
-    division_bins: np.ndarray
-    division_keys: np.ndarray
+    rows: BinnedRows
+    slot_of_code: np.ndarray
     labels: np.ndarray
     lots: np.ndarray
     scores: np.ndarray
 
     @classmethod
     def of(cls, fit: int, binned: Rows, spans: Sequence[slice]) -> "_Shard":
-        division_bins = binned.slots - LOCAL
         return cls(
             fit=fit,
             spans=spans,
-            bins=np.ascontiguousarray(binned.features.T),
-            division_bins=division_bins.astype(np.min_scalar_type(division_bins.max(initial=0))),
-            division_keys=binned.division_keys,
+            rows=BinnedRows.of(binned.features, binned.division_keys),
+            slot_of_code=binned.slots[np.unique(binned.division_keys, return_index=True)[1]],
             labels=binned.labels.astype(np.int8),
             lots=binned.row_keys.astype(np.uint32) | 1,
             scores=np.zeros((N_CLASSES, len(binned)), np.float32),
         )
 
     def after(self, rounds: Iterable[Round]) -> "_Shard":
-        scores = _add_rounds(self.scores.copy(), rounds, self.bins, self.division_keys)
-        return replace(self, scores=scores)
-
-    def histograms(self, order: _Order) -> np.ndarray:
-        """Sums of gradients and of curvatures, by leaf of the growing trees and layout column."""
-        n_leaves = sum(sapling.tree.n_leaves for sapling in order.saplings)
-        sums = np.zeros((2, n_leaves, self.spans[-1].stop))
-        columns = [*self.bins, self.division_bins]
-        for sapling, at, leaves, slopes in self._walk(order):
-            for column in (*sapling.features, -1):
-                histogram(columns[column], leaves, slopes, out=sums[:, at, self.spans[column]])
-        is_small = max(sums.max(), -sums.min()) <= np.iinfo(np.int32).max
-        return sums.astype(np.int32 if is_small else np.int64)
+        return replace(self, scores=_add_rounds(self.scores.copy(), rounds, self.rows))
+
+    def candidate_sums(self, order: _Order) -> Sums:
+        """Per growing leaf: the sums that each candidate split sends right, then the total."""
+        divisions, is_shared = self.spans[-1], self.slot_of_code != LOCAL
+        division_columns = divisions.start + self.slot_of_code[is_shared]
+
+        def fill(sums: np.ndarray, sapling: _Sapling, rows: BinnedRows, tally: Histograms) -> None:
+            for feature in sapling.features:
+                above_cuts = sums[:, self.spans[feature]]
+                by_bin = tally.over(rows.bins[feature], above_cuts.shape[1] + 1)
+                np.add.accumulate(by_bin[:, :0:-1], axis=1, out=above_cuts[:, ::-1])
+            by_division = tally.over(rows.division_codes, len(is_shared))
+            sums[:, division_columns] = by_division[:, is_shared]
+            sums[:, -1] = by_division.sum(axis=1)
+
+        return reduce(add, self._chunk_sums(order, divisions.stop + 1, fill))
 
     def local_splits(self, order: _Order, totals: np.ndarray) -> Splits:
-        """The best split of every leaf by one of the divisions that only this task holds."""
-        is_local = self.division_bins == 0
-        keys, codes = np.unique(self.division_keys[is_local], return_inverse=True)
-        best = []
-        for sapling, at, leaves, slopes in self._walk(order):
-            sums = np.zeros((2, sapling.tree.n_leaves, len(keys)))
-            histogram(codes, leaves[is_local], slopes[:, is_local], out=sums)
-            gains = order.settings.rule.gains(sums, totals[:, at])
-            gains *= _is_drawn(keys, sapling.seed, order.settings.column_share)
-            best.append(Splits.best(gains, np.full(len(keys), DIVISION), keys, sums))
-        return Splits.concatenate(best)
-
-    def _walk(self, order: _Order) -> Iterator[tuple[_Sapling, slice, np.ndarray, np.ndarray]]:
-        """Per growing tree: its leaves' places, each row's leaf, and the slopes of its rows."""
-        p = softmax(self.after(order.unapplied).scores)
-        slopes = np.stack([p - indicators(self.labels), 2 * p * (1 - p)], axis=1)
-        units = np.rint(slopes / _GRADIENT_UNIT)
-        last_lot = int(order.settings.row_share * np.iinfo(np.uint32).max)
-        for sapling, at in _leaf_spans(order.saplings):
-            # Multiplying by a random odd number shuffles 32-bit numbers.
-            is_drawn = self.lots * np.uint32(sapling.seed | 1) <= last_lot
-            leaves = sapling.tree.leaves_of(self.bins, self.division_keys)
-            yield sapling, at, leaves, (units[sapling.class_code] * is_drawn).astype(np.float64)
-
-
-def _leaf_spans(saplings: Sequence[_Sapling]) -> Iterator[tuple[_Sapling, slice]]:
-    """Each growing tree, and where its leaves lie among those of all."""
-    ends = accumulate((sapling.tree.n_leaves for sapling in saplings), initial=0)
-    return zip(saplings, (slice(*pair) for pair in pairwise(ends)))
-
-
-def _is_drawn(division_keys: np.ndarray, seed: int, share: float) -> np.ndarray:
-    return reseed(division_keys, seed) <= share * 2.0**64
-
-
-def _add_rounds(
-    scores: np.ndarray, rounds: Iterable[Round], bins: np.ndarray, division_keys: np.ndarray
-) -> np.ndarray:
+        """The best split of every growing leaf by a division that only this task has."""
+        is_local = self.slot_of_code == LOCAL
+        keys = np.array(list(self.rows.code_of_division), np.int64)[is_local]
+
+        def fill(sums: np.ndarray, _: _Sapling, rows: BinnedRows, tally: Histograms) -> None:
+            sums[:] = tally.over(rows.division_codes, len(is_local))[:, is_local]
+
+        right_sums = reduce(add, self._chunk_sums(order, len(keys), fill)).values
+        right_sums *= order.sees_divisions(keys)
+        return order.settings.rule.best(totals, right_sums, np.full(len(keys), DIVISION), keys)
+
+    def _chunk_sums(self, order: _Order, width: int, fill: Callable) -> Iterator[Sums]:
+        """For a chunk of rows at a time, have `fill` write `width` sums per leaf of each tree."""
+        for start in range(0, max(1, len(self.rows)), MAX_PACKED_ROWS):
+            chunk = slice(start, start + MAX_PACKED_ROWS)
+            rows = self.rows[chunk]
+            p = softmax(_add_rounds(self.scores[:, chunk].copy(), order.unapplied, rows))
+            packed = pack(p - indicators(self.labels[chunk]), 2 * p * (1 - p))
+            sums = np.zeros((sum(order.leaf_counts), width))
+            for sapling, leaves in order.leaf_spans():
+                seen = sapling.sees_rows(self.lots[chunk], order.settings.row_share)
+                tally = Histograms(sapling.tree, rows, packed[sapling.class_code] * seen)
+                fill(sums[leaves], sapling, rows, tally)
+            yield Sums.unpack(sums, len(rows))
+
+
+def _spans(sizes: Iterable[int]) -> list[slice]:
+    return [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
+
+
+def _add_rounds(scores: np.ndarray, rounds: Iterable[Round], rows: BinnedRows) -> np.ndarray:
     for trees in rounds:
         for class_scores, tree in zip(scores, trees):
-            class_scores += tree.predict(bins, division_keys)
+            class_scores += tree.predict(rows)
     return scores
 
 

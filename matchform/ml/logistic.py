@@ -54,28 +54,24 @@ class LogisticModel(OutcomeModel):
     offsets: DataFrame
 
     def _predict(self, rows: DataFrame) -> DataFrame:
-        terms = self._fits_table().select(FIT, F.struct("*").alias("_terms"))
-        scaled = {
-            f"_scaled_{i}": (F.col(name) - F.col("_terms.mean")[i]) / F.col("_terms.scale")[i]
-            for i, name in enumerate(self.features)
-        }
-
         def score(code: int) -> Column:
-            slopes = F.col("_terms.coefficients")[code]
-            offset = F.coalesce(F.col("offsets")[code], F.lit(0.0))
-            linear = total(F.col(name) * slopes[i] for i, name in enumerate(scaled))
-            return linear + F.col("_terms.intercepts")[code] + offset
+            products = (
+                f"_terms.coefficients[{code}][{i}] * (`{name}` - _terms.mean[{i}]) / _terms.scale[{i}]"
+                for i, name in enumerate(self.features)
+            )
+            constants = (f"_terms.intercepts[{code}]", f"coalesce(offsets[{code}], 0)")
+            return F.expr(" + ".join([*products, *constants]))
 
+        terms = self._fits_table().select(FIT, F.struct("*").alias("_terms"))
         scores = {f"_score_{code}": score(code) for code in CLASS_CODES}
         odds = [F.exp(F.col(name) - F.greatest(*scores)) for name in scores]
         return (
             left_join_nulls_equal(rows, self.offsets, [FIT, "division"])
             .join(F.broadcast(terms), FIT)
-            .withColumns(scaled)
             .withColumns(scores)
             .withColumns({name: part / total(odds) for name, part in zip(PROBABILITIES, odds)})
             .withColumn("prediction", likeliest_class(PROBABILITIES))
-            .drop("_terms", "offsets", *scaled, *scores)
+            .drop("_terms", "offsets", *scores)
         )
 
     def coefficients(self, fit: int = 0) -> DataFrame:
@@ -135,7 +131,7 @@ class LogisticRegression(Classifier):
                 mean=summary.mean[columns],
                 scale=summary.scale[columns],
                 class_weights=self.cost * summary.class_weights,
-                is_absent=(summary.class_counts == 0) & (summary.n_rows > 0),
+                is_present=summary.class_counts > 0,
                 n_shared=len(training.shared_keys),
             )
             for fit, summary in training.summaries.items()
@@ -162,13 +158,18 @@ class _Objective:
     mean: np.ndarray
     scale: np.ndarray
     class_weights: np.ndarray
-    is_absent: np.ndarray
+    is_present: np.ndarray
     n_shared: int
 
     @property
     def n_terms(self) -> int:
         return N_CLASSES * (len(self.columns) + 1)
 
+    @property
+    def is_ruled_out(self) -> np.ndarray:
+        """True for a class that the rows lack. Without any rows, all classes stay possible."""
+        return ~self.is_present & self.is_present.any()
+
     def origin(self) -> np.ndarray:
         return np.zeros(self.n_terms + N_CLASSES * self.n_shared)
 
@@ -178,7 +179,7 @@ class _Objective:
 
     def linear_fit(self, point: np.ndarray) -> LinearFit:
         terms, _ = self.split(point)
-        intercepts = np.where(self.is_absent, -np.inf, terms[:, -1])
+        intercepts = np.where(self.is_ruled_out, -np.inf, terms[:, -1])
         return LinearFit(self.mean, self.scale, terms[:, :-1], intercepts)
 
     def score(self, rows: Rows, point: np.ndarray) -> "_Scored":
@@ -187,7 +188,7 @@ class _Objective:
         inputs = np.ones((terms.shape[1], len(rows)))
         inputs[:-1] = ((rows.features[:, self.columns] - self.mean) / self.scale).T
         scores = terms @ inputs
-        scores[self.is_absent] = -np.inf
+        scores[self.is_ruled_out] = -np.inf
         weights = self.class_weights[rows.labels]
         runs = _Runs(rows.division_keys)
         slots = rows.slots[runs.starts]
@@ -225,8 +226,8 @@ class _Objective:
         # The loss ignores a shift of all intercepts and those of absent classes. Curvature in just
         # these directions makes the system solvable and keeps them at zero.
         ridge = np.eye(self.n_terms)
-        present = ~self.is_absent
-        ridge[np.ix_(intercepts, intercepts)] = np.outer(present, present) | np.diag(self.is_absent)
+        present = self.is_present
+        ridge[np.ix_(intercepts, intercepts)] = np.outer(present, present) | np.diag(~present)
         return Evaluation(
             sums["loss"] + penalised @ penalised / 2,
             sums["gradient"] + penalised,

@@ -6,49 +6,21 @@ from typing import NamedTuple
 
 import numpy as np
 
+from matchform.ml.binning import BinnedRows
+
 # What a node tests, where that isn't a feature's position.
 NO_SPLIT = -1
 DIVISION = -2
 
-_SMALLEST_GAIN = 1e-6
-
-
-class Splits(NamedTuple):
-    """One split per node. Rows go right if their bin exceeds the cut, or their division is it."""
-
-    gains: np.ndarray
-    tests: np.ndarray
-    cuts: np.ndarray
-    right_sums: np.ndarray
-
-    @classmethod
-    def best(
-        cls, gains: np.ndarray, tests: np.ndarray, cuts: np.ndarray, right_sums: np.ndarray
-    ) -> "Splits":
-        """Of the candidates along the last axis, each node's first best one, if it gains at all."""
-        nodes = np.arange(len(gains))
-        unsplit = cls(
-            gains=np.full(len(nodes), _SMALLEST_GAIN),
-            tests=np.full(len(nodes), NO_SPLIT),
-            cuts=np.zeros(len(nodes), np.int64),
-            right_sums=np.zeros((2, len(nodes))),
-        )
-        if gains.size == 0:
-            return unsplit
-        at = gains.argmax(axis=1)
-        return unsplit.or_better(cls(gains[nodes, at], tests[at], cuts[at], right_sums[:, nodes, at]))
-
-    @classmethod
-    def concatenate(cls, parts: Sequence["Splits"]) -> "Splits":
-        return cls(*(np.concatenate(arrays, axis=-1) for arrays in zip(*parts)))
-
-    def or_better(self, other: "Splits") -> "Splits":
-        """The better split per node. Ties don't depend on which of the two is `other`."""
-        wins_tie = np.where(
-            other.tests == self.tests, other.cuts < self.cuts, other.tests > self.tests
-        )
-        wins = np.where(other.gains == self.gains, wins_tie, other.gains > self.gains)
-        return Splits(*(np.where(wins, theirs, ours) for theirs, ours in zip(other, self)))
+# Gradients and curvatures are counted in whole units, so many to 1. Their sums are then exact in
+# any order, and the trees are the same on any cluster.
+UNITS = 2**12
+# For up to so many rows both sums fit side by side in the 53 bits of a double, and one count per
+# feature gives both.
+MAX_PACKED_ROWS = 2**15 - 1
+_CURVATURE_BITS = 26
+# The candidate splits of so many leaves fit in a processor's cache.
+_LEAVES_PER_BATCH = 16
 
 
 @dataclass(frozen=True)
@@ -71,65 +43,139 @@ class Tree:
         return len(self.tests).bit_length()
 
     def deepened(self, tests: np.ndarray, cuts: np.ndarray, values: np.ndarray) -> "Tree":
-        """This tree with every leaf split, and the `values` of the new leaves."""
-        return Tree(
-            (*self.tests, *tests.tolist()), (*self.cuts, *cuts.tolist()), tuple(values.tolist())
-        )
+        """This tree with every leaf split. `values` has a row for left children and one for right."""
+        new_values = tuple(values.ravel().tolist())
+        return Tree((*self.tests, *tests.tolist()), (*self.cuts, *cuts.tolist()), new_values)
 
-    def leaves_of(self, bins: np.ndarray, division_keys: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches. `bins` has one row per feature.
+    def leaves_of(self, rows: BinnedRows) -> np.ndarray:
+        """The leaf that each row reaches.
 
         Testing every node on all rows with byte-wide masks beats following each row's own path.
         """
-        reaches = np.zeros((self.n_leaves, len(division_keys)), bool)
+        reaches = np.zeros((self.n_leaves, len(rows)), bool)
         reaches[0] = True
-        leaves = np.zeros(len(division_keys), np.min_scalar_type(self.n_leaves))
+        leaves = np.zeros(len(rows), np.min_scalar_type(self.n_leaves))
+        for goes_right, test, cut in zip(reaches[1:], self.tests, self.cuts):
+            if test >= 0:
+                np.greater(rows.bins[test], cut, out=goes_right)
+            elif test == DIVISION and cut in rows.code_of_division:
+                np.equal(rows.division_codes, rows.code_of_division[cut], out=goes_right)
         for level in range(self.depth):
             width = 1 << level
             left, right = reaches[:width], reaches[width : 2 * width]
-            for goes_right, test, cut in zip(right, self.tests[width - 1 :], self.cuts[width - 1 :]):
-                if test == DIVISION:
-                    np.equal(division_keys, cut, out=goes_right)
-                elif test != NO_SPLIT:
-                    np.greater(bins[test], cut, out=goes_right)
             right &= left
             left ^= right
             leaves += right.any(axis=0).view(np.uint8) * leaves.dtype.type(width)
         return leaves
 
-    def predict(self, bins: np.ndarray, division_keys: np.ndarray) -> np.ndarray:
-        values = np.array(self.values, np.float32)
-        return values.take(self.leaves_of(bins, division_keys), mode="clip")
+    def predict(self, rows: BinnedRows) -> np.ndarray:
+        return np.array(self.values, np.float32).take(self.leaves_of(rows), mode="clip")
+
+
+def pack(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """One number per row that holds its gradient, within ±1, and its curvature, up to a half."""
+    gradient_units = np.rint(gradients * UNITS).astype(np.float64)
+    return gradient_units * 2**_CURVATURE_BITS + np.rint(curvatures * UNITS)
+
+
+class Histograms:
+    """Sums of the `packed` values of rows, by the leaf of a tree that they reach and by bin."""
 
+    def __init__(self, tree: Tree, rows: BinnedRows, packed: np.ndarray):
+        self._n_leaves = tree.n_leaves
+        self._leaves = tree.leaves_of(rows).astype(np.uint16)
+        self._packed = packed
 
-def histogram(bins: np.ndarray, leaves: np.ndarray, slopes: np.ndarray, out: np.ndarray) -> None:
-    """Fill `out` with the sums of both rows of `slopes`, by leaf and bin."""
-    _, n_leaves, n_bins = out.shape
-    cell_type = np.min_scalar_type(n_leaves * n_bins).type
-    cells = (leaves * cell_type(n_bins) + bins).astype(np.intp)
-    for sums, values in zip(out, slopes):
-        sums[:] = np.bincount(cells, values, sums.size).reshape(sums.shape)
+    def over(self, bins: np.ndarray, n_bins: int) -> np.ndarray:
+        n_cells = self._n_leaves * n_bins
+        cells = self._leaves * (n_bins if n_cells < 2**16 else np.int64(n_bins))
+        cells += bins
+        return np.bincount(cells, self._packed, n_cells).reshape(self._n_leaves, n_bins)
+
+
+@dataclass(frozen=True)
+class Sums:
+    """Gradient sums and curvature sums, stacked, in integers as narrow as `n_rows` allows."""
+
+    values: np.ndarray
+    n_rows: int
+
+    @classmethod
+    def unpack(cls, packed: np.ndarray, n_rows: int) -> "Sums":
+        whole, values = packed.astype(np.int64), np.empty((2, *packed.shape), np.int32)
+        values[0], values[1] = whole >> _CURVATURE_BITS, whole & (2**_CURVATURE_BITS - 1)
+        return cls(values, n_rows)
+
+    def __add__(self, other: "Sums") -> "Sums":
+        n_rows = self.n_rows + other.n_rows
+        dtype = np.int32 if n_rows * UNITS < 2**31 else np.int64
+        return Sums(np.add(self.values, other.values, dtype=dtype), n_rows)
+
+
+class Splits(NamedTuple):
+    """One split per leaf. Rows go right if their bin exceeds the cut, or their division is it."""
+
+    worth: np.ndarray
+    tests: np.ndarray
+    cuts: np.ndarray
+    right_sums: np.ndarray
+
+    def or_better(self, other: "Splits") -> "Splits":
+        """The better split per leaf. Ties don't depend on which of the two is `other`."""
+        wins_tie = np.where(
+            other.tests == self.tests, other.cuts < self.cuts, other.tests > self.tests
+        )
+        wins = np.where(other.worth == self.worth, wins_tie, other.worth > self.worth)
+        return Splits(*(np.where(wins, theirs, ours) for theirs, ours in zip(other, self)))
 
 
 @dataclass(frozen=True)
 class SplitRule:
-    """Second-order split gains and leaf values (Chen and Guestrin, 2016).
+    """Second-order leaf values and the worth of splits (Chen and Guestrin, 2016).
 
-    Sums come as a pair along their first axis: gradients, then curvatures.
+    Sums are the `values` of `Sums`, and `totals` are those of whole leaves.
     """
 
     leaf_penalty: float
     min_child_curvature: float
+    min_gain: float = 1e-6
 
-    def leaf_value(self, sums: np.ndarray) -> np.ndarray:
-        return -sums[0] / np.maximum(sums[1] + self.leaf_penalty, np.finfo(float).eps)
+    def best(
+        self, totals: np.ndarray, right_sums: np.ndarray, tests: Sequence, cuts: Sequence
+    ) -> Splits:
+        """Each leaf's first best among the candidates on the last axis, if it gains at all."""
+        leaves = np.arange(totals.shape[1])
+        unsplit = Splits(
+            worth=self._worth(totals) + self.min_gain * UNITS,
+            tests=np.full_like(leaves, NO_SPLIT),
+            cuts=np.zeros_like(leaves),
+            right_sums=np.zeros_like(totals),
+        )
+        if len(cuts) == 0:
+            return unsplit
+        batches = (slice(first, first + _LEAVES_PER_BATCH) for first in leaves[::_LEAVES_PER_BATCH])
+        worths = (self._split_worth(totals[:, some, None], right_sums[:, some]) for some in batches)
+        at = np.concatenate([worth.argmax(axis=1) for worth in worths])
+        chosen = right_sums[:, leaves, at]
+        return unsplit.or_better(Splits(self._split_worth(totals, chosen), tests[at], cuts[at], chosen))
+
+    def child_values(self, totals: np.ndarray, splits: Splits) -> np.ndarray:
+        """The values of the left children and those of the right ones."""
+        gradients, curvatures = np.stack([totals - splits.right_sums, splits.right_sums], axis=1)
+        return -gradients / (curvatures + self._penalty)
+
+    @property
+    def _penalty(self) -> float:
+        return max(float(self.leaf_penalty) * UNITS, 1.0)
 
-    def gains(self, one_side: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """What each node gains by each way of parting its rows; 0 if a child is too light."""
-        whole = totals[:, :, None]
-        other_side = whole - one_side
-        gains = self._worth(one_side) + self._worth(other_side) - self._worth(whole)
-        return gains * (np.minimum(one_side[1], other_side[1]) >= self.min_child_curvature)
+    def _split_worth(self, totals: np.ndarray, right_sums: np.ndarray) -> np.ndarray:
+        left_sums = totals - right_sums
+        worth = self._worth(left_sums)
+        worth += self._worth(right_sums)
+        worth[np.minimum(left_sums[1], right_sums[1]) < round(self.min_child_curvature * UNITS)] = 0
+        return worth
 
     def _worth(self, sums: np.ndarray) -> np.ndarray:
-        return -sums[0] * self.leaf_value(sums)
+        worth = np.square(sums[0], dtype=np.float64)
+        worth /= sums[1] + self._penalty
+        return worth

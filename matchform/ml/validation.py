@@ -109,6 +109,21 @@ class Folds:
         """Each classifier's mean and standard deviation of every metric over the folds."""
         return metrics.summarize_folds(self.tally(classifiers), metrics=scorers)
 
+    def loss_curve(self, fold: int, classifier: BoostedTrees) -> DataFrame:
+        """After each boosting round, the log loss on the training folds and on `fold`."""
+        model = self.train_without(fold, classifier)
+        is_test = F.col("is_test") == 1
+        marked = self.rows.withColumn("is_test", (F.col("fold") == fold).cast("int"))
+        return (
+            model.staged_tallies(marked, "is_test", fold)
+            .groupBy("round_no")
+            .agg(
+                F.sum(metrics.n_scored()).alias("n_rows"),
+                F.max(F.when(~is_test, metrics.log_loss())).alias("train_log_loss"),
+                F.max(F.when(is_test, metrics.log_loss())).alias("test_log_loss"),
+            )
+        )
+
     def search_boosting(self, candidates: Iterable[BoostedTrees]) -> DataFrame:
         """`compare` for boosting settings, by `n_rounds`, `max_depth` and `learning_rate`.
 

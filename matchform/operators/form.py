@@ -36,9 +36,10 @@ def team_names(matches: DataFrame) -> DataFrame:
     return matches.select(F.explode(F.array("home_team", "away_team")).alias("team")).dropna()
 
 
-def team_timeline(matches: DataFrame, key: Sequence[str] = MATCH_ID) -> Timeline:
-    """The order of each team's games in `team_games(matches)`."""
-    return Timeline(["team"], ["kickoff", -F.col("is_home"), *key], census=team_names(matches))
+def team_timeline(matches: DataFrame | None = None, key: Sequence[str] = MATCH_ID) -> Timeline:
+    """The order of each team's games. With their `matches`, it finds large teams more cheaply."""
+    census = None if matches is None else team_names(matches)
+    return Timeline(["team"], ["kickoff", -F.col("is_home"), *key], census)
 
 
 def team_games(matches: DataFrame, key: Sequence[str] = MATCH_ID) -> DataFrame:
@@ -155,13 +156,25 @@ def with_current_form(summaries: DataFrame) -> DataFrame:
 def form_history(
     matches: DataFrame, key: Sequence[str] = MATCH_ID, window: int = FORM_WINDOW
 ) -> DataFrame:
-    """The `form` with which a team came out of each game, for lookups by `form_as_of`."""
+    """The `form` with which a team came out of each game, for lookups by `form_as_of`.
+
+    A row is out of date after its `superseded_at`. Where that is null it may or may not be.
+    """
 
     def columns(ordered: WindowSpec) -> dict[str, Column]:
-        return _means(FORM_MEANS, ordered.rowsBetween(1 - window, 0))
+        means = _means(FORM_MEANS, ordered.rowsBetween(1 - window, 0))
+        return {"form": F.struct(*named(means)), "superseded_at": F.lead("kickoff").over(ordered)}
 
     after = team_timeline(matches, key).look_back(team_games(matches, key), window, columns)
-    return after.select("team", "kickoff", "is_home", *key, F.struct(*FORM_MEANS).alias("form"))
+    return after.select("team", "kickoff", "is_home", *key, "form", "superseded_at")
+
+
+def _history_for(lookups: DataFrame, history: DataFrame) -> DataFrame:
+    """The part of a `form_history` that can matter to rows of `team` and `kickoff`."""
+    spans = lookups.groupBy("team").agg(F.min("kickoff").alias("since"), F.max("kickoff").alias("until"))
+    is_outdated = (F.col("superseded_at") < F.col("since")).eqNullSafe(True)
+    needed = history.join(spans, "team").where((F.col("kickoff") < F.col("until")) & ~is_outdated)
+    return needed.drop("since", "until", "superseded_at")
 
 
 def form_as_of(
@@ -176,9 +189,10 @@ def form_as_of(
     never pairs a lookup with all of a team's games.
     """
     identity = dict.fromkeys([*history_key, *lookup_key])
-    timeline = Timeline(["team"], ["kickoff", "is_game", -F.col("is_home"), *identity])
+    order = ["kickoff", "is_game", -F.col("is_home"), *identity]
+    timeline = Timeline(["team"], order, census=lookups.select("team").union(history.select("team")))
     merged = lookups.withColumn("is_game", F.lit(False)).unionByName(
-        history.withColumn("is_game", F.lit(True)), allowMissingColumns=True
+        _history_for(lookups, history).withColumn("is_game", F.lit(True)), allowMissingColumns=True
     )
     filled = timeline.fill_forward(merged, "form")
     return filled.where(~F.col("is_game")).select(*lookups.columns, "form.*")

@@ -5,7 +5,7 @@ That is the only pass over the data. Tallies add up, so they can be pooled over
 and every metric and report is arithmetic on them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,20 +55,24 @@ def cell(true: int, predicted: int) -> Column:
     return F.col(_CELLS[true, predicted])
 
 
+def _sum_of_cells(cells: Iterable[tuple[int, int]]) -> Column:
+    return F.expr(" + ".join(_CELLS[each] for each in cells))
+
+
 def support(code: int) -> Column:
-    return total(cell(code, predicted) for predicted in CLASS_CODES)
+    return _sum_of_cells((code, predicted) for predicted in CLASS_CODES)
 
 
 def n_predicted(code: int) -> Column:
-    return total(cell(true, code) for true in CLASS_CODES)
+    return _sum_of_cells((true, code) for true in CLASS_CODES)
 
 
 def n_scored() -> Column:
-    return total(map(F.col, _CELLS.values()))
+    return _sum_of_cells(_CELLS)
 
 
 def n_correct() -> Column:
-    return total(cell(code, code) for code in CLASS_CODES)
+    return _sum_of_cells((code, code) for code in CLASS_CODES)
 
 
 def precision(code: int) -> Column:

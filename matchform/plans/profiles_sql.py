@@ -50,9 +50,11 @@ FROM model GROUP BY division
 """
 
 CORRELATION_MATRIX = f"""{_SIGNALS}
-SELECT x.feature AS feature_x, y.feature AS feature_y,
-       corr(x.v, y.v) FILTER (x.lo < x.hi AND y.lo < y.hi) AS correlation
-FROM signals x JOIN signals y USING (match_id) GROUP BY ALL
+SELECT feature_x, feature_y, correlation
+FROM (FROM unnest({list(KEY_SIGNALS)}) x(feature_x), unnest({list(KEY_SIGNALS)}) y(feature_y))
+LEFT JOIN (SELECT x.feature AS feature_x, y.feature AS feature_y, corr(x.v, y.v) AS correlation
+           FROM signals x JOIN signals y USING (match_id)
+           WHERE x.lo < x.hi AND y.lo < y.hi GROUP BY ALL) USING (feature_x, feature_y)
 """
 
 FEATURE_HISTOGRAM_BY_CLASS = f"""{_SIGNALS}

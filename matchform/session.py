@@ -9,13 +9,21 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# The library works in any session. The last two settings only shorten planning: the first drops
+# call-site tracking for every column expression, and the second keeps more generated code.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 _shipped: WeakKeyDictionary[SparkContext, tempfile.TemporaryDirectory] = WeakKeyDictionary()
 _shipping = threading.Lock()
 
 
 def build_session(app_name: str = "matchform") -> SparkSession:
     """A session for the command line. Master, memory and folders come from `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -22,6 +22,8 @@ class Setting:
 MIN_SLICE_ROWS = Setting("spark.matchform.minSliceRows", 65_536)
 # A join key that matches more rows than this has its output spread over all tasks.
 MAX_UNSALTED_MATCHES = Setting("spark.matchform.maxUnsaltedMatches", 32)
+# A raw file of more bytes than this is read in pieces of that size.
+FILE_PIECE_BYTES = Setting("spark.matchform.filePieceBytes", 8 * 2**20)
 # The number of training rows that one task should hold in memory.
 BLOCK_ROWS = Setting("spark.matchform.blockRows", 250_000)
 # So many divisions are summed across tasks in training; smaller ones are settled inside a task.

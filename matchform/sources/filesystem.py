@@ -1,7 +1,10 @@
 """The few folder operations that Spark's readers lack, on any file system Spark can reach."""
 
+import re
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def in_task(qualified_path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a `qualified` path, and the path within it, for Python workers."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", qualified_path), safe="/:@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)

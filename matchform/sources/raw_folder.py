@@ -2,18 +2,18 @@
 
 import re
 from collections.abc import Collection, Iterator
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform import settings
 from matchform.session import ship_library
 from matchform.sources import filesystem
+from matchform.sources.large_files import read_in_pieces
 from matchform.sources.scratch import scratch_path
-from matchform.sources.season_csv import SUFFIX
+from matchform.sources.season_csv import ROWS_BEFORE, SUFFIX
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -23,8 +23,8 @@ _UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:%]")
 _ESCAPES = {character: f"%{ord(character):02X}" for character in "._/\\:%"}
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write rows of unique `file_name` and `file_bytes` from the executors; return their number.
+def writing_files(files: DataFrame, folder: str) -> DataFrame:
+    """Rows that, when they are computed, write their `file_bytes` under their unique `file_name`.
 
     A file appears whole or not at all, and takes the place of an older one of its name, so
     retried tasks and readers that watch the folder are safe.
@@ -32,19 +32,24 @@ def write_files(files: DataFrame, folder: str) -> int:
     spark = files.sparkSession
     ship_library(spark)
     filesystem.make_folder(spark, folder)
-    address = quote(re.sub("^s3a:", "s3:", filesystem.qualified(spark, folder)), safe="/:@")
+    address = filesystem.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = FileSystem.from_uri(address)
+        store, path = filesystem.in_task(address)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
                 draft = f"{path}/.{uuid4().hex}.part"
-                with store.open_output_stream(draft, compression=None) as output:
+                with store.open_output_stream(draft) as output:
                     output.write(content.as_buffer())
                 store.move(draft, f"{path}/{_name_on_disk(name)}")
-            yield batch.select(["file_name"])
+            yield batch.drop_columns("file_bytes")
+
+    return files.mapInArrow(write, files.drop("file_bytes").schema)
+
 
-    return files.select("file_name", "file_bytes").mapInArrow(write, "file_name string").count()
+def write_files(files: DataFrame, folder: str) -> int:
+    """Write a table of files into `folder` from the executors, and return their number."""
+    return writing_files(files.select("file_name", "file_bytes"), folder).count()
 
 
 def unpack(files: DataFrame) -> str:
@@ -55,11 +60,23 @@ def unpack(files: DataFrame) -> str:
 
 
 def read_files(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
-    """The folder's non-empty CSV files, or only those in `names`; no other file is opened."""
+    """The folder's non-empty CSV files, or only those in `names`; no other file is opened.
+
+    A large file comes as several pieces, which `season_csv.read_records` numbers as one.
+    """
     if names is None and not filesystem.has_file(spark, folder, SUFFIX):
         raise FileNotFoundError(f"There is no CSV file in {folder}. Land the season files first.")
     files = spark.read.format("binaryFile").option("pathGlobFilter", _pattern(names)).load(folder)
-    return _as_copies(files)
+    piece_bytes = settings.FILE_PIECE_BYTES.get(spark)
+    is_large = F.col("length") > piece_bytes
+    n_bytes, n_large = files.agg(F.sum("length"), F.count_if(is_large)).first()
+    # Spark would give a task only a few dozen small files, and so write as many tiny ones.
+    n_tasks = max(spark.sparkContext.defaultParallelism, (n_bytes or 0) // piece_bytes)
+    parts = files.where(~is_large).select("path", "content", F.lit(0).alias(ROWS_BEFORE))
+    parts = parts.coalesce(n_tasks)
+    if n_large:
+        parts = parts.union(read_in_pieces(files.where(is_large), piece_bytes))
+    return _by_name(parts, ROWS_BEFORE)
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -67,7 +84,7 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     options = {"pathGlobFilter": _pattern(None), "maxFilesPerTrigger": files_per_batch}
     # By default Spark ignores a file that was last modified a week before the newest one.
-    return _as_copies(reader.options(**options, maxFileAge="36500d").load(folder))
+    return _by_name(reader.options(**options, maxFileAge="36500d").load(folder))
 
 
 def _pattern(names: Collection[str] | None) -> str:
@@ -77,9 +94,9 @@ def _pattern(names: Collection[str] | None) -> str:
     return "{" + ",".join(literal_names) + "}"
 
 
-def _as_copies(files: DataFrame) -> DataFrame:
+def _by_name(files: DataFrame, *keep: str) -> DataFrame:
     name = _original_name(F.substring_index("path", "/", -1))
-    return files.select(name.alias("file_name"), F.col("content").alias("file_bytes"))
+    return files.select(name.alias("file_name"), F.col("content").alias("file_bytes"), *keep)
 
 
 def _name_on_disk(name: str) -> str:

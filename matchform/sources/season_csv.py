@@ -17,6 +17,9 @@ from matchform.operators.rows import named
 
 SUFFIX = ".csv"
 OTHER_FIELDS = "other_fields"
+# An optional column for a piece of a larger file: the number of that file's rows before it.
+ROWS_BEFORE = "rows_before"
+MAX_COLUMNS = 1_000
 
 # The four latest seasons of the five large European leagues.
 DEFAULT_SEASONS = ("2122", "2223", "2324", "2425")
@@ -30,7 +33,7 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED_PART = rf'(?:"{_IN_QUOTES}"?+)?+'
 _LINE_END = r"\r?+(?:\n|\z)"
 _RECORD = rf'{_QUOTED_PART}(?:[^"\r\n]++|(?<=,)"{_IN_QUOTES}"?+|"|\r(?!\n|\z))*+'
-_BLANK_OR_RECORD = rf"[ \t]*+{_LINE_END}|({_RECORD}){_LINE_END}"
+BLANK_OR_RECORD = rf"[ \t]*+{_LINE_END}|({_RECORD}){_LINE_END}"
 _FIELD_AND_COMMA = rf"({_QUOTED_PART}[^,]*+),?"
 
 _RESERVED_NAMES = (*FILE_ROW, *CSV_COLUMNS.values(), OTHER_FIELDS, "kickoff", "y_ftr", *FEATURES)
@@ -86,9 +89,9 @@ def _position(name: Column | str) -> Column:
 
 def _opened(files: DataFrame) -> DataFrame:
     """The CSV files with their `records`, the `header`'s fields and its distinct `names`."""
-    records = F.regexp_extract_all(_text(F.col("file_bytes")), F.lit(_BLANK_OR_RECORD))
+    records = F.regexp_extract_all(_text(F.col("file_bytes")), F.lit(BLANK_OR_RECORD))
     first_record = F.regexp_extract(
-        _text(F.col("file_bytes")), rf"\A(?:[ \t]*+\r?+\n)*+(?:{_BLANK_OR_RECORD})", 1
+        _text(F.col("file_bytes")), rf"\A(?:[ \t]*+\r?+\n)*+(?:{BLANK_OR_RECORD})", 1
     )
     return (
         only_csv(files)
@@ -131,31 +134,30 @@ def read_records(
     values = {name: _value(F.col("positions")[i]) for i, name in enumerate(columns.values())}
     others = F.map_from_arrays(other_names, F.transform("other_positions", _value))
     records = _per_record(located)
+    row_no = F.col("row_no") + (F.col(ROWS_BEFORE) if ROWS_BEFORE in files.columns else 0)
     return (records if mark_files else records.where(F.col("row_no") > 0)).select(
         F.col("file_name").alias("source_file"),
-        "row_no",
+        row_no.alias("row_no"),
         *keep,
         *named({**values, OTHER_FIELDS: F.map_filter(others, lambda _, value: value.isNotNull())}),
     )
 
 
-def table_columns(files: DataFrame, max_columns: int = 1_000) -> dict[str, str]:
+def header_names(files: DataFrame) -> DataFrame:
+    """Each `name` that occurs in a header, with the `count` of those headers."""
+    names = _opened(files).select(F.explode_outer("names").alias("name"))
+    return names.dropna().groupBy("name").count()
+
+
+def table_columns(files: DataFrame, max_columns: int = MAX_COLUMNS) -> dict[str, str]:
     """The `columns` that give every header name found in `files` a column of its own.
 
     Names that would clash, ignoring case as Spark does, get a numbered suffix. Beyond
     `max_columns` the rarest names are left to `other_fields`, so no value is lost.
     """
-    name = F.col("name")
-    found = (
-        _opened(files)
-        .select(F.explode_outer("names").alias("name"))
-        .where(name.isNotNull())
-        .groupBy(name)
-        .count()
-        .orderBy(name.isin(*CSV_COLUMNS).desc(), F.desc("count"), name)
-        .limit(max(max_columns, len(CSV_COLUMNS)))
-    )
-    headers = {row.name for row in found.collect()}
+    is_known = F.col("name").isin(*CSV_COLUMNS)
+    ranked = header_names(files).orderBy(is_known.desc(), F.desc("count"), "name")
+    headers = {row.name for row in ranked.take(max(max_columns, len(CSV_COLUMNS)))}
     columns = {header: column for header, column in CSV_COLUMNS.items() if header in headers}
     taken = set(_RESERVED_NAMES)
     for header in sorted(headers - set(columns)):

@@ -12,7 +12,7 @@ from matchform.operators.model_table import fixture_features, fixtures, labelled
 from matchform.sources.scratch import materialize
 from matchform.sources.versioned_table import VersionedTable
 from matchform.streaming.feeds import once_each
-from matchform.streaming.live_table import LiveTable, table_path
+from matchform.streaming.live_table import LiveTable
 
 
 def monthly_scores(forecasts: DataFrame, matches: DataFrame, folder: str) -> LiveTable:
@@ -21,20 +21,20 @@ def monthly_scores(forecasts: DataFrame, matches: DataFrame, folder: str) -> Liv
     Every `forecast_id` counts once. A batch adds its tallies to those stored for its months.
     """
     key = [MODEL, "month_start"]
-    table = VersionedTable(forecasts.sparkSession, table_path(folder), key)
     results = materialize(labelled(matches).select("match_id", "label"), "results")
     month = F.trunc(F.col("issued_at").cast("date"), "month").alias("month_start")
     scorers = {"n_scored": metrics.n_scored, **metrics.STANDARD_METRICS}
 
-    def add(batch: DataFrame, batch_no: int) -> None:
+    def added(batch: DataFrame, table: VersionedTable) -> DataFrame:
         # Joining from the stored side plans the batch with adaptive execution, which splits skew.
         tallies = metrics.tally(results.join(batch, "match_id"), [MODEL, month])
-        if stored := table.read_if_exists():
+        stored = table.read_if_exists()
+        if stored is not None:
             tallies = metrics.merge(tallies.unionByName(stored.select(tallies.columns)), key)
-        table.commit(tallies.select("*", *metrics.measure(scorers)), batch_no)
+        return tallies.select("*", *metrics.measure(scorers))
 
     unique = once_each(with_valid_prediction(forecasts), "forecast_id")
-    return LiveTable(folder, unique.writeStream.foreachBatch(add), table.read)
+    return LiveTable.upserting(unique, folder, key, added)
 
 
 def settled_forecasts(
@@ -77,13 +77,11 @@ def fixture_forecasts(
 
     The table is keyed by `update_id`, so a repeated delivery needs no state to be harmless.
     """
-    table = VersionedTable(updates.sparkSession, table_path(folder), ["update_id"])
     history = materialize(form.form_history(with_kickoff(matches)), "form-history")
 
-    def score(batch: DataFrame, batch_no: int) -> None:
+    def scored(batch: DataFrame, _: VersionedTable) -> DataFrame:
         upcoming = materialize(fixtures(batch.distinct()), "fixtures")
-        relevant = history.join(form.team_names(upcoming).distinct(), "team", "left_semi")
-        features = fixture_features(upcoming, relevant, ["update_id"])
-        table.commit(forecast(model, features, ["update_id", "match_id"]), batch_no)
+        features = fixture_features(upcoming, history, ["update_id"])
+        return forecast(model, features, ["update_id", "match_id"])
 
-    return LiveTable(folder, updates.writeStream.foreachBatch(score), table.read)
+    return LiveTable.upserting(updates, folder, ["update_id"], scored)

@@ -26,11 +26,24 @@ class LiveTable:
         return cls(folder, writer, lambda: reader.parquet(path))
 
     @classmethod
-    def upserting(cls, aggregate: DataFrame, folder: str, key: Sequence[str]) -> "LiveTable":
-        """Keep the latest row of each group of a streaming aggregate."""
-        table = VersionedTable(aggregate.sparkSession, table_path(folder), key)
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(table.commit)
-        return cls(folder, writer, table.read)
+    def upserting(
+        cls,
+        rows: DataFrame,
+        folder: str,
+        key: Sequence[str],
+        changes: Callable[[DataFrame, VersionedTable], DataFrame] = lambda batch, _: batch,
+    ) -> "LiveTable":
+        """Upsert each batch by `key`, or the `changes` that follow from it and the table so far."""
+        table = VersionedTable(rows.sparkSession, table_path(folder), key)
+
+        def commit(batch: DataFrame, batch_no: int) -> None:
+            if batch_no > table.version:
+                table.commit(changes(batch, table), batch_no)
+            else:
+                # The table has this batch already, but the stream's state must see it again.
+                batch.write.format("noop").mode("append").save()
+
+        return cls(folder, rows.writeStream.outputMode("update").foreachBatch(commit), table.read)
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Run in the background. Takes the arguments of `DataStreamWriter.trigger`."""

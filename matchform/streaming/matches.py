@@ -59,15 +59,14 @@ def current_team_form(matches: DataFrame, folder: str) -> LiveTable:
 
     A team's row holds its last five games, which is all that it takes to place a late one.
     """
-    table = VersionedTable(matches.sparkSession, table_path(folder), ["team"])
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        stored = table.read_if_exists()
-        earlier = stored and stored.join(form.team_names(batch).distinct(), "team", "left_semi")
-        summaries = form.recent_games(with_kickoff(batch), earlier=earlier)
-        table.commit(form.with_current_form(summaries), batch_no)
+    def merged(batch: DataFrame, table: VersionedTable) -> DataFrame:
+        earlier = table.read_if_exists()
+        if earlier is not None:
+            earlier = earlier.join(form.team_names(batch).distinct(), "team", "left_semi")
+        return form.with_current_form(form.recent_games(with_kickoff(batch), earlier=earlier))
 
-    return LiveTable(folder, matches.writeStream.foreachBatch(merge), table.read)
+    return LiveTable.upserting(matches, folder, ["team"], merged)
 
 
 def model_table(matches: DataFrame, folder: str) -> LiveTable:
