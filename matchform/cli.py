@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,11 +41,14 @@ _QUERY_MODULES = (
 )
 
 
-def _queries() -> Iterator[tuple[str, Callable]]:
-    for module in _QUERY_MODULES:
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                yield name, function
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of `matchform.plans`, by name."""
+    return {
+        name: function
+        for module in _QUERY_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _summary(function: Callable) -> str:
@@ -78,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=_run_folder_job, function=job)
     query = commands.add_parser("query", help="Run a named query on a folder of Parquet tables.")
     names = query.add_subparsers(required=True, metavar="NAME")
-    for name, function in _queries():
+    for name, function in named_queries().items():
         command = names.add_parser(name, help=_summary(function), description=function.__doc__)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--output", help="a folder for the result and any tables it writes")

@@ -75,7 +75,7 @@ def explore(raw_folder: str, outputs: Outputs) -> DataFrame:
 def write_run_meta(
     table: DataFrame, outputs: Outputs, n_folds: int = N_FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Write `cv_meta`: the size of a table with `y_ftr`, its class shares and the run's settings."""
+    """Write `cv_meta`: the size and the class shares of a table with `y_ftr`, folds and seed."""
     shares = F.when(F.col("share").isNotNull(), F.struct("y_ftr", F.bround("share", 4)))
     meta = {
         "n_rows": F.max("n_rows"),
@@ -123,9 +123,9 @@ def diagnose(
     outputs.csv_report("best_model_report", metrics.best_model_report(tallies), "report_row")
 
     def of_class(code: int):
-        scores = metrics.class_scores(code)
-        predicted = {f"n_pred_{OUTCOMES[as_].lower()}": metrics.cell(code, as_) for as_ in CLASS_CODES}
-        return {"true_class": OUTCOMES[code], "support": scores.pop("support"), **predicted, **scores}
+        counts = {f"n_pred_{OUTCOMES[i].lower()}": metrics.cell(code, i) for i in CLASS_CODES}
+        size = {"true_class": OUTCOMES[code], "support": metrics.support(code)}
+        return size | counts | metrics.class_scores(code)
 
     per_class = pooled.select(MODEL, stack(map(of_class, CLASS_CODES)))
     return per_class.join(ranking.select(MODEL, "accuracy_mean", "model_rank"), MODEL)

@@ -1,51 +1,70 @@
 """What all classifiers and their models have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from collections.abc import Mapping, Sequence
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.columns import FEATURES, MATCH_ID
-from matchform.ml.training import FIT, TrainingSet, division_key
+from matchform.columns import FEATURES, MATCH_ID, PROBABILITIES
+from matchform.ml.arrays import softmax
+from matchform.ml.training import FIT, TrainingSet
+from matchform.session import ship_library
+
+PREDICTION_COLUMNS = ("prediction", *PROBABILITIES)
+
+
+class Fitted(Protocol):
+    """What one fit has learned. It is sent to the tasks, so its size doesn't grow with the data."""
+
+    def outputs(self, features: np.ndarray, *division: np.ndarray) -> np.ndarray:
+        """One row of results per row of features, beginning with the predicted class."""
+
+
+def most_probable(scores: np.ndarray) -> np.ndarray:
+    """The `PREDICTION_COLUMNS` for scores with one row per class. The lowest class wins a tie."""
+    probabilities = softmax(scores)
+    return np.column_stack([probabilities.argmax(axis=0), *probabilities])
 
 
 class OutcomeModel(ABC):
     """What a classifier has learned, for each fit of a training set."""
 
     features: Sequence[str]
-    fits: Mapping[int, Any]
+    fits: Mapping[int, Fitted]
 
     def predict(self, rows: DataFrame, fit: Column | int = 0) -> DataFrame:
         """Add `prediction`, `p_h`, `p_d` and `p_a`, each row's from the fit that `fit` names."""
+        ship_library(rows.sparkSession)
         return self._predict(rows.withColumn(FIT, F.lit(fit))).drop(FIT)
 
     @abstractmethod
     def _predict(self, rows: DataFrame) -> DataFrame: ...
 
-    def _per_row(self, compute: Callable[..., np.ndarray], width: int, *extras: Column) -> Column:
-        """An array of `width` doubles per row, computed on Arrow batches.
-
-        `compute` gets what one fit has learned, then the features, division keys and `extras` of
-        that fit's rows. It returns `width` values for each row.
-        """
+    def _with_outputs(self, rows: DataFrame, names: Sequence[str], *division: Column) -> DataFrame:
+        """Add the fits' `outputs` under `names`, computed on Arrow batches."""
         fits, n_features = self.fits, len(self.features)
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf(", ".join(f"{name} double" for name in names))
         def apply_fits(*columns: pa.Array) -> pa.Array:
             fit_of_row, *arrays = (column.to_numpy(zero_copy_only=False) for column in columns)
             inputs = [np.column_stack(arrays[:n_features]), *arrays[n_features:]]
-            values = np.empty((len(fit_of_row), width))
+            outputs = np.empty((len(names), len(fit_of_row)))
             for fit in np.unique(fit_of_row):
                 chosen = fit_of_row == fit
-                values[chosen] = compute(fits[fit], *(array[chosen] for array in inputs))
-            return pa.ListArray.from_arrays(np.arange(len(values) + 1) * width, values.ravel())
+                outputs[:, chosen] = fits[fit].outputs(*(array[chosen] for array in inputs)).T
+            return pa.StructArray.from_arrays(list(outputs), names)
 
         features = (F.col(name).cast("double") for name in self.features)
-        return apply_fits(FIT, *features, division_key(), *extras)
+        return (
+            rows.withColumn("_outputs", apply_fits(FIT, *features, *division))
+            .withColumns({name: F.col("_outputs")[name] for name in names})
+            .withColumn("prediction", F.col("prediction").cast("int"))
+            .drop("_outputs")
+        )
 
 
 class Classifier(ABC):
@@ -64,9 +83,3 @@ class Classifier(ABC):
         """Train one model on all `examples`."""
         with TrainingSet(examples, features=features, key=key) as training:
             return self.train(training)
-
-
-def unpack(rows: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
-    """Add the elements of an array column under `names`."""
-    packed = rows.withColumn("_values", values)
-    return packed.withColumns({n: F.col("_values")[i] for i, n in enumerate(names)}).drop("_values")

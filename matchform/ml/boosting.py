@@ -4,45 +4,32 @@ Every boosting round adds one tree per class, and every pass over the data adds
 tree. Growing rounds strictly one after another would take `n_rounds * max_depth` passes. Instead a
 new round starts in every pass while earlier ones are still growing, which takes about `n_rounds`.
 The upper splits of a tree are then chosen a few rounds early, but its last splits and all its
-leaf values come from exact gradients. `overlap=False` gives the strict order.
+leaf values come from current gradients. `overlap=False` gives the strict order.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from itertools import accumulate, pairwise
-from operator import add
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.columns import CLASS_CODES, PROBABILITIES, SEED
-from matchform.functions.outcomes import likeliest_class
-from matchform.ml.arrays import N_CLASSES, indicators, log_softmax, reseed, softmax
-from matchform.ml.base import Classifier, OutcomeModel, unpack
+from matchform.columns import CLASS_CODES, SEED
+from matchform.ml.arrays import N_CLASSES, indicators, log_softmax
+from matchform.ml.base import PREDICTION_COLUMNS, Classifier, OutcomeModel, most_probable
 from matchform.ml.binning import BinnedRows, Bins, learn_bins
 from matchform.ml.blocks import Blocks
-from matchform.ml.training import FIT, LOCAL, Block, Rows, TrainingSet, division_key
-from matchform.ml.trees import (
-    DIVISION,
-    MAX_PACKED_ROWS,
-    Histograms,
-    SplitRule,
-    Splits,
-    Sums,
-    Tree,
-    pack,
-)
+from matchform.ml.shards import GrowingTree, Shard, Step, consecutive_spans
+from matchform.ml.training import FIT, Block, Rows, TrainingSet, division_key
+from matchform.ml.trees import DIVISION, Round, SplitRule, Splits, Sums, add_rounds
 from matchform.operators import metrics
 
 # Cached scores are brought up to date once they lag by so many rounds; until then each pass
 # applies the missing trees itself.
 _MAX_SCORE_LAG = 8
-
-Round = Sequence[Tree]
+_MAX_DEPTH = 10
+_MAX_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -52,16 +39,16 @@ class Forest:
     bins: Bins
     rounds: Sequence[Round]
 
-    def staged_scores(self, features: np.ndarray, division_keys: np.ndarray) -> Iterator[np.ndarray]:
+    def stages(self, features: np.ndarray, division_keys: np.ndarray) -> Iterator[np.ndarray]:
         """The class scores after each round, as one array that is updated in place."""
         binned = BinnedRows.of(self.bins.apply(features), division_keys)
         scores = np.zeros((N_CLASSES, len(features)))
         for trees in self.rounds:
-            yield _add_rounds(scores, [trees], binned)
+            yield add_rounds(scores, [trees], binned)
 
-    def probabilities(self, features: np.ndarray, division_keys: np.ndarray) -> np.ndarray:
-        *_, scores = self.staged_scores(features, division_keys)
-        return softmax(scores).T
+    def outputs(self, features: np.ndarray, division_keys: np.ndarray) -> np.ndarray:
+        *_, scores = self.stages(features, division_keys)
+        return most_probable(scores)
 
 
 @dataclass(frozen=True)
@@ -70,32 +57,27 @@ class BoostedModel(OutcomeModel):
     fits: Mapping[int, Forest]
 
     def _predict(self, rows: DataFrame) -> DataFrame:
-        probabilities = self._per_row(Forest.probabilities, N_CLASSES)
-        predicted = unpack(self._batched_by_fit(rows), probabilities, PROBABILITIES)
-        return predicted.withColumn("prediction", likeliest_class(PROBABILITIES))
+        return self._with_outputs(self._batched_by_fit(rows), PREDICTION_COLUMNS, division_key())
 
     def staged_tallies(self, rows: DataFrame, by: str, fit: Column | int = 0) -> DataFrame:
         """A `metrics.tally` per `round_no` and value of the integer column `by`, from one pass."""
-        forests, features = self.fits, self.features
+        forests, features = self.fits, list(self.features)
 
         def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for (fit_no, group), part in batch.to_pandas().groupby([FIT, by]):
-                    stages = forests[fit_no].staged_scores(
-                        part[list(features)].to_numpy(), part["division_key"].to_numpy()
-                    )
+                    inputs = part[features].to_numpy(), part["division_key"].to_numpy()
                     labels = part["label"].to_numpy()
-                    yield pa.RecordBatch.from_pylist(
-                        [
-                            {by: int(group), "round_no": round_no, **_tally(scores, labels)}
-                            for round_no, scores in enumerate(stages, 1)
-                        ]
-                    )
-
-        inputs = rows.select(
+                    tallies = [
+                        {by: int(group), "round_no": round_no, **_tally(scores, labels)}
+                        for round_no, scores in enumerate(forests[fit_no].stages(*inputs), 1)
+                    ]
+                    yield pa.RecordBatch.from_pylist(tallies)
+
+        needed = rows.select(
             F.lit(fit).alias(FIT), by, "label", *features, division_key().alias("division_key")
         )
-        partial_tallies = self._batched_by_fit(inputs).mapInArrow(
+        partial_tallies = self._batched_by_fit(needed).mapInArrow(
             tally_batches, f"{by} bigint, round_no bigint, {metrics.TALLY_SCHEMA}"
         )
         groups = [F.col(name).cast("int").alias(name) for name in (by, "round_no")]
@@ -116,13 +98,15 @@ class BoostedTrees(Classifier):
     column_share: float = 0.9
     leaf_penalty: float = 1.0
     min_child_curvature: float = 1.0
-    max_bins: int = 256
+    max_bins: int = _MAX_BINS
     seed: int = SEED
     overlap: bool = True
 
     def __post_init__(self) -> None:
-        if self.n_rounds < 1 or self.max_depth < 1 or not 2 <= self.max_bins <= 256:
-            raise ValueError("Boosting needs a round and a level at least, and 2 to 256 bins.")
+        limits = {"n_rounds": np.inf, "max_depth": _MAX_DEPTH, "max_bins": _MAX_BINS}
+        for name, limit in limits.items():
+            if not 1 <= getattr(self, name) <= limit:
+                raise ValueError(f"{name} must lie between 1 and {limit}.")
 
     def train(self, training: TrainingSet) -> BoostedModel:
         bins = learn_bins(training, self.max_bins)
@@ -135,8 +119,8 @@ class BoostedTrees(Classifier):
                 for fit, rows in block.per_fit()
             }
 
-        def merge(fit: int, parts: list[Rows]) -> _Shard:
-            return _Shard.of(fit, Rows.concatenate(parts), spans[fit])
+        def merge(fit: int, parts: list[Rows]) -> Shard:
+            return Shard.of(fit, Rows.concatenate(parts), spans[fit])
 
         with training.blocks.regroup(training.fits, split, merge) as shards:
             while any(len(grower.rounds) < self.n_rounds for grower in growers.values()):
@@ -144,81 +128,19 @@ class BoostedTrees(Classifier):
         forests = {fit: Forest(bins[fit], grower.rounds) for fit, grower in growers.items()}
         return BoostedModel(training.features, forests)
 
-    @property
-    def rule(self) -> SplitRule:
-        return SplitRule(self.leaf_penalty, self.min_child_curvature)
-
-
-def _grow_one_level(shards: Blocks, growers: Mapping[int, "_Grower"], has_local: bool) -> None:
-    """One pass for the histograms and, only if there are local divisions, one to try those."""
-    if any(len(grower.unapplied) >= _MAX_SCORE_LAG for grower in growers.values()):
-        unapplied = {fit: grower.take_unapplied() for fit, grower in growers.items()}
-        shards.update(lambda shard: shard.after(unapplied[shard.fit]))
-    orders = {fit: grower.next_order() for fit, grower in growers.items()}
-    sums = shards.sum(lambda shard: {shard.fit: shard.candidate_sums(orders[shard.fit])})
-    totals = {fit: sums[fit].values[:, :, -1] for fit in sums}
-    splits = {fit: growers[fit].best_splits(orders[fit], sums[fit]) for fit in sums}
-    if has_local:
-        local = shards.sum(
-            lambda shard: {shard.fit: shard.local_splits(orders[shard.fit], totals[shard.fit])},
-            Splits.or_better,
-        )
-        splits = {fit: splits[fit].or_better(local[fit]) for fit in splits}
-    for fit, grower in growers.items():
-        grower.deepen(orders[fit], splits[fit], totals[fit])
-
-
-class _Sapling(NamedTuple):
-    """A tree that is still growing. Its seed draws the rows and the divisions that it sees."""
-
-    class_code: int
-    seed: int
-    features: tuple[int, ...]
-    tree: Tree = Tree()
-
-    def sees_rows(self, lots: np.ndarray, share: float) -> np.ndarray:
-        # Multiplying by a random odd number shuffles 32-bit numbers.
-        return lots * np.uint32(self.seed | 1) <= int(share * (2**32 - 1))
-
-
-@dataclass(frozen=True)
-class _Order:
-    """What a task needs to know about one fit for one pass."""
-
-    settings: BoostedTrees
-    unapplied: Sequence[Round]
-    saplings: Sequence[_Sapling]
-
-    @property
-    def leaf_counts(self) -> list[int]:
-        return [sapling.tree.n_leaves for sapling in self.saplings]
-
-    def leaf_spans(self) -> Iterator[tuple[_Sapling, slice]]:
-        """Each growing tree, and where its leaves lie among all growing leaves."""
-        return zip(self.saplings, _spans(self.leaf_counts))
-
-    def sees_divisions(self, division_keys: np.ndarray) -> np.ndarray:
-        """For each growing leaf and division, whether the leaf's tree has drawn that indicator."""
-        seeds = np.array([[sapling.seed] for sapling in self.saplings])
-        lots = reseed(division_keys ^ seeds, self.settings.seed)
-        return np.repeat(lots <= self.settings.column_share * 2.0**64, self.leaf_counts, axis=0)
-
 
 class _Grower:
-    """One fit's finished rounds and growing trees, between passes.
-
-    Its candidate splits are every cut of every feature, then every shared division. `spans` tells
-    where those of each feature, and those of the divisions, lie in that order.
-    """
+    """One fit's finished rounds and growing trees, between passes."""
 
     def __init__(self, settings: BoostedTrees, bins: Bins, shared_keys: np.ndarray):
-        self.settings = settings
-        self.rounds: list[Round] = []
-        self.unapplied: list[Round] = []
-        self.saplings: list[_Sapling] = []
         cuts = [*(np.arange(len(cuts)) for cuts in bins.cuts), shared_keys]
         sizes = list(map(len, cuts))
-        self.spans = _spans(sizes)
+        self.spans = consecutive_spans(sizes)
+        self.rounds: list[Round] = []
+        self.unapplied: list[Round] = []
+        self._settings = settings
+        self._rule = SplitRule(settings.leaf_penalty, settings.min_child_curvature)
+        self._growing: list[GrowingTree] = []
         self._tests = np.repeat([*range(len(bins.cuts)), DIVISION], sizes)
         self._cuts = np.concatenate(cuts)
 
@@ -226,119 +148,60 @@ class _Grower:
         taken, self.unapplied = self.unapplied, []
         return taken
 
-    def next_order(self) -> _Order:
-        n_started = len(self.rounds) + len(self.saplings) // N_CLASSES
-        if n_started < self.settings.n_rounds and (self.settings.overlap or not self.saplings):
-            self.saplings += self._plant(n_started)
-        return _Order(self.settings, tuple(self.unapplied), tuple(self.saplings))
-
-    def _plant(self, round_index: int) -> Iterator[_Sapling]:
-        random = np.random.default_rng([self.settings.seed, round_index])
+    def next_step(self) -> Step:
+        """Start another round if it is time to, and describe the next pass."""
+        settings = self._settings
+        n_started = len(self.rounds) + len(self._growing) // N_CLASSES
+        if n_started < settings.n_rounds and (settings.overlap or not self._growing):
+            self._growing += self._start_round(n_started)
+        shares = settings.row_share, settings.column_share
+        return Step(self._rule, *shares, tuple(self.unapplied), tuple(self._growing))
+
+    def _start_round(self, index: int) -> Iterator[GrowingTree]:
+        random = np.random.default_rng([self._settings.seed, index])
         n_features = len(self.spans) - 1
         for class_code in CLASS_CODES:
-            n_drawn = max(1, int(self.settings.column_share * n_features + random.random()))
+            n_drawn = max(1, int(self._settings.column_share * n_features + random.random()))
             features = tuple(random.permutation(n_features)[:n_drawn].tolist())
-            yield _Sapling(class_code, int(random.integers(2**32)), features)
+            yield GrowingTree(class_code, int(random.integers(2**32)), features)
 
-    def best_splits(self, order: _Order, sums: Sums) -> Splits:
+    def best_splits(self, step: Step, sums: Sums, totals: np.ndarray) -> Splits:
         """The best split of every growing leaf by a feature or a shared division."""
-        right_sums, totals, divisions = sums.values[:, :, :-1].copy(), sums.values[:, :, -1], self.spans[-1]
-        right_sums[:, :, divisions] *= order.sees_divisions(self._cuts[divisions])
-        return self.settings.rule.best(totals, right_sums, self._tests, self._cuts)
+        divisions = self.spans[-1]
+        right_sums = sums.values[:, :, : divisions.stop].copy()
+        right_sums[:, :, divisions] *= step.drawn_divisions(self._cuts[divisions])
+        return self._rule.best(totals, right_sums, self._tests, self._cuts)
 
-    def deepen(self, order: _Order, splits: Splits, totals: np.ndarray) -> None:
+    def deepen(self, step: Step, splits: Splits, totals: np.ndarray) -> None:
         """Split the leaves of all growing trees, and finish the oldest round if it is complete."""
-        values = self.settings.learning_rate * self.settings.rule.child_values(totals, splits)
-        self.saplings = [
-            sapling._replace(tree=sapling.tree.deepened(splits.tests[at], splits.cuts[at], values[:, at]))
-            for sapling, at in order.leaf_spans()
-        ]
-        if self.saplings[0].tree.depth == self.settings.max_depth:
-            finished = [sapling.tree for sapling in self.saplings[:N_CLASSES]]
-            del self.saplings[:N_CLASSES]
+        values = self._settings.learning_rate * self._rule.child_values(totals, splits)
+        for i, (growing, at) in enumerate(step.leaf_spans()):
+            deeper = growing.tree.deepened(splits.tests[at], splits.cuts[at], values[:, at])
+            self._growing[i] = growing._replace(tree=deeper)
+        if self._growing[0].tree.depth == self._settings.max_depth:
+            finished = [growing.tree for growing in self._growing[:N_CLASSES]]
+            del self._growing[:N_CLASSES]
             self.rounds.append(finished)
             self.unapplied.append(finished)
 
 
-@dataclass(frozen=True)
-class _Shard:
-    """One fit's binned rows inside a task, with their class scores as of the last update."""
-
-    fit: int
-    spans: Sequence[slice]
-    rows: BinnedRows
-    slot_of_code: np.ndarray
-    labels: np.ndarray
-    lots: np.ndarray
-    scores: np.ndarray
-
-    @classmethod
-    def of(cls, fit: int, binned: Rows, spans: Sequence[slice]) -> "_Shard":
-        return cls(
-            fit=fit,
-            spans=spans,
-            rows=BinnedRows.of(binned.features, binned.division_keys),
-            slot_of_code=binned.slots[np.unique(binned.division_keys, return_index=True)[1]],
-            labels=binned.labels.astype(np.int8),
-            lots=binned.row_keys.astype(np.uint32) | 1,
-            scores=np.zeros((N_CLASSES, len(binned)), np.float32),
+def _grow_one_level(shards: Blocks, growers: Mapping[int, _Grower], has_local: bool) -> None:
+    """One pass for the histograms and, only if there are local divisions, one to try those."""
+    if any(len(grower.unapplied) >= _MAX_SCORE_LAG for grower in growers.values()):
+        unapplied = {fit: grower.take_unapplied() for fit, grower in growers.items()}
+        shards.update(lambda shard: shard.after(unapplied[shard.fit]))
+    steps = {fit: grower.next_step() for fit, grower in growers.items()}
+    sums = shards.sum(lambda shard: {shard.fit: shard.candidate_sums(steps[shard.fit])})
+    totals = {fit: sums[fit].values[:, :, -1] for fit in sums}
+    splits = {fit: growers[fit].best_splits(steps[fit], sums[fit], totals[fit]) for fit in sums}
+    if has_local:
+        local = shards.sum(
+            lambda shard: {shard.fit: shard.local_splits(steps[shard.fit], totals[shard.fit])},
+            Splits.or_better,
         )
-
-    def after(self, rounds: Iterable[Round]) -> "_Shard":
-        return replace(self, scores=_add_rounds(self.scores.copy(), rounds, self.rows))
-
-    def candidate_sums(self, order: _Order) -> Sums:
-        """Per growing leaf: the sums that each candidate split sends right, then the total."""
-        divisions, is_shared = self.spans[-1], self.slot_of_code != LOCAL
-        division_columns = divisions.start + self.slot_of_code[is_shared]
-
-        def fill(sums: np.ndarray, sapling: _Sapling, rows: BinnedRows, tally: Histograms) -> None:
-            for feature in sapling.features:
-                above_cuts = sums[:, self.spans[feature]]
-                by_bin = tally.over(rows.bins[feature], above_cuts.shape[1] + 1)
-                np.add.accumulate(by_bin[:, :0:-1], axis=1, out=above_cuts[:, ::-1])
-            by_division = tally.over(rows.division_codes, len(is_shared))
-            sums[:, division_columns] = by_division[:, is_shared]
-            sums[:, -1] = by_division.sum(axis=1)
-
-        return reduce(add, self._chunk_sums(order, divisions.stop + 1, fill))
-
-    def local_splits(self, order: _Order, totals: np.ndarray) -> Splits:
-        """The best split of every growing leaf by a division that only this task has."""
-        is_local = self.slot_of_code == LOCAL
-        keys = np.array(list(self.rows.code_of_division), np.int64)[is_local]
-
-        def fill(sums: np.ndarray, _: _Sapling, rows: BinnedRows, tally: Histograms) -> None:
-            sums[:] = tally.over(rows.division_codes, len(is_local))[:, is_local]
-
-        right_sums = reduce(add, self._chunk_sums(order, len(keys), fill)).values
-        right_sums *= order.sees_divisions(keys)
-        return order.settings.rule.best(totals, right_sums, np.full(len(keys), DIVISION), keys)
-
-    def _chunk_sums(self, order: _Order, width: int, fill: Callable) -> Iterator[Sums]:
-        """For a chunk of rows at a time, have `fill` write `width` sums per leaf of each tree."""
-        for start in range(0, max(1, len(self.rows)), MAX_PACKED_ROWS):
-            chunk = slice(start, start + MAX_PACKED_ROWS)
-            rows = self.rows[chunk]
-            p = softmax(_add_rounds(self.scores[:, chunk].copy(), order.unapplied, rows))
-            packed = pack(p - indicators(self.labels[chunk]), 2 * p * (1 - p))
-            sums = np.zeros((sum(order.leaf_counts), width))
-            for sapling, leaves in order.leaf_spans():
-                seen = sapling.sees_rows(self.lots[chunk], order.settings.row_share)
-                tally = Histograms(sapling.tree, rows, packed[sapling.class_code] * seen)
-                fill(sums[leaves], sapling, rows, tally)
-            yield Sums.unpack(sums, len(rows))
-
-
-def _spans(sizes: Iterable[int]) -> list[slice]:
-    return [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
-
-
-def _add_rounds(scores: np.ndarray, rounds: Iterable[Round], rows: BinnedRows) -> np.ndarray:
-    for trees in rounds:
-        for class_scores, tree in zip(scores, trees):
-            class_scores += tree.predict(rows)
-    return scores
+        splits = {fit: splits[fit].or_better(local[fit]) for fit in splits}
+    for fit, grower in growers.items():
+        grower.deepen(steps[fit], splits[fit], totals[fit])
 
 
 def _tally(scores: np.ndarray, labels: np.ndarray) -> dict:

@@ -15,14 +15,13 @@ from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.columns import CLASS_CODES, OUTCOMES, PROBABILITIES
-from matchform.functions.outcomes import decode_label, likeliest_class
-from matchform.functions.scoring import total
+from matchform.columns import CLASS_CODES, OUTCOMES
+from matchform.functions.outcomes import decode_label
 from matchform.ml.arrays import N_CLASSES, indicators, log_softmax, softmax
-from matchform.ml.base import Classifier, OutcomeModel
+from matchform.ml.base import PREDICTION_COLUMNS, Classifier, OutcomeModel, most_probable
 from matchform.ml.descent import Evaluation, Search, minimize_together
 from matchform.ml.training import FIT, LOCAL, Block, Rows, TrainingSet, division_key
 from matchform.operators.rows import left_join_nulls_equal, small_table
@@ -44,6 +43,10 @@ class LinearFit:
     coefficients: np.ndarray
     intercepts: np.ndarray
 
+    def outputs(self, features: np.ndarray, *offsets: np.ndarray) -> np.ndarray:
+        scaled = (features - self.mean) / self.scale
+        return most_probable(self.coefficients @ scaled.T + self.intercepts[:, None] + offsets)
+
 
 @dataclass(frozen=True)
 class LogisticModel(OutcomeModel):
@@ -54,25 +57,9 @@ class LogisticModel(OutcomeModel):
     offsets: DataFrame
 
     def _predict(self, rows: DataFrame) -> DataFrame:
-        def score(code: int) -> Column:
-            products = (
-                f"_terms.coefficients[{code}][{i}] * (`{name}` - _terms.mean[{i}]) / _terms.scale[{i}]"
-                for i, name in enumerate(self.features)
-            )
-            constants = (f"_terms.intercepts[{code}]", f"coalesce(offsets[{code}], 0)")
-            return F.expr(" + ".join([*products, *constants]))
-
-        terms = self._fits_table().select(FIT, F.struct("*").alias("_terms"))
-        scores = {f"_score_{code}": score(code) for code in CLASS_CODES}
-        odds = [F.exp(F.col(name) - F.greatest(*scores)) for name in scores]
-        return (
-            left_join_nulls_equal(rows, self.offsets, [FIT, "division"])
-            .join(F.broadcast(terms), FIT)
-            .withColumns(scores)
-            .withColumns({name: part / total(odds) for name, part in zip(PROBABILITIES, odds)})
-            .withColumn("prediction", likeliest_class(PROBABILITIES))
-            .drop("_terms", "offsets", *scores)
-        )
+        located = left_join_nulls_equal(rows, self.offsets, [FIT, "division"])
+        offsets = (F.coalesce(F.col("offsets")[code], F.lit(0.0)) for code in CLASS_CODES)
+        return self._with_outputs(located, PREDICTION_COLUMNS, *offsets).drop("offsets")
 
     def coefficients(self, fit: int = 0) -> DataFrame:
         """One row per outcome that the fit saw and term: feature, division or intercept."""
@@ -141,7 +128,10 @@ class LogisticRegression(Classifier):
             sums = training.blocks.sum(partial(_measure, objectives, points))
             return {fit: objectives[fit].evaluate(points[fit], sums[fit]) for fit in points}
 
-        searches = {fit: Search(each.origin(), each.newton_step) for fit, each in objectives.items()}
+        searches = {
+            fit: Search(objective.origin(), objective.newton_step)
+            for fit, objective in objectives.items()
+        }
         points = minimize_together(searches, evaluate, self.tolerance, self.max_iterations)
         fits = {fit: objectives[fit].linear_fit(point) for fit, point in points.items()}
         return LogisticModel(features, fits, _offsets_table(training, objectives, points))

@@ -133,7 +133,8 @@ class TrainingSet:
     def divisions(self) -> DataFrame:
         """Each fit's categories: one row per `fit` and `division` among its rows."""
         fits = F.array(*(F.when(F.col(_member_column(fit)), fit) for fit in self.fits))
-        return self._rows.select(F.explode(fits).alias(FIT), "division").dropna(subset=FIT).distinct()
+        pairs = self._rows.select(F.explode(fits).alias(FIT), "division")
+        return pairs.dropna(subset=FIT).distinct()
 
     def _find_shared_divisions(self) -> int:
         """Share the largest divisions and any that overflows a block; return the row count."""

@@ -1,6 +1,6 @@
 """Regression trees on binned rows: their shape, their histograms and the choice of splits."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -43,7 +43,7 @@ class Tree:
         return len(self.tests).bit_length()
 
     def deepened(self, tests: np.ndarray, cuts: np.ndarray, values: np.ndarray) -> "Tree":
-        """This tree with every leaf split. `values` has a row for left children and one for right."""
+        """This tree with every leaf split. `values` has a row of left children, then of right."""
         new_values = tuple(values.ravel().tolist())
         return Tree((*self.tests, *tests.tolist()), (*self.cuts, *cuts.tolist()), new_values)
 
@@ -72,6 +72,18 @@ class Tree:
         return np.array(self.values, np.float32).take(self.leaves_of(rows), mode="clip")
 
 
+# One boosting round: a tree for each class.
+Round = Sequence[Tree]
+
+
+def add_rounds(scores: np.ndarray, rounds: Iterable[Round], rows: BinnedRows) -> np.ndarray:
+    """Add what the trees predict to `scores`, which has one row per class."""
+    for trees in rounds:
+        for class_scores, tree in zip(scores, trees):
+            class_scores += tree.predict(rows)
+    return scores
+
+
 def pack(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
     """One number per row that holds its gradient, within ±1, and its curvature, up to a half."""
     gradient_units = np.rint(gradients * UNITS).astype(np.float64)
@@ -84,9 +96,16 @@ class Histograms:
     def __init__(self, tree: Tree, rows: BinnedRows, packed: np.ndarray):
         self._n_leaves = tree.n_leaves
         self._leaves = tree.leaves_of(rows).astype(np.uint16)
+        self._rows = rows
         self._packed = packed
 
-    def over(self, bins: np.ndarray, n_bins: int) -> np.ndarray:
+    def by_feature(self, feature: int, n_bins: int) -> np.ndarray:
+        return self._by(self._rows.bins[feature], n_bins)
+
+    def by_division(self) -> np.ndarray:
+        return self._by(self._rows.division_codes, len(self._rows.code_of_division))
+
+    def _by(self, bins: np.ndarray, n_bins: int) -> np.ndarray:
         n_cells = self._n_leaves * n_bins
         cells = self._leaves * (n_bins if n_cells < 2**16 else np.int64(n_bins))
         cells += bins
@@ -141,7 +160,7 @@ class SplitRule:
     min_gain: float = 1e-6
 
     def best(
-        self, totals: np.ndarray, right_sums: np.ndarray, tests: Sequence, cuts: Sequence
+        self, totals: np.ndarray, right_sums: np.ndarray, tests: np.ndarray, cuts: np.ndarray
     ) -> Splits:
         """Each leaf's first best among the candidates on the last axis, if it gains at all."""
         leaves = np.arange(totals.shape[1])
@@ -157,7 +176,8 @@ class SplitRule:
         worths = (self._split_worth(totals[:, some, None], right_sums[:, some]) for some in batches)
         at = np.concatenate([worth.argmax(axis=1) for worth in worths])
         chosen = right_sums[:, leaves, at]
-        return unsplit.or_better(Splits(self._split_worth(totals, chosen), tests[at], cuts[at], chosen))
+        best = Splits(self._split_worth(totals, chosen), tests[at], cuts[at], chosen)
+        return unsplit.or_better(best)
 
     def child_values(self, totals: np.ndarray, splits: Splits) -> np.ndarray:
         """The values of the left children and those of the right ones."""

@@ -100,8 +100,8 @@ class Folds:
 
     def score(self, classifier: Classifier, scorers: Metrics = STANDARD_METRICS) -> DataFrame:
         """One classifier's size of each held-out fold, `n_test`, and its metrics there."""
-        n_test = metrics.n_scored().alias("n_test")
-        return self.tally({"candidate": classifier}).select("fold", n_test, *metrics.measure(scorers))
+        tallies = self.tally({"candidate": classifier})
+        return tallies.select("fold", *metrics.measure({"n_test": metrics.n_scored, **scorers}))
 
     def compare(
         self, classifiers: Mapping[str, Classifier], scorers: Metrics = STANDARD_METRICS
@@ -160,7 +160,8 @@ def validate_forward(
     A period without rows of its own, or without earlier ones, gives no row.
     """
     stored = materialize(examples.where(F.col(period) <= max(tested)), "examples")
-    with TrainingSet(stored, {value: F.col(period) < value for value in tested}, key=key) as training:
+    pasts = {value: F.col(period) < value for value in tested}
+    with TrainingSet(stored, pasts, key=key) as training:
         model = classifier.train(training)
     sizes = small_table(
         examples.sparkSession,

@@ -9,7 +9,7 @@ from matchform.columns import FORM_WINDOW, MATCH_ID
 from matchform.functions.outcomes import score_result
 from matchform.operators import form
 from matchform.operators.model_table import is_usable, with_kickoff, with_label
-from matchform.operators.rows import where_parsed
+from matchform.operators.rows import where_computed
 from matchform.operators.timeline import Timeline
 
 
@@ -57,7 +57,7 @@ def duplicate_matches(matches: DataFrame) -> DataFrame:
 
     named_teams = matches.where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
     return (
-        where_parsed(with_kickoff(named_teams), F.col("kickoff").isNotNull())
+        where_computed(with_kickoff(named_teams), F.col("kickoff").isNotNull())
         .groupBy("division", "kickoff", "home_team", "away_team")
         .agg(
             F.min("match_id").alias("first_match_id"),
@@ -83,7 +83,7 @@ def same_kickoff_games(
 
     `n_tied` counts the team's games at that kickoff, and `n_leaked` those inside the window.
     """
-    ties = Timeline(["team", "kickoff"], [-F.col("is_home"), *key])
+    ties = Timeline(["team", "kickoff"], [-F.col("is_home")], key)
     numbered = ties.number(form.team_games(with_kickoff(matches), key), "_place", size="n_tied")
     n_leaked = F.least(F.col("_place") - 1, F.lit(window)).cast("int")
     return numbered.where(F.col("_place") > 1).withColumn("n_leaked", n_leaked).drop("_place")

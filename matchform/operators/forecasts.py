@@ -65,7 +65,9 @@ def rule_predictions(examples: DataFrame) -> DataFrame:
     home, draw, away = CLASS_CODES
     lead = F.col("pts_diff_roll")
     by_form = (
-        F.when(lead > _DECISIVE_FORM_LEAD, home).when(lead < -_DECISIVE_FORM_LEAD, away).otherwise(draw)
+        F.when(lead > _DECISIVE_FORM_LEAD, home)
+        .when(lead < -_DECISIVE_FORM_LEAD, away)
+        .otherwise(draw)
     )
     rules = {
         "market": (likeliest_class(IMPLIED), map(F.col, IMPLIED)),
@@ -82,7 +84,8 @@ def rule_predictions(examples: DataFrame) -> DataFrame:
 def models_versus_market(forecasts: DataFrame, matches: DataFrame) -> DataFrame:
     """Each model beside the market, on just the matches for which both state probabilities."""
     label = F.col("label")
-    model_is_right, market_is_right = F.col("prediction") == label, likeliest_class(IMPLIED) == label
+    model_is_right = F.col("prediction") == label
+    market_is_right = likeliest_class(IMPLIED) == label
     return (
         scored_forecasts(forecasts.where(has_probabilities()), priced(matches), IMPLIED)
         .groupBy(MODEL)
@@ -107,8 +110,9 @@ def compare_bookmakers(matches: DataFrame, bookmakers: Mapping[str, Sequence[str
         market = F.struct(F.lit(name).alias("bookmaker"), *MARKET_FEATURES)
         rows = priced(rows, odds).withColumn(f"market_{name}", market)
     label = F.col("label")
+    markets = F.array(*(f"market_{name}" for name in bookmakers))
     return (
-        rows.select("division", label, F.inline(F.array(*(f"market_{name}" for name in bookmakers))))
+        rows.select("division", label, F.inline(markets))
         .groupBy("bookmaker", "division")
         .agg(
             F.count("*").alias("n_matches"),

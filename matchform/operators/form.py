@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchform.columns import FORM_GAPS, FORM_MEANS, FORM_WINDOW, MATCH_ID, SIDES
 from matchform.functions.outcomes import league_points
 from matchform.functions.scoring import all_of
-from matchform.operators.rows import named, stack, where_parsed
+from matchform.operators.rows import named, stack, where_computed
 from matchform.operators.skew import salted_left_join
 from matchform.operators.timeline import Timeline
 
@@ -28,7 +28,7 @@ def is_complete() -> Column:
 def complete_matches(matches: DataFrame) -> DataFrame:
     """The matches that feed form, whether or not their odds and result are valid."""
     played = matches.where(all_of(F.col(name).isNotNull() for name in _RESULT_FIELDS))
-    return where_parsed(played, F.col("kickoff").isNotNull())
+    return where_computed(played, F.col("kickoff").isNotNull())
 
 
 def team_names(matches: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def team_names(matches: DataFrame) -> DataFrame:
 def team_timeline(matches: DataFrame | None = None, key: Sequence[str] = MATCH_ID) -> Timeline:
     """The order of each team's games. With their `matches`, it finds large teams more cheaply."""
     census = None if matches is None else team_names(matches)
-    return Timeline(["team"], ["kickoff", -F.col("is_home"), *key], census)
+    return Timeline(["team"], ["kickoff", -F.col("is_home")], key, census)
 
 
 def team_games(matches: DataFrame, key: Sequence[str] = MATCH_ID) -> DataFrame:
@@ -129,7 +129,7 @@ def recent_games(
     if earlier is not None:
         candidates = candidates.unionByName(earlier.select("team", F.inline("recent")))
         counts = counts.unionByName(earlier.select("team", "n_games"))
-    entry = F.struct(F.struct(*timeline.order).alias("place"), F.struct(*fields).alias("game"))
+    entry = F.struct(timeline.place().alias("place"), F.struct(*fields).alias("game"))
     return (
         timeline.last(candidates, window)
         .groupBy("team")
@@ -171,7 +171,9 @@ def form_history(
 
 def _history_for(lookups: DataFrame, history: DataFrame) -> DataFrame:
     """The part of a `form_history` that can matter to rows of `team` and `kickoff`."""
-    spans = lookups.groupBy("team").agg(F.min("kickoff").alias("since"), F.max("kickoff").alias("until"))
+    spans = lookups.groupBy("team").agg(
+        F.min("kickoff").alias("since"), F.max("kickoff").alias("until")
+    )
     is_outdated = (F.col("superseded_at") < F.col("since")).eqNullSafe(True)
     needed = history.join(spans, "team").where((F.col("kickoff") < F.col("until")) & ~is_outdated)
     return needed.drop("since", "until", "superseded_at")
@@ -188,9 +190,12 @@ def form_as_of(
     This as-of join sorts lookups into the history, ahead of games with the same kickoff, and so
     never pairs a lookup with all of a team's games.
     """
-    identity = dict.fromkeys([*history_key, *lookup_key])
-    order = ["kickoff", "is_game", -F.col("is_home"), *identity]
-    timeline = Timeline(["team"], order, census=lookups.select("team").union(history.select("team")))
+    timeline = Timeline(
+        key=["team"],
+        order=["kickoff", "is_game", -F.col("is_home")],
+        identity=list(dict.fromkeys([*history_key, *lookup_key])),
+        census=lookups.select("team").union(history.select("team")),
+    )
     merged = lookups.withColumn("is_game", F.lit(False)).unionByName(
         _history_for(lookups, history).withColumn("is_game", F.lit(True)), allowMissingColumns=True
     )

@@ -25,7 +25,7 @@ from matchform.functions.outcomes import clean_result, encode_label
 from matchform.functions.parsing import kickoff, whole_number
 from matchform.operators import form
 from matchform.operators.odds import NUMERIC_ODDS, with_implied_probabilities
-from matchform.operators.rows import stack, where_parsed
+from matchform.operators.rows import stack, where_computed
 
 
 def require_columns(
@@ -53,19 +53,26 @@ def with_label(matches: DataFrame) -> DataFrame:
 def labelled(matches: DataFrame) -> DataFrame:
     """The matches with a valid result, each with `y_ftr` and `label`."""
     with_result = matches.where(F.col("ftr").isNotNull())
-    return where_parsed(with_label(with_result), F.col("label").isNotNull())
+    return where_computed(with_label(with_result), F.col("label").isNotNull())
 
 
 def parse_matches(matches: DataFrame, odds: Sequence[str] = ODDS) -> DataFrame:
     """Check the columns and add all that a match says by itself: kickoff, result and market."""
+    return _with_market(_with_result(matches, odds), odds)
+
+
+def _with_result(matches: DataFrame, odds: Sequence[str]) -> DataFrame:
     require_columns(matches.columns, odds=odds)
     goals = {
         name: whole_number(F.col(name).cast("string"))
         for name in ("fthg", "ftag")
         if not isinstance(matches.schema[name].dataType, IntegerType)
     }
-    parsed = with_kickoff(matches).withColumns({**goals, "y_ftr": clean_result(F.col("ftr"))})
-    return with_implied_probabilities(parsed, odds).drop(*NUMERIC_ODDS)
+    return with_kickoff(matches).withColumns({**goals, "y_ftr": clean_result(F.col("ftr"))})
+
+
+def _with_market(matches: DataFrame, odds: Sequence[str]) -> DataFrame:
+    return with_implied_probabilities(matches, odds).drop(*NUMERIC_ODDS)
 
 
 def _is_priced_result() -> Column:
@@ -100,8 +107,8 @@ def with_features(
     odds: Sequence[str] = ODDS,
 ) -> DataFrame:
     """Every match, usable or not, with the fifteen features; null where one can't be had."""
-    parsed = parse_matches(matches, odds)
-    return _attach(parsed, _side_form(parsed, key, window), key, "left")
+    results = _with_result(matches, odds)
+    return _with_market(_attach(results, _side_form(results, key, window), key, "left"), odds)
 
 
 def model_table(
@@ -118,7 +125,7 @@ def model_table(
     """
     parsed = parse_matches(matches, odds)
     side_form = _side_form(parsed, key, window).where(_has_history())
-    return _attach(where_parsed(parsed, _is_priced_result()), side_form, key)
+    return _attach(where_computed(parsed, _is_priced_result()), side_form, key)
 
 
 def model_table_windows(
@@ -134,7 +141,7 @@ def model_table_windows(
     }
     by_side = form.form_by_side(form.team_form_windows(parsed, windows, key), key, means)
     side_form = form.with_form_gaps(by_side.dropna(), gaps)
-    return _attach(where_parsed(parsed, _is_priced_result()), side_form, key)
+    return _attach(where_computed(parsed, _is_priced_result()), side_form, key)
 
 
 def feature_matrix(
@@ -156,7 +163,7 @@ def fixtures(matches: DataFrame) -> DataFrame:
         & F.col("fthg").isNull()
         & F.col("ftag").isNull()
     )
-    return where_parsed(parse_matches(unplayed), F.col("kickoff").isNotNull())
+    return where_computed(parse_matches(unplayed), F.col("kickoff").isNotNull())
 
 
 def fixture_features(

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from matchform.columns import IMPLIED, ODDS
 from matchform.functions.parsing import decimal_number, finite
 from matchform.functions.scoring import total
-from matchform.operators.rows import where_parsed
+from matchform.operators.rows import where_computed
 
 NUMERIC_ODDS = ("odds_h", "odds_d", "odds_a")
 
@@ -43,4 +43,4 @@ def with_implied_probabilities(rows: DataFrame, odds: Sequence[str] = ODDS) -> D
 
 def priced(rows: DataFrame, odds: Sequence[str] = ODDS) -> DataFrame:
     """The rows whose odds give probabilities, with those probabilities."""
-    return where_parsed(with_implied_probabilities(rows, odds), F.col("overround").isNotNull())
+    return where_computed(with_implied_probabilities(rows, odds), F.col("overround").isNotNull())

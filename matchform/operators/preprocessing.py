@@ -68,12 +68,13 @@ def _mean_and_scale(parts: Sequence[Row]) -> tuple[float, float]:
         return next(iter(extremes), 0.0), 1.0
     sizes, means, variances = np.transpose([(part.n, part.mean, part.variance) for part in parts])
     mean = np.average(means, weights=sizes)
-    return float(mean), float(np.average(variances + (means - mean) ** 2, weights=sizes) ** 0.5) or 1.0
+    variance = np.average(variances + (means - mean) ** 2, weights=sizes)
+    return float(mean), float(np.sqrt(variance)) or 1.0
 
 
 def _indexed(divisions: DataFrame, by: str) -> DataFrame:
-    """Within each `by`, number the divisions marked `is_category` in code point order, null last."""
-    order = Timeline([by], [F.col("division").isNull(), "division"])
+    """Per `by`, number the divisions marked `is_category` in code point order, null last."""
+    order = Timeline([by], [F.col("division").isNull()], ["division"])
     counted = order.running_total(divisions, F.col("is_category").cast("int"), "place", "size")
     return counted.select(
         by,
@@ -103,12 +104,10 @@ def fold_design(
     The design vector is the array `scaled` followed by division indicators. It has `n_columns`
     entries, and `hot_index` is the position of the indicator that is 1, if there is one.
     """
+    learned = Scaling.learn_without_each_fold(folded, n_folds, features)
     scalings = small_table(
         folded.sparkSession,
-        (
-            (fold, scaling.means, scaling.scales)
-            for fold, scaling in enumerate(Scaling.learn_without_each_fold(folded, n_folds, features))
-        ),
+        ((fold, scaling.means, scaling.scales) for fold, scaling in enumerate(learned)),
         "fold int, means array<double>, scales array<double>",
     )
     fold = F.col("fold")

@@ -33,7 +33,7 @@ def left_join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str])
     return left.join(right.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
 
 
-def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were expensive to compute, without computing them again.
 
     Spark pushes a plain `where` below the projection that defines its columns and repeats their

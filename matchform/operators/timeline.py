@@ -3,7 +3,7 @@
 A window partitioned by key sorts all of a key's rows in one task. Here the timeline of a heavy
 key is cut into slices at sampled points of its full order, so that even a crowd of rows with one
 timestamp is split. Windows then run per slice, and the little that a slice needs from earlier
-ones is handed over: a few rows, a count or a last value. Without heavy keys, the plan is a plain
+ones is handed over: a few rows, a sum or a last value. Without heavy keys, the plan is a plain
 window.
 """
 
@@ -18,7 +18,10 @@ from matchform.operators.rows import left_join_nulls_equal
 from matchform.operators.skew import heavy_keys
 
 _SLICE = "_slice"
-_SAMPLES_PER_SLICE = 64
+_IS_TAIL = "_is_tail"
+_MIN_SAMPLES_PER_SLICE = 64
+# The tail of a slice, which is copied to the next, is at most one such part of it.
+_TAILS_PER_SLICE = 16
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -27,38 +30,33 @@ _EXACT_JSON = {
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by `key` and sorted by `order`, which ascends and is unique within a key.
+    """Rows grouped by `key`, and sorted by `order` and then by `identity`, which breaks all ties.
 
-    The methods first count rows per key and then read heavy keys more than once, so materialize
-    input that is expensive to compute. `census` is a cheaper table to count instead, in which
-    keys occur about as often. Counts only steer the slicing and never change a result.
+    The methods first count rows per key and then sample the heavy keys, so materialize input that
+    is expensive to compute. `census` is a cheaper table to count instead, in which keys occur
+    about as often. Counts only steer the slicing and never change a result.
     """
 
     key: Sequence[str]
     order: Sequence[Column | str]
+    identity: Sequence[str]
     census: DataFrame | None = None
 
     def look_back(
-        self,
-        rows: DataFrame,
-        reach: int,
-        columns: Callable[[WindowSpec], Mapping[str, Column]],
+        self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> DataFrame:
         """Add window columns whose frames start at most `reach` rows before the current one."""
-        sliced, heavy = self._slice(rows, reach)
-        if heavy is None:
-            return sliced.withColumns(dict(columns(self._within_slice()))).drop(_SLICE)
-        backwards = self._whole_slice().orderBy(*map(F.desc, self.order))
-        handed_over = (
-            heavy.withColumn("_from_end", F.row_number().over(backwards))
-            .where(F.col("_from_end") <= reach)
-            .withColumn(_SLICE, F.col(_SLICE) + 1)
-        )
+        sliced, is_heavy = self._slice(rows, reach)
+        windowed = dict(columns(self._within_slice()))
+        if is_heavy is None:
+            return sliced.withColumns(windowed).drop(_SLICE)
+        copies = F.when(F.col(_IS_TAIL), F.lit([0, 1])).otherwise(F.lit([0]))
         return (
-            sliced.unionByName(handed_over, allowMissingColumns=True)
-            .withColumns(dict(columns(self._within_slice())))
-            .where(F.col("_from_end").isNull())
-            .drop(_SLICE, "_from_end")
+            sliced.withColumn("_ahead", F.explode(copies))
+            .withColumn(_SLICE, F.col(_SLICE) + F.col("_ahead"))
+            .withColumns(windowed)
+            .where(F.col("_ahead") == 0)
+            .drop(_SLICE, _IS_TAIL, "_ahead")
         )
 
     def running_total(
@@ -68,19 +66,18 @@ class Timeline:
 
         `grand_total`, if given, names a further column with the sum over the whole key.
         """
-        sliced, heavy = self._slice(rows)
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = {name: F.sum(value).over(so_far)}
+        sliced, is_heavy = self._slice(rows)
+        totals = {name: F.sum(value).over(self._so_far())}
         if grand_total:
             totals[grand_total] = F.sum(value).over(self._whole_slice())
         summed = sliced.withColumns(totals)
-        if heavy is None:
+        if is_heavy is None:
             return summed.drop(_SLICE)
-        summed = self._with_other_slices(summed, heavy, F.sum(value), F.sum)
+        summed = self._with_other_slices(summed, sliced.where(is_heavy), F.sum(value), F.sum)
         summed = summed.withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0)))
         if grand_total:
             summed = summed.withColumn(grand_total, F.coalesce("_overall", grand_total))
-        return summed.drop(_SLICE, "_earlier", "_overall")
+        return summed.drop("_earlier", "_overall")
 
     def number(self, rows: DataFrame, name: str, size: str | None = None) -> DataFrame:
         """Number each key's rows from 1. `size`, if given, names a column with their count."""
@@ -88,40 +85,47 @@ class Timeline:
 
     def fill_forward(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace each null in `column` by the key's latest earlier value, however far back."""
-        sliced, heavy = self._slice(rows)
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        filled = sliced.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
-        if heavy is None:
+
+        def latest(values: str) -> Column:
+            return F.last(values, ignorenulls=True)
+
+        sliced, is_heavy = self._slice(rows)
+        filled = sliced.withColumn(column, latest(column).over(self._so_far()))
+        if is_heavy is None:
             return filled.drop(_SLICE)
-        closing = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*self.order)))
-        filled = self._with_other_slices(
-            filled, heavy, closing, lambda value: F.last(value, ignorenulls=True)
-        )
+        with_value = sliced.where(is_heavy & F.col(column).isNotNull())
+        filled = self._with_other_slices(filled, with_value, F.max_by(column, self.place()), latest)
         filled = filled.withColumn(column, F.coalesce(column, "_earlier"))
-        return filled.drop(_SLICE, "_earlier", "_overall")
+        return filled.drop("_earlier", "_overall")
 
     def last(self, rows: DataFrame, n: int = 1) -> DataFrame:
         """Each key's last `n` rows. Spark trims every partition to those before it shuffles."""
-        backwards = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.order))
+        backwards = Window.partitionBy(*self.key).orderBy(*map(F.desc, self._sorting()))
         ranked = rows.withColumn("_from_end", F.row_number().over(backwards))
         return ranked.where(F.col("_from_end") <= n).drop("_from_end")
 
+    def place(self) -> Column:
+        """A value that sorts like the row: by key, then along the timeline."""
+        parts = (F.col(p) if isinstance(p, str) else p for p in (*self.key, *self._sorting()))
+        return F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(parts)))
+
+    def _sorting(self) -> list[Column | str]:
+        return [*self.order, *self.identity]
+
     def _whole_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.key, _SLICE)
 
     def _within_slice(self) -> WindowSpec:
-        return self._whole_slice().orderBy(*self.order)
+        return self._whole_slice().orderBy(*self._sorting())
 
-    def _place(self) -> Column:
-        """A value that sorts like the row: by key, then by order."""
-        parts = [F.col(p) if isinstance(p, str) else p for p in (*self.key, *self.order)]
-        return F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(parts)))
+    def _so_far(self) -> WindowSpec:
+        return self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def _slice(self, rows: DataFrame, min_rows: int = 1) -> tuple[DataFrame, DataFrame | None]:
-        """All rows with their slice number, and those of heavy keys alone, if there are any.
+    def _slice(self, rows: DataFrame, tail_rows: int = 1) -> tuple[DataFrame, Column | None]:
+        """The rows with their slice numbers, and the test for a heavy key, if there is one.
 
-        A key's slices are numbered consecutively, and all but its last hold `min_rows` or more.
-        There are about as many cuts as tasks, whatever the size of the data.
+        A heavy key's slices are numbered consecutively. All but its last end in a marked tail of
+        at least `tail_rows` rows. There are about as many slices as tasks, at any size of data.
         """
         spark = rows.sparkSession
         smallest_slice = settings.MIN_SLICE_ROWS.get(spark)
@@ -131,29 +135,31 @@ class Timeline:
         if not oversized:
             return rows.withColumn(_SLICE, F.lit(0)), None
         is_heavy = F.xxhash64(*self.key).isin(oversized)
-        spacing = max(min(_SAMPLES_PER_SLICE, slice_rows), min_rows)
-        sampled = F.pmod(F.xxhash64(*self.order), max(1, slice_rows // spacing)) == 0
-        cuts, n_cuts = self._every_nth_place(rows.where(is_heavy & sampled), spacing)
-        sliced = rows.withColumn(_SLICE, _count_below(cuts, n_cuts, self._place()))
-        return sliced, sliced.where(is_heavy)
-
-    def _every_nth_place(self, sample: DataFrame, n: int) -> tuple[Column, int]:
-        """The place of every `n`th sampled row of a key, as a sorted constant, and their count."""
-        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(*self.order))
-        cuts = (
-            sample.select(self._place().alias("place"), rank.alias("rank"))
-            .where(F.col("rank") % n == 0)
-            .agg(F.sort_array(F.collect_list("place")).alias("cuts"))
-        )
-        text, count = cuts.select(F.to_json("cuts", _EXACT_JSON), F.size("cuts")).first()
-        return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_JSON), count
+        spacing = max(_MIN_SAMPLES_PER_SLICE, _TAILS_PER_SLICE * tail_rows)
+        spacing = max(min(spacing, slice_rows), tail_rows + 1)
+        is_sampled = F.pmod(F.xxhash64(*self.identity), max(1, slice_rows // spacing)) == 0
+        marks, n_marks = self._tail_marks(rows.where(is_heavy & is_sampled), spacing, tail_rows)
+        located = _with_count_below(rows, "_marks", marks, n_marks, F.when(is_heavy, self.place()))
+        passed = F.col("_marks")
+        sliced = located.withColumns({_SLICE: F.shiftright(passed, 1), _IS_TAIL: passed % 2 == 1})
+        return sliced.drop("_marks"), is_heavy
+
+    def _tail_marks(self, sample: DataFrame, spacing: int, tail_rows: int) -> tuple[Column, int]:
+        """Where the tails start and end, as a sorted constant, and the number of these marks.
+
+        Every `spacing`th sampled row of a key ends a tail, which holds `tail_rows` sampled rows.
+        """
+        of_key = Window.partitionBy(*self.key)
+        rank = F.row_number().over(of_key.orderBy(*self._sorting()))
+        tail_end = rank + tail_rows
+        starts_tail = (tail_end % spacing == 0) & (tail_end <= F.count("*").over(of_key))
+        mark = F.when(starts_tail | (rank % spacing == 0), self.place()).alias("mark")
+        marks = sample.select(mark).agg(F.sort_array(F.collect_list("mark")).alias("marks"))
+        text, count = marks.select(F.to_json("marks", _EXACT_JSON), F.size("marks")).first()
+        return F.from_json(F.lit(text), marks.schema["marks"].dataType, _EXACT_JSON), count
 
     def _with_other_slices(
-        self,
-        rows: DataFrame,
-        heavy: DataFrame,
-        summary: Column,
-        combine: Callable[[str], Column],
+        self, rows: DataFrame, heavy: DataFrame, summary: Column, combine: Callable[[str], Column]
     ) -> DataFrame:
         """Give heavy keys' rows the combined `summary` of earlier slices and of all slices.
 
@@ -171,14 +177,19 @@ class Timeline:
                 combine("summary").over(across).alias("_overall"),
             )
         )
-        return left_join_nulls_equal(rows, F.broadcast(summaries), slice_key)
-
+        return left_join_nulls_equal(rows, F.broadcast(summaries), slice_key).drop(_SLICE, _IS_TAIL)
 
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are below `value`, by binary search."""
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+def _with_count_below(
+    rows: DataFrame, name: str, ascending: Column, length: int, value: Column
+) -> DataFrame:
+    """Add how many elements of a sorted array are below `value`; 0 where that is null.
 
-    steps = [1 << power for power in reversed(range(max(1, length.bit_length())))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    Each step of the binary search is a projection of its own, which keeps it in generated code.
+    """
+    rows, count = rows.withColumns({"_sought": value, name: F.lit(0)}), F.col(name)
+    for power in reversed(range(length.bit_length())):
+        further = count + 2**power
+        is_below = F.col("_sought") > F.get(ascending, further - 1)
+        rows = rows.withColumn(name, F.when(is_below, further).otherwise(count))
+    return rows.drop("_sought")

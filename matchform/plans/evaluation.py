@@ -4,6 +4,8 @@ A forecast is scored if it names a class and its match has a valid result. One t
 twice counts twice.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,8 +94,8 @@ def decoded_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score three untrained rules on the usable matches, as the bar that models must clear."""
     predictions = forecasts.rule_predictions(feature_matrix(spark, data_dir))
-    n_matches = metrics.n_scored().alias("n_matches")
-    return metrics.tally(predictions, ["rule_name"]).select("rule_name", n_matches, *metrics.measure())
+    tallies = metrics.tally(predictions, ["rule_name"])
+    return tallies.select("rule_name", metrics.n_scored().alias("n_matches"), *metrics.measure())
 
 
 def model_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,5 +129,6 @@ def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.summarize_folds(_tallies(spark, data_dir, *_PER_FOLD))
 
 
-def _scores(*scorers) -> list[Column]:
+def _scores(*scorers: Callable[[], Column]) -> list[Column]:
+    """Metrics under the names of their functions."""
     return metrics.measure({scorer.__name__: scorer for scorer in scorers})

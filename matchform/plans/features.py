@@ -149,7 +149,7 @@ def user_event_form(spark: SparkSession, data_dir: str) -> DataFrame:
         # A row's place in storage tells exact copies apart, so that even they can be split up.
         F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("copy"),
     )
-    timeline = Timeline(["user_id"], ["ts", "event_id", F.col("value").isNull(), "value", "copy"])
+    timeline = Timeline(["user_id"], ["ts", "event_id", F.col("value").isNull(), "value"], ["copy"])
     placed = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     rolled = form.lagged_means(placed, timeline, {"value_roll": "value"})
     return rolled.select("event_id", "user_id", "n_previous", "value_roll")

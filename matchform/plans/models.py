@@ -13,7 +13,7 @@ from matchform.ml.boosting import BoostedTrees
 from matchform.ml.logistic import LogisticRegression
 from matchform.ml.svm import MARGINS, KernelSvm
 from matchform.ml.validation import FULL_CLASSIFIERS, Folds, validate_forward
-from matchform.operators import metrics, model_table
+from matchform.operators import model_table
 from matchform.operators.form import windowed
 from matchform.operators.metrics import MODEL, STANDARD_METRICS, Metrics
 from matchform.operators.rows import small_table
@@ -96,7 +96,7 @@ def cross_validate(
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what form adds to the odds, by cross-validating the baseline on either and on both."""
+    """Measure what form adds to the odds, by cross-validating the baseline on each and both."""
     groups = {"odds": MARKET_FEATURES, "form": FORM_FEATURES, "all": FEATURES}
     folds = _folds(spark, data_dir)
     summary = folds.compare({name: LogisticRegression(features=groups[name]) for name in groups})
@@ -154,4 +154,5 @@ def _n_rows(folds: Folds) -> Column:
 
 
 def _is_best(*tie_breakers: str) -> Column:
-    return (F.row_number().over(Window.orderBy("log_loss_mean", *tie_breakers)) == 1).alias("is_best")
+    rank = F.row_number().over(Window.orderBy("log_loss_mean", *tie_breakers))
+    return (rank == 1).alias("is_best")

@@ -37,7 +37,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_run_meta(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a run's row count, folds, seed and class shares as JSON; one row per class, read back."""
+    """Write a run's row count, folds, seed and class shares as JSON, and read it back by class."""
     meta = studies.write_run_meta(_model_table(spark, data_dir), Outputs.at(spark, output_dir))
     shares = F.explode("class_balance").alias("y_ftr", "share")
     return meta.select(shares, "n_rows", "n_splits", "random_state")

@@ -1,12 +1,10 @@
 """Starting Spark, and making the library importable on its executors."""
 
-import tempfile
 import threading
 import zipfile
 from pathlib import Path
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 # The library works in any session. The last two settings only shorten planning: the first drops
@@ -17,7 +15,6 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-_shipped: WeakKeyDictionary[SparkContext, tempfile.TemporaryDirectory] = WeakKeyDictionary()
 _shipping = threading.Lock()
 
 
@@ -28,15 +25,13 @@ def build_session(app_name: str = "matchform") -> SparkSession:
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so it needn't be installed."""
-    context = spark.sparkContext
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", "matchform-library.zip")
     with _shipping:
-        if context in _shipped:
+        if archive.exists():
             return
-        package = Path(__file__).parent
-        folder = tempfile.TemporaryDirectory(prefix="matchform-code-")
-        archive = Path(folder.name) / f"{Path(folder.name).name}.zip"
+        archive.parent.mkdir(exist_ok=True)
         with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
             for module in package.rglob("*.py"):
                 bundle.write(module, module.relative_to(package.parent))
-        context.addPyFile(str(archive))
-        _shipped[context] = folder
+        spark.sparkContext.addPyFile(str(archive))

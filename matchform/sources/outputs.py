@@ -38,7 +38,7 @@ class Outputs:
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv_report(self, name: str, rows: DataFrame, *order: str) -> DataFrame:
-        """Write a summary that people will read as one CSV file with a header, sorted by `order`."""
+        """Write a small summary as one CSV file with a header, sorted by `order`."""
         in_order = rows.repartition(1).sortWithinPartitions(*order)
         in_order.write.mode("overwrite").options(**_EXACT_CSV).csv(self.path(name))
         reader = self.spark.read.schema(rows.schema).options(**_EXACT_CSV, nullValue="\0")

@@ -131,9 +131,9 @@ def read_records(
         .withColumn("other_positions", F.transform(other_names, _position))
         .withColumn("positions", F.transform(F.lit(list(columns)).cast("array<string>"), _position))
     )
-    values = {name: _value(F.col("positions")[i]) for i, name in enumerate(columns.values())}
+    values = {name: F.col("values")[i] for i, name in enumerate(columns.values())}
     others = F.map_from_arrays(other_names, F.transform("other_positions", _value))
-    records = _per_record(located)
+    records = _per_record(located).withColumn("values", F.transform("positions", _value))
     row_no = F.col("row_no") + (F.col(ROWS_BEFORE) if ROWS_BEFORE in files.columns else 0)
     return (records if mark_files else records.where(F.col("row_no") > 0)).select(
         F.col("file_name").alias("source_file"),

@@ -54,8 +54,9 @@ def settled_forecasts(
     claims = once_each(with_valid_prediction(claims), "forecast_id").withColumns(
         {"period": period("issued_at"), "salt": F.pmod(F.hash("forecast_id"), fan_out)}
     )
+    results = labelled(updates).select("update_id", "match_id", "sent_at", "label")
     results = (
-        once_each(labelled(updates).select("update_id", "match_id", "sent_at", "label"), "update_id")
+        once_each(results, "update_id")
         .withColumn("period", F.explode(F.array(period("sent_at") - 1, period("sent_at"))))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))))
     )

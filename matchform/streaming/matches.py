@@ -9,7 +9,7 @@ from matchform.operators import form
 from matchform.operators.model_table import labelled, require_columns, with_kickoff
 from matchform.operators.odds import priced
 from matchform.operators.revisions import MATCH_VERSION
-from matchform.operators.rows import named, where_parsed
+from matchform.operators.rows import named, where_computed
 from matchform.sources import season_csv
 from matchform.sources.versioned_table import VersionedTable
 from matchform.streaming.live_table import LiveTable, table_path
@@ -31,7 +31,7 @@ def latest_states(updates: DataFrame, folder: str) -> LiveTable:
 
 def opening_and_closing_odds(updates: DataFrame, folder: str) -> LiveTable:
     """Keep each match's first and last implied probabilities from before its kickoff."""
-    quotes = where_parsed(with_kickoff(priced(updates)), F.col("sent_at") < F.col("kickoff"))
+    quotes = where_computed(with_kickoff(priced(updates)), F.col("sent_at") < F.col("kickoff"))
     quote = F.struct(*MATCH_VERSION, *MARKET_FEATURES)
     opening, closing = F.min(quote), F.max(quote)
     columns = {
@@ -44,7 +44,7 @@ def opening_and_closing_odds(updates: DataFrame, folder: str) -> LiveTable:
 
 def weekly_balance(matches: DataFrame, folder: str) -> LiveTable:
     """Keep the number of results and the share of each outcome per week, from Monday on."""
-    results = where_parsed(with_kickoff(labelled(matches)), F.col("kickoff").isNotNull())
+    results = where_computed(with_kickoff(labelled(matches)), F.col("kickoff").isNotNull())
     week = F.trunc(F.col("kickoff").cast("date"), "week").alias("week_start")
     shares = {
         f"share_{outcome.lower()}": F.avg((F.col("y_ftr") == outcome).cast("int"))

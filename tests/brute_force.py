@@ -122,7 +122,8 @@ def boosted_probabilities(
     scores, everything = np.zeros((len(labels), 3)), np.ones(len(labels), bool)
     for _ in range(n_rounds):
         for code, p in enumerate(softmax(scores).T):
-            scores[:, code] += rate * leaf_values(everything, p - (labels == code), 2 * p * (1 - p), 0)
+            gradients, curvatures = p - (labels == code), 2 * p * (1 - p)
+            scores[:, code] += rate * leaf_values(everything, gradients, curvatures, depth=0)
     return softmax(scores)
 
 

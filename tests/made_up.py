@@ -48,7 +48,8 @@ SCHEMAS = {
 _FIRST_ID = 2**40
 _START = datetime(2018, 6, 1)
 _CLUBS = [f"Club {letter}" for letter in "ABCDEFGHIJ"] + ["club a", "Club A ", "Ñu, Upper", ""]
-_BAD_ODDS = [None, "", "n/a", "NaN", "5/2", "2,5", "0", "-4", " 2.5\t", "2.5e+00", "1e999", "2d", ".5"]
+_BAD_ODDS = [None, "", "n/a", "NaN", "5/2", "2,5", "0", "1e999", "2d"]
+_UNUSUAL_ODDS = ["-4", " 2.5\t", "2.5e+00", ".5"]
 _SPOILT = {
     "division": [None, "", "e0", "Ü1", "Only once"],
     "match_date": [None, "", "TBC", "31/02/2022", " 1/2/19 ", "01/01/99", "3/4/0020", "3/4/202"],
@@ -57,8 +58,8 @@ _SPOILT = {
     "away_team": [None],
     "fthg": [None, -1, 2**31 - 1],
     "ftag": [None],
-    "ftr": [None, "", "X", "h", " d\t", " A", "HH", "D"],
-    **dict.fromkeys(["b365h", "b365d", "b365a"], _BAD_ODDS),
+    "ftr": [None, "", "X", "h", " d\t", "\u00a0A", "HH", "D"],
+    **dict.fromkeys(["b365h", "b365d", "b365a"], _BAD_ODDS + _UNUSUAL_ODDS),
     "bk2h": [None, NAN, INF, 0.0],
 }
 
@@ -139,8 +140,8 @@ def awkward_tables() -> dict[str, list[dict]]:
                 **dict(zip(["p_h", "p_d", "p_a"], stated)),
             }
         )
-    silent = {"model_name": "silent", "match_id": 1, "issued_at": _START, "fold": 0, "prediction": 1}
-    forecasts.append(silent | {"forecast_id": 900})
+    silent = {"model_name": "silent", "match_id": 1, "issued_at": _START, "fold": 0}
+    forecasts.append(silent | {"forecast_id": 900, "prediction": 1})
 
     events = [
         {

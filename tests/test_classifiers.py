@@ -27,7 +27,9 @@ TRAINING = labelled_points(600)
 TESTED = labelled_points(400, seed=1).replace({"F1": "never seen"})
 SMALL_BOOSTING = BoostedTrees(n_rounds=10, max_depth=3, learning_rate=0.3)
 CLASSIFIERS = [LogisticRegression(), KernelSvm(n_landmarks=100), SMALL_BOOSTING]
-every_classifier = pytest.mark.parametrize("classifier", CLASSIFIERS, ids=lambda c: type(c).__name__)
+every_classifier = pytest.mark.parametrize(
+    "classifier", CLASSIFIERS, ids=lambda classifier: type(classifier).__name__
+)
 
 
 @pytest.fixture
@@ -62,7 +64,7 @@ def test_logistic_coefficients_reproduce_the_probabilities(fit, predict):
     assert_allclose(brute_force.softmax(scores + coefficients[-1]), predict(model), atol=1e-9)
 
 
-def test_a_saved_model_predicts_the_same_and_an_absent_class_gets_zero(spark, fit, predict, tmp_path):
+def test_a_saved_model_predicts_the_same_even_without_a_class(spark, fit, predict, tmp_path):
     model = fit(LogisticRegression(), TRAINING[TRAINING.label != 1])
     model.save(str(tmp_path))
     probabilities = predict(LogisticModel.load(spark, str(tmp_path)))
@@ -85,7 +87,8 @@ def test_the_kernel_equals_that_of_dense_indicators(fit, store_points):
     keys = store_points(TESTED).select(F.xxhash64("division")).toArrow()[0].to_numpy()
     is_known = (TESTED.division != "never seen").to_numpy()
     sums = kernel.times(np.ones((601, 1)), TESTED[list(POINT_FEATURES)].to_numpy(), keys, is_known)
-    inputs, tested = (brute_force.design_matrix(r, TRAINING, POINT_FEATURES) for r in (TRAINING, TESTED))
+    inputs = brute_force.design_matrix(TRAINING, TRAINING, POINT_FEATURES)
+    tested = brute_force.design_matrix(TESTED, TRAINING, POINT_FEATURES)
     distances = ((tested[:, None] - inputs) ** 2).sum(axis=2)
     expected = np.exp(-distances / (inputs.shape[1] * inputs.var())).sum(axis=1) + 1
     assert_allclose(sums[:, 0], expected)
@@ -152,7 +155,8 @@ def test_packed_sums_are_exact_at_their_limits():
         sums = Sums.unpack(packed.sum(keepdims=True), MAX_PACKED_ROWS)
         for _ in range(8):
             sums += sums
-        assert sums.values.tolist() == [[gradient * UNITS * sums.n_rows], [UNITS // 2 * sums.n_rows]]
+        all_units = UNITS * sums.n_rows
+        assert sums.values.tolist() == [[gradient * all_units], [all_units // 2]]
 
 
 def test_the_loss_curve_falls_and_ends_at_the_final_probabilities(store_points):
@@ -161,7 +165,8 @@ def test_the_loss_curve_falls_and_ends_at_the_final_probabilities(store_points):
     final = folds.train_without(0, SMALL_BOOSTING).predict(folds.rows).toArrow().to_pandas()
     assert curve.round_no.tolist() == list(range(1, 11)) and set(curve.n_rows) == {600}
     assert (np.diff([np.log(3), *curve.train_log_loss]) < 0).all()
-    for column, rows in {"train_log_loss": final[final.fold > 0], "test_log_loss": final[final.fold == 0]}.items():
+    for is_test, rows in final.groupby(final.fold == 0):
+        column = "test_log_loss" if is_test else "train_log_loss"
         loss = brute_force.scores(rows.label.to_numpy(), rows[list(PROBABILITIES)].to_numpy())[-1]
         assert curve[column].iloc[-1] == pytest.approx(loss)
 
@@ -172,7 +177,7 @@ def test_a_held_out_fold_never_affects_its_own_fit(store_points):
     spoilt.loc[spoilt.fold == 0, ["x", "label", "division"]] = 99.0, 1, "never seen"
     with Folds(store_points(spoilt), 3, features=POINT_FEATURES).training_set() as together:
         models = [classifier.train(together) for classifier in CLASSIFIERS]
-    for classifier, model, tolerance in zip(CLASSIFIERS, models, [1e-9, 2e-3, 0]):
+    for classifier, model, tolerance in zip(CLASSIFIERS, models, [1e-9, 1e-9, 0]):
         alone = classifier.fit(store_points(folded[folded.fold > 0]), POINT_FEATURES)
         tables = (each.predict(store_points(TESTED)).orderBy("match_id") for each in (model, alone))
         assert_allclose(*(t.select(*PROBABILITIES).collect() for t in tables), 0, tolerance)

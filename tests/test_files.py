@@ -21,7 +21,9 @@ HEADER = "Div,Date,Time,HomeTeam,AwayTeam,FTHG,FTAG,FTR,B365H,B365D,B365A"
 ROW = "E0,1/8/21,15:00,A,B,1,0,H,2,4,4"
 TEXTS = {
     "2122_E0.csv": f"{HEADER}\n{ROW}\n\n{ROW}\n",
-    "2223_SP1.csv": '\r\n \t\r\nAwayTeam,Div,HomeTeam,Goals>2.5,,\r\nMálaga,,"A, ""B""\r\nC",NA,x,y,z',
+    "2223_SP1.csv": (
+        '\r\n \t\r\nAwayTeam,Div,HomeTeam,Goals>2.5,,\r\nMálaga,,"A, ""B""\r\nC",NA,x,y,z'
+    ),
     "2324_D1.csv": 'Div,Div,div,kickoff,a`b, FTR\nfirst,second, x ,n/a,"",None\n,,\nshort\n""\n',
     "2122_e0.csv": 'Home,Res,Div\nO"Neil,"a"b,"open\nto the end',
     "2425_I1_b.csv": HEADER,
@@ -53,6 +55,7 @@ DOWNLOADS = [
     download(7, "2526_N1", 1, "FTR\nH\nA\n"),
 ]
 WINNERS = {"2122_E0.csv": DOWNLOADS[1], "2324_D1.csv": DOWNLOADS[4], "2526_N1.csv": DOWNLOADS[6]}
+WINNING_IDS = {name: copy["download_id"] for name, copy in WINNERS.items()}
 FINAL_FILES = CSV_FILES | {name: copy["file_bytes"] or b"" for name, copy in WINNERS.items()}
 
 
@@ -76,8 +79,8 @@ def expected_records(contents: dict[str, bytes], headers=tuple(CSV_COLUMNS)) ->
 
 def scrambled_csv(rng: random.Random, n_tokens: int) -> bytes:
     tokens = ["a", "b", "é", " ", "NA", ",", ",", ',"', '",', '"', '""', "\n", "\n", "\r\n"]
-    text = rng.choice(["a,b,c\n", '\n"c",a\r\n', '"x\ny",b\n']) + "".join(rng.choices(tokens, k=n_tokens))
-    return text.encode("latin-1")
+    header = rng.choice(["a,b,c\n", '\n"c",a\r\n', '"x\ny",b\n'])
+    return "".join([header, *rng.choices(tokens, k=n_tokens)]).encode("latin-1")
 
 
 @pytest.mark.parametrize("query", [files.load_match_files, files.all_file_columns])
@@ -92,7 +95,9 @@ def test_the_sample_files_load_as_python_reads_them(spark, sample_dir):
     assert_same_rows(files.load_match_files(spark, sample_dir), expected_records(contents))
 
 
-@pytest.mark.parametrize("piece_bytes, n_files, n_tokens", [(10**6, 150, 40), (64, 4, 500), (3, 4, 20)])
+@pytest.mark.parametrize(
+    "piece_bytes, n_files, n_tokens", [(10**6, 150, 40), (64, 4, 500), (3, 4, 20)]
+)
 def test_scrambled_files_parse_alike_whole_or_in_pieces(
     spark, tmp_path, configure, piece_bytes, n_files, n_tokens
 ):
@@ -135,7 +140,7 @@ def test_only_the_wanted_seasons_and_divisions_are_read(spark, data_dir):
 
 
 def test_the_manifest_counts_lines_and_records(spark, data_dir):
-    manifest = {name: tuple(rest) for name, *rest in files.ingest_manifest(spark, data_dir).collect()}
+    manifest = {row[0]: row[1:] for row in files.ingest_manifest(spark, data_dir).collect()}
     assert manifest.keys() == CSV_FILES.keys()
     assert manifest["2122_E0.csv"] == ("2122", "E0", 3, 2)
     assert manifest["2223_SP1.csv"] == ("2223", "SP1", 4, 1)
@@ -145,10 +150,10 @@ def test_the_manifest_counts_lines_and_records(spark, data_dir):
 
 def test_headers_are_checked_by_exact_name(spark, data_dir):
     report = {name: rest for name, *rest in files.validate_file_headers(spark, data_dir).collect()}
-    odds = "B365A,B365D,B365H"
+    core, odds = "AwayTeam,Date,Div,FTAG,FTHG,FTR,HomeTeam", "B365A,B365D,B365H"
     assert report["2425_I1_b.csv"] == [11, True, "", "", True]
     assert report["2324_D1.csv"] == [5, False, "AwayTeam,Date,FTAG,FTHG,FTR,HomeTeam", odds, False]
-    assert report["empty.csv"] == [0, False, "AwayTeam,Date,Div,FTAG,FTHG,FTR,HomeTeam", odds, False]
+    assert report["empty.csv"] == [0, False, core, odds, False]
 
 
 def test_column_coverage(spark, data_dir):
@@ -156,13 +161,15 @@ def test_column_coverage(spark, data_dir):
     records = [record for _, of_file in parsed for record in of_file]
     n_files = Counter(name for names, _ in parsed for name in names)
     n_filled = Counter(name for record in records for name in record)
-    expected = [(name, n, n_filled[name], len(records) - n_filled[name]) for name, n in n_files.items()]
+    expected = [
+        (name, n, n_filled[name], len(records) - n_filled[name]) for name, n in n_files.items()
+    ]
     assert_same_rows(files.column_coverage(spark, data_dir), expected)
 
 
 def test_landing_keeps_the_newest_copy_and_can_be_repeated(spark, data_dir, tmp_path):
     expected = [
-        (name, WINNERS.get(name, {}).get("download_id"), len(content), len(content.splitlines()) - 1)
+        (name, WINNING_IDS.get(name), len(content), len(content.splitlines()) - 1)
         for name, content in FINAL_FILES.items()
     ]
     for _ in range(2):
@@ -175,18 +182,21 @@ def test_landing_keeps_the_newest_copy_and_can_be_repeated(spark, data_dir, tmp_
 def test_a_late_older_copy_does_not_overwrite_a_newer_one(spark, data_dir, tmp_path):
     ingest.land_files(tables.file_downloads(spark, data_dir), str(tmp_path))
     ingest.land_files(tables.season_files(spark, data_dir), str(tmp_path))
-    assert all((tmp_path / name).read_bytes() == FINAL_FILES[name] for name in [*WINNERS, "2223_SP1.csv"])
+    for name in [*WINNERS, "2223_SP1.csv"]:
+        assert (tmp_path / name).read_bytes() == FINAL_FILES[name]
 
 
 def test_a_refresh_equals_a_fresh_load_in_any_order(spark, data_dir, tmp_path):
     expected = [
-        (name, row_no, WINNERS.get(name, {}).get("download_id"), *fields)
+        (name, row_no, WINNING_IDS.get(name), *fields)
         for name, row_no, *fields in expected_records(FINAL_FILES)
     ]
     refreshed = files.refresh_match_table(spark, data_dir)
     assert_same_rows(refreshed, expected)
-    table, downloads = ingest.LoadedFiles(spark, str(tmp_path)), tables.file_downloads(spark, data_dir)
-    for copies in (downloads.where("download_id % 2 = 1"), tables.season_files(spark, data_dir), downloads):
+    table = ingest.LoadedFiles(spark, str(tmp_path))
+    archive = tables.season_files(spark, data_dir)
+    downloads = tables.file_downloads(spark, data_dir)
+    for copies in (downloads.where("download_id % 2 = 1"), archive, downloads):
         table.merge(copies)
     assert_same_rows(table.read().select(refreshed.columns), expected)
 

@@ -25,8 +25,9 @@ def evaluate(spark):
 
 
 def test_kickoff(evaluate):
-    bad_dates = ["31/02/2022", "29/2/1900", "0/1/20", "1/13/20", "3/4", "3/4/202", "3-4-2022", "TBC"]
-    bad_dates += ["31/12/1677", "1/1/2262", "1/1/0069", "٣/4/2022", " 3/4/22", "3/ 4/22", "", None]
+    bad_dates = ["31/02/2022", "29/2/1900", "0/1/20", "1/13/20", "3/4", "3/4/202", "3-4-2022"]
+    bad_dates += ["31/12/1677", "1/1/2262", "1/1/0069", "٣/4/2022", "\u00a03/4/22", "3/ 4/22"]
+    bad_dates += ["TBC", "", None]
     bad_times = ["24:00", "15:60", "15:0", "15", "15:00:00", "-1:00", "", None]
     cases = {
         ("03/04/2022", "15:00"): datetime(2022, 4, 3, 15),
@@ -61,7 +62,7 @@ def test_whole_number(evaluate):
 
 
 def test_results_are_cleaned_coded_and_decoded(evaluate):
-    cleaned = {"H": "H", "\th ": "H", " d ": "D", "a\n": "A"}
+    cleaned = {"H": "H", "\th ": "H", "\u00a0d\u2003": "D", "a\n": "A"}
     cleaned |= dict.fromkeys(["X", "", "H H", "home", None])
     assert evaluate(outcomes.clean_result, "ftr string", cleaned) == cleaned
     codes = {"H": 0, "D": 1, "A": 2, "X": None, None: None}

@@ -88,10 +88,12 @@ def test_each_fold_is_prepared_from_the_others(spark, tmp_path):
     matches = made_up.awkward_tables()["raw_matches"][:300]
     matches.append(made_up.match(99, 3_000, "Club A", "Club B", division="Unique"))
     data_dir = made_up.write_tables(tmp_path, {"raw_matches": matches})
-    rows = step("model", data_dir).merge(frame(preparation.fold_design_matrix(spark, data_dir)), "left")
+    design = frame(preparation.fold_design_matrix(spark, data_dir))
+    rows = step("model", data_dir).merge(design, "left")
     assert rows.hot_index.isna().any()
     for fold, held_out in rows.groupby("fold"):
-        indicators = held_out.hot_index.to_numpy()[:, None] == np.arange(15, *set(held_out.n_columns))
+        (n_columns,) = set(held_out.n_columns)
+        indicators = held_out.hot_index.to_numpy()[:, None] == np.arange(15, n_columns)
         expected = brute_force.design_matrix(held_out, rows[rows.fold != fold], FEATURES)
         assert_allclose(np.hstack([np.stack(held_out.scaled), indicators]), expected, atol=1e-9)
 
@@ -116,7 +118,8 @@ def is_near_quantile(values: pd.Series, value: float, quantile: float) -> bool:
 
 
 def test_quantile_cuts_are_within_their_error(spark, sample_dir):
-    rows, cuts = step("model", sample_dir), profiles.feature_quantile_bins(spark, sample_dir).collect()
+    rows = step("model", sample_dir)
+    cuts = profiles.feature_quantile_bins(spark, sample_dir).collect()
     assert len(cuts) == 15 * 255 and {cut.n_matches for cut in cuts} == {len(rows)}
     assert all(is_near_quantile(rows[cut.feature], cut.cut_value, cut.cut_no / 256) for cut in cuts)
 
@@ -150,7 +153,7 @@ def test_cross_validation(spark, awkward_dir, table):
 def test_feature_ablation(spark, awkward_dir, table):
     summary = frame(models.feature_ablation(spark, awkward_dir), "n_features")
     assert summary.feature_set.tolist() == ["odds", "form", "all"]
-    scores = [fold_scores(table, features) for features in (MARKET_FEATURES, FORM_FEATURES, FEATURES)]
+    scores = [fold_scores(table, group) for group in (MARKET_FEATURES, FORM_FEATURES, FEATURES)]
     assert_allclose(summary[MEANS], np.mean(scores, axis=1), atol=1e-7)
     assert_allclose(summary[STDS], np.std(scores, axis=1), atol=1e-7)
 
@@ -215,6 +218,6 @@ def test_a_settings_search_equals_separate_cross_validations(spark, awkward_dir)
     found = models.boosting_settings_search(spark, awkward_dir, candidates)
     summary = frame(found, "learning_rate", "n_rounds")
     assert summary.n_rounds.tolist() == [3, 6, 3]
-    assert summary.is_best.tolist() == (summary.log_loss_mean == summary.log_loss_mean.min()).tolist()
+    assert np.flatnonzero(summary.is_best).tolist() == [summary.log_loss_mean.idxmin()]
     alone = frame(models.cross_validate(spark, awkward_dir, short), "fold")
     assert_allclose(summary[MEANS].iloc[0], alone[METRICS].mean())

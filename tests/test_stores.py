@@ -48,7 +48,8 @@ def test_failed_and_repeated_commits_change_nothing(spark, tmp_path, rows):
 
 
 def test_updates_may_come_twice_and_in_any_order(spark, awkward_dir, tmp_path):
-    matches, updates = tables.raw_matches(spark, awkward_dir), tables.match_updates(spark, awkward_dir)
+    matches = tables.raw_matches(spark, awkward_dir)
+    updates = tables.match_updates(spark, awkward_dir)
     store = MatchStore(spark, str(tmp_path))
     for batch in ("update_id % 3 = 1", "update_id > 100", "update_id < 150"):
         store.load(matches.withColumn("home_shots", F.lit(7)))

@@ -1,7 +1,6 @@
 """The jobs from a raw folder to written results, and the command line that runs them."""
 
 import json
-from dataclasses import replace
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -11,6 +10,7 @@ from numpy.testing import assert_allclose
 from matchform import cli
 from matchform.columns import CSV_COLUMNS, FEATURES, FILE_ROW, KEY_SIGNALS, MATCH_FACTS
 from matchform.jobs import studies
+from matchform.ml.boosting import BoostedTrees
 from matchform.ml.validation import FULL_CLASSIFIERS
 from matchform.plans import features_sql, files
 from matchform.sources import raw_folder, tables
@@ -19,7 +19,7 @@ from tests.brute_force import read_csv
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import write_tables
 
-QUICK = {**FULL_CLASSIFIERS, "boosted_trees": replace(FULL_CLASSIFIERS["boosted_trees"], n_rounds=15)}
+QUICK = {**FULL_CLASSIFIERS, "boosted_trees": BoostedTrees(n_rounds=15)}
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,8 @@ def expected(parsed_files, tmp_path_factory):
         for row_no, record in enumerate(records, 1)
     ]
     data_dir = write_tables(tmp_path_factory.mktemp("parsed"), {"raw_matches": matches})
-    return run_sql(f"{features_sql.STEPS} SELECT *, match_id % 10000 AS row_no FROM model", data_dir)
+    sql = f"{features_sql.STEPS} SELECT *, match_id % 10000 AS row_no FROM model"
+    return run_sql(sql, data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +98,8 @@ def test_diagnosis(spark, raw, expected, tmp_path):
     result = studies.diagnose(raw, Outputs(spark, str(tmp_path)), QUICK).toArrow().to_pandas()
     class_sizes = expected.to_pandas().y_ftr.value_counts()[list("HDA")]
     ranking = written_csv(tmp_path, "ranking")
-    assert ranking.model_rank.tolist() == [1, 2, 3] and ranking.accuracy_mean.is_monotonic_decreasing
+    assert ranking.model_rank.tolist() == [1, 2, 3]
+    assert ranking.accuracy_mean.is_monotonic_decreasing
     for rank, model in enumerate(ranking.model_name, 1):
         rows = result[result.model_name == model].set_index("true_class").loc[list("HDA")]
         counts = rows[["n_pred_h", "n_pred_d", "n_pred_a"]].to_numpy()
@@ -106,7 +108,8 @@ def test_diagnosis(spark, raw, expected, tmp_path):
         assert_allclose(rows.class_precision, counts.diagonal() / counts.sum(axis=0))
         assert_allclose(rows.class_recall, counts.diagonal() / counts.sum(axis=1))
     assert written_csv(tmp_path, "confusion_matrices").row_share.sum() == pytest.approx(9)
-    assert written_csv(tmp_path, "best_model_report").model_name.tolist() == [ranking.model_name[0]] * 6
+    winner_report = written_csv(tmp_path, "best_model_report")
+    assert winner_report.model_name.tolist() == [ranking.model_name[0]] * 6
 
 
 def test_the_smoke_run_fits_all_classifiers_on_a_sample(spark, raw, tmp_path):

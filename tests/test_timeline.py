@@ -10,7 +10,7 @@ from matchform.operators.timeline import Timeline
 from tests.comparing import assert_same_rows
 
 N_ROWS = 6_000
-TIMELINE = Timeline(["name"], ["moment", "id"])
+TIMELINE = Timeline(["name"], ["moment"], ["id"])
 
 
 @pytest.fixture
@@ -62,7 +62,7 @@ def test_no_window_sees_much_more_than_a_fair_share(rows):
 
 def test_a_wrong_census_changes_no_result(spark, rows):
     census = spark.range(5_000).selectExpr("if(id % 2 = 0, '7', 'absent') AS name")
-    numbered = Timeline(["name"], ["moment", "id"], census).number(rows, "place")
+    numbered = Timeline(["name"], ["moment"], ["id"], census).number(rows, "place")
     assert_same_rows(numbered, rows.select("*", F.row_number().over(plain_window())))
 
 
