@@ -19,7 +19,7 @@ from matchform.operators import metrics
 from matchform.operators.metrics import MODEL, STANDARD_METRICS, Metrics
 from matchform.operators.rows import named, small_table
 from matchform.operators.sampling import stratified_folds
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import materialize, temporarily_materialized
 
 FULL_CLASSIFIERS: Mapping[str, Classifier] = {
     "logreg": LogisticRegression(),
@@ -68,8 +68,9 @@ class Folds:
         features: Sequence[str] = FEATURES,
     ) -> "Folds":
         """Split a feature matrix into stratified, shuffled folds."""
-        folded = stratified_folds(materialize(examples, "examples"), n_folds, seed, key)
-        return cls(materialize(folded, "folds"), n_folds, key, features)
+        with temporarily_materialized(examples, "examples") as stored:
+            folded = materialize(stratified_folds(stored, n_folds, seed, key), "folds")
+        return cls(folded, n_folds, key, features)
 
     def training_set(self, held_out: Iterable[int] | None = None) -> TrainingSet:
         """A fit for each `held_out` fold, all by default, that trains on the other folds."""

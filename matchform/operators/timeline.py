@@ -93,8 +93,8 @@ class Timeline:
         filled = sliced.withColumn(column, latest(column).over(self._so_far()))
         if is_heavy is None:
             return filled.drop(_SLICE)
-        with_value = sliced.where(is_heavy & F.col(column).isNotNull())
-        filled = self._with_other_slices(filled, with_value, F.max_by(column, self.place()), latest)
+        closing_value = F.max_by(column, F.when(F.col(column).isNotNull(), self.place()))
+        filled = self._with_other_slices(filled, sliced.where(is_heavy), closing_value, latest)
         filled = filled.withColumn(column, F.coalesce(column, "_earlier"))
         return filled.drop("_earlier", "_overall")
 

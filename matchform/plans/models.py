@@ -1,6 +1,6 @@
 """Queries that train, validate and tune the classifiers."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from matchform.ml.svm import MARGINS, KernelSvm
 from matchform.ml.validation import FULL_CLASSIFIERS, Folds, validate_forward
 from matchform.operators import model_table
 from matchform.operators.form import windowed
-from matchform.operators.metrics import MODEL, STANDARD_METRICS, Metrics
+from matchform.operators.metrics import MODEL, STANDARD_METRICS, Metrics, rank_models
 from matchform.operators.rows import small_table
 from matchform.plans.features import feature_matrix
 from matchform.sources import tables
@@ -26,6 +26,7 @@ _TEST_FOLD = 0
 _PREDICTION = ("match_id", "label", "fold", "prediction")
 _SUMMARY = tuple(f"{name}_{kind}" for name in STANDARD_METRICS for kind in ("mean", "std"))
 
+_DEFAULT_BOOSTING = BoostedTrees()
 # The default settings and simpler ones. The higher rate needs only a quarter of the rounds.
 _BOOSTING_GRID = tuple(
     BoostedTrees(n_rounds=n_rounds, max_depth=depth, learning_rate=rate)
@@ -68,20 +69,33 @@ def svm_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select(*_PREDICTION, *PROBABILITIES)
 
 
-def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees(
+    spark: SparkSession, data_dir: str, classifier: BoostedTrees = _DEFAULT_BOOSTING
+) -> DataFrame:
     """Train the boosted trees without fold 0, and give every match its probabilities."""
-    predicted = _predict_all(_folds(spark, data_dir), BoostedTrees())
+    predicted = _predict_all(_folds(spark, data_dir), classifier)
     return predicted.select(*_PREDICTION, *PROBABILITIES)
 
 
-def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_loss_curve(
+    spark: SparkSession, data_dir: str, classifier: BoostedTrees = _DEFAULT_BOOSTING
+) -> DataFrame:
     """Follow the log loss in training and on fold 0, to see where boosting starts to overfit."""
-    return _folds(spark, data_dir).loss_curve(_TEST_FOLD, BoostedTrees())
+    return _folds(spark, data_dir).loss_curve(_TEST_FOLD, classifier)
 
 
-def cross_val_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_val_predict(
+    spark: SparkSession, data_dir: str, classifiers: Mapping[str, Classifier] = FULL_CLASSIFIERS
+) -> DataFrame:
     """Predict every match with each classifier, always from a model that didn't train on it."""
-    return _folds(spark, data_dir).predict(FULL_CLASSIFIERS)
+    return _folds(spark, data_dir).predict(classifiers)
+
+
+def compare_models(
+    spark: SparkSession, data_dir: str, classifiers: Mapping[str, Classifier] = FULL_CLASSIFIERS
+) -> DataFrame:
+    """Rank the classifiers by mean accuracy over five shared folds, with all four metrics."""
+    return rank_models(_folds(spark, data_dir).compare(classifiers))
 
 
 def cross_validate(

@@ -1,6 +1,8 @@
 """The few folder operations that Spark's readers lack, on any file system Spark can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -63,3 +65,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a uniquely named folder inside `parent` that is removed when the block ends."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        filesystem, location = _resolve(spark, folder)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)

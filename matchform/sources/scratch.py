@@ -5,6 +5,8 @@ in `spark.checkpoint.dir`. Only a local session may leave that setting out.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,21 +30,35 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in shared scratch space. It lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
         _application_folders[owner] = filesystem.make_temporary_folder(spark, shared, "matchform")
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex[:12]}"
+    return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in shared scratch space. It lasts until the application ends."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     """Compute `rows` once, as a scratch table, for work that reads them several times."""
+    return _stored_at(scratch_path(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def temporarily_materialized(rows: DataFrame, label: str = "table") -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, after which the scratch table is removed."""
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    with filesystem.temporary_folder(spark, _application_folder(spark), label) as folder:
+        yield _stored_at(f"{folder}/rows", rows)
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

@@ -14,14 +14,17 @@ from matchform.sources.scratch import scratch_path
 def replay(spark: SparkSession, path: str, schema: str, n_batches: int = 3) -> DataFrame:
     """A Parquet table as a stream of about `n_batches` batches, as for a backfill.
 
-    Spark batches by file, so a table with too few files is first split in scratch space.
+    Spark batches by file, so a table with too few files is first split in scratch space. A column
+    of `schema` that the table lacks is left out rather than null, so that jobs can complain of it.
     """
-    rows = spark.read.parquet(path).to(StructType.fromDDL(schema))
+    stored = spark.read.parquet(path)
+    declared = StructType([f for f in StructType.fromDDL(schema) if f.name in stored.columns])
+    rows = stored.to(declared)
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
         path, n_files = scratch_path(spark, "feed"), n_batches
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(path)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(declared)
     return reader.option("maxFilesPerTrigger", math.ceil(n_files / n_batches)).parquet(path)
 
 

@@ -9,10 +9,10 @@ from matchform.operators import form, metrics
 from matchform.operators.forecasts import with_valid_prediction
 from matchform.operators.metrics import MODEL
 from matchform.operators.model_table import fixture_features, fixtures, labelled, with_kickoff
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import materialize, temporarily_materialized
 from matchform.sources.versioned_table import VersionedTable
 from matchform.streaming.feeds import once_each
-from matchform.streaming.live_table import LiveTable
+from matchform.streaming.live_table import LiveTable, table_path
 
 
 def monthly_scores(forecasts: DataFrame, matches: DataFrame, folder: str) -> LiveTable:
@@ -78,11 +78,12 @@ def fixture_forecasts(
 
     The table is keyed by `update_id`, so a repeated delivery needs no state to be harmless.
     """
+    table = VersionedTable(updates.sparkSession, table_path(folder), ["update_id"])
     history = materialize(form.form_history(with_kickoff(matches)), "form-history")
 
-    def scored(batch: DataFrame, _: VersionedTable) -> DataFrame:
-        upcoming = materialize(fixtures(batch.distinct()), "fixtures")
-        features = fixture_features(upcoming, history, ["update_id"])
-        return forecast(model, features, ["update_id", "match_id"])
+    def score(batch: DataFrame, batch_no: int) -> None:
+        with temporarily_materialized(fixtures(batch.distinct()), "fixtures") as upcoming:
+            features = fixture_features(upcoming, history, ["update_id"])
+            table.commit(forecast(model, features, ["update_id", "match_id"]), batch_no)
 
-    return LiveTable.upserting(updates, folder, ["update_id"], scored)
+    return LiveTable(folder, updates.writeStream.foreachBatch(score), table.read)

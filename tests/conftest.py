@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.log.level", "ERROR")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.shuffle.partitions", "2")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")

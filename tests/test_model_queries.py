@@ -212,6 +212,18 @@ def test_the_svm_queries_agree_with_the_exact_machine_and_each_other(spark, awkw
     assert calibrated.prediction.tolist() == voted.prediction.tolist()
 
 
+def test_boosting_queries_share_their_folds_and_their_model(spark, awkward_dir, table):
+    short = BoostedTrees(n_rounds=3, max_depth=2)
+    tested = frame(models.boosted_trees(spark, awkward_dir, short).where("fold = 0"))
+    crossed = frame(models.cross_val_predict(spark, awkward_dir, {"trees": short}))
+    curve = frame(models.boosting_loss_curve(spark, awkward_dir, short), "round_no")
+    probabilities = tested[list(PROBABILITIES)].to_numpy()
+    assert crossed.fold.tolist() == table.fold.tolist()
+    assert_allclose(crossed[crossed.fold == 0][list(PROBABILITIES)], probabilities)
+    loss = brute_force.scores(tested.label.to_numpy(), probabilities)[-1]
+    assert curve.test_log_loss.iloc[-1] == pytest.approx(loss)
+
+
 def test_a_settings_search_equals_separate_cross_validations(spark, awkward_dir):
     short = BoostedTrees(n_rounds=3, max_depth=2)
     candidates = [short, replace(short, n_rounds=6), replace(short, learning_rate=0.5)]
@@ -219,5 +231,5 @@ def test_a_settings_search_equals_separate_cross_validations(spark, awkward_dir)
     summary = frame(found, "learning_rate", "n_rounds")
     assert summary.n_rounds.tolist() == [3, 6, 3]
     assert np.flatnonzero(summary.is_best).tolist() == [summary.log_loss_mean.idxmin()]
-    alone = frame(models.cross_validate(spark, awkward_dir, short), "fold")
-    assert_allclose(summary[MEANS].iloc[0], alone[METRICS].mean())
+    alone = frame(models.compare_models(spark, awkward_dir, {"trees": short}), "model_rank")
+    assert_allclose(summary[MEANS + STDS].head(1), alone[MEANS + STDS])

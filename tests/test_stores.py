@@ -79,9 +79,16 @@ def test_a_withdrawn_match_is_removed_and_rewrites_only_the_next_five(spark, tmp
     assert spark.read.parquet(*map(str, tmp_path.glob("*-changes-*"))).count() == 6
 
 
-def test_scratch_tables_go_to_the_shared_folder(spark):
-    (path,) = scratch.materialize(spark.range(1).coalesce(1)).inputFiles()
-    assert Path(path.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_tables_go_to_the_shared_folder_and_temporary_ones_leave_it(spark, rows):
+    def file_of(table) -> Path:
+        return Path(table.inputFiles()[0].removeprefix("file://"))
+
+    lasting = file_of(scratch.materialize(rows(("a", 1))))
+    with scratch.temporarily_materialized(rows(("a", 1))) as table:
+        passing = file_of(table)
+    for path in (lasting, passing):
+        assert path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert lasting.exists() and not passing.exists()
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

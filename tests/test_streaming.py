@@ -72,6 +72,13 @@ def test_each_arriving_file_is_loaded_once_under_its_own_header(spark, tmp_path)
     assert rows_of(loaded) == [("a.csv", 1, "D1", "A", "900"), ("b.csv", 1, "E0", "H", None)]
 
 
+def test_a_feed_without_a_required_column_is_refused(spark, awkward_dir, tmp_path):
+    rows = pq.read_table(tables.location(awkward_dir, "raw_matches"))
+    pq.write_table(rows.drop_columns("ftag"), tables.location(tmp_path, "raw_matches"))
+    with pytest.raises(ValueError, match="required columns: ftag"):
+        streams.stream_model_table(spark, str(tmp_path))
+
+
 def test_streamed_files_equal_a_batch_load(spark, sample_dir):
     streamed = streams.stream_load_files(spark, sample_dir)
     assert_same_rows(streamed, files.load_match_files(spark, sample_dir))
