@@ -1,6 +1,7 @@
 """Queries that train, validate and tune the classifiers."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,12 +28,14 @@ _PREDICTION = ("match_id", "label", "fold", "prediction")
 _SUMMARY = tuple(f"{name}_{kind}" for name in STANDARD_METRICS for kind in ("mean", "std"))
 
 _DEFAULT_BOOSTING = BoostedTrees()
-# The default settings and simpler ones. The higher rate needs only a quarter of the rounds.
-_BOOSTING_GRID = tuple(
-    BoostedTrees(n_rounds=n_rounds, max_depth=depth, learning_rate=rate)
-    for rate, lengths in {0.08: (50, 100, 200, 400), 0.3: (12, 25, 50, 100)}.items()
-    for depth in (5, 3)
-    for n_rounds in lengths
+# A grid of short ensembles, and the default one to compare them with.
+_BOOSTING_GRID = (
+    *(
+        BoostedTrees(n_rounds=n_rounds, max_depth=depth, learning_rate=rate)
+        for rate, depth, n_rounds in product((0.08, 0.3), (5, 3), (25, 50, 100))
+    ),
+    BoostedTrees(n_rounds=200),
+    _DEFAULT_BOOSTING,
 )
 
 

@@ -5,14 +5,14 @@ from collections.abc import Collection, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchform import settings
 from matchform.session import ship_library
 from matchform.sources import filesystem
-from matchform.sources.large_files import read_in_pieces
-from matchform.sources.scratch import scratch_path
+from matchform.sources.large_files import find_pieces, read_pieces
+from matchform.sources.scratch import materialize, scratch_path
 from matchform.sources.season_csv import ROWS_BEFORE, SUFFIX
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -47,9 +47,12 @@ def writing_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(write, files.drop("file_bytes").schema)
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write a table of files into `folder` from the executors, and return their number."""
-    return writing_files(files.select("file_name", "file_bytes"), folder).count()
+def write_files(files: DataFrame, folder: str) -> Row:
+    """Write a table of files from the executors. Tells `n_files`, and `n_large` among them."""
+    is_large = F.length("file_bytes") > settings.FILE_PIECE_BYTES.get(files.sparkSession)
+    sized = files.select("file_name", "file_bytes", is_large.alias("is_large"))
+    counts = F.count("*").alias("n_files"), F.count_if("is_large").alias("n_large")
+    return writing_files(sized, folder).agg(*counts).first()
 
 
 def unpack(files: DataFrame) -> str:
@@ -72,19 +75,30 @@ def read_files(spark: SparkSession, folder: str, names: Collection[str] | None =
     n_bytes, n_large = files.agg(F.sum("length"), F.count_if(is_large)).first()
     # Spark would give a task only a few dozen small files, and so write as many tiny ones.
     n_tasks = max(spark.sparkContext.defaultParallelism, (n_bytes or 0) // piece_bytes)
-    parts = files.where(~is_large).select("path", "content", F.lit(0).alias(ROWS_BEFORE))
-    parts = parts.coalesce(n_tasks)
+    parts = _whole(files.where(~is_large)).coalesce(n_tasks)
     if n_large:
-        parts = parts.union(read_in_pieces(files.where(is_large), piece_bytes))
-    return _by_name(parts, ROWS_BEFORE)
+        pieces = materialize(find_pieces(files.where(is_large), piece_bytes), "pieces")
+        parts = parts.union(read_pieces(pieces))
+    return _by_name(parts)
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The folder's CSV files as a stream that delivers each name once."""
+def watch_files(
+    spark: SparkSession, folder: str, files_per_batch: int, split_large: bool = True
+) -> DataFrame:
+    """`read_files` as a stream that delivers each file once.
+
+    Where no large file can come, `split_large=False` saves every batch three empty shuffles.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     options = {"pathGlobFilter": _pattern(None), "maxFilesPerTrigger": files_per_batch}
     # By default Spark ignores a file that was last modified a week before the newest one.
-    return _by_name(reader.options(**options, maxFileAge="36500d").load(folder))
+    files = reader.options(**options, maxFileAge="36500d").load(folder)
+    if not split_large:
+        return _by_name(_whole(files))
+    piece_bytes = settings.FILE_PIECE_BYTES.get(spark)
+    is_large = F.col("length") > piece_bytes
+    pieces = find_pieces(files.where(is_large), piece_bytes)
+    return _by_name(_whole(files.where(~is_large)).union(read_pieces(pieces)))
 
 
 def _pattern(names: Collection[str] | None) -> str:
@@ -94,9 +108,13 @@ def _pattern(names: Collection[str] | None) -> str:
     return "{" + ",".join(literal_names) + "}"
 
 
-def _by_name(files: DataFrame, *keep: str) -> DataFrame:
+def _whole(files: DataFrame) -> DataFrame:
+    return files.select("path", "content", F.lit(0).alias(ROWS_BEFORE))
+
+
+def _by_name(files: DataFrame) -> DataFrame:
     name = _original_name(F.substring_index("path", "/", -1))
-    return files.select(name.alias("file_name"), F.col("content").alias("file_bytes"), *keep)
+    return files.select(name.alias("file_name"), F.col("content").alias("file_bytes"), ROWS_BEFORE)
 
 
 def _name_on_disk(name: str) -> str:

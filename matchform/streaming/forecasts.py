@@ -86,4 +86,4 @@ def fixture_forecasts(
             features = fixture_features(upcoming, history, ["update_id"])
             table.commit(forecast(model, features, ["update_id", "match_id"]), batch_no)
 
-    return LiveTable(folder, updates.writeStream.foreachBatch(score), table.read)
+    return LiveTable.per_batch(updates, folder, score, table.read)

@@ -3,16 +3,19 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchform.sources.versioned_table import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """Started again on the same folder, it resumes without losing or doubling a row."""
 
+    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
@@ -23,7 +26,7 @@ class LiveTable:
         path = table_path(folder)
         reader = rows.sparkSession.read.schema(rows.schema)
         writer = rows.writeStream.format("parquet").option("path", path)
-        return cls(folder, writer, lambda: reader.parquet(path))
+        return cls(rows.sparkSession, folder, writer, lambda: reader.parquet(path))
 
     @classmethod
     def upserting(
@@ -43,16 +46,39 @@ class LiveTable:
                 # The table has this batch already, but the stream's state must see it again.
                 batch.write.format("noop").mode("append").save()
 
-        return cls(folder, rows.writeStream.outputMode("update").foreachBatch(commit), table.read)
+        return cls.per_batch(rows, folder, commit, table.read)
+
+    @classmethod
+    def per_batch(
+        cls,
+        rows: DataFrame,
+        folder: str,
+        write: Callable[[DataFrame, int], None],
+        read: Callable[[], DataFrame],
+    ) -> "LiveTable":
+        """Hand each batch and its number to `write`, for which a repeat must be harmless."""
+        writer = rows.writeStream.outputMode("update").foreachBatch(write)
+        return cls(rows.sparkSession, folder, writer, read)
+
+    def start(self, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Run in the background, with the arguments of `DataStreamWriter.trigger`.
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Run in the background. Takes the arguments of `DataStreamWriter.trigger`."""
+        The first start fixes the number of partitions for good. By default it is the session's
+        number of shuffle partitions.
+        """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+        writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
+        usual = self.spark.conf.get(_PARTITIONS)
+        # A stream copies the session's settings when it starts.
+        self.spark.conf.set(_PARTITIONS, state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
         return self.read()
 
 

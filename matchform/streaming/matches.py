@@ -73,4 +73,4 @@ def model_table(matches: DataFrame, folder: str) -> LiveTable:
     """Keep the model table of all matches so far, revising the form that a late match alters."""
     require_columns(matches.columns)
     store = FeatureStore(matches.sparkSession, table_path(folder))
-    return LiveTable(folder, matches.writeStream.foreachBatch(store.apply), store.model_table)
+    return LiveTable.per_batch(matches, folder, store.apply, store.model_table)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from matchform import settings
 from matchform.columns import FILE_ROW
 from matchform.plans import files, streams, streams_sql
 from matchform.sources import raw_folder, tables
@@ -79,6 +80,8 @@ def test_a_feed_without_a_required_column_is_refused(spark, awkward_dir, tmp_pat
         streams.stream_model_table(spark, str(tmp_path))
 
 
-def test_streamed_files_equal_a_batch_load(spark, sample_dir):
-    streamed = streams.stream_load_files(spark, sample_dir)
-    assert_same_rows(streamed, files.load_match_files(spark, sample_dir))
+def test_streamed_files_large_and_small_equal_a_batch_load(spark, sample_dir, configure):
+    expected = files.load_match_files(spark, sample_dir)
+    sizes = tables.season_files(spark, sample_dir).selectExpr("int(median(length(file_bytes)))")
+    configure(settings.FILE_PIECE_BYTES, sizes.first()[0])
+    assert_same_rows(streams.stream_load_files(spark, sample_dir), expected)
