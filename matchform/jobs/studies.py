@@ -28,7 +28,7 @@ from matchform.operators.sampling import sample_exact
 from matchform.sources.outputs import Outputs
 from matchform.sources.raw_folder import read_files
 from matchform.sources.scratch import materialize
-from matchform.sources.season_csv import header_names
+from matchform.sources.season_csv import MAX_COLUMNS, OTHER_FIELDS, header_names
 
 PREVIEW_COLUMNS = ("division", "kickoff", "home_team", "away_team", "ftr", "y_ftr")
 
@@ -56,7 +56,7 @@ def explore(raw_folder: str, outputs: Outputs) -> DataFrame:
     def line(section: str, item: Column | str, figure: Column | int):
         return {"section": section, "item": item, "figure": F.lit(figure).cast("double")}
 
-    n_columns = header_names(read_files(outputs.spark, raw_folder)).count() + len(_ADDED_COLUMNS)
+    n_columns = _count_columns(table, raw_folder)
     outcome, pair = F.col("y_ftr"), F.concat_ws("|", "feature_x", "feature_y")
     shape = [line("shape", "rows", F.col("count")), line("shape", "columns", n_columns)]
     balance = [
@@ -97,7 +97,7 @@ def export_cv_results(
 
     Returns the written metrics together with the written size and settings.
     """
-    folds = Folds.deal(_examples(raw_folder, outputs), n_folds, seed, FILE_ROW)
+    folds = Folds.deal(_examples(_matches(raw_folder, outputs)), n_folds, seed, FILE_ROW)
     summary = outputs.csv_report("cv_metrics", folds.compare(classifiers), MODEL)
     outputs.csv_report("cv_table", metrics.leaderboard(summary).drop("accuracy_mean"), "model_rank")
     outcomes = folds.rows.select(decode_label(F.col("label")).alias("y_ftr"))
@@ -113,7 +113,7 @@ def diagnose(
     Returns, per model and true class, how that class was predicted. Everything comes from one set
     of out-of-fold predictions, so no model is trained twice.
     """
-    folds = Folds.deal(_examples(raw_folder, outputs), key=FILE_ROW)
+    folds = Folds.deal(_examples(_matches(raw_folder, outputs)), key=FILE_ROW)
     tallies = materialize(folds.tally(classifiers), "tallies")
     pooled = metrics.merge(tallies, [MODEL])
     ranked = metrics.rank_models(metrics.summarize_folds(tallies))
@@ -135,7 +135,8 @@ def smoke_test(
     raw_folder: str, outputs: Outputs, n_rows: int = 1_500, n_folds: int = 3, seed: int = 0
 ) -> DataFrame:
     """Check on a sample, with small settings, that all classifiers fit; write `smoke_metrics`."""
-    sample = sample_exact(_examples(raw_folder, outputs), n_rows, seed, FILE_ROW)
+    matches = _matches(raw_folder, outputs)
+    sample = sample_exact(_examples(matches), n_rows, seed, FILE_ROW, rough_count=matches.count())
     folds = Folds.deal(sample, n_folds, seed, FILE_ROW)
     scorers = {"accuracy": metrics.accuracy, "f1_macro": metrics.f1_macro}
     run = {"n_rows": F.lit(folds.rows.count()).cast("bigint"), "n_splits": n_folds}
@@ -144,9 +145,20 @@ def smoke_test(
     return outputs.csv_report("smoke_metrics", report, MODEL)
 
 
-def _examples(raw_folder: str, outputs: Outputs) -> DataFrame:
-    """The feature matrix of the raw folder, whose files are parsed only once."""
+def _matches(raw_folder: str, outputs: Outputs) -> DataFrame:
+    """The raw folder's match fields as a scratch table, so that its files are parsed only once."""
     records = read_matches(outputs.spark, raw_folder, for_features=True)
     needed = [name for name in MATCH_FIELDS if name in records.columns]
-    matches = materialize(records.select(*FILE_ROW, *needed), "matches")
+    return materialize(records.select(*FILE_ROW, *needed), "matches")
+
+
+def _examples(matches: DataFrame) -> DataFrame:
     return feature_matrix(model_table(matches, FILE_ROW), FILE_ROW)
+
+
+def _count_columns(table: DataFrame, raw_folder: str) -> int:
+    """The width that the model table has with a column for every header name."""
+    n_names = len(table.drop("row_no", OTHER_FIELDS, *_ADDED_COLUMNS).columns)
+    if n_names == MAX_COLUMNS:
+        n_names = header_names(read_files(table.sparkSession, raw_folder)).count()
+    return n_names + len(_ADDED_COLUMNS)

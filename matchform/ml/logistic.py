@@ -45,7 +45,9 @@ class LinearFit:
 
     def outputs(self, features: np.ndarray, *offsets: np.ndarray) -> np.ndarray:
         scaled = (features - self.mean) / self.scale
-        return most_probable(self.coefficients @ scaled.T + self.intercepts[:, None] + offsets)
+        # A finite floor leaves the classes equally likely if the fit saw none of them.
+        intercepts = np.maximum(self.intercepts, np.finfo(float).min)
+        return most_probable(self.coefficients @ scaled.T + intercepts[:, None] + offsets)
 
 
 @dataclass(frozen=True)
@@ -155,11 +157,6 @@ class _Objective:
     def n_terms(self) -> int:
         return N_CLASSES * (len(self.columns) + 1)
 
-    @property
-    def is_ruled_out(self) -> np.ndarray:
-        """True for a class that the rows lack. Without any rows, all classes stay possible."""
-        return ~self.is_present & self.is_present.any()
-
     def origin(self) -> np.ndarray:
         return np.zeros(self.n_terms + N_CLASSES * self.n_shared)
 
@@ -169,7 +166,7 @@ class _Objective:
 
     def linear_fit(self, point: np.ndarray) -> LinearFit:
         terms, _ = self.split(point)
-        intercepts = np.where(self.is_ruled_out, -np.inf, terms[:, -1])
+        intercepts = np.where(self.is_present, terms[:, -1], -np.inf)
         return LinearFit(self.mean, self.scale, terms[:, :-1], intercepts)
 
     def score(self, rows: Rows, point: np.ndarray) -> "_Scored":
@@ -178,7 +175,7 @@ class _Objective:
         inputs = np.ones((terms.shape[1], len(rows)))
         inputs[:-1] = ((rows.features[:, self.columns] - self.mean) / self.scale).T
         scores = terms @ inputs
-        scores[self.is_ruled_out] = -np.inf
+        scores[~self.is_present] = -np.inf
         weights = self.class_weights[rows.labels]
         runs = _Runs(rows.division_keys)
         slots = rows.slots[runs.starts]

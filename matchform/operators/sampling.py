@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from matchform import settings
 from matchform.columns import MATCH_ID, N_FOLDS, SEED
 from matchform.operators.rows import small_table
+from matchform.sources.scratch import materialize
+
+_OVERDRAW = 8
 
 
 def _draw(key: Sequence[str], seed: int) -> Column:
@@ -20,10 +23,26 @@ def _draw(key: Sequence[str], seed: int) -> Column:
 
 
 def sample_exact(
-    rows: DataFrame, n: int, seed: int = SEED, key: Sequence[str] = MATCH_ID
+    rows: DataFrame,
+    n: int,
+    seed: int = SEED,
+    key: Sequence[str] = MATCH_ID,
+    rough_count: int | None = None,
 ) -> DataFrame:
-    """Exactly `n` rows, or all if there are fewer, each equally likely and none twice."""
-    return rows.orderBy(_draw(key, seed), *key).limit(n)
+    """Exactly `n` rows, or all if there are fewer, each equally likely and none twice.
+
+    These are the rows with the lowest draws. Only a few times `n` rows, those below a threshold,
+    reach the task that picks them; if they are too few, the threshold rises. A `rough_count` of
+    the rows saves counting them and doesn't affect the result.
+    """
+    n_rows = rows.count() if rough_count is None else rough_count
+    share, draw = _OVERDRAW * n / max(n_rows, 1), _draw(key, seed)
+    while True:
+        candidates = rows.where(draw < int((2 * share - 1) * 2**63)) if share < 1 else rows
+        sample = materialize(candidates.orderBy(draw, *key).limit(n), "sample")
+        if share >= 1 or sample.count() == n:
+            return sample
+        share *= _OVERDRAW
 
 
 def stratified_folds(

@@ -27,8 +27,9 @@ def preview_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_exact(spark: SparkSession, data_dir: str, n: int = 2_000, seed: int = SEED) -> DataFrame:
     """Draw a repeatable sample of exactly `n` matches with their key signals, for plotting."""
-    signals = _model_table(spark, data_dir).select("match_id", "y_ftr", *KEY_SIGNALS)
-    return sampling.sample_exact(signals, n, seed)
+    matches = tables.raw_matches(spark, data_dir)
+    signals = model_table(matches).select("match_id", "y_ftr", *KEY_SIGNALS)
+    return sampling.sample_exact(signals, n, seed, rough_count=matches.count())
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

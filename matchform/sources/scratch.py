@@ -45,20 +45,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     """Compute `rows` once, as a scratch table, for work that reads them several times."""
-    return _stored_at(scratch_path(rows.sparkSession, label), rows)
+    return _stored_at(rows.sparkSession, scratch_path(rows.sparkSession, label), rows)
 
 
 @contextmanager
-def temporarily_materialized(rows: DataFrame, label: str = "table") -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, after which the scratch table is removed."""
-    spark = rows.sparkSession
+def temporarily_materialized(
+    rows: DataFrame, label: str = "table", spark: SparkSession | None = None
+) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, and read back in the session `spark`, if given."""
+    spark = spark or rows.sparkSession
     with filesystem.temporary_folder(spark, _application_folder(spark), label) as folder:
-        yield _stored_at(f"{folder}/rows", rows)
+        yield _stored_at(spark, f"{folder}/rows", rows)
 
 
-def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+def _stored_at(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

@@ -9,10 +9,10 @@ from matchform.operators import form, metrics
 from matchform.operators.forecasts import with_valid_prediction
 from matchform.operators.metrics import MODEL
 from matchform.operators.model_table import fixture_features, fixtures, labelled, with_kickoff
-from matchform.sources.scratch import materialize, temporarily_materialized
+from matchform.sources.scratch import materialize
 from matchform.sources.versioned_table import VersionedTable
 from matchform.streaming.feeds import once_each
-from matchform.streaming.live_table import LiveTable, table_path
+from matchform.streaming.live_table import LiveTable
 
 
 def monthly_scores(forecasts: DataFrame, matches: DataFrame, folder: str) -> LiveTable:
@@ -26,8 +26,7 @@ def monthly_scores(forecasts: DataFrame, matches: DataFrame, folder: str) -> Liv
     scorers = {"n_scored": metrics.n_scored, **metrics.STANDARD_METRICS}
 
     def added(batch: DataFrame, table: VersionedTable) -> DataFrame:
-        # Joining from the stored side plans the batch with adaptive execution, which splits skew.
-        tallies = metrics.tally(results.join(batch, "match_id"), [MODEL, month])
+        tallies = metrics.tally(batch.join(results, "match_id"), [MODEL, month])
         stored = table.read_if_exists()
         if stored is not None:
             tallies = metrics.merge(tallies.unionByName(stored.select(tallies.columns)), key)
@@ -78,12 +77,10 @@ def fixture_forecasts(
 
     The table is keyed by `update_id`, so a repeated delivery needs no state to be harmless.
     """
-    table = VersionedTable(updates.sparkSession, table_path(folder), ["update_id"])
     history = materialize(form.form_history(with_kickoff(matches)), "form-history")
 
-    def score(batch: DataFrame, batch_no: int) -> None:
-        with temporarily_materialized(fixtures(batch.distinct()), "fixtures") as upcoming:
-            features = fixture_features(upcoming, history, ["update_id"])
-            table.commit(forecast(model, features, ["update_id", "match_id"]), batch_no)
+    def scored(batch: DataFrame, _: VersionedTable) -> DataFrame:
+        features = fixture_features(batch.distinct(), history, ["update_id"])
+        return forecast(model, features, ["update_id", "match_id"])
 
-    return LiveTable.per_batch(updates, folder, score, table.read)
+    return LiveTable.upserting(fixtures(updates), folder, ["update_id"], scored)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matchform.sources.scratch import temporarily_materialized
 from matchform.sources.versioned_table import VersionedTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -34,17 +35,22 @@ class LiveTable:
         rows: DataFrame,
         folder: str,
         key: Sequence[str],
-        changes: Callable[[DataFrame, VersionedTable], DataFrame] = lambda batch, _: batch,
+        changes: Callable[[DataFrame, VersionedTable], DataFrame] | None = None,
     ) -> "LiveTable":
         """Upsert each batch by `key`, or the `changes` that follow from it and the table so far."""
         table = VersionedTable(rows.sparkSession, table_path(folder), key)
 
         def commit(batch: DataFrame, batch_no: int) -> None:
-            if batch_no > table.version:
-                table.commit(changes(batch, table), batch_no)
-            else:
+            if batch_no <= table.version:
                 # The table has this batch already, but the stream's state must see it again.
                 batch.write.format("noop").mode("append").save()
+            elif changes is None:
+                table.commit(batch, batch_no)
+            else:
+                # As a stored table the batch can be read any number of times, and its joins get
+                # the adaptive execution that Spark turns off in a stream with state.
+                with temporarily_materialized(batch, "batch", table.spark) as stored:
+                    table.commit(changes(stored, table), batch_no)
 
         return cls.per_batch(rows, folder, commit, table.read)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.columns import IMPLIED, MARKET_FEATURES, MATCH_FIELDS, MATCH_ID, OUTCOMES
+from matchform.columns import IMPLIED, MARKET_FEATURES, MATCH_FIELDS, MATCH_ID, ODDS, OUTCOMES
 from matchform.jobs.stores import FeatureStore
 from matchform.operators import form
 from matchform.operators.model_table import labelled, require_columns, with_kickoff
@@ -64,9 +64,10 @@ def current_team_form(matches: DataFrame, folder: str) -> LiveTable:
         earlier = table.read_if_exists()
         if earlier is not None:
             earlier = earlier.join(form.team_names(batch).distinct(), "team", "left_semi")
-        return form.with_current_form(form.recent_games(with_kickoff(batch), earlier=earlier))
+        return form.with_current_form(form.recent_games(batch, earlier=earlier))
 
-    return LiveTable.upserting(matches, folder, ["team"], merged)
+    played = form.complete_matches(with_kickoff(matches)).drop("match_date", "match_time", *ODDS)
+    return LiveTable.upserting(played, folder, ["team"], merged)
 
 
 def model_table(matches: DataFrame, folder: str) -> LiveTable:

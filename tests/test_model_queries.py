@@ -71,6 +71,13 @@ def test_draws_are_uniform_and_depend_only_on_the_seed(spark, configure, draw):
     assert rows_of(draw(rows.repartition(7), 42)) == drawn
 
 
+def test_a_wrong_row_count_changes_no_sample(spark):
+    rows = spark.range(5_000).toDF("match_id")
+    samples = [rows_of(sampling.sample_exact(rows, 20, rough_count=n)) for n in (1, 5_000, 10**6)]
+    assert len(samples[0]) == 20
+    assert samples[0] == samples[1] == samples[2]
+
+
 def test_a_sample_larger_than_the_table_is_the_table(spark, awkward_dir, table):
     expected = table[["match_id", "y_ftr", *KEY_SIGNALS]].itertuples(index=False)
     assert_same_rows(profiles.sample_exact(spark, awkward_dir), expected)
