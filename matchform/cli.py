@@ -93,6 +93,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         result = options.run(build_session(), options)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
         raise SystemExit(f"matchform: {problem}") from problem
     result.show(options.show, truncate=False)

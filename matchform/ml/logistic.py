@@ -25,6 +25,7 @@ from matchform.ml.base import PREDICTION_COLUMNS, Classifier, OutcomeModel, most
 from matchform.ml.descent import Evaluation, Search, minimize_together
 from matchform.ml.training import FIT, LOCAL, Block, Rows, TrainingSet, division_key
 from matchform.operators.rows import left_join_nulls_equal, small_table
+from matchform.sources.outputs import Outputs
 from matchform.sources.scratch import materialize
 
 _OFFSETS_SCHEMA = "fit int, division string, offsets array<double>"
@@ -84,8 +85,9 @@ class LogisticModel(OutcomeModel):
 
     def save(self, folder: str) -> None:
         """Write the model, with its scaling and divisions, as two Parquet tables."""
-        self._fits_table().write.mode("overwrite").parquet(f"{folder}/fits")
-        self.offsets.write.mode("overwrite").parquet(f"{folder}/divisions")
+        outputs = Outputs(self.offsets.sparkSession, folder)
+        outputs.table("fits", self._fits_table())
+        outputs.table("divisions", self.offsets)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":

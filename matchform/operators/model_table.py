@@ -18,13 +18,14 @@ from matchform.columns import (
     FORM_MEANS,
     FORM_WINDOW,
     MATCH_ID,
+    NUMERIC_ODDS,
     ODDS,
     SIDES,
 )
 from matchform.functions.outcomes import clean_result, encode_label
 from matchform.functions.parsing import kickoff, whole_number
 from matchform.operators import form
-from matchform.operators.odds import NUMERIC_ODDS, with_implied_probabilities
+from matchform.operators.odds import with_implied_probabilities
 from matchform.operators.rows import stack, where_computed
 
 
@@ -58,11 +59,11 @@ def labelled(matches: DataFrame) -> DataFrame:
 
 def parse_matches(matches: DataFrame, odds: Sequence[str] = ODDS) -> DataFrame:
     """Check the columns and add all that a match says by itself: kickoff, result and market."""
-    return _with_market(_with_result(matches, odds), odds)
+    require_columns(matches.columns, odds=odds)
+    return _with_market(_with_result(matches), odds)
 
 
-def _with_result(matches: DataFrame, odds: Sequence[str]) -> DataFrame:
-    require_columns(matches.columns, odds=odds)
+def _with_result(matches: DataFrame) -> DataFrame:
     goals = {
         name: whole_number(F.col(name).cast("string"))
         for name in ("fthg", "ftag")
@@ -107,7 +108,8 @@ def with_features(
     odds: Sequence[str] = ODDS,
 ) -> DataFrame:
     """Every match, usable or not, with the fifteen features; null where one can't be had."""
-    results = _with_result(matches, odds)
+    require_columns(matches.columns, odds=odds)
+    results = _with_result(matches)
     return _with_market(_attach(results, _side_form(results, key, window), key, "left"), odds)
 
 

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from matchform.columns import IMPLIED, ODDS
+from matchform.columns import IMPLIED, NUMERIC_ODDS, ODDS
 from matchform.functions.parsing import decimal_number, finite
 from matchform.functions.scoring import total
 from matchform.operators.rows import where_computed
 
-NUMERIC_ODDS = ("odds_h", "odds_d", "odds_a")
-
 
 def with_numeric_odds(rows: DataFrame, odds: Sequence[str] = ODDS) -> DataFrame:
     """Add `odds_h`, `odds_d` and `odds_a`: three text or numeric columns as finite doubles."""

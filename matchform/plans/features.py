@@ -10,6 +10,7 @@ from matchform.columns import (
     FORM_MEANS,
     MARKET_FEATURES,
     MATCH_FACTS,
+    NUMERIC_ODDS,
     SIDE_FORM,
     SIDES,
 )
@@ -62,7 +63,7 @@ def parse_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def implied_probs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn odds text into numbers, probabilities that sum to 1, and the bookmaker's overround."""
     priced = odds.with_implied_probabilities(tables.raw_matches(spark, data_dir))
-    return priced.select("match_id", *odds.NUMERIC_ODDS, *MARKET_FEATURES)
+    return priced.select("match_id", *NUMERIC_ODDS, *MARKET_FEATURES)
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:

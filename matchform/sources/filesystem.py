@@ -53,6 +53,17 @@ def has_file(spark: SparkSession, folder: str, suffix: str) -> bool:
     return False
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file `target` the content of `source`, which may be on another file system."""
+    context, delete_source = spark.sparkContext, False
+    context._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_resolve(spark, source),
+        *_resolve(spark, target),
+        delete_source,
+        context._jsc.hadoopConfiguration(),
+    )
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem, location = _resolve(spark, folder)
     filesystem.mkdirs(location)

@@ -1,9 +1,11 @@
-"""A job's output folder, with a named table or report in each subfolder."""
+"""A job's output folder, which holds named tables and reports."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.sources import filesystem
 from matchform.sources.scratch import scratch_path
 
 # With these options any text survives a CSV file: blanks, quotes, line ends and the empty string.
@@ -33,18 +35,29 @@ class Outputs:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table of any size."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Write a Parquet table of any size, but never over a folder that isn't such a result."""
+        path, claim = self.path(name), self.path(f".{name}.matchform")
+        if not filesystem.exists(self.spark, claim):
+            if filesystem.exists(self.spark, path):
+                raise FileExistsError(f"{path} exists and is not a result of an earlier run.")
+            filesystem.make_folder(self.spark, claim)
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def csv_report(self, name: str, rows: DataFrame, *order: str) -> DataFrame:
-        """Write a small summary as one CSV file with a header, sorted by `order`."""
-        in_order = rows.repartition(1).sortWithinPartitions(*order)
-        in_order.write.mode("overwrite").options(**_EXACT_CSV).csv(self.path(name))
+        """Write a small summary as the file `<name>.csv`, with a header and sorted by `order`."""
+        writer = rows.repartition(1).sortWithinPartitions(*order).write.options(**_EXACT_CSV)
         reader = self.spark.read.schema(rows.schema).options(**_EXACT_CSV, nullValue="\0")
-        return reader.csv(self.path(name))
+        return reader.csv(self._single_file(f"{name}.csv", writer.csv))
 
     def json_report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a summary as one UTF-8 file with a JSON object per row."""
-        rows.repartition(1).write.mode("overwrite").json(self.path(name))
-        return self.spark.read.schema(rows.schema).json(self.path(name))
+        """Write a small summary as the UTF-8 file `<name>.json`, with an object per row."""
+        path = self._single_file(f"{name}.json", rows.repartition(1).write.json)
+        return self.spark.read.schema(rows.schema).json(path)
+
+    def _single_file(self, name: str, write_folder: Callable[[str], None]) -> str:
+        staged = scratch_path(self.spark, "report")
+        write_folder(staged)
+        (part,) = (n for n in filesystem.child_names(self.spark, staged) if n.startswith("part-"))
+        filesystem.copy_file(self.spark, f"{staged}/{part}", self.path(name))
+        return self.path(name)

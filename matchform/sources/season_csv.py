@@ -12,7 +12,16 @@ from itertools import count, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.columns import CORE_HEADERS, CSV_COLUMNS, FEATURES, FILE_ROW, ODDS_HEADERS
+from matchform.columns import (
+    CORE_HEADERS,
+    CSV_COLUMNS,
+    FEATURES,
+    FILE_ROW,
+    MATCH_FACTS,
+    MATCH_FIELDS,
+    NUMERIC_ODDS,
+    ODDS_HEADERS,
+)
 from matchform.operators.rows import named
 
 SUFFIX = ".csv"
@@ -36,7 +45,7 @@ _RECORD = rf'{_QUOTED_PART}(?:[^"\r\n]++|(?<=,)"{_IN_QUOTES}"?+|"|\r(?!\n|\z))*+
 BLANK_OR_RECORD = rf"[ \t]*+{_LINE_END}|({_RECORD}){_LINE_END}"
 _FIELD_AND_COMMA = rf"({_QUOTED_PART}[^,]*+),?"
 
-_RESERVED_NAMES = (*FILE_ROW, *CSV_COLUMNS.values(), OTHER_FIELDS, "kickoff", "y_ftr", *FEATURES)
+_RESERVED_NAMES = (*FILE_ROW, *MATCH_FIELDS, OTHER_FIELDS, *MATCH_FACTS, *NUMERIC_ODDS, *FEATURES)
 
 
 def only_csv(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The three classifiers against exact single-machine solutions."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -212,7 +213,7 @@ def test_training_survives_the_loss_of_all_cached_blocks(spark, fit, monkeypatch
 
     monkeypatch.setattr(Blocks, "sum", lossy_pass)
     assert fit(classifier).fits[0].rounds == undisturbed
-    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+    assert any(Path(spark.conf.get("spark.checkpoint.dir")).rglob("rdd-*/part-*"))
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 

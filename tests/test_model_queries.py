@@ -192,7 +192,7 @@ def expected_forecasts(table, data_dir: str) -> list[tuple]:
 def test_fixtures_are_scored_by_the_saved_model(spark, awkward_dir, table, tmp_path):
     forecasts = models.score_fixtures(spark, awkward_dir, str(tmp_path))
     assert_same_rows(forecasts, expected_forecasts(table, awkward_dir), 1e-7)
-    assert {path.name for path in tmp_path.iterdir()} == {"model", "fixture_forecasts"}
+    assert {path.name for path in tmp_path.glob("[!.]*")} == {"model", "fixture_forecasts"}
 
 
 def test_streamed_fixtures_are_scored_like_stored_ones(spark, awkward_dir, table, tmp_path):

@@ -50,8 +50,7 @@ def raw(spark, sample_dir):
 
 
 def written_csv(folder, name: str) -> pd.DataFrame:
-    (path,) = (folder / name).glob("*.csv")
-    return pd.read_csv(path)
+    return pd.read_csv(folder / f"{name}.csv")
 
 
 def test_the_model_table_from_files(spark, sample_dir, expected, tmp_path):
@@ -87,13 +86,21 @@ def test_exported_results_replace_earlier_ones(spark, raw, expected, tmp_path):
     assert result.model_name.tolist() == sorted(QUICK) and (result.accuracy_mean > 0.4).all()
     pd.testing.assert_frame_equal(written_csv(tmp_path, "cv_metrics"), result.iloc[:, :9])
     shares = expected.to_pandas().y_ftr.value_counts(normalize=True).round(4).to_dict()
-    (meta,) = (tmp_path / "cv_meta").glob("*.json")
-    assert json.loads(meta.read_text()) == run | {"class_balance": shares}
+    assert json.loads((tmp_path / "cv_meta.json").read_text()) == run | {"class_balance": shares}
     best = result.loc[result.accuracy_mean.idxmax()]
     top_cell = written_csv(tmp_path, "cv_table").accuracy[0]
     assert top_cell == f"{best.accuracy_mean:.3f} ± {best.accuracy_std:.3f}"
 
 
+def test_a_table_replaces_only_an_earlier_result(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    assert [outputs.table("result", spark.range(n)).count() for n in (3, 2)] == [3, 2]
+    spark.range(5).write.parquet(outputs.path("matches"))
+    with pytest.raises(FileExistsError):
+        outputs.table("matches", spark.range(1))
+    assert pq.read_table(tmp_path / "matches").num_rows == 5
+
+
 def test_diagnosis(spark, raw, expected, tmp_path):
     result = studies.diagnose(raw, Outputs(spark, str(tmp_path)), QUICK).toArrow().to_pandas()
     class_sizes = expected.to_pandas().y_ftr.value_counts()[list("HDA")]
@@ -121,6 +128,6 @@ def test_the_smoke_run_fits_all_classifiers_on_a_sample(spark, raw, tmp_path):
 def test_the_command_line(spark, sample_dir, tmp_path, capsys):
     cli.main(["query", "cv_summary", sample_dir, "--output", str(tmp_path)])
     assert "always_home" in capsys.readouterr().out
-    assert {path.name for path in tmp_path.iterdir()} == {"cv_metrics", "result"}
+    assert {path.name for path in tmp_path.glob("[!.]*")} == {"cv_metrics.csv", "result"}
     with pytest.raises(SystemExit, match="no CSV file"):
-        cli.main(["explore", str(tmp_path), str(tmp_path)])
+        cli.main(["explore", str(tmp_path / "result"), str(tmp_path)])
