@@ -20,7 +20,7 @@ from matchform.operators.skew import heavy_keys
 _SLICE = "_slice"
 _IS_TAIL = "_is_tail"
 _MIN_SAMPLES_PER_SLICE = 64
-# The tail of a slice, which is copied to the next, is at most one such part of it.
+# A slice is at least so many times as long as its tail, which is copied to the next slice.
 _TAILS_PER_SLICE = 16
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",

@@ -28,9 +28,10 @@ SUFFIX = ".csv"
 OTHER_FIELDS = "other_fields"
 # An optional column for a piece of a larger file: the number of that file's rows before it.
 ROWS_BEFORE = "rows_before"
+# The widest table that loading makes, since a schema can't grow with the data.
 MAX_COLUMNS = 1_000
 
-# The four latest seasons of the five large European leagues.
+# The seasons 2021/22 to 2024/25, and the top divisions of the five large European leagues.
 DEFAULT_SEASONS = ("2122", "2223", "2324", "2425")
 DEFAULT_DIVISIONS = ("E0", "SP1", "I1", "D1", "F1")
 
