@@ -1,0 +1,50 @@
+"""Joins that tolerate hot keys, and that keep most texts out of the shuffle."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchform import settings
+
+# A key filter has at most so many 64-bit words, however many keys it holds.
+_FILTER_WORDS = 2**19
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `table`, which has one row per key, to `rows`, in which a key may be very frequent.
+
+    A key's rows are dealt over all tasks by the column `spread_by`. Its row of `table` is copied
+    only for the salts that occur, so there are never more copies than rows. `rows` is read twice.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(4 * settings.task_count(rows.sparkSession)))
+    salted, salted_key = rows.withColumn("_salt", salt), [*key, "_salt"]
+    copies = salted.select(salted_key).distinct().join(table, list(key))
+    return salted.join(copies, salted_key, how).drop("_salt")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be among `keys`, and those whose key is null or surely isn't.
+
+    This shuffles no row, so it pays before a join that few of them would survive. It broadcasts
+    a Bloom filter of bounded size, which lets more strangers through as it fills up.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(_FILTER_WORDS)).alias("word")
+
+    def bits(value: Column) -> Column:
+        one = F.lit(1).cast("bigint")
+        first, second = (F.call_function("shiftleft", one, F.hash(value, F.lit(n))) for n in (0, 1))
+        return first.bitwiseOR(second)
+
+    value = F.col(key).cast("bigint")
+    masks = keys.groupBy(word(value)).agg(F.bit_or(bits(value)).alias("mask"))
+    wanted = F.when(value.isNotNull(), bits(value)).alias("wanted")
+    probed = rows.select(F.struct("*").alias("row"), word(value), wanted).join(
+        F.broadcast(masks), "word", "left"
+    )
+    possible = F.expr("coalesce(mask & wanted = wanted, false)")
+    return probed.where(possible).select("row.*"), probed.where(~possible).select("row.*")

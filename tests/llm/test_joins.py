@@ -1,0 +1,27 @@
+from pyspark.sql import functions as F
+
+from matchform.llm import joins
+
+
+def test_a_hot_key_is_looked_up_by_many_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(6_000).withColumn("k", F.greatest(F.col("id") - 3_000, F.lit(0)))
+    doubles = spark.range(2_000).select(F.col("id").alias("k"), (2 * F.col("id")).alias("twice"))
+    joined = joins.lookup(rows, doubles, ["k"], spread_by="id", how="left")
+    found = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found.id) == list(range(6_000))
+    assert found.twice.equals((2.0 * found.k).where(found.k < 2_000))
+    assert found.task.value_counts().max() < 1_000
+
+
+def test_the_key_filter_loses_no_row_even_when_full(spark, monkeypatch):
+    rows = spark.range(5_000).select(F.nullif("id", F.lit(1)).alias("k"))
+    keys = spark.range(0, 5_000, 10).toDF("k")
+    for words, most in ((2**19, 510), (1, 4_999)):
+        monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+        parts = joins.split_by_keys(rows, keys, "k")
+        likely, rest = ([row.k for row in part.collect()] for part in parts)
+        assert set(range(0, 5_000, 10)) <= set(likely) and len(likely) <= most
+        assert None in rest and len(likely) + len(rest) == len({*likely, *rest}) == 5_000
