@@ -1,5 +1,6 @@
 """Finding the keys that would overload a task, and joining around them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from matchform import settings
 from matchform.operators.rows import left_join_nulls_equal
 
+# Salts are hashed to tasks, so it takes several per task to reach them all.
+_SALTS_PER_TASK = 4
+
 
 def heavy_keys(rows: DataFrame, key: Sequence[str], more_than: int) -> dict[int, int]:
     """Row counts of the keys with more than `more_than` rows, by the key's `xxhash64`.
@@ -30,16 +34,40 @@ def salted_left_join(
     """Left join on `key`, with nulls equal, for keys that may repeat on both sides.
 
     Such a key multiplies rows inside one task while its input stays too small for adaptive
-    execution to notice. Its left rows are therefore dealt over all tasks by `left_identity`, and
-    its right rows go to each of them.
+    execution to notice. Its left rows are therefore dealt over several tasks by `left_identity`,
+    and its right rows go to each of them. The more right rows it has, the more tasks it gets.
     """
-    spark = left.sparkSession
-    hot = list(heavy_keys(right, key, settings.MAX_UNSALTED_MATCHES.get(spark)))
-    if hot:
-        tasks = settings.task_count(spark)
-        salts = F.when(F.xxhash64(*key).isin(hot), 4 * tasks).otherwise(1)
+    salts = salt_counts(right, key)
+    if salts is not None:
         key = [*key, "_salt"]
         left = left.withColumn("_salt", F.pmod(F.hash(left_identity), salts))
-        left = left.repartition(tasks, *key)
+        left = left.repartition(settings.task_count(left.sparkSession), *key)
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left_join_nulls_equal(left, right, key).drop("_salt")
+
+
+def salt_counts(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """How many salts a row's key needs for its number of `rows`, or None if all need just one."""
+    per_salt = settings.MAX_UNSALTED_MATCHES.get(rows.sparkSession)
+    most = _SALTS_PER_TASK * settings.task_count(rows.sparkSession)
+    sizes = heavy_keys(rows, key, per_salt)
+    if not sizes:
+        return None
+    pairs = (f"{hashed}L, {min(math.ceil(n / per_salt), most)}" for hashed, n in sizes.items())
+    by_hash, key_hash = F.expr(f"map({', '.join(pairs)})"), F.xxhash64(*key)
+    # A set is searched by hash, but a map from end to end.
+    return F.when(key_hash.isin(list(sizes)), by_hash[key_hash]).otherwise(1)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `table`, which has one row per key, to `rows`, in which a key may be very frequent.
+
+    A key's rows are dealt over all tasks by the column `spread_by`. Its row of `table` is copied
+    only for the salts that occur, so there are never more copies than rows. `rows` is read twice.
+    """
+    n_salts = _SALTS_PER_TASK * settings.task_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    copies = salted.select(*key, "_salt").distinct().join(table, list(key))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")

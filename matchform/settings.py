@@ -20,13 +20,17 @@ class Setting:
 
 # A key with at most this many rows is cheaper to sort in one task than to cut into slices.
 MIN_SLICE_ROWS = Setting("spark.matchform.minSliceRows", 65_536)
-# A join key that matches more rows than this has its output spread over all tasks.
+# A join key gets one salt for every so many rows that it matches.
 MAX_UNSALTED_MATCHES = Setting("spark.matchform.maxUnsaltedMatches", 32)
+# Up to so many keys are looked up in a stored table by a filter on its scan; more are joined.
+MAX_LISTED_KEYS = Setting("spark.matchform.maxListedKeys", 500)
 # A raw file of more bytes than this is read in pieces of that size.
 FILE_PIECE_BYTES = Setting("spark.matchform.filePieceBytes", 8 * 2**20)
 # The number of training rows that one task should hold in memory.
 BLOCK_ROWS = Setting("spark.matchform.blockRows", 250_000)
-# So many divisions are summed across tasks in training; smaller ones are settled inside a task.
+# The bytes of binned rows that one boosting task should sum before it sends anything.
+SHARD_BYTES = Setting("spark.matchform.shardBytes", 128 * 2**20)
+# With more divisions than this, those that fit in a task are settled there during training.
 SHARED_DIVISIONS = Setting("spark.matchform.sharedDivisions", 2_048)
 
 
