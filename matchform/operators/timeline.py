@@ -98,17 +98,24 @@ class Timeline:
         filled = filled.withColumn(column, F.coalesce(column, "_earlier"))
         return filled.drop("_earlier", "_overall")
 
+    def first(self, rows: DataFrame, n: int = 1) -> DataFrame:
+        """Each key's first `n` rows. Spark trims every partition to those before it shuffles."""
+        return self._leading(rows, n, F.asc)
+
     def last(self, rows: DataFrame, n: int = 1) -> DataFrame:
-        """Each key's last `n` rows. Spark trims every partition to those before it shuffles."""
-        backwards = Window.partitionBy(*self.key).orderBy(*map(F.desc, self._sorting()))
-        ranked = rows.withColumn("_from_end", F.row_number().over(backwards))
-        return ranked.where(F.col("_from_end") <= n).drop("_from_end")
+        """Each key's last `n` rows, found like the `first`."""
+        return self._leading(rows, n, F.desc)
 
     def place(self) -> Column:
         """A value that sorts like the row: by key, then along the timeline."""
         parts = (F.col(p) if isinstance(p, str) else p for p in (*self.key, *self._sorting()))
         return F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(parts)))
 
+    def _leading(self, rows: DataFrame, n: int, direction: Callable) -> DataFrame:
+        ordered = Window.partitionBy(*self.key).orderBy(*map(direction, self._sorting()))
+        ranked = rows.withColumn("_rank", F.row_number().over(ordered))
+        return ranked.where(F.col("_rank") <= n).drop("_rank")
+
     def _sorting(self) -> list[Column | str]:
         return [*self.order, *self.identity]
 

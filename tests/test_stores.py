@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from matchform.jobs.stores import FeatureStore, MatchStore
+from matchform.operators import revisions
 from matchform.operators.model_table import model_table
 from matchform.operators.rows import small_table
 from matchform.plans import corrections, corrections_sql
@@ -23,6 +24,11 @@ def rows(spark):
     return lambda *pairs: small_table(spark, pairs, "name string, amount int").coalesce(1)
 
 
+@pytest.fixture
+def load(spark):
+    return lambda *matches: spark.createDataFrame(arrow_table("raw_matches", list(matches)))
+
+
 @pytest.mark.parametrize("compact_every, n_snapshots", [(32, 1), (2, 2)])
 def test_a_commit_replaces_all_rows_of_its_keys(spark, tmp_path, rows, compact_every, n_snapshots):
     table = VersionedTable(spark, str(tmp_path), ["name"], compact_every)
@@ -33,6 +39,8 @@ def test_a_commit_replaces_all_rows_of_its_keys(spark, tmp_path, rows, compact_e
         table.commit(change)
     assert rows_of(table.read()) == [("a", 3), ("b", 1), ("c", 4), ("c", 5)]
     assert rows_of(first) == [("a", 1), ("a", 2), ("b", 1)]
+    assert rows_of(table.read(as_of=1)) == [("a", 3), ("b", 1), ("c", 3)]
+    assert rows_of(table.changed_since(1)) == [("c", 4), ("c", 5)]
     assert (table.version, len(list(tmp_path.glob("*-snapshot-*")))) == (3, n_snapshots)
 
 
@@ -59,26 +67,47 @@ def test_updates_may_come_twice_and_in_any_order(spark, awkward_dir, tmp_path):
     assert store.read().where("home_shots = 7").count() == matches.count()
 
 
-def test_a_refreshed_model_table_equals_a_rebuild(spark, awkward_dir, tmp_path):
-    assert corrections.refresh_model_table(spark, awkward_dir, str(tmp_path)).count() > 0
-    assert corrections.refresh_model_table(spark, awkward_dir, str(tmp_path)).count() == 0
+def test_a_rerun_lists_the_same_changes_and_leaves_a_rebuild(spark, awkward_dir, tmp_path):
+    # The first run stops after its commit, before anyone has read its list of changes.
+    corrections.refresh_model_table(spark, awkward_dir, str(tmp_path))
+    changes = corrections.refresh_model_table(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(changes, run_sql(corrections_sql.REFRESH_MODEL_TABLE, awkward_dir))
     stored = FeatureStore(spark, str(tmp_path / "feature_store")).model_table()
     rebuilt = model_table(corrections.upsert_matches(spark, awkward_dir))
     assert_same_rows(stored.select(*MODEL_TABLE_COLUMNS), rebuilt.select(*MODEL_TABLE_COLUMNS))
 
 
-def test_a_withdrawn_match_is_removed_and_rewrites_only_the_next_five(spark, tmp_path):
-    def load(*matches):
-        return spark.createDataFrame(arrow_table("raw_matches", list(matches)))
-
+def test_a_withdrawn_match_is_removed_and_rewrites_only_the_next_five(spark, tmp_path, load):
     store = FeatureStore(spark, str(tmp_path))
     store.load(load(*(match(day, day, "A", "B", (day, 0)) for day in range(30))))
-    changes = store.apply_and_compare(load(match(10, 10, "A", "B", match_date="TBC")))
+    store.apply(load(match(10, 10, "A", "B", match_date="TBC")))
+    changes = store.changes_since(0)
     expected = [(10, "removed"), *((day, "changed") for day in range(11, 16))]
     assert rows_of(changes.select("match_id", "change_kind")) == expected
     assert spark.read.parquet(*map(str, tmp_path.glob("*-changes-*"))).count() == 6
 
 
+def test_a_correction_in_a_huge_team_recomputes_only_the_next_games(
+    spark, tmp_path, load, monkeypatch
+):
+    matches = {n: match(n, n // 40, "Reserves", f"Club {n % 97}", (n % 4, 1)) for n in range(4_000)}
+    store = FeatureStore(spark, str(tmp_path))
+    store.load(load(*matches.values()))
+    revise_form, sizes = revisions.revise_form, []
+
+    def counting(stored, arrivals, games):
+        sizes.append((games.where("is_stale").count(), games.count()))
+        return revise_form(stored, arrivals, games)
+
+    monkeypatch.setattr(revisions, "revise_form", counting)
+    for correction in (matches[600] | {"fthg": None}, matches[602] | {"fthg": 9}):
+        matches[correction["match_id"]] = correction
+        store.apply(load(correction))
+    assert [n_stale for n_stale, _ in sizes] == [10, 12] and all(n < 50 for _, n in sizes)
+    rebuilt = model_table(load(*matches.values())).select(*MODEL_TABLE_COLUMNS)
+    assert_same_rows(store.model_table().select(*MODEL_TABLE_COLUMNS), rebuilt)
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_temporary_ones_leave_it(spark, rows):
     def file_of(table) -> Path:
         return Path(table.inputFiles()[0].removeprefix("file://"))
