@@ -48,6 +48,7 @@ class Blocks:
         self.spark = spark
         self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK)
         self._superseded: list[RDD] = []
+        self._checkpointed: list[RDD] = []
         self._updates = 0
 
     @classmethod
@@ -83,7 +84,7 @@ class Blocks:
         measured = self._rdd.mapPartitions(measure_partition)
         levels = math.ceil(math.log(self._rdd.getNumPartitions(), _FAN_IN))
         result = measured.treeReduce(combine, levels) if levels > 1 else measured.reduce(combine)
-        self._release_superseded()
+        self._release_superseded(checkpoints_needed=1)
         return result
 
     def map(self, convert: Callable[[Any], Any]) -> "Blocks":
@@ -94,13 +95,16 @@ class Blocks:
         groups: list[int],
         split: Callable[[Any], Mapping[int, Any]],
         merge: Callable[[int, list], Any],
+        n_needed: int,
     ) -> "Blocks":
         """Split every block into a piece per group, and merge the pieces into one-group blocks.
 
-        A task then serves one or two groups, and so returns few partial sums.
+        A task then serves one or two groups, and so returns few partial sums. There are only as
+        many tasks as it takes to hold the pieces, `n_needed`, or to keep all cores busy.
         """
         sources = self._rdd.getNumPartitions()
-        tasks = max(sources, len(groups))
+        wanted = max(n_needed, self.spark.sparkContext.defaultParallelism)
+        tasks = max(min(wanted, sources), len(groups))
 
         def deal(index: int, blocks: Iterable) -> Iterator:
             for block in blocks:
@@ -115,7 +119,7 @@ class Blocks:
             return (merge(group, parts) for group, parts in pieces.items())
 
         dealt = self._rdd.mapPartitionsWithIndex(deal)
-        if len(groups) > 1:
+        if len(groups) > 1 or tasks < sources:
             dealt = dealt.partitionBy(tasks, int)
         return Blocks(self.spark, dealt.mapPartitions(gather))
 
@@ -131,6 +135,7 @@ class Blocks:
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             enable_checkpoints(self.spark)
             self._rdd.checkpoint()
+            self._checkpointed.append(self._rdd)
 
     def to_table(self, rows_of: Callable[[Any], Iterable[tuple]], schema: str) -> DataFrame:
         """Results that are too many to sum, as a distributed table."""
@@ -138,11 +143,17 @@ class Blocks:
 
     def release(self) -> None:
         self._superseded.append(self._rdd)
-        self._release_superseded()
+        self._release_superseded(checkpoints_needed=0)
 
-    def _release_superseded(self) -> None:
+    def _release_superseded(self, checkpoints_needed: int) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
+        while len(self._checkpointed) > checkpoints_needed:
+            # Spark's cleaner removes only the folder that this RDD's own checkpoint made.
+            cleaner = self.spark.sparkContext._jsc.sc().cleaner()
+            outdated = self._checkpointed.pop(0)
+            if cleaner.isDefined():
+                cleaner.get().doCleanCheckpoint(outdated.id())
 
     def __enter__(self) -> "Blocks":
         return self

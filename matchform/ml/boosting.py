@@ -7,8 +7,10 @@ The upper splits of a tree are then chosen a few rounds early, but its last spli
 leaf values come from current gradients. `overlap=False` gives the strict order.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,18 @@ from matchform.ml.arrays import N_CLASSES, indicators, log_softmax
 from matchform.ml.base import PREDICTION_COLUMNS, Classifier, OutcomeModel, most_probable
 from matchform.ml.binning import BinnedRows, Bins, learn_bins
 from matchform.ml.blocks import Blocks
-from matchform.ml.shards import GrowingTree, Shard, Step, consecutive_spans
+from matchform.ml.shards import (
+    CandidateSums,
+    GrowingTree,
+    Shard,
+    Step,
+    bytes_per_row,
+    consecutive_spans,
+)
 from matchform.ml.training import FIT, Block, Rows, TrainingSet, division_key
-from matchform.ml.trees import DIVISION, Round, SplitRule, Splits, Sums, add_rounds
+from matchform.ml.trees import DIVISION, Round, SplitRule, Splits, add_rounds
 from matchform.operators import metrics
+from matchform.settings import SHARD_BYTES
 
 # Cached scores are brought up to date once they lag by so many rounds; until then each pass
 # applies the missing trees itself.
@@ -122,9 +132,12 @@ class BoostedTrees(Classifier):
         def merge(fit: int, parts: list[Rows]) -> Shard:
             return Shard.of(fit, Rows.concatenate(parts), spans[fit])
 
-        with training.blocks.regroup(training.fits, split, merge) as shards:
+        n_rows = sum(summary.n_rows for summary in training.summaries.values())
+        n_bytes = n_rows * bytes_per_row(len(training.features))
+        n_needed = math.ceil(n_bytes / SHARD_BYTES.get(training.spark))
+        with training.blocks.regroup(training.fits, split, merge, n_needed) as shards:
             while any(len(grower.rounds) < self.n_rounds for grower in growers.values()):
-                _grow_one_level(shards, growers, training.has_local_divisions)
+                _grow_one_level(shards, growers)
         forests = {fit: Forest(bins[fit], grower.rounds) for fit, grower in growers.items()}
         return BoostedModel(training.features, forests)
 
@@ -133,16 +146,16 @@ class _Grower:
     """One fit's finished rounds and growing trees, between passes."""
 
     def __init__(self, settings: BoostedTrees, bins: Bins, shared_keys: np.ndarray):
-        cuts = [*(np.arange(len(cuts)) for cuts in bins.cuts), shared_keys]
-        sizes = list(map(len, cuts))
+        sizes = list(map(len, bins.cuts))
         self.spans = consecutive_spans(sizes)
         self.rounds: list[Round] = []
         self.unapplied: list[Round] = []
         self._settings = settings
         self._rule = SplitRule(settings.leaf_penalty, settings.min_child_curvature)
         self._growing: list[GrowingTree] = []
-        self._tests = np.repeat([*range(len(bins.cuts)), DIVISION], sizes)
-        self._cuts = np.concatenate(cuts)
+        self._tests = np.repeat(range(len(sizes)), sizes)
+        self._cuts = np.concatenate(list(map(np.arange, sizes)))
+        self._shared_keys = shared_keys
 
     def take_unapplied(self) -> list[Round]:
         taken, self.unapplied = self.unapplied, []
@@ -159,18 +172,20 @@ class _Grower:
 
     def _start_round(self, index: int) -> Iterator[GrowingTree]:
         random = np.random.default_rng([self._settings.seed, index])
-        n_features = len(self.spans) - 1
+        n_features = len(self.spans)
         for class_code in CLASS_CODES:
             n_drawn = max(1, int(self._settings.column_share * n_features + random.random()))
             features = tuple(random.permutation(n_features)[:n_drawn].tolist())
             yield GrowingTree(class_code, int(random.integers(2**32)), features)
 
-    def best_splits(self, step: Step, sums: Sums, totals: np.ndarray) -> Splits:
-        """The best split of every growing leaf by a feature or a shared division."""
-        divisions = self.spans[-1]
-        right_sums = sums.values[:, :, : divisions.stop].copy()
-        right_sums[:, :, divisions] *= step.drawn_divisions(self._cuts[divisions])
-        return self._rule.best(totals, right_sums, self._tests, self._cuts)
+    def best_splits(self, step: Step, sums: CandidateSums) -> Splits:
+        """The best split of every growing leaf, by a feature or by a division."""
+        best, keys = partial(self._rule.best, sums.totals), self._shared_keys[sums.slots]
+        return (
+            best(sums.cuts.values[:, :, :-1], self._tests, self._cuts)
+            .or_better(best(sums.shared * step.drawn_divisions(keys), DIVISION, keys))
+            .or_better(best(sums.local.right_sums, DIVISION, sums.local.keys))
+        )
 
     def deepen(self, step: Step, splits: Splits, totals: np.ndarray) -> None:
         """Split the leaves of all growing trees, and finish the oldest round if it is complete."""
@@ -185,23 +200,15 @@ class _Grower:
             self.unapplied.append(finished)
 
 
-def _grow_one_level(shards: Blocks, growers: Mapping[int, _Grower], has_local: bool) -> None:
-    """One pass for the histograms and, only if there are local divisions, one to try those."""
+def _grow_one_level(shards: Blocks, growers: Mapping[int, _Grower]) -> None:
+    """One pass over the rows, however many fits and divisions there are."""
     if any(len(grower.unapplied) >= _MAX_SCORE_LAG for grower in growers.values()):
         unapplied = {fit: grower.take_unapplied() for fit, grower in growers.items()}
         shards.update(lambda shard: shard.after(unapplied[shard.fit]))
     steps = {fit: grower.next_step() for fit, grower in growers.items()}
     sums = shards.sum(lambda shard: {shard.fit: shard.candidate_sums(steps[shard.fit])})
-    totals = {fit: sums[fit].values[:, :, -1] for fit in sums}
-    splits = {fit: growers[fit].best_splits(steps[fit], sums[fit], totals[fit]) for fit in sums}
-    if has_local:
-        local = shards.sum(
-            lambda shard: {shard.fit: shard.local_splits(steps[shard.fit], totals[shard.fit])},
-            Splits.or_better,
-        )
-        splits = {fit: splits[fit].or_better(local[fit]) for fit in splits}
     for fit, grower in growers.items():
-        grower.deepen(steps[fit], splits[fit], totals[fit])
+        grower.deepen(steps[fit], grower.best_splits(steps[fit], sums[fit]), sums[fit].totals)
 
 
 def _tally(scores: np.ndarray, labels: np.ndarray) -> dict:

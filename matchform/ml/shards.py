@@ -1,6 +1,6 @@
 """The executors' part of boosting: histograms of their own rows for the trees being grown."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate, pairwise
@@ -13,12 +13,11 @@ from matchform.ml.arrays import N_CLASSES, indicators, reseed, softmax
 from matchform.ml.binning import BinnedRows
 from matchform.ml.training import LOCAL, Rows
 from matchform.ml.trees import (
-    DIVISION,
     MAX_PACKED_ROWS,
+    Contenders,
     Histograms,
     Round,
     SplitRule,
-    Splits,
     Sums,
     Tree,
     add_rounds,
@@ -26,6 +25,11 @@ from matchform.ml.trees import (
 )
 
 
+def bytes_per_row(n_features: int) -> int:
+    """Of a shard: a bin per feature, and the division, label, lot and class scores."""
+    return n_features + 2 + 1 + 4 + 4 * N_CLASSES
+
+
 def consecutive_spans(sizes: Iterable[int]) -> list[slice]:
     return [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
 
@@ -68,12 +72,39 @@ class Step:
         return np.repeat(is_drawn, self.leaf_counts, axis=0)
 
 
+@dataclass(frozen=True)
+class CandidateSums:
+    """What some tasks report of one fit's growing leaves. Its size doesn't grow with their rows.
+
+    `cuts` has the sums that each cut of each feature sends right, and then the totals. `shared`
+    has those of the shared divisions in `slots`, which are just the ones that these tasks hold.
+    """
+
+    rule: SplitRule
+    cuts: Sums
+    slots: np.ndarray
+    shared: np.ndarray
+    local: Contenders
+
+    @property
+    def totals(self) -> np.ndarray:
+        return self.cuts.values[:, :, -1]
+
+    def __add__(self, other: "CandidateSums") -> "CandidateSums":
+        cuts, slots = self.cuts + other.cuts, np.union1d(self.slots, other.slots)
+        shared = np.zeros((*self.totals.shape, len(slots)), cuts.values.dtype)
+        for part in (self, other):
+            shared[:, :, np.searchsorted(slots, part.slots)] += part.shared
+        local = Contenders(*(np.concatenate(both, -1) for both in zip(self.local, other.local)))
+        local = self.rule.contenders(cuts.values[:, :, -1], local)
+        return CandidateSums(self.rule, cuts, slots, shared, local)
+
+
 @dataclass(frozen=True)
 class Shard:
     """One fit's binned rows inside a task, with their class scores as of the last update.
 
-    A fit's candidate splits are every cut of every feature, then every shared division. `spans`
-    tells where those of each feature, and last those of the divisions, lie in that order.
+    `spans` tells where the cuts of each feature lie among those of all features.
     """
 
     fit: int
@@ -100,43 +131,37 @@ class Shard:
     def after(self, rounds: Iterable[Round]) -> "Shard":
         return replace(self, scores=add_rounds(self.scores.copy(), rounds, self.rows))
 
-    def candidate_sums(self, step: Step) -> Sums:
-        """Per growing leaf: the sums that each candidate split sends right, then the total."""
-        divisions, is_shared = self.spans[-1], self.slot_of_code != LOCAL
-        division_columns = divisions.start + self.slot_of_code[is_shared]
+    def candidate_sums(self, step: Step) -> CandidateSums:
+        starts = range(0, max(1, len(self.rows)), MAX_PACKED_ROWS)
+        sums = reduce(add, (self._sums(step, slice(at, at + MAX_PACKED_ROWS)) for at in starts))
+        by_cut, by_division = np.split(sums.values, [self.spans[-1].stop + 1], axis=2)
+        is_local = self.slot_of_code == LOCAL
+        keys = np.array(list(self.rows.code_of_division), np.int64)[is_local]
+        local = Contenders(
+            by_division[:, :, is_local] * step.drawn_divisions(keys),
+            np.tile(keys, (by_cut.shape[1], 1)),
+        )
+        return CandidateSums(
+            step.rule,
+            cuts=Sums(by_cut, sums.n_rows),
+            slots=self.slot_of_code[~is_local],
+            shared=by_division[:, :, ~is_local],
+            local=step.rule.contenders(by_cut[:, :, -1], local),
+        )
 
-        def fill(sums: np.ndarray, growing: GrowingTree, histograms: Histograms) -> None:
+    def _sums(self, step: Step, chunk: slice) -> Sums:
+        """Per growing leaf, a chunk's sums above each cut, in total, and in each division."""
+        rows, n_cuts = self.rows[chunk], self.spans[-1].stop
+        p = softmax(add_rounds(self.scores[:, chunk].copy(), step.unapplied, rows))
+        packed = pack(p - indicators(self.labels[chunk]), 2 * p * (1 - p))
+        sums = np.zeros((sum(step.leaf_counts), n_cuts + 1 + len(self.slot_of_code)))
+        for growing, leaves in step.leaf_spans():
+            drawn = packed[growing.class_code] * step.drawn_rows(growing, self.lots[chunk])
+            histograms = Histograms(growing.tree, rows, drawn)
             for feature in growing.features:
-                above_cuts = sums[:, self.spans[feature]]
+                above_cuts = sums[leaves, self.spans[feature]]
                 by_bin = histograms.by_feature(feature, n_bins=above_cuts.shape[1] + 1)
                 np.add.accumulate(by_bin[:, :0:-1], axis=1, out=above_cuts[:, ::-1])
-            by_division = histograms.by_division()
-            sums[:, division_columns] = by_division[:, is_shared]
-            sums[:, -1] = by_division.sum(axis=1)
-
-        return reduce(add, self._chunk_sums(step, divisions.stop + 1, fill))
-
-    def local_splits(self, step: Step, totals: np.ndarray) -> Splits:
-        """The best split of every growing leaf by a division that only this task has."""
-        is_local = self.slot_of_code == LOCAL
-        keys = np.array(list(self.rows.code_of_division), np.int64)[is_local]
-
-        def fill(sums: np.ndarray, _: GrowingTree, histograms: Histograms) -> None:
-            sums[:] = histograms.by_division()[:, is_local]
-
-        right_sums = reduce(add, self._chunk_sums(step, len(keys), fill)).values
-        right_sums *= step.drawn_divisions(keys)
-        return step.rule.best(totals, right_sums, np.full(len(keys), DIVISION), keys)
-
-    def _chunk_sums(self, step: Step, width: int, fill: Callable) -> Iterator[Sums]:
-        """For a chunk of rows at a time, have `fill` write `width` sums per leaf of each tree."""
-        for start in range(0, max(1, len(self.rows)), MAX_PACKED_ROWS):
-            chunk = slice(start, start + MAX_PACKED_ROWS)
-            rows = self.rows[chunk]
-            p = softmax(add_rounds(self.scores[:, chunk].copy(), step.unapplied, rows))
-            packed = pack(p - indicators(self.labels[chunk]), 2 * p * (1 - p))
-            sums = np.zeros((sum(step.leaf_counts), width))
-            for growing, leaves in step.leaf_spans():
-                drawn = packed[growing.class_code] * step.drawn_rows(growing, self.lots[chunk])
-                fill(sums[leaves], growing, Histograms(growing.tree, rows, drawn))
-            yield Sums.unpack(sums, len(rows))
+            sums[leaves, n_cuts + 1 :] = histograms.by_division()
+        sums[:, n_cuts] = sums[:, n_cuts + 1 :].sum(axis=1)
+        return Sums.unpack(sums, len(rows))

@@ -3,20 +3,21 @@
 A *fit* is one model to be trained, such as that for one cross-validation fold. Whatever a fit
 learns, down to its scaling, categories and class weights, comes from its own rows alone.
 
-Divisions enter the models as one indicator each, and their number grows with the data. The
-largest are *shared*: their rows are spread over all tasks and their sums are added up across
-tasks. If there are more than that, each *local* division is kept whole in one task, which settles
-it alone. The models come out the same either way.
+Divisions enter the models as one indicator each, and their number grows with the data. While they
+are few, all are *shared*: their rows may lie in several tasks, and their sums are added up across
+tasks. Otherwise only those too large for a task are shared, and each *local* one is kept whole in
+one task, which settles it alone. The models come out the same either way.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -24,7 +25,7 @@ from matchform import settings
 from matchform.columns import FEATURES, MATCH_ID
 from matchform.ml.arrays import N_CLASSES
 from matchform.ml.blocks import Blocks
-from matchform.operators.rows import named
+from matchform.operators.rows import named, small_table
 
 FIT = "fit"
 LOCAL = -1
@@ -137,7 +138,11 @@ class TrainingSet:
         return pairs.dropna(subset=FIT).distinct()
 
     def _find_shared_divisions(self) -> int:
-        """Share the largest divisions and any that overflows a block; return the row count."""
+        """Choose the shared divisions, of which there are boundedly many; return the row count.
+
+        As in `skew.heavy_keys`, one that isn't among the largest, one per task, can't hold more
+        than a task's fair share of the rows.
+        """
         sizes = self._rows.groupBy("division", "division_key").count()
         by_size = sizes.orderBy(F.desc("count"), "division_key")
         limit = settings.SHARED_DIVISIONS.get(self.spark)
@@ -147,29 +152,31 @@ class TrainingSet:
         if self.has_local_divisions:
             n_rows = self._rows.count()
             oversized = by_size.where(F.col("count") > settings.BLOCK_ROWS.get(self.spark))
-            shared = max(shared[:limit], oversized.collect(), key=len)
+            shared = oversized.limit(max(limit, settings.task_count(self.spark))).collect()
         shared.sort(key=lambda division: division["division_key"])
         self.shared_divisions = [division["division"] for division in shared]
         self.shared_keys = np.array([division["division_key"] for division in shared], np.int64)
+        self._shared_sizes = [division["count"] for division in shared]
         return n_rows
 
     def _build_blocks(self, n_rows: int) -> Blocks:
+        """The shared divisions are lined up and cut evenly, so a block holds only a few of them."""
         rows = self._rows.drop("division")
         build = partial(_to_block, features=self.features, fits=self.fits, shared=self.shared_keys)
         if n_rows == 0:
             return Blocks.of(self.spark, build(to_arrow_schema(rows.schema).empty_table()))
-        placement = F.col("row_key")
-        if self.has_local_divisions:
-            is_shared = F.col("division_key").isin(self.shared_keys.tolist())
-            placement = F.when(is_shared, placement).otherwise(F.col("division_key"))
-        placed = rows.repartition(self._block_count(n_rows), placement)
-        return Blocks.from_partitions(placed, build)
-
-    def _block_count(self, n_rows: int) -> int:
-        """Enough blocks to bound their size, and more while that still shortens a pass."""
-        needed = math.ceil(n_rows / settings.BLOCK_ROWS.get(self.spark))
-        worthwhile = math.ceil(math.sqrt(n_rows * len(self.fits) / _ROWS_WORTH_A_TASK))
-        return max(2, needed, min(worthwhile, self.spark.sparkContext.defaultParallelism))
+        *starts, n_shared_rows = accumulate(self._shared_sizes, initial=0)
+        line = small_table(
+            self.spark,
+            zip(self.shared_keys.tolist(), starts, self._shared_sizes, strict=True),
+            "division_key bigint, _start bigint, _size bigint",
+        )
+        n_blocks = block_count(self.spark, n_rows, len(self.fits))
+        along = (F.col("_start") + F.pmod("row_key", "_size")) / max(n_shared_rows, 1)
+        block = F.coalesce(F.floor(along * n_blocks), F.pmod("division_key", F.lit(n_blocks)))
+        placed = rows.join(F.broadcast(line), "division_key", "left")
+        placed = placed.select(*rows.columns, block.cast("int").alias("_block"))
+        return Blocks.from_partitions(placed.repartitionById(n_blocks, "_block"), build)
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -178,6 +185,13 @@ class TrainingSet:
         self.blocks.release()
 
 
+def block_count(spark: SparkSession, n_rows: int, n_fits: int = 1) -> int:
+    """Enough blocks to bound their size, and more while that still shortens a pass."""
+    needed = math.ceil(n_rows / settings.BLOCK_ROWS.get(spark))
+    worthwhile = math.ceil(math.sqrt(n_rows * n_fits / _ROWS_WORTH_A_TASK))
+    return max(2, needed, min(worthwhile, spark.sparkContext.defaultParallelism))
+
+
 def _member_column(fit: int) -> str:
     return f"trains_{fit}"
 

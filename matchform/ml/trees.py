@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -148,6 +149,13 @@ class Splits(NamedTuple):
         return Splits(*(np.where(wins, theirs, ours) for theirs, ours in zip(other, self)))
 
 
+class Contenders(NamedTuple):
+    """Some divisions per leaf, by ascending key, and the sums that each of them sends right."""
+
+    right_sums: np.ndarray
+    keys: np.ndarray
+
+
 @dataclass(frozen=True)
 class SplitRule:
     """Second-order leaf values and the worth of splits (Chen and Guestrin, 2016).
@@ -164,20 +172,45 @@ class SplitRule:
     ) -> Splits:
         """Each leaf's first best among the candidates on the last axis, if it gains at all."""
         leaves = np.arange(totals.shape[1])
+        tests, cuts = (np.broadcast_to(each, right_sums.shape[1:]) for each in (tests, cuts))
         unsplit = Splits(
             worth=self._worth(totals) + self.min_gain * UNITS,
             tests=np.full_like(leaves, NO_SPLIT),
             cuts=np.zeros_like(leaves),
             right_sums=np.zeros_like(totals),
         )
-        if len(cuts) == 0:
+        if cuts.size == 0:
             return unsplit
         batches = (slice(first, first + _LEAVES_PER_BATCH) for first in leaves[::_LEAVES_PER_BATCH])
         worths = (self._split_worth(totals[:, some, None], right_sums[:, some]) for some in batches)
         at = np.concatenate([worth.argmax(axis=1) for worth in worths])
         chosen = right_sums[:, leaves, at]
-        best = Splits(self._split_worth(totals, chosen), tests[at], cuts[at], chosen)
-        return unsplit.or_better(best)
+        worth = self._split_worth(totals, chosen)
+        return unsplit.or_better(Splits(worth, tests[leaves, at], cuts[leaves, at], chosen))
+
+    def contenders(self, seen: np.ndarray, divisions: Contenders) -> Contenders:
+        """The few of some whole divisions that could be a leaf's best split, whatever its totals.
+
+        Worth is convex in a split's two sums, so it peaks on their convex hull. In the order of
+        curvature, a point of the hull has the highest or lowest gradient so far, from either end.
+        `seen` is a part of the totals, which shows that most leave enough curvature on the left.
+        """
+        if divisions.keys.size == 0:
+            return divisions
+        stacked = np.stack([divisions.keys, *divisions.right_sums])
+        stacked = np.take_along_axis(stacked, np.lexsort(stacked)[None], axis=2)
+        keys, gradients, curvatures = stacked
+        allowed = curvatures >= self._least_curvature
+        allowed[:, 1:] &= (np.diff(gradients) != 0) | (np.diff(curvatures) != 0)
+        sure = allowed & (seen[1, :, None] - curvatures >= self._least_curvature)
+        kept = allowed & ~sure
+        for sign, way in product((1, -1), repeat=2):
+            heights = np.where(sure, sign * gradients, -np.inf)[:, ::way]
+            earlier = np.maximum.accumulate(np.insert(heights, 0, -np.inf, axis=1), axis=1)
+            kept[:, ::way] |= heights > earlier[:, :-1]
+        kept_first = np.lexsort((keys, ~kept))[None, :, : kept.sum(axis=1).max()]
+        stacked = np.take_along_axis(stacked, kept_first, axis=2)
+        return Contenders(stacked[1:], stacked[0])
 
     def child_values(self, totals: np.ndarray, splits: Splits) -> np.ndarray:
         """The values of the left children and those of the right ones."""
@@ -188,11 +221,15 @@ class SplitRule:
     def _penalty(self) -> float:
         return max(float(self.leaf_penalty) * UNITS, 1.0)
 
+    @property
+    def _least_curvature(self) -> int:
+        return round(self.min_child_curvature * UNITS)
+
     def _split_worth(self, totals: np.ndarray, right_sums: np.ndarray) -> np.ndarray:
         left_sums = totals - right_sums
         worth = self._worth(left_sums)
         worth += self._worth(right_sums)
-        worth[np.minimum(left_sums[1], right_sums[1]) < round(self.min_child_curvature * UNITS)] = 0
+        worth[np.minimum(left_sums[1], right_sums[1]) < self._least_curvature] = 0
         return worth
 
     def _worth(self, sums: np.ndarray) -> np.ndarray:
