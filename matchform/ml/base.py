@@ -6,6 +6,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,10 @@ class OutcomeModel(ABC):
     fits: Mapping[int, Fitted]
 
     def predict(self, rows: DataFrame, fit: Column | int = 0) -> DataFrame:
-        """Add `prediction`, `p_h`, `p_d` and `p_a`, each row's from the fit that `fit` names."""
+        """Add `prediction`, `p_h`, `p_d` and `p_a`, each row's from the fit that `fit` names.
+
+        All outputs are null for a row with a feature that is null, NaN or infinite.
+        """
         ship_library(rows.sparkSession)
         return self._predict(rows.withColumn(FIT, F.lit(fit))).drop(FIT)
 
@@ -52,11 +56,12 @@ class OutcomeModel(ABC):
         def apply_fits(*columns: pa.Array) -> pa.Array:
             fit_of_row, *arrays = (column.to_numpy(zero_copy_only=False) for column in columns)
             inputs = [np.column_stack(arrays[:n_features]), *arrays[n_features:]]
-            outputs = np.empty((len(names), len(fit_of_row)))
-            for fit in np.unique(fit_of_row):
-                chosen = fit_of_row == fit
+            is_complete = np.isfinite(inputs[0]).all(axis=1)
+            outputs = np.zeros((len(names), len(fit_of_row)))
+            for fit in np.unique(fit_of_row[is_complete]):
+                chosen = is_complete & (fit_of_row == fit)
                 outputs[:, chosen] = fits[fit].outputs(*(array[chosen] for array in inputs)).T
-            return pa.StructArray.from_arrays(list(outputs), names)
+            return pa.StructArray.from_arrays(list(outputs), names, mask=pa.array(~is_complete))
 
         features = (F.col(name).cast("double") for name in self.features)
         return (
@@ -83,3 +88,7 @@ class Classifier(ABC):
         """Train one model on all `examples`."""
         with TrainingSet(examples, features=features, key=key) as training:
             return self.train(training)
+
+    def with_categories(self, features: Sequence[str], categories: Sequence[str]) -> Estimator:
+        """This classifier with indicators for several columns, where it can have them."""
+        raise ValueError(f"{type(self).__name__} takes at most one categorical column.")

@@ -1,6 +1,5 @@
 """Minimising several convex objectives side by side, with one pass over the data per step."""
 
-import warnings
 from collections import deque
 from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass
@@ -13,6 +12,10 @@ _SUFFICIENT_GAIN = 1e-4
 _SHRINK = 0.4
 
 
+class NotConvergedError(RuntimeError):
+    """A fit ran out of passes. No model is returned, since it would be an unfinished one."""
+
+
 class Evaluation(NamedTuple):
     value: float
     gradient: np.ndarray
@@ -66,10 +69,8 @@ def minimize_together(
             if search.promised_gain <= tolerance * max(abs(search.value), 1.0):
                 del unfinished[name]
         if not unfinished:
-            break
-    else:
-        warnings.warn(f"Training had not converged after {max_passes} passes.", stacklevel=2)
-    return {name: search.trial for name, search in searches.items()}
+            return {name: search.trial for name, search in searches.items()}
+    raise NotConvergedError(f"Training had not converged after {max_passes} passes.")
 
 
 def newton(_: np.ndarray, evaluation: Evaluation) -> np.ndarray:

@@ -15,7 +15,7 @@ from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.columns import CLASS_CODES, OUTCOMES
@@ -23,16 +23,12 @@ from matchform.functions.outcomes import decode_label
 from matchform.ml.arrays import N_CLASSES, indicators, log_softmax, softmax
 from matchform.ml.base import PREDICTION_COLUMNS, Classifier, OutcomeModel, most_probable
 from matchform.ml.descent import Evaluation, Search, minimize_together
+from matchform.ml.estimators import OneHotLogistic
 from matchform.ml.training import FIT, LOCAL, Block, Rows, TrainingSet, division_key
 from matchform.operators.rows import left_join_nulls_equal, small_table
-from matchform.sources.outputs import Outputs
 from matchform.sources.scratch import materialize
 
 _OFFSETS_SCHEMA = "fit int, division string, offsets array<double>"
-_FITS_SCHEMA = (
-    "fit int, features array<string>, mean array<double>, scale array<double>, "
-    "coefficients array<array<double>>, intercepts array<double>"
-)
 
 
 @dataclass(frozen=True)
@@ -83,26 +79,6 @@ class LogisticModel(OutcomeModel):
         )
         return common.union(per_division)
 
-    def save(self, folder: str) -> None:
-        """Write the model, with its scaling and divisions, as two Parquet tables."""
-        outputs = Outputs(self.offsets.sparkSession, folder)
-        outputs.table("fits", self._fits_table())
-        outputs.table("divisions", self.offsets)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
-        saved = spark.read.schema(_FITS_SCHEMA).parquet(f"{folder}/fits").collect()
-        fits = {fit: LinearFit(*map(np.array, terms)) for fit, _, *terms in saved}
-        offsets = spark.read.schema(_OFFSETS_SCHEMA).parquet(f"{folder}/divisions")
-        return cls(tuple(saved[0].features), fits, offsets)
-
-    def _fits_table(self) -> DataFrame:
-        rows = (
-            (fit, self.features, *(array.tolist() for array in vars(terms).values()))
-            for fit, terms in self.fits.items()
-        )
-        return small_table(self.offsets.sparkSession, rows, _FITS_SCHEMA)
-
 
 @dataclass(frozen=True)
 class LogisticRegression(Classifier):
@@ -140,6 +116,9 @@ class LogisticRegression(Classifier):
         fits = {fit: objectives[fit].linear_fit(point) for fit, point in points.items()}
         return LogisticModel(features, fits, _offsets_table(training, objectives, points))
 
+    def with_categories(self, features: Sequence[str], categories: Sequence[str]) -> OneHotLogistic:
+        return OneHotLogistic(self.features or features, categories, self.cost, self.max_iterations)
+
 
 @dataclass(frozen=True)
 class _Objective:

@@ -13,7 +13,7 @@ from matchform.ml.base import Classifier, OutcomeModel
 
 
 class OutcomeClassificationModel(Model):
-    """Adds the `prediction` and `probability` columns in the types that evaluators expect."""
+    """Adds `prediction` and `probability` as evaluators expect them; null if a feature is null."""
 
     def __init__(self, model: OutcomeModel):
         super().__init__()
@@ -23,7 +23,8 @@ class OutcomeClassificationModel(Model):
         predicted = self.model.predict(dataset)
         columns = {"prediction": F.col("prediction").cast("double")}
         if set(PROBABILITIES) <= set(predicted.columns):
-            columns["probability"] = array_to_vector(F.array(*PROBABILITIES))
+            is_predicted = F.col("prediction").isNotNull()
+            columns["probability"] = F.when(is_predicted, array_to_vector(F.array(*PROBABILITIES)))
         return predicted.withColumns(columns)
 
 

@@ -63,13 +63,18 @@ def parse_matches(matches: DataFrame, odds: Sequence[str] = ODDS) -> DataFrame:
     return _with_market(_with_result(matches), odds)
 
 
-def _with_result(matches: DataFrame) -> DataFrame:
+def with_goals(matches: DataFrame) -> DataFrame:
+    """Turn goals that are still text into numbers, or into null if they aren't whole ones."""
     goals = {
         name: whole_number(F.col(name).cast("string"))
         for name in ("fthg", "ftag")
         if not isinstance(matches.schema[name].dataType, IntegerType)
     }
-    return with_kickoff(matches).withColumns({**goals, "y_ftr": clean_result(F.col("ftr"))})
+    return matches.withColumns(goals)
+
+
+def _with_result(matches: DataFrame) -> DataFrame:
+    return with_kickoff(with_goals(matches)).withColumn("y_ftr", clean_result(F.col("ftr")))
 
 
 def _with_market(matches: DataFrame, odds: Sequence[str]) -> DataFrame:
@@ -169,9 +174,13 @@ def fixtures(matches: DataFrame) -> DataFrame:
 
 
 def fixture_features(
-    upcoming: DataFrame, history: DataFrame, key: Sequence[str] = MATCH_ID
+    upcoming: DataFrame,
+    history: DataFrame,
+    key: Sequence[str] = MATCH_ID,
+    history_key: Sequence[str] = MATCH_ID,
 ) -> DataFrame:
     """Give the rows of `fixtures` the model table's features, from a `form.form_history`."""
     sides = ({"is_home": flag, "team": F.col(f"{side}_team")} for side, flag in SIDES.items())
-    looked_up = form.form_as_of(upcoming.select(*key, "kickoff", stack(sides)), history, key)
+    lookups = upcoming.select(*key, "kickoff", stack(sides))
+    looked_up = form.form_as_of(lookups, history, key, history_key)
     return _attach(upcoming, form.with_form_gaps(form.form_by_side(looked_up, key)), key)

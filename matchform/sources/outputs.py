@@ -34,6 +34,9 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> "Outputs":
+        return Outputs(self.spark, self.path(name))
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table of any size, but never over a folder that isn't such a result."""
         path, claim = self.path(name), self.path(f".{name}.matchform")

@@ -1,5 +1,6 @@
 """The three classifiers against exact single-machine solutions."""
 
+import pickle
 from dataclasses import replace
 from pathlib import Path
 
@@ -13,14 +14,29 @@ from pyspark.sql import functions as F
 
 from matchform import settings
 from matchform.columns import PROBABILITIES
+from matchform.ml import calibration
 from matchform.ml.blocks import Blocks
 from matchform.ml.boosting import BoostedTrees
 from matchform.ml.calibration import CLASS_PAIRS, couple
-from matchform.ml.logistic import LogisticModel, LogisticRegression
-from matchform.ml.stages import OutcomeClassifier
+from matchform.ml.descent import NotConvergedError
+from matchform.ml.logistic import LogisticRegression
+from matchform.ml.saving import load_model, save_model
+from matchform.ml.shards import GrowingTree, Shard, Step, bytes_per_row, consecutive_spans
+from matchform.ml.stages import OutcomeClassificationModel, OutcomeClassifier
 from matchform.ml.svm import MARGINS, KernelSvm
-from matchform.ml.trees import DIVISION, MAX_PACKED_ROWS, UNITS, Sums, pack
+from matchform.ml.training import LOCAL, Rows
+from matchform.ml.trees import (
+    DIVISION,
+    MAX_PACKED_ROWS,
+    UNITS,
+    Contenders,
+    SplitRule,
+    Sums,
+    Tree,
+    pack,
+)
 from matchform.ml.validation import Folds
+from matchform.sources.outputs import Outputs
 from tests import brute_force
 from tests.made_up import POINT_FEATURES, labelled_points
 
@@ -50,6 +66,7 @@ def predict(store_points):
 @pytest.mark.parametrize("n_shared", [100, 3, 0])
 def test_logistic_regression_finds_the_exact_minimum(fit, predict, configure, n_shared):
     configure(settings.SHARED_DIVISIONS, n_shared)
+    configure(settings.BLOCK_ROWS, 100 if n_shared else 1_000)
     expected = brute_force.logistic_probabilities(TESTED, TRAINING, POINT_FEATURES)
     assert_allclose(predict(fit(LogisticRegression())), expected, atol=1e-9)
 
@@ -67,13 +84,34 @@ def test_logistic_coefficients_reproduce_the_probabilities(fit, predict):
 
 def test_a_saved_model_predicts_the_same_even_without_a_class(spark, fit, predict, tmp_path):
     model = fit(LogisticRegression(), TRAINING[TRAINING.label != 1])
-    model.save(str(tmp_path))
-    probabilities = predict(LogisticModel.load(spark, str(tmp_path)))
+    save_model(model, Outputs(spark, str(tmp_path)))
+    probabilities = predict(load_model(Outputs(spark, str(tmp_path))))
     assert_array_equal(probabilities, predict(model))
     assert_array_equal(probabilities[:, 1], 0)
     assert model.coefficients().where("y_ftr = 'D'").count() == 0
 
 
+@every_classifier
+def test_a_loaded_model_predicts_the_same_and_nothing_from_missing_features(
+    spark, fit, predict, store_points, tmp_path, classifier
+):
+    model = fit(classifier)
+    save_model(model, Outputs(spark, str(tmp_path)))
+    loaded = load_model(Outputs(spark, str(tmp_path)))
+    gappy = TESTED.assign(x=[np.nan, np.inf, *TESTED.x[2:]])
+    assert_allclose(predict(loaded, gappy)[2:], predict(model)[2:], atol=1e-12)
+    staged = OutcomeClassificationModel(loaded).transform(store_points(gappy)).where("match_id < 2")
+    assert staged.select("prediction", "probability", *PROBABILITIES).collect() == [(None,) * 5] * 2
+
+
+def test_a_fit_that_runs_out_of_passes_gives_no_model(fit, monkeypatch):
+    with pytest.raises(NotConvergedError, match="after 2 passes"):
+        fit(KernelSvm(n_landmarks=50, max_passes=2))
+    monkeypatch.setattr(calibration, "_MAX_PASSES", 1)
+    with pytest.raises(NotConvergedError, match="after 1 passes"):
+        fit(KernelSvm(n_landmarks=50))
+
+
 @pytest.mark.parametrize("n_landmarks, agreement", [(600, 0.97), (100, 0.93)])
 def test_the_svm_agrees_with_the_exact_kernel_machine(fit, predict, n_landmarks, agreement):
     model = fit(KernelSvm(n_landmarks=n_landmarks, calibration_folds=0))
@@ -132,12 +170,13 @@ def test_boosting_grows_the_exact_greedy_trees(fit, predict, max_depth, overlap)
     assert_allclose(predict(fit(unsampled, rows), rows), expected, atol=2e-4)
 
 
-def test_overlapping_rounds_learn_as_well_as_strict_ones(fit, predict):
-    def loss(overlap: bool) -> float:
-        model = fit(BoostedTrees(n_rounds=30, max_depth=3, overlap=overlap), labelled_points(3_000))
-        return brute_force.scores(TESTED.label.to_numpy(), predict(model))[-1]
-
-    assert loss(overlap=True) == pytest.approx(loss(overlap=False), abs=0.01)
+@pytest.mark.parametrize("max_depth", [3, 5])
+def test_overlapping_rounds_learn_as_well_as_strict_ones(fit, predict, max_depth):
+    classifiers = (BoostedTrees(30, max_depth, overlap=overlap) for overlap in (True, False))
+    overlapping, strict = (predict(fit(each, labelled_points(3_000))) for each in classifiers)
+    losses = [brute_force.scores(TESTED.label.to_numpy(), p)[-1] for p in (overlapping, strict)]
+    assert losses[0] == pytest.approx(losses[1], abs=0.01)
+    assert (overlapping.argmax(axis=1) == strict.argmax(axis=1)).mean() >= 0.95
 
 
 def test_the_trees_do_not_depend_on_how_rows_and_divisions_are_laid_out(fit, configure):
@@ -150,6 +189,38 @@ def test_the_trees_do_not_depend_on_how_rows_and_divisions_are_laid_out(fit, con
         assert fit(classifier, rows[::-1]).fits[0].rounds == rounds
 
 
+def test_a_full_task_sends_far_less_than_it_holds():
+    random, n_features = np.random.default_rng(0), 15
+    n_rows = settings.SHARD_BYTES.default // bytes_per_row(n_features)
+    divisions = np.arange(n_rows) * 3_000 // n_rows
+    rows = Rows(
+        features=random.integers(256, size=(n_rows, n_features), dtype=np.uint8),
+        labels=random.integers(3, size=n_rows),
+        row_keys=random.integers(2**62, size=n_rows),
+        division_keys=divisions,
+        slots=np.where(divisions < 2, 5_000 + divisions, LOCAL),
+    )
+    trees = (Tree(*[tuple(range(2**depth - 1))] * 2) for depth in range(5) for _ in range(3))
+    growing = [GrowingTree(n % 3, n, tuple(range(14)), tree) for n, tree in enumerate(trees)]
+    shard = Shard.of(0, rows, consecutive_spans([255] * n_features))
+    sums = shard.candidate_sums(Step(SplitRule(1.0, 1.0), 0.9, 0.9, (), growing))
+    assert sums.slots.tolist() == [5_000, 5_001] and sums.local.keys.shape[1] < 300
+    assert len(pickle.dumps(sums)) < len(pickle.dumps(shard)) / 20
+
+
+@pytest.mark.parametrize("least_curvature", [0.0, 1.0, 6.0])
+def test_the_best_division_is_always_a_contender(least_curvature):
+    random, rule = np.random.default_rng(0), SplitRule(1.0, least_curvature)
+    sums = UNITS * np.stack([random.integers(-4, 5, (600, 40)), random.integers(0, 9, (600, 40))])
+    sums *= np.arange(40) < random.integers(1, 41, (600, 1))
+    keys, seen = np.tile(np.arange(40), (600, 1)), sums.sum(axis=2)
+    totals = seen + UNITS * np.stack([random.integers(-30, 30, 600), random.integers(0, 9, 600)])
+    few = rule.contenders(seen, Contenders(sums, keys))
+    expected = rule.best(totals, sums, DIVISION, keys)
+    for found, wanted in zip(rule.best(totals, few.right_sums, DIVISION, few.keys), expected):
+        assert_array_equal(found, wanted)
+
+
 def test_packed_sums_are_exact_at_their_limits():
     for gradient in (-1, 1):
         packed = pack(np.full(MAX_PACKED_ROWS, gradient), np.full(MAX_PACKED_ROWS, 0.5))
@@ -200,20 +271,22 @@ def test_without_rows_all_classes_are_equally_likely(store_points, predict, clas
 
 
 def test_training_survives_the_loss_of_all_cached_blocks(spark, fit, monkeypatch):
-    classifier = BoostedTrees(n_rounds=95, max_depth=1)
+    classifier = BoostedTrees(n_rounds=185, max_depth=1)
     undisturbed = fit(classifier).fits[0].rounds
     one_pass, passes = Blocks.sum, iter(range(1_000))
     block_manager = spark.sparkContext._jsc.sc().env().blockManager().master()
+    shared, n_checkpoints = Path(spark.conf.get("spark.checkpoint.dir")), []
 
     def lossy_pass(blocks, *arguments):
         if next(passes) % 30 == 1:
             for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
                 block_manager.removeRdd(rdd_id, True)
+            n_checkpoints.append(len(list(shared.rglob("rdd-*"))))
         return one_pass(blocks, *arguments)
 
     monkeypatch.setattr(Blocks, "sum", lossy_pass)
     assert fit(classifier).fits[0].rounds == undisturbed
-    assert any(Path(spark.conf.get("spark.checkpoint.dir")).rglob("rdd-*/part-*"))
+    assert max(n_checkpoints) == n_checkpoints[-1] == 1 and not any(shared.rglob("rdd-*"))
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
