@@ -47,6 +47,7 @@ IMPLIED = ("imp_h", "imp_d", "imp_a")
 MARKET_FEATURES = (*IMPLIED, "overround")
 FORM_FEATURES = (*SIDE_FORM, *FORM_GAPS)
 FEATURES = (*MARKET_FEATURES, *FORM_FEATURES)
+CATEGORIES = ("division",)
 KEY_SIGNALS = (*IMPLIED, "home_pts_roll", "away_pts_roll", "pts_diff_roll")
 
 # What the model table says about a match besides its features.

@@ -1,26 +1,32 @@
 """Comparing classifiers on rows that they didn't train on."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
+from itertools import product, starmap
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.columns import FEATURES, MATCH_ID, N_FOLDS, PROBABILITIES, SEED
+from matchform.columns import CATEGORIES, FEATURES, MATCH_ID, N_FOLDS, PROBABILITIES, SEED
 from matchform.ml.base import Classifier, OutcomeModel
 from matchform.ml.boosting import BoostedModel, BoostedTrees
+from matchform.ml.estimators import fit_estimator, predict_with
 from matchform.ml.logistic import LogisticRegression
 from matchform.ml.svm import KernelSvm
-from matchform.ml.training import TrainingSet
+from matchform.ml.training import TrainingSet, block_count
 from matchform.operators import metrics
 from matchform.operators.metrics import MODEL, STANDARD_METRICS, Metrics
 from matchform.operators.rows import named, small_table
 from matchform.operators.sampling import stratified_folds
 from matchform.sources.scratch import materialize, temporarily_materialized
 
+# One of this library's classifiers, or any `pyspark.ml` classifier or pipeline.
+Candidate = Classifier | Estimator
+
 FULL_CLASSIFIERS: Mapping[str, Classifier] = {
     "logreg": LogisticRegression(),
     "svm_rbf": KernelSvm(),
@@ -34,29 +40,37 @@ SMOKE_CLASSIFIERS: Mapping[str, Classifier] = {
     ),
 }
 
-_MAX_CONCURRENT_TRAININGS = 4
+_MAX_CONCURRENT_TRAININGS = 5
 
 
-def train_all(classifiers: Iterable[Classifier], training: TrainingSet) -> list[OutcomeModel]:
-    """Train classifiers side by side, so that executors stay busy between one's passes."""
-    with_job_properties = inheritable_thread_target(training.spark)
+def _side_by_side(jobs: Iterable[Callable[[], object]], spark: SparkSession) -> list:
+    """Run trainings at the same time, so that executors stay busy between one's passes."""
+    with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_MAX_CONCURRENT_TRAININGS) as pool:
-        running = [pool.submit(with_job_properties(each.train), training) for each in classifiers]
+        running = [pool.submit(with_job_properties(job)) for job in jobs]
         return [future.result() for future in running]
 
 
+def train_all(classifiers: Iterable[Classifier], training: TrainingSet) -> list[OutcomeModel]:
+    return _side_by_side((partial(each.train, training) for each in classifiers), training.spark)
+
+
 @dataclass(frozen=True)
 class Folds:
     """A stored feature matrix with a `fold` column, on which any classifiers can be compared.
 
     The folds ignore time, so a model may train on matches later than those it is tested on. That
     suits a comparison of models; `validate_forward` estimates how well one forecasts.
+
+    `categories` names the columns for whose values this library's classifiers get indicators. All
+    of them take none or one, and the logistic one takes several. A pipeline picks its own inputs.
     """
 
     rows: DataFrame
     n_folds: int = N_FOLDS
     key: Sequence[str] = MATCH_ID
     features: Sequence[str] = FEATURES
+    categories: Sequence[str] = CATEGORIES
 
     @classmethod
     def deal(
@@ -66,46 +80,84 @@ class Folds:
         seed: int = SEED,
         key: Sequence[str] = MATCH_ID,
         features: Sequence[str] = FEATURES,
+        categories: Sequence[str] = CATEGORIES,
     ) -> "Folds":
         """Split a feature matrix into stratified, shuffled folds."""
         with temporarily_materialized(examples, "examples") as stored:
             folded = materialize(stratified_folds(stored, n_folds, seed, key), "folds")
-        return cls(folded, n_folds, key, features)
+        return cls(folded, n_folds, key, features, categories)
+
+    @property
+    def inputs(self) -> DataFrame:
+        """The rows with their one category, or a constant, in the column that the models read."""
+        if len(self.categories) > 1:
+            raise ValueError("Only `predict` and what builds on it take several categories.")
+        category = F.col(*self.categories) if self.categories else F.lit(None)
+        return self.rows.withColumn("division", category.cast("string"))
 
     def training_set(self, held_out: Iterable[int] | None = None) -> TrainingSet:
         """A fit for each `held_out` fold, all by default, that trains on the other folds."""
         folds = range(self.n_folds) if held_out is None else held_out
         fits = {fold: F.col("fold") != fold for fold in folds}
-        return TrainingSet(self.rows, fits, self.features, self.key)
+        return TrainingSet(self.inputs, fits, self.features, self.key)
 
     def train_without(self, fold: int, classifier: Classifier) -> OutcomeModel:
         """A model whose only fit, numbered `fold`, has seen none of that fold."""
         with self.training_set([fold]) as training:
             return classifier.train(training)
 
-    def predict(self, classifiers: Mapping[str, Classifier]) -> DataFrame:
+    def predict(self, classifiers: Mapping[str, Candidate]) -> DataFrame:
         """Every row once per classifier, predicted by the fit that didn't train on its fold."""
-        with self.training_set() as training:
-            models = train_all(classifiers.values(), training)
+        own = {name: each for name, each in classifiers.items() if isinstance(each, Classifier)}
+        estimators = {name: each for name, each in classifiers.items() if name not in own}
+        if len(self.categories) > 1:
+            for name in list(own):
+                estimators[name] = own.pop(name).with_categories(self.features, self.categories)
 
-        def held_out(name: str, model: OutcomeModel) -> DataFrame:
-            predicted = model.predict(self.rows, F.col("fold")).withColumn(MODEL, F.lit(name))
+        def described(name: str, predicted: DataFrame) -> DataFrame:
             stated = [column for column in PROBABILITIES if column in predicted.columns]
-            return predicted.select(MODEL, *self.key, "label", "fold", "prediction", *stated)
+            origin = F.lit(name).alias(MODEL)
+            return predicted.select(origin, *self.key, "label", "fold", "prediction", *stated)
 
-        return _union(map(held_out, classifiers, models))
+        return _union(starmap(described, [*self._by_own(own), *self._by_estimators(estimators)]))
 
-    def tally(self, classifiers: Mapping[str, Classifier]) -> DataFrame:
+    def _by_own(self, classifiers: Mapping[str, Classifier]) -> list[tuple[str, DataFrame]]:
+        """This library's classifiers train all their folds in the same passes."""
+        if not classifiers:
+            return []
+        with self.training_set() as training:
+            models = train_all(classifiers.values(), training)
+        predictions = (model.predict(self.inputs, F.col("fold")) for model in models)
+        return list(zip(classifiers, predictions, strict=True))
+
+    def _by_estimators(self, estimators: Mapping[str, Estimator]) -> list[tuple[str, DataFrame]]:
+        """Any other is fitted afresh, with its preprocessing, for each fold."""
+        if not estimators:
+            return []
+        # Seeded estimators draw by position, so the rows get a layout that depends only on them.
+        spark = self.rows.sparkSession
+        rows = self.rows.repartition(block_count(spark, self.rows.count()), *self.key)
+        rows = rows.sortWithinPartitions(*self.key)
+
+        def held_out(name: str, fold: int) -> tuple[str, DataFrame]:
+            is_tested = F.col("fold") == fold
+            model = fit_estimator(estimators[name], rows.where(~is_tested), self.features)
+            return name, predict_with(model, self.rows.where(is_tested))
+
+        fits = product(estimators, range(self.n_folds))
+        return _side_by_side((partial(held_out, *fit) for fit in fits), spark)
+
+    def tally(self, classifiers: Mapping[str, Candidate]) -> DataFrame:
         """A tally of held-out predictions per classifier and fold."""
         return metrics.tally(self.predict(classifiers), [MODEL, "fold"])
 
-    def score(self, classifier: Classifier, scorers: Metrics = STANDARD_METRICS) -> DataFrame:
+    def score(self, classifier: Candidate, scorers: Metrics = STANDARD_METRICS) -> DataFrame:
         """One classifier's size of each held-out fold, `n_test`, and its metrics there."""
         tallies = self.tally({"candidate": classifier})
         return tallies.select("fold", *metrics.measure({"n_test": metrics.n_scored, **scorers}))
 
     def compare(
-        self, classifiers: Mapping[str, Classifier], scorers: Metrics = STANDARD_METRICS
+        self, classifiers: Mapping[str, Candidate], scorers: Metrics = STANDARD_METRICS
     ) -> DataFrame:
         """Each classifier's mean and standard deviation of every metric over the folds."""
         return metrics.summarize_folds(self.tally(classifiers), metrics=scorers)
@@ -114,7 +166,7 @@ class Folds:
         """After each boosting round, the log loss on the training folds and on `fold`."""
         model = self.train_without(fold, classifier)
         is_test = F.col("is_test") == 1
-        marked = self.rows.withColumn("is_test", (F.col("fold") == fold).cast("int"))
+        marked = self.inputs.withColumn("is_test", (F.col("fold") == fold).cast("int"))
         return (
             model.staged_tallies(marked, "is_test", fold)
             .groupBy("round_no")
@@ -139,7 +191,7 @@ class Folds:
             models = train_all(longest, training)
 
         def tallies(family: BoostedTrees, model: BoostedModel) -> DataFrame:
-            staged = model.staged_tallies(self.rows, "fold", F.col("fold"))
+            staged = model.staged_tallies(self.inputs, "fold", F.col("fold"))
             shape = {"max_depth": family.max_depth, "learning_rate": family.learning_rate}
             return staged.where(F.col("round_no").isin(lengths[family])).select(
                 F.col("round_no").alias("n_rounds"), *named(shape), "*"

@@ -1,19 +1,23 @@
 """Queries that train, validate and tune the classifiers."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import product
+from dataclasses import replace
+from functools import reduce
+from itertools import product, starmap
 
+from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchform.columns import FEATURES, FORM_FEATURES, MARKET_FEATURES, PROBABILITIES
+from matchform.columns import FEATURES, FORM_FEATURES, MARKET_FEATURES, PROBABILITIES, SEED
 from matchform.functions.outcomes import season_year
 from matchform.jobs import forecasting
 from matchform.ml.base import Classifier
 from matchform.ml.boosting import BoostedTrees
+from matchform.ml.estimators import count_categories
 from matchform.ml.logistic import LogisticRegression
 from matchform.ml.svm import MARGINS, KernelSvm
-from matchform.ml.validation import FULL_CLASSIFIERS, Folds, validate_forward
+from matchform.ml.validation import FULL_CLASSIFIERS, Candidate, Folds, validate_forward
 from matchform.operators import model_table
 from matchform.operators.form import windowed
 from matchform.operators.metrics import MODEL, STANDARD_METRICS, Metrics, rank_models
@@ -27,6 +31,12 @@ _TEST_FOLD = 0
 _PREDICTION = ("match_id", "label", "fold", "prediction")
 _SUMMARY = tuple(f"{name}_{kind}" for name in STANDARD_METRICS for kind in ("mean", "std"))
 
+_CATEGORY_SETS = {
+    "none": (),
+    "division": ("division",),
+    "division_teams": ("division", "home_team", "away_team"),
+}
+
 _DEFAULT_BOOSTING = BoostedTrees()
 # A grid of short ensembles, and the default one to compare them with.
 _BOOSTING_GRID = (
@@ -88,23 +98,67 @@ def boosting_loss_curve(
 
 
 def cross_val_predict(
-    spark: SparkSession, data_dir: str, classifiers: Mapping[str, Classifier] = FULL_CLASSIFIERS
+    spark: SparkSession, data_dir: str, classifiers: Mapping[str, Candidate] = FULL_CLASSIFIERS
 ) -> DataFrame:
     """Predict every match with each classifier, always from a model that didn't train on it."""
     return _folds(spark, data_dir).predict(classifiers)
 
 
 def compare_models(
-    spark: SparkSession, data_dir: str, classifiers: Mapping[str, Classifier] = FULL_CLASSIFIERS
+    spark: SparkSession, data_dir: str, classifiers: Mapping[str, Candidate] = FULL_CLASSIFIERS
 ) -> DataFrame:
     """Rank the classifiers by mean accuracy over five shared folds, with all four metrics."""
-    return rank_models(_folds(spark, data_dir).compare(classifiers))
+    folds = _folds(spark, data_dir)
+    ranked = rank_models(folds.compare(classifiers))
+    return ranked.select(MODEL, "model_rank", _n_rows(folds), *_SUMMARY)
+
+
+def compare_own_classifiers(
+    spark: SparkSession, data_dir: str, classifiers: Mapping[str, Candidate] | None = None
+) -> DataFrame:
+    """Rank any `pyspark.ml` classifiers or pipelines beside the logistic baseline, on its folds.
+
+    By default they are Gaussian naive Bayes and a random forest, on the fifteen features.
+    """
+    if classifiers is None:
+        classifiers = {
+            "naive_bayes": NaiveBayes(modelType="gaussian"),
+            "random_forest": RandomForestClassifier(numTrees=50, maxDepth=8, seed=SEED),
+        }
+    return compare_models(spark, data_dir, {"logreg": LogisticRegression(), **classifiers})
+
+
+def categorical_feature_search(
+    spark: SparkSession, data_dir: str, category_sets: Mapping[str, Sequence[str]] = _CATEGORY_SETS
+) -> DataFrame:
+    """Cross-validate the baseline with each set of categorical columns; mark the most accurate.
+
+    `n_categories` counts their values in all rows. Of equally accurate sets the first one wins.
+    """
+    table = model_table.model_table(tables.raw_matches(spark, data_dir))
+    further = sorted(set().union(*category_sets.values()) - {"division"})
+    folds = Folds.deal(model_table.feature_matrix(table, keep=["match_id", *further]))
+
+    def summary(place: int, name: str) -> DataFrame:
+        columns = category_sets[name]
+        n_categories = F.lit(count_categories(folds.rows, columns)).cast("bigint")
+        compared = replace(folds, categories=columns).compare({name: LogisticRegression()})
+        return compared.withColumns({"n_categories": n_categories, "place": F.lit(place)})
+
+    rank = F.row_number().over(Window.orderBy(F.desc("accuracy_mean"), "place"))
+    return reduce(DataFrame.union, starmap(summary, enumerate(category_sets))).select(
+        F.col(MODEL).alias("category_set"),
+        "n_categories",
+        _n_rows(folds),
+        *_SUMMARY,
+        (rank == 1).alias("is_best"),
+    )
 
 
 def cross_validate(
     spark: SparkSession,
     data_dir: str,
-    classifier: Classifier = FULL_CLASSIFIERS["logreg"],
+    classifier: Candidate = FULL_CLASSIFIERS["logreg"],
     scorers: Metrics = STANDARD_METRICS,
 ) -> DataFrame:
     """Score a classifier, by default the logistic baseline, on each of five held-out folds."""
@@ -163,7 +217,7 @@ def _folds(spark: SparkSession, data_dir: str) -> Folds:
 
 
 def _predict_all(folds: Folds, classifier: Classifier) -> DataFrame:
-    return folds.train_without(_TEST_FOLD, classifier).predict(folds.rows, _TEST_FOLD)
+    return folds.train_without(_TEST_FOLD, classifier).predict(folds.inputs, _TEST_FOLD)
 
 
 def _n_rows(folds: Folds) -> Column:

@@ -25,14 +25,17 @@ def read_csv(content: bytes) -> tuple[list[str], list[dict]]:
     ]
 
 
-def design_matrix(rows: pd.DataFrame, training: pd.DataFrame, features) -> np.ndarray:
-    """Z-scores and dense division indicators, both learned on `training`."""
+def design_matrix(
+    rows: pd.DataFrame, training: pd.DataFrame, features, categories=("division",)
+) -> np.ndarray:
+    """Z-scores and dense indicators, both learned on `training`."""
     features = list(features)
     scale = training[features].std(ddof=0).where(training[features].nunique() > 1, 1)
-    scaled = (rows[features] - training[features].mean()) / scale
-    divisions = sorted(set(training["division"]), key=lambda name: (name is None, name))
-    indicators = [[division == each for each in divisions] for division in rows["division"]]
-    return np.hstack([scaled.to_numpy(), np.array(indicators, float)])
+    blocks = [((rows[features] - training[features].mean()) / scale).to_numpy()]
+    for column in categories:
+        values = sorted(set(training[column]), key=lambda name: (name is None, name))
+        blocks.append(np.array([[own == each for each in values] for own in rows[column]], float))
+    return np.hstack(blocks)
 
 
 def balanced_weights(labels: np.ndarray) -> np.ndarray:
@@ -44,10 +47,12 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def logistic_probabilities(rows: pd.DataFrame, training: pd.DataFrame, features) -> np.ndarray:
+def logistic_probabilities(
+    rows: pd.DataFrame, training: pd.DataFrame, features, categories=("division",)
+) -> np.ndarray:
     """The penalised, class-weighted softmax model, by Newton's method on the full system."""
     inputs, tested = (
-        np.column_stack([design_matrix(part, training, features), np.ones(len(part))])
+        np.column_stack([design_matrix(part, training, features, categories), np.ones(len(part))])
         for part in (training, rows)
     )
     labels = training["label"].to_numpy()
@@ -136,6 +141,6 @@ def scores(labels: np.ndarray, probabilities: np.ndarray) -> list[float]:
         2 * ((labels == code) & (predicted == code)).sum() / (n + (predicted == code).sum())
         for code, n in zip(classes, support)
     ]
-    loss = -np.log(probabilities[np.arange(len(labels)), labels]).mean()
+    loss = -np.log(probabilities[np.arange(len(labels)), labels].clip(2**-52)).mean()
     figures = [(labels == predicted).mean(), np.mean(f1), np.average(f1, weights=support), loss]
     return [float(figure) for figure in figures]

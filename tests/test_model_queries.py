@@ -1,15 +1,27 @@
 """The queries that draw, estimate or train, against plain computations on the same rows."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
-
-from matchform.columns import FEATURES, FORM_FEATURES, KEY_SIGNALS, MARKET_FEATURES, PROBABILITIES
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import VectorAssembler
+
+from matchform.columns import (
+    CATEGORIES,
+    FEATURES,
+    FORM_FEATURES,
+    KEY_SIGNALS,
+    MARKET_FEATURES,
+    PROBABILITIES,
+)
 from matchform.ml.boosting import BoostedTrees
 from matchform.ml.svm import MARGINS
+from matchform.ml.validation import FULL_CLASSIFIERS
 from matchform.operators import profile, sampling
 from matchform.operators.metrics import STANDARD_METRICS
 from matchform.operators.preprocessing import Scaling
@@ -36,14 +48,14 @@ def table(spark, awkward_dir):
     return step("model", awkward_dir).merge(folds, how="left", validate="1:1")
 
 
-def logistic_scores(tested, training, features=FEATURES) -> list[float]:
-    probabilities = brute_force.logistic_probabilities(tested, training, features)
+def logistic_scores(tested, training, features=FEATURES, categories=CATEGORIES) -> list[float]:
+    probabilities = brute_force.logistic_probabilities(tested, training, features, categories)
     return brute_force.scores(tested.label.to_numpy(), probabilities)
 
 
-def fold_scores(table, features=FEATURES) -> np.ndarray:
+def fold_scores(table, features=FEATURES, categories=CATEGORIES) -> np.ndarray:
     parts = ((table[table.fold == fold], table[table.fold != fold]) for fold in range(5))
-    return np.array([logistic_scores(*part, features) for part in parts])
+    return np.array([logistic_scores(*part, features, categories) for part in parts])
 
 
 def test_folds_are_even_in_every_class_and_overall(table):
@@ -240,3 +252,50 @@ def test_a_settings_search_equals_separate_cross_validations(spark, awkward_dir)
     assert np.flatnonzero(summary.is_best).tolist() == [summary.log_loss_mean.idxmin()]
     alone = frame(models.compare_models(spark, awkward_dir, {"trees": short}), "model_rank")
     assert_allclose(summary[MEANS + STDS].head(1), alone[MEANS + STDS])
+
+
+def test_a_pipeline_of_ones_own_is_ranked_beside_the_three_classifiers(spark, awkward_dir, table):
+    vector = VectorAssembler(inputCols=list(MARKET_FEATURES), outputCol="features")
+    candidates = FULL_CLASSIFIERS | {
+        "boosted_trees": BoostedTrees(n_rounds=3, max_depth=2),
+        "bayes": Pipeline(stages=[vector, NaiveBayes(modelType="gaussian")]),
+        "bare bayes": NaiveBayes(modelType="gaussian"),
+    }
+    ranking = frame(models.compare_models(spark, awkward_dir, candidates), "model_rank")
+    assert ranking.model_rank.tolist() == [1, 2, 3, 4, 5] and set(ranking.n_rows) == {len(table)}
+    assert ranking.accuracy_mean.is_monotonic_decreasing and ranking.log_loss_mean.is_unique
+    means = ranking.set_index("model_name")[MEANS]
+    assert_allclose(means.loc["logreg"], fold_scores(table).mean(axis=0), atol=1e-7)
+    for name, features in {"bayes": MARKET_FEATURES, "bare bayes": FEATURES}.items():
+        parts = ((table[table.fold == fold], table[table.fold != fold]) for fold in range(5))
+        expected = np.mean([bayes_scores(*part, list(features)) for part in parts], axis=0)
+        assert_allclose(means.loc[name], expected, atol=1e-5)
+
+
+def bayes_scores(tested, training, features) -> list[float]:
+    classes = training.groupby("label")[features]
+    variances = classes.var(ddof=0).to_numpy() + 1e-9 * training[features].var(ddof=0).max()
+    gaps = tested[features].to_numpy()[:, None] - classes.mean().to_numpy()
+    densities = -(gaps**2 / variances + np.log(variances)).sum(axis=2) / 2
+    probabilities = brute_force.softmax(densities + np.log(classes.size().to_numpy()))
+    return brute_force.scores(tested.label.to_numpy(), probabilities)
+
+
+def test_none_one_or_several_categorical_columns(spark, awkward_dir, table):
+    summary = frame(models.categorical_feature_search(spark, awkward_dir), "n_categories")
+    sets = [[], ["division"], ["division", "home_team", "away_team"]]
+    assert summary.category_set.tolist() == ["none", "division", "division_teams"]
+    assert summary.n_categories.tolist() == [table[c].nunique(dropna=False).sum() for c in sets]
+    assert np.flatnonzero(summary.is_best).tolist() == [summary.accuracy_mean.idxmax()]
+    expected = np.array([fold_scores(table, FEATURES, columns).mean(axis=0) for columns in sets])
+    assert_allclose(summary[MEANS][:2], expected[:2], atol=1e-7)
+    assert_allclose(summary[MEANS][2:], expected[2:], atol=0.01)
+
+
+def test_full_boosting_beats_the_class_shares_on_unseen_matches(spark, sample_dir):
+    larger_dir = str(Path(sample_dir).with_name("sf0.01"))
+    tested = frame(models.boosted_trees(spark, larger_dir).where("fold = 0"))
+    shares = tested.label.value_counts(normalize=True)
+    scores = brute_force.scores(tested.label.to_numpy(), tested[list(PROBABILITIES)].to_numpy())
+    assert 5 * len(tested) > 20_000
+    assert scores[0] > shares.max() + 0.03 and scores[-1] < -shares @ np.log(shares) - 0.02
