@@ -27,6 +27,7 @@ _FOLDER_JOBS = {
     "smoke": studies.smoke_test,
     "export-cv": studies.export_cv_results,
     "diagnose": studies.diagnose,
+    "forecast": studies.forecast_with_best,
 }
 _QUERY_MODULES = (
     files,

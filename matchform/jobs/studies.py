@@ -6,19 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.columns import (
-    CLASS_CODES,
-    FEATURES,
-    FILE_ROW,
-    KEY_SIGNALS,
-    MATCH_FIELDS,
-    N_FOLDS,
-    OUTCOMES,
-    SEED,
-)
+from matchform.columns import CLASS_CODES, FILE_ROW, KEY_SIGNALS, N_FOLDS, OUTCOMES, SEED
 from matchform.functions.outcomes import decode_label
+from matchform.jobs.forecasting import forecast, upcoming_features
 from matchform.jobs.ingest import read_matches
 from matchform.ml.base import Classifier
+from matchform.ml.saving import load_model, save_model
 from matchform.ml.validation import FULL_CLASSIFIERS, SMOKE_CLASSIFIERS, Folds
 from matchform.operators import metrics, profile
 from matchform.operators.metrics import MODEL
@@ -26,14 +19,10 @@ from matchform.operators.model_table import feature_matrix, model_table
 from matchform.operators.rows import named, stack
 from matchform.operators.sampling import sample_exact
 from matchform.sources.outputs import Outputs
-from matchform.sources.raw_folder import read_files
 from matchform.sources.scratch import materialize
-from matchform.sources.season_csv import MAX_COLUMNS, OTHER_FIELDS, header_names
 
 PREVIEW_COLUMNS = ("division", "kickoff", "home_team", "away_team", "ftr", "y_ftr")
 
-_ADDED_COLUMNS = ("source_file", "kickoff", "y_ftr", *FEATURES)
-
 
 def write_model_table(raw_folder: str, outputs: Outputs) -> DataFrame:
     """Write the loaded `matches` and the `model_table`, which keeps all their columns."""
@@ -56,7 +45,7 @@ def explore(raw_folder: str, outputs: Outputs) -> DataFrame:
     def line(section: str, item: Column | str, figure: Column | int):
         return {"section": section, "item": item, "figure": F.lit(figure).cast("double")}
 
-    n_columns = _count_columns(table, raw_folder)
+    n_columns = len(table.drop("row_no").columns)
     outcome, pair = F.col("y_ftr"), F.concat_ws("|", "feature_x", "feature_y")
     shape = [line("shape", "rows", F.col("count")), line("shape", "columns", n_columns)]
     balance = [
@@ -145,20 +134,32 @@ def smoke_test(
     return outputs.csv_report("smoke_metrics", report, MODEL)
 
 
+def forecast_with_best(
+    raw_folder: str, outputs: Outputs, classifiers: Mapping[str, Classifier] = FULL_CLASSIFIERS
+) -> DataFrame:
+    """Write a `ranking` of classifiers, save the best as `model`, and write its `forecasts`.
+
+    The winner is trained again on all usable matches, and forecasts as it was loaded. Every
+    unplayed match that has all features gets a forecast, and none of them affects the model.
+    """
+    matches = _matches(raw_folder, outputs)
+    folds = Folds.deal(_examples(matches), key=FILE_ROW)
+    ranked = metrics.rank_models(folds.compare(classifiers))
+    best = outputs.csv_report("ranking", ranked, "model_rank").orderBy("model_rank").first()
+    winner = best[MODEL] if best else min(classifiers)
+    save_model(classifiers[winner].fit(folds.rows, key=FILE_ROW), outputs.within("model"))
+    model = load_model(outputs.within("model"))
+    origin = {MODEL: F.lit(winner), "n_train": F.lit(folds.rows.count()).cast("bigint")}
+    upcoming = upcoming_features(matches, FILE_ROW).withColumns(origin)
+    described = [*FILE_ROW, "kickoff", "home_team", "away_team", *origin]
+    return outputs.table("forecasts", forecast(model, upcoming, described))
+
+
 def _matches(raw_folder: str, outputs: Outputs) -> DataFrame:
     """The raw folder's match fields as a scratch table, so that its files are parsed only once."""
-    records = read_matches(outputs.spark, raw_folder, for_features=True)
-    needed = [name for name in MATCH_FIELDS if name in records.columns]
-    return materialize(records.select(*FILE_ROW, *needed), "matches")
+    records = read_matches(outputs.spark, raw_folder, for_features=True, all_columns=False)
+    return materialize(records, "matches")
 
 
 def _examples(matches: DataFrame) -> DataFrame:
     return feature_matrix(model_table(matches, FILE_ROW), FILE_ROW)
-
-
-def _count_columns(table: DataFrame, raw_folder: str) -> int:
-    """The width that the model table has with a column for every header name."""
-    n_names = len(table.drop("row_no", OTHER_FIELDS, *_ADDED_COLUMNS).columns)
-    if n_names == MAX_COLUMNS:
-        n_names = header_names(read_files(table.sparkSession, raw_folder)).count()
-    return n_names + len(_ADDED_COLUMNS)

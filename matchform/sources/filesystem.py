@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -24,7 +25,14 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def in_task(qualified_path: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a `qualified` path, and the path within it, for Python workers."""
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", qualified_path), safe="/:@"))
+    folder, _, name = qualified_path.rpartition("/")
+    store, location = _arrow_folder(folder)
+    return store, f"{location.rstrip('/')}/{name}"
+
+
+@lru_cache(maxsize=64)
+def _arrow_folder(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", f"{folder}/"), safe="/:@"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -53,6 +61,14 @@ def has_file(spark: SparkSession, folder: str, suffix: str) -> bool:
     return False
 
 
+def matching_files(spark: SparkSession, folder: str, glob: str) -> list[tuple[str, int]]:
+    """The path and length of each file directly inside `folder` whose name matches `glob`."""
+    filesystem, location = _resolve(spark, folder)
+    matches = spark.sparkContext._jvm.org.apache.hadoop.fs.GlobFilter(glob)
+    files = (status for status in filesystem.listStatus(location, matches) if status.isFile())
+    return [(file.getPath().toString(), file.getLen()) for file in files]
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Give the file `target` the content of `source`, which may be on another file system."""
     context, delete_source = spark.sparkContext, False

@@ -1,7 +1,9 @@
 """The raw folder: season files under their own names, with their bytes unchanged."""
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
+from functools import cache
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -9,25 +11,33 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchform import settings
+from matchform.operators.rows import small_table
 from matchform.session import ship_library
-from matchform.sources import filesystem
-from matchform.sources.large_files import find_pieces, read_pieces
+from matchform.sources import filesystem, hidden_files
+from matchform.sources.large_files import find_pieces, read_pieces, read_whole
 from matchform.sources.scratch import materialize, scratch_path
 from matchform.sources.season_csv import ROWS_BEFORE, SUFFIX
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# These characters are percent-encoded on disk. With them a name would leave the folder, be
-# refused by Hadoop or, at its start, be hidden from Spark.
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:%]")
-_ESCAPES = {character: f"%{ord(character):02X}" for character in "._/\\:%"}
+LEDGER = "_ledger"
+# A name that can't be stored is percent-encoded behind this prefix, and no other is decoded. It
+# would leave the folder, be refused by Hadoop, or pass for the ledger or for a checksum file.
+_ESCAPED = "%escaped%"
+_UNSTORABLE = re.compile(rf"[/:\0]|^(\.{{0,2}}|{LEDGER}|\..*\.crc)\Z|^{_ESCAPED}")
+
+
+def stored_name(name: str) -> str:
+    """What a file is called in the folder: its own name, wherever that is possible."""
+    return _ESCAPED + quote(name, safe="") if _UNSTORABLE.search(name) else name
 
 
 def writing_files(files: DataFrame, folder: str) -> DataFrame:
     """Rows that, when they are computed, write their `file_bytes` under their unique `file_name`.
 
     A file appears whole or not at all, and takes the place of an older one of its name, so
-    retried tasks and readers that watch the folder are safe.
+    retried tasks and readers that watch the folder are safe. The rows lose their bytes and gain
+    `stored_name`. A column `subfolder`, if there is one, puts each file that much deeper.
     """
     spark = files.sparkSession
     ship_library(spark)
@@ -37,22 +47,29 @@ def writing_files(files: DataFrame, folder: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = filesystem.in_task(address)
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
+            names = list(map(stored_name, batch["file_name"].to_pylist()))
+            if "subfolder" in batch.column_names:
+                for subfolder in batch["subfolder"].unique():
+                    store.create_dir(f"{path}/{subfolder}")
+                names = [f"{below}/{name}" for below, name in zip(batch["subfolder"], names)]
+            for name, content in zip(names, batch["file_bytes"]):
                 draft = f"{path}/.{uuid4().hex}.part"
                 with store.open_output_stream(draft) as output:
                     output.write(content.as_buffer())
-                store.move(draft, f"{path}/{_name_on_disk(name)}")
-            yield batch.drop_columns("file_bytes")
+                store.move(draft, f"{path}/{name}")
+            written = batch.drop_columns("file_bytes")
+            yield written.append_column("stored_name", pa.array(names, pa.string()))
 
-    return files.mapInArrow(write, files.drop("file_bytes").schema)
+    return files.mapInArrow(write, files.drop("file_bytes").schema.add("stored_name", "string"))
 
 
 def write_files(files: DataFrame, folder: str) -> Row:
-    """Write a table of files from the executors. Tells `n_files`, and `n_large` among them."""
-    is_large = F.length("file_bytes") > settings.FILE_PIECE_BYTES.get(files.sparkSession)
-    sized = files.select("file_name", "file_bytes", is_large.alias("is_large"))
-    counts = F.count("*").alias("n_files"), F.count_if("is_large").alias("n_large")
-    return writing_files(sized, folder).agg(*counts).first()
+    """Write a table of files from the executors. Tells `n_files` and whether all are `plain`."""
+    is_hidden = _is_hidden(F.col("file_name"))
+    special = (_is_large(files.sparkSession, F.length("file_bytes")) | is_hidden).alias("special")
+    counts = F.count("*").alias("n_files"), (F.count_if("special") == 0).alias("plain")
+    written = writing_files(files.select("file_name", "file_bytes", special), folder)
+    return written.agg(*counts).first()
 
 
 def unpack(files: DataFrame) -> str:
@@ -62,66 +79,137 @@ def unpack(files: DataFrame) -> str:
     return folder
 
 
+def in_pieces(files: DataFrame) -> DataFrame:
+    """A table of uniquely named CSV files, with each large one as several rows for many tasks."""
+    spark = files.sparkSession
+    is_large = _is_large(spark, F.length("file_bytes"))
+    large = files.where(is_large)
+    if large.count() == 0:
+        return files
+    pieces = read_files(spark, unpack(large)).join(large.drop("file_bytes"), "file_name")
+    spread = pieces.repartition(settings.task_count(spark), "file_name", ROWS_BEFORE)
+    return files.where(~is_large).unionByName(spread, allowMissingColumns=True)
+
+
 def read_files(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
-    """The folder's non-empty CSV files, or only those in `names`; no other file is opened.
+    """The folder's CSV files, or only those in `names`; no other file is opened.
 
-    A large file comes as several pieces, which `season_csv.read_records` numbers as one.
+    A large file comes as several pieces, which `season_csv.read_records` numbers as one, and an
+    empty one may not come at all.
     """
     if names is None and not filesystem.has_file(spark, folder, SUFFIX):
         raise FileNotFoundError(f"There is no CSV file in {folder}. Land the season files first.")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _pattern(names)).load(folder)
-    piece_bytes = settings.FILE_PIECE_BYTES.get(spark)
-    is_large = F.col("length") > piece_bytes
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", _pattern(names))
+    files = reader.load(folder).where(~_is_hidden(_base_name()))
+    is_large = _is_large(spark, F.col("length"))
     n_bytes, n_large = files.agg(F.sum("length"), F.count_if(is_large)).first()
     # Spark would give a task only a few dozen small files, and so write as many tiny ones.
-    n_tasks = max(spark.sparkContext.defaultParallelism, (n_bytes or 0) // piece_bytes)
-    parts = _whole(files.where(~is_large)).coalesce(n_tasks)
+    n_tasks = (n_bytes or 0) // settings.FILE_PIECE_BYTES.get(spark)
+    parts = _whole(files.where(~is_large))
+    parts = parts.coalesce(max(spark.sparkContext.defaultParallelism, n_tasks))
     if n_large:
-        pieces = materialize(find_pieces(files.where(is_large), piece_bytes), "pieces")
-        parts = parts.union(read_pieces(pieces))
+        parts = parts.union(_pieces(files.where(is_large)))
+    if (hidden := hidden_files.list_hidden(spark, folder)) is not None:
+        wanted = hidden if names is None else hidden.where(_file_name().isin(list(names)))
+        parts = parts.union(_read_listed(wanted))
     return _by_name(parts)
 
 
+def read_paths(spark: SparkSession, paths: Sequence[str] | DataFrame) -> DataFrame:
+    """Like `read_files`, the files at `paths`, whatever their names, each with its `path_no`.
+
+    Entries are numbered from 1, and a repeated path is delivered each time. A list too long for
+    one machine can be a table of `path_no` and absolute `path`.
+    """
+    if not isinstance(paths, DataFrame):
+        absolute = cache(lambda folder: filesystem.qualified(spark, folder or ".").rstrip("/"))
+        parts = (str(path).rpartition("/") for path in paths)
+        full = (f"{absolute(folder + slash)}/{name}" for folder, slash, name in parts)
+        paths = small_table(spark, enumerate(full, 1), "path_no bigint, path string")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = map(filesystem.in_task, batch["path"].to_pylist())
+            lengths = [store.get_file_info(location).size for store, location in places]
+            yield batch.append_column("length", pa.array(lengths, pa.int64()))
+
+    ship_library(spark)
+    entries = paths.select("path_no", "path").repartition(settings.task_count(spark))
+    listing = materialize(entries.mapInArrow(measure, "path_no long, path string, length long"))
+    n_entries, missing = listing.selectExpr("count(*)", "min(nvl2(length, NULL, path))").first()
+    if not n_entries:
+        raise ValueError("The list of paths is empty.")
+    if missing:
+        raise FileNotFoundError(f"The listed file {missing} doesn't exist.")
+    return _by_name(_read_listed(listing))
+
+
 def watch_files(
-    spark: SparkSession, folder: str, files_per_batch: int, split_large: bool = True
+    spark: SparkSession, folder: str, files_per_batch: int, plain: bool = False
 ) -> DataFrame:
     """`read_files` as a stream that delivers each file once.
 
-    Where no large file can come, `split_large=False` saves every batch three empty shuffles.
+    `plain` promises that no file is large and no name starts with `_` or `.`. That saves each
+    batch several shuffles. Without it, catching up takes all waiting files in one batch.
     """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     options = {"pathGlobFilter": _pattern(None), "maxFilesPerTrigger": files_per_batch}
     # By default Spark ignores a file that was last modified a week before the newest one.
     files = reader.options(**options, maxFileAge="36500d").load(folder)
-    if not split_large:
+    files = files.where(~_is_hidden(_base_name()))
+    if plain:
         return _by_name(_whole(files))
-    piece_bytes = settings.FILE_PIECE_BYTES.get(spark)
-    is_large = F.col("length") > piece_bytes
-    pieces = find_pieces(files.where(is_large), piece_bytes)
-    return _by_name(_whole(files.where(~is_large)).union(read_pieces(pieces)))
+    is_large = _is_large(spark, F.col("length"))
+    special = files.where(is_large).select("path", "length")
+    special = special.union(hidden_files.watch_hidden(spark, folder))
+    return _by_name(_whole(files.where(~is_large)).union(_pieces(special.where("length > 0"))))
+
+
+def _is_large(spark: SparkSession, length: Column) -> Column:
+    return length > settings.FILE_PIECE_BYTES.get(spark)
 
 
 def _pattern(names: Collection[str] | None) -> str:
     if names is None:
         return f"*{SUFFIX}"
-    literal_names = (re.sub(r"[*?\[\]{},]", r"\\\g<0>", _name_on_disk(name)) for name in names)
+    literal_names = (re.sub(r"[*?\[\]{},\\]", r"\\\g<0>", stored_name(name)) for name in names)
     return "{" + ",".join(literal_names) + "}"
 
 
 def _whole(files: DataFrame) -> DataFrame:
-    return files.select("path", "content", F.lit(0).alias(ROWS_BEFORE))
+    return files.select("path", "content", F.lit(None).cast("bigint").alias(ROWS_BEFORE))
+
+
+def _pieces(listing: DataFrame) -> DataFrame:
+    """The pieces of large files, each with the listing's other columns."""
+    piece_bytes = settings.FILE_PIECE_BYTES.get(listing.sparkSession)
+    if listing.isStreaming:
+        return read_pieces(find_pieces(listing, piece_bytes))
+    found = materialize(find_pieces(listing.select("path", "length").distinct(), piece_bytes))
+    return read_pieces(found.join(listing.drop("length", "modificationTime", "content"), "path"))
+
+
+def _read_listed(listing: DataFrame) -> DataFrame:
+    is_large = _is_large(listing.sparkSession, F.col("length"))
+    small, large = read_whole(listing.where(~is_large)), listing.where(is_large)
+    return small if large.isEmpty() else small.unionByName(_pieces(large))
 
 
 def _by_name(files: DataFrame) -> DataFrame:
-    name = _original_name(F.substring_index("path", "/", -1))
-    return files.select(name.alias("file_name"), F.col("content").alias("file_bytes"), ROWS_BEFORE)
+    named = files.withColumn("path", _file_name())
+    return named.withColumnsRenamed({"path": "file_name", "content": "file_bytes"})
+
+
+def _is_hidden(name: Column) -> Column:
+    """Spark lists a few such names after all, like `_a=b.csv`, and they must not come twice."""
+    return F.left(name, F.lit(1)).isin(*hidden_files.PREFIXES)
 
 
-def _name_on_disk(name: str) -> str:
-    return _UNSAFE_IN_NAME.sub(lambda unsafe: _ESCAPES[unsafe[0]], name) or "%"
+def _base_name() -> Column:
+    return F.substring_index("path", "/", -1)
 
 
-def _original_name(name: Column) -> Column:
-    for character, escape in _ESCAPES.items():
-        name = F.replace(name, F.lit(escape), F.lit(character))
-    return name
+def _file_name() -> Column:
+    name = _base_name()
+    decoded = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
+    return F.coalesce(F.when(name.startswith(_ESCAPED), decoded), name)

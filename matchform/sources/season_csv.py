@@ -23,13 +23,17 @@ from matchform.columns import (
     ODDS_HEADERS,
 )
 from matchform.operators.rows import named
+from matchform.sources.scratch import materialize
 
 SUFFIX = ".csv"
 OTHER_FIELDS = "other_fields"
-# An optional column for a piece of a larger file: the number of that file's rows before it.
+# An optional column: the rows of a file before this piece of it, or null where the file begins.
 ROWS_BEFORE = "rows_before"
-# The widest table that loading makes, since a schema can't grow with the data.
-MAX_COLUMNS = 1_000
+
+# Spark can't plan a table much wider than this.
+_WIDEST_TABLE = 20_000
+# A header is first looked for in so many bytes.
+_HEAD_BYTES = 2_048
 
 # The seasons 2021/22 to 2024/25, and the top divisions of the five large European leagues.
 DEFAULT_SEASONS = ("2122", "2223", "2324", "2425")
@@ -46,7 +50,8 @@ _RECORD = rf'{_QUOTED_PART}(?:[^"\r\n]++|(?<=,)"{_IN_QUOTES}"?+|"|\r(?!\n|\z))*+
 BLANK_OR_RECORD = rf"[ \t]*+{_LINE_END}|({_RECORD}){_LINE_END}"
 _FIELD_AND_COMMA = rf"({_QUOTED_PART}[^,]*+),?"
 
-_RESERVED_NAMES = (*FILE_ROW, *MATCH_FIELDS, OTHER_FIELDS, *MATCH_FACTS, *NUMERIC_ODDS, *FEATURES)
+_LOADER_NAMES = (*FILE_ROW, "path_no", *MATCH_FIELDS, OTHER_FIELDS)
+_RESERVED_NAMES = (*_LOADER_NAMES, *MATCH_FACTS, *NUMERIC_ODDS, *FEATURES)
 
 
 def only_csv(files: DataFrame) -> DataFrame:
@@ -97,20 +102,32 @@ def _position(name: Column | str) -> Column:
     return F.array_position("header", name).cast("int")
 
 
+def _first_record(file_bytes: Column) -> Column:
+    """The whole file is decoded only if its first record reaches the end of its first bytes."""
+    opening = rf"\A(?:[ \t]*+\r?+\n)*+(?:{BLANK_OR_RECORD})"
+    head = _text(F.substring(file_bytes, 1, _HEAD_BYTES))
+    is_enough = F.length(F.regexp_extract(head, opening, 0)) < _HEAD_BYTES
+    return F.regexp_extract(F.when(is_enough, head).otherwise(_text(file_bytes)), opening, 1)
+
+
 def _opened(files: DataFrame) -> DataFrame:
-    """The CSV files with their `records`, the `header`'s fields and its distinct `names`."""
+    """The files with their `records`, the `header`'s fields and its distinct `names`."""
     records = F.regexp_extract_all(_text(F.col("file_bytes")), F.lit(BLANK_OR_RECORD))
-    first_record = F.regexp_extract(
-        _text(F.col("file_bytes")), rf"\A(?:[ \t]*+\r?+\n)*+(?:{BLANK_OR_RECORD})", 1
-    )
+    columns = {"records": F.array_remove(records, ""), "header": _first_record(F.col("file_bytes"))}
+    if ROWS_BEFORE not in files.columns:
+        columns[ROWS_BEFORE] = F.lit(None).cast("bigint")
     return (
-        only_csv(files)
-        .withColumns({"records": F.array_remove(records, ""), "header": first_record})
+        files.withColumns(columns)
         .withColumn("header", _fields(F.col("header")))
         .withColumn("names", F.array_remove(F.array_distinct("header"), ""))
     )
 
 
+def _opens_file() -> Column:
+    """True for one row of `_per_record` per file, although all its pieces repeat the header."""
+    return (F.col("row_no") == 0) & F.col(ROWS_BEFORE).isNull()
+
+
 def _n_parsed() -> Column:
     return F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint")
 
@@ -144,8 +161,8 @@ def read_records(
     values = {name: F.col("values")[i] for i, name in enumerate(columns.values())}
     others = F.map_from_arrays(other_names, F.transform("other_positions", _value))
     records = _per_record(located).withColumn("values", F.transform("positions", _value))
-    row_no = F.col("row_no") + (F.col(ROWS_BEFORE) if ROWS_BEFORE in files.columns else 0)
-    return (records if mark_files else records.where(F.col("row_no") > 0)).select(
+    row_no = F.col("row_no") + F.coalesce(ROWS_BEFORE, F.lit(0))
+    return records.where((F.col("row_no") > 0) | (_opens_file() & mark_files)).select(
         F.col("file_name").alias("source_file"),
         row_no.alias("row_no"),
         *keep,
@@ -153,21 +170,36 @@ def read_records(
     )
 
 
+def match_fields(records: DataFrame) -> list[Column]:
+    """All eleven match fields of loaded records, null where no file had one."""
+    absent = F.lit(None).cast("string")
+    return [F.col(name) if name in records.columns else absent.alias(name) for name in MATCH_FIELDS]
+
+
 def header_names(files: DataFrame) -> DataFrame:
-    """Each `name` that occurs in a header, with the `count` of those headers."""
-    names = _opened(files).select(F.explode_outer("names").alias("name"))
-    return names.dropna().groupBy("name").count()
+    """Each `name` that occurs in a header, once."""
+    return _opened(files).select(F.explode_outer("names").alias("name")).dropna().distinct()
+
+
+def match_columns(files: DataFrame) -> dict[str, str]:
+    """The `columns` for those match fields that some file has."""
+    known = header_names(files).where(F.col("name").isin(*CSV_COLUMNS))
+    found = {row.name for row in known.collect()}
+    return {header: column for header, column in CSV_COLUMNS.items() if header in found}
 
 
-def table_columns(files: DataFrame, max_columns: int = MAX_COLUMNS) -> dict[str, str]:
+def table_columns(files: DataFrame) -> dict[str, str]:
     """The `columns` that give every header name found in `files` a column of its own.
 
-    Names that would clash, ignoring case as Spark does, get a numbered suffix. Beyond
-    `max_columns` the rarest names are left to `other_fields`, so no value is lost.
+    Names that would clash, ignoring case as Spark does, get a numbered suffix. It is an error if
+    there are more names than a table can have columns.
     """
-    is_known = F.col("name").isin(*CSV_COLUMNS)
-    ranked = header_names(files).orderBy(is_known.desc(), F.desc("count"), "name")
-    headers = {row.name for row in ranked.take(max(max_columns, len(CSV_COLUMNS)))}
+    headers = set(header_names(files).limit(_WIDEST_TABLE + 1).toArrow()["name"].to_pylist())
+    if len(headers) > _WIDEST_TABLE:
+        raise ValueError(
+            f"The files have over {_WIDEST_TABLE:,} header names, too many for one table. "
+            f"`read_records` can give some of them columns and keep the rest in {OTHER_FIELDS}."
+        )
     columns = {header: column for header, column in CSV_COLUMNS.items() if header in headers}
     taken = set(_RESERVED_NAMES)
     for header in sorted(headers - set(columns)):
@@ -178,17 +210,13 @@ def table_columns(files: DataFrame, max_columns: int = MAX_COLUMNS) -> dict[str,
 
 
 def manifest(files: DataFrame) -> DataFrame:
-    """Each CSV file's season and division, its lines after the header and its parsed records."""
-    return _opened(files).select(
-        "file_name",
-        *name_parts(F.col("file_name")),
-        lines_after_header(F.col("file_bytes")).alias("n_rows"),
-        _n_parsed().alias("n_parsed"),
-    )
+    """Each file's season and division, its given `n_rows` and its number of parsed records."""
+    counts = _opened(files).groupBy("file_name", "n_rows").agg(F.sum(_n_parsed()).alias("n_parsed"))
+    return counts.select("file_name", *name_parts(F.col("file_name")), "n_rows", "n_parsed")
 
 
 def header_report(files: DataFrame) -> DataFrame:
-    """For each CSV file, which of the required header names it lacks."""
+    """For each file, which of the required header names it lacks."""
 
     def missing(required: Sequence[str]) -> Column:
         return F.array_join(F.array_except(F.lit(sorted(required)), "names"), ",")
@@ -205,14 +233,19 @@ def header_report(files: DataFrame) -> DataFrame:
 
 def column_coverage(files: DataFrame) -> DataFrame:
     """For each header name, the files that have it and the records that do and don't fill it."""
-    opened = _opened(files)
-    n_records = opened.agg(F.sum(_n_parsed())).scalar()
-    is_header = F.col("row_no") == 0
-    n_filled = F.count_if(~is_header & _value(F.col("positions")).isNotNull())
-    return (
-        _per_record(opened.withColumn("positions", F.transform("names", _position)))
-        .select("row_no", "fields", F.inline(F.arrays_zip("names", "positions")))
+    # Every file also gets a null name, under which the same pass counts all records.
+    located = _opened(files).withColumn("names", F.array_append("names", F.lit(None)))
+    is_record = F.col("row_no") > 0
+    counts = (
+        _per_record(located.withColumn("positions", F.transform("names", _position)))
+        .select("row_no", ROWS_BEFORE, "fields", F.inline(F.arrays_zip("names", "positions")))
         .groupBy(F.col("names").alias("column_name"))
-        .agg(F.count_if(is_header).alias("n_files"), n_filled.alias("n_filled"))
-        .withColumn("n_null", n_records - F.col("n_filled"))
+        .agg(
+            F.count_if(_opens_file()).alias("n_files"),
+            F.count_if(is_record & _value(F.col("positions")).isNotNull()).alias("n_filled"),
+            F.count_if(is_record).alias("n_records"),
+        )
     )
+    counts = materialize(counts, "coverage")
+    n_null = counts.agg(F.max("n_records")).scalar() - F.col("n_filled")
+    return counts.dropna(subset="column_name").withColumn("n_null", n_null).drop("n_records")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matchform import settings
 from matchform.columns import CSV_COLUMNS, FILE_ROW, MATCH_FIELDS
 from matchform.jobs import ingest
+from matchform.operators.revisions import newest_copies
 from matchform.plans import files
 from matchform.sources import raw_folder, season_csv, tables
 from tests.brute_force import read_csv
@@ -29,6 +30,10 @@ TEXTS = {
     "2425_I1_b.csv": HEADER,
     "empty.csv": "",
     "_hidden é [1]: 100%2F/..x.csv": "Div\nodd name\n",
+    "_b.csv": "Div\nunderscore\n",
+    "._c=1.csv": "Div\ndot\n",
+    "_d=1.csv": "Div\nlike a partition\n",
+    "50%25 \\.csv": f"{' ' * 3_000}\n{'x' * 3_000},Div\n1,long header\n",
     "2122_F1.CSV": f"{HEADER}\n{ROW}\n",
     "notes.txt": "Checked by hand.\n",
 }
@@ -118,15 +123,42 @@ def test_the_written_table_has_every_named_column(spark, data_dir, tmp_path):
     files.load_match_files(spark, data_dir, str(tmp_path))
     written = pq.read_table(tmp_path / "matches").to_pylist()
     (row,) = (row for row in written if row["division"] == "first")
-    extras = {" FTR", "Goals>2.5", "Home", "Res", "a`b", "div", "kickoff_2", "other_fields"}
+    extras = {" FTR", "Goals>2.5", "Home", "Res", "a`b", "div", "kickoff_2", "x" * 3_000}
     assert set(row) == {*FILE_ROW, *MATCH_FIELDS, *extras}
     assert row["div"] == " x "
 
 
-def test_names_beyond_the_column_limit_keep_their_values(spark, data_dir):
-    archive = tables.season_files(spark, data_dir)
-    records = season_csv.read_records(archive, season_csv.table_columns(archive, max_columns=1))
-    assert records.where("division = 'first'").first().other_fields == {"div": " x "}
+def test_every_header_name_gets_a_column_or_loading_fails(spark, tmp_path, monkeypatch):
+    names = [f"c{number}" for number in range(1_101)]
+    (tmp_path / "wide.csv").write_text(f"{','.join(names)}\n" * 2)
+    (row,) = ingest.read_matches(spark, str(tmp_path)).drop(*FILE_ROW).collect()
+    assert row.asDict() == dict(zip(names, names))
+    monkeypatch.setattr(season_csv, "_WIDEST_TABLE", 1_100)
+    with pytest.raises(ValueError, match="over 1,100 header names"):
+        ingest.read_matches(spark, str(tmp_path))
+
+
+def test_a_folder_of_ones_own_is_read_under_its_real_names(spark, tmp_path):
+    for name in ("_b.csv", "50%25.csv"):
+        (tmp_path / name).write_text(f"Div\n{name}\n")
+        loaded = rows_of(ingest.read_matches(spark, str(tmp_path)))
+        assert loaded == sorted((path.name, 1, path.name) for path in tmp_path.iterdir())
+
+
+def test_listed_paths_keep_their_order_names_and_repeats(spark, tmp_path, configure):
+    configure(settings.FILE_PIECE_BYTES, 8)
+    texts = {"a/x.csv": "Div\n1\n2\n3\n", "b/x.csv": "N\n4", "_y.bak": "Div\n5", "e.csv": ""}
+    for name, text in (texts | {"a/unlisted.csv": "Div\n6"}).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    paths = [tmp_path / name for name in [*texts, "a/x.csv"]]
+    loaded = ingest.read_matches(spark, paths).select("path_no", *FILE_ROW, "division", "N")
+    repeated = [(entry, "x.csv", n, str(n), None) for entry in (1, 5) for n in (1, 2, 3)]
+    assert_same_rows(loaded, [*repeated, (2, "x.csv", 1, None, "4"), (3, "_y.bak", 1, "5", None)])
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
+        ingest.read_matches(spark, [*paths, tmp_path / "absent.csv"])
+    with pytest.raises(ValueError, match="list of paths is empty"):
+        ingest.read_matches(spark, [])
 
 
 def test_only_the_wanted_seasons_and_divisions_are_read(spark, data_dir):
@@ -176,7 +208,23 @@ def test_landing_keeps_the_newest_copy_and_can_be_repeated(spark, data_dir, tmp_
         assert_same_rows(files.land_season_files(spark, data_dir, str(tmp_path)), expected)
         on_disk = {path.name: path.read_bytes() for path in tmp_path.glob("raw/*.csv")}
         assert sorted(on_disk.values()) == sorted(FINAL_FILES.values())
-        assert on_disk["2223_SP1.csv"] == CSV_FILES["2223_SP1.csv"]
+        assert all(on_disk[name] == FINAL_FILES[name] for name in FINAL_FILES if "/" not in name)
+
+
+def test_a_first_load_neither_sorts_nor_shuffles_the_files(spark, data_dir, capsys):
+    newest_copies(tables.season_files(spark, data_dir), None).explain()
+    plan = capsys.readouterr().out
+    assert "file_bytes" in plan and "Exchange" not in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["all_file_columns", "ingest_manifest", "column_coverage", "refresh_match_table"]
+)
+def test_large_table_cells_give_the_same_in_pieces(spark, data_dir, configure, name):
+    query = getattr(files, name)
+    whole = rows_of(query(spark, data_dir))
+    configure(settings.FILE_PIECE_BYTES, 40)
+    assert rows_of(query(spark, data_dir)) == whole
 
 
 def test_a_late_older_copy_does_not_overwrite_a_newer_one(spark, data_dir, tmp_path):

@@ -15,7 +15,7 @@ from matchform.ml.validation import FULL_CLASSIFIERS
 from matchform.plans import features_sql, files
 from matchform.sources import raw_folder, tables
 from matchform.sources.outputs import Outputs
-from tests.brute_force import read_csv
+from tests.brute_force import logistic_probabilities, read_csv
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import write_tables
 
@@ -30,8 +30,8 @@ def parsed_files(sample_dir):
 
 
 @pytest.fixture(scope="module")
-def expected(parsed_files, tmp_path_factory):
-    """The sample files' model table, by Python's CSV reader and DuckDB."""
+def parsed_dir(parsed_files, tmp_path_factory):
+    """A folder with the sample files as `raw_matches`, by Python's CSV reader."""
     matches = [
         {column: record.get(header) for header, column in CSV_COLUMNS.items()}
         | {"match_id": 10_000 * file_no + row_no, "source_file": name}
@@ -39,9 +39,14 @@ def expected(parsed_files, tmp_path_factory):
         for file_no, (name, (_, records)) in enumerate(parsed_files.items())
         for row_no, record in enumerate(records, 1)
     ]
-    data_dir = write_tables(tmp_path_factory.mktemp("parsed"), {"raw_matches": matches})
+    return write_tables(tmp_path_factory.mktemp("parsed"), {"raw_matches": matches})
+
+
+@pytest.fixture(scope="module")
+def expected(parsed_dir):
+    """The sample files' model table, by DuckDB."""
     sql = f"{features_sql.STEPS} SELECT *, match_id % 10000 AS row_no FROM model"
-    return run_sql(sql, data_dir)
+    return run_sql(sql, parsed_dir)
 
 
 @pytest.fixture(scope="module")
@@ -119,6 +124,21 @@ def test_diagnosis(spark, raw, expected, tmp_path):
     assert winner_report.model_name.tolist() == [ranking.model_name[0]] * 6
 
 
+def test_the_best_classifier_forecasts_the_fixtures(spark, raw, parsed_dir, expected, tmp_path):
+    rivals = {"a stump": BoostedTrees(1, 1, max_bins=1), "logreg": QUICK["logreg"]}
+    forecasts = studies.forecast_with_best(raw, Outputs(spark, str(tmp_path)), rivals)
+    assert written_csv(tmp_path, "ranking").model_name.tolist() == ["logreg", "a stump"]
+    fixtures = run_sql(features_sql.FIXTURE_FEATURES, parsed_dir).to_pandas()
+    upcoming = fixtures.dropna(subset=FEATURES)
+    probabilities = logistic_probabilities(upcoming, expected.to_pandas(), FEATURES)
+    wanted = [
+        (match_id % 10_000, "logreg", expected.num_rows, "HDA"[p.argmax()], *p.tolist())
+        for match_id, p in zip(upcoming.match_id, probabilities)
+    ]
+    assert wanted
+    assert_same_rows(forecasts.drop("source_file", *MATCH_FACTS), wanted, 1e-7)
+
+
 def test_the_smoke_run_fits_all_classifiers_on_a_sample(spark, raw, tmp_path):
     result = studies.smoke_test(raw, Outputs(spark, str(tmp_path)), n_rows=600).collect()
     assert [row[:3] for row in result] == [(name, 600, 3) for name in sorted(QUICK)]
