@@ -14,30 +14,28 @@ from matchform.streaming import forecasts, matches
 from matchform.streaming.feeds import replay
 
 _N_BATCHES = 3
-_ROWS_PER_STATE_PARTITION = 500_000
+_ROWS_PER_STATE_PARTITION = 10_000_000
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load season files into the match table as they arrive in the raw folder."""
     watched = scratch_path(spark, "raw")
-    n_files, n_large = raw_folder.write_files(tables.season_files(spark, data_dir), watched)
+    n_files, plain = raw_folder.write_files(tables.season_files(spark, data_dir), watched)
     files_per_batch = max(1, math.ceil(n_files / _N_BATCHES))
-    files = raw_folder.watch_files(spark, watched, files_per_batch, split_large=n_large > 0)
+    files = raw_folder.watch_files(spark, watched, files_per_batch, plain)
     return matches.loaded_files(files, _folder(spark)).catch_up().select(*FILE_ROW, *MATCH_FIELDS)
 
 
 def stream_upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each match's latest state from the update feed."""
     live = matches.latest_states(_feed(spark, data_dir, "match_updates"), _folder(spark))
-    states = live.catch_up(_state_partitions(tables.match_updates(spark, data_dir)))
-    return states.select("match_id", "update_id", "sent_at", *MATCH_FIELDS)
+    return live.catch_up().select("match_id", "update_id", "sent_at", *MATCH_FIELDS)
 
 
 def stream_closing_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each match's opening and closing implied probabilities from the update feed."""
     updates = _feed(spark, data_dir, "match_updates")
-    live = matches.opening_and_closing_odds(updates, _folder(spark))
-    return live.catch_up(_state_partitions(tables.match_updates(spark, data_dir)))
+    return matches.opening_and_closing_odds(updates, _folder(spark)).catch_up()
 
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,24 +53,24 @@ def stream_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the weekly balance of outcomes as results arrive."""
     live = matches.weekly_balance(_feed(spark, data_dir, "raw_matches"), _folder(spark))
-    # However many matches come, the state has only one row per week.
-    return live.catch_up(state_partitions=4)
+    return live.catch_up()
 
 
 def stream_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each model's monthly accuracy and log loss as forecasts arrive."""
-    played = tables.raw_matches(spark, data_dir)
-    live = forecasts.monthly_scores(_feed(spark, data_dir, "forecasts"), played, _folder(spark))
-    scores = live.catch_up(_state_partitions(tables.forecasts(spark, data_dir)))
+    arriving, played = _feed(spark, data_dir, "forecasts"), tables.raw_matches(spark, data_dir)
+    partitions = _state_partitions(tables.forecasts(spark, data_dir))
+    scores = forecasts.monthly_scores(arriving, played, _folder(spark), partitions).catch_up()
     return scores.select(MODEL, "month_start", "n_scored", "accuracy", "log_loss")
 
 
 def stream_settle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle arriving forecasts against the results that the feed brings within a week."""
     feeds = (_feed(spark, data_dir, name) for name in ("forecasts", "match_updates"))
-    live = forecasts.settled_forecasts(*feeds, _folder(spark))
     stored = tables.forecasts(spark, data_dir), tables.match_updates(spark, data_dir)
-    return live.catch_up(_state_partitions(*stored))
+    partitions = _state_partitions(*stored)
+    live = forecasts.settled_forecasts(*feeds, _folder(spark), state_partitions=partitions)
+    return live.catch_up()
 
 
 def stream_score_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:

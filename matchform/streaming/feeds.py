@@ -1,11 +1,9 @@
 """Turning stored rows into a stream, and taking repeated deliveries out of one."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchform.sources.scratch import scratch_path
@@ -32,11 +30,8 @@ def once_each(feed: DataFrame, identifier: str) -> DataFrame:
     """The first delivery of each `identifier`, however late the others come.
 
     Spark's streaming deduplication shuffles every copy to the task that holds its state. Copies
-    are therefore thinned out before the shuffle, so that a flood of them can't pile up there.
+    are therefore first removed per input partition, so that a flood of them can't pile up there.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[identifier].to_numpy(), return_index=True)[1])
-
-    return feed.mapInArrow(thin, feed.schema).dropDuplicates([identifier])
+    spread = feed.withColumn("_partition", F.spark_partition_id())
+    thinned = spread.dropDuplicates([identifier, "_partition"]).drop("_partition")
+    return thinned.dropDuplicates([identifier])

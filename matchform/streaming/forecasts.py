@@ -1,8 +1,11 @@
 """Live tables of forecasts: making them, settling them and scoring them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform import settings
 from matchform.jobs.forecasting import forecast
 from matchform.ml.base import OutcomeModel
 from matchform.operators import form, metrics
@@ -12,13 +15,16 @@ from matchform.operators.model_table import fixture_features, fixtures, labelled
 from matchform.sources.scratch import materialize
 from matchform.sources.versioned_table import VersionedTable
 from matchform.streaming.feeds import once_each
-from matchform.streaming.live_table import LiveTable
+from matchform.streaming.live_table import LiveTable, fixed_at_first_start
 
 
-def monthly_scores(forecasts: DataFrame, matches: DataFrame, folder: str) -> LiveTable:
+def monthly_scores(
+    forecasts: DataFrame, matches: DataFrame, folder: str, state_partitions: int | None = None
+) -> LiveTable:
     """Keep each model's accuracy and log loss per month of issue, against stored `matches`.
 
-    Every `forecast_id` counts once. A batch adds its tallies to those stored for its months.
+    Every `forecast_id` counts once, so the ids are kept in state, on disk. A batch adds its
+    tallies to those stored for its months.
     """
     key = [MODEL, "month_start"]
     results = materialize(labelled(matches).select("match_id", "label"), "results")
@@ -33,18 +39,27 @@ def monthly_scores(forecasts: DataFrame, matches: DataFrame, folder: str) -> Liv
         return tallies.select("*", *metrics.measure(scorers))
 
     unique = once_each(with_valid_prediction(forecasts), "forecast_id")
-    return LiveTable.upserting(unique, folder, key, added)
+    partitions = state_partitions or settings.task_count(forecasts.sparkSession)
+    return LiveTable.upserting(unique, folder, key, added, partitions)
 
 
 def settled_forecasts(
-    forecasts: DataFrame, updates: DataFrame, folder: str, within_days: int = 7, fan_out: int = 4
+    forecasts: DataFrame,
+    updates: DataFrame,
+    folder: str,
+    within_days: int = 7,
+    state_partitions: int | None = None,
 ) -> LiveTable:
     """Append a row for each forecast and each result of its match that follows `within_days`.
 
-    Either side may come first or late, so both are kept in state. The join key adds a period of
-    time and one of `fan_out` salts to the match, which splits a match with very many forecasts
-    over tasks and compares a forecast only with results near it in time.
+    Either side may come first or late, so both are kept in state, on disk. The join key adds a
+    period of time and a salt to the match, which splits a match with very many forecasts over
+    tasks and compares a forecast only with results near it in time.
     """
+    spark = forecasts.sparkSession
+    partitions = state_partitions or settings.task_count(spark)
+    # More salts shrink a hot match's tasks but copy every result. At the root both weigh the same.
+    fan_out = fixed_at_first_start(spark, folder, "fan-out", math.ceil(math.sqrt(partitions)))
 
     def period(moment: str) -> Column:
         return F.floor(F.unix_date(F.col(moment).cast("date")) / within_days)
@@ -67,7 +82,7 @@ def settled_forecasts(
         .select("forecast_id", "update_id", MODEL, "match_id", "prediction", "label")
         .withColumn("is_correct", F.col("prediction") == F.col("label"))
     )
-    return LiveTable.appending(settled, folder)
+    return LiveTable.appending(settled, folder, partitions)
 
 
 def fixture_forecasts(

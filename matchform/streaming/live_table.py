@@ -2,32 +2,44 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matchform.sources import filesystem
 from matchform.sources.scratch import temporarily_materialized
 from matchform.sources.versioned_table import VersionedTable
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# Unless the session chooses otherwise. Spark's default would hold all state on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Started again on the same folder, it resumes without losing or doubling a row."""
+    """Started again on the same folder, it resumes without losing or doubling a row.
+
+    A stream with state must name its `state_partitions`, which the first start fixes for good.
+    """
 
-    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     @classmethod
-    def appending(cls, rows: DataFrame, folder: str) -> "LiveTable":
+    def appending(
+        cls, rows: DataFrame, folder: str, state_partitions: int | None = None
+    ) -> "LiveTable":
         """Append a stream to a Parquet table."""
         path = table_path(folder)
         reader = rows.sparkSession.read.schema(rows.schema)
-        writer = rows.writeStream.format("parquet").option("path", path)
-        return cls(rows.sparkSession, folder, writer, lambda: reader.parquet(path))
+        writer = _writer(rows, state_partitions).format("parquet").option("path", path)
+        return cls(folder, writer, lambda: reader.parquet(path))
 
     @classmethod
     def upserting(
@@ -36,9 +48,10 @@ class LiveTable:
         folder: str,
         key: Sequence[str],
         changes: Callable[[DataFrame, VersionedTable], DataFrame] | None = None,
+        state_partitions: int | None = None,
     ) -> "LiveTable":
         """Upsert each batch by `key`, or the `changes` that follow from it and the table so far."""
-        table = VersionedTable(rows.sparkSession, table_path(folder), key)
+        table = VersionedTable(rows.sparkSession, table_path(folder), key, order=key)
 
         def commit(batch: DataFrame, batch_no: int) -> None:
             if batch_no <= table.version:
@@ -52,7 +65,7 @@ class LiveTable:
                 with temporarily_materialized(batch, "batch", table.spark) as stored:
                     table.commit(changes(stored, table), batch_no)
 
-        return cls.per_batch(rows, folder, commit, table.read)
+        return cls.per_batch(rows, folder, commit, table.read, state_partitions)
 
     @classmethod
     def per_batch(
@@ -61,32 +74,51 @@ class LiveTable:
         folder: str,
         write: Callable[[DataFrame, int], None],
         read: Callable[[], DataFrame],
+        state_partitions: int | None = None,
     ) -> "LiveTable":
         """Hand each batch and its number to `write`, for which a repeat must be harmless."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(write)
-        return cls(rows.sparkSession, folder, writer, read)
-
-    def start(self, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
-        """Run in the background, with the arguments of `DataStreamWriter.trigger`.
-
-        The first start fixes the number of partitions for good. By default it is the session's
-        number of shuffle partitions.
-        """
-        writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
-        usual = self.spark.conf.get(_PARTITIONS)
-        # A stream copies the session's settings when it starts.
-        self.spark.conf.set(_PARTITIONS, state_partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual)
-
-    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
+        writer = _writer(rows, state_partitions).outputMode("update").foreachBatch(write)
+        return cls(folder, writer, read)
+
+    def start(self, **trigger: object) -> StreamingQuery:
+        """Run in the background, with the arguments of `DataStreamWriter.trigger`."""
+        writer = self.writer.option("checkpointLocation", checkpoint_path(self.folder))
+        return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+
+    def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        self.start(state_partitions, availableNow=True).awaitTermination()
+        self.start(availableNow=True).awaitTermination()
         return self.read()
 
 
+def _writer(rows: DataFrame, state_partitions: int | None) -> DataStreamWriter:
+    """A stream with state runs in a copy of its session, so the caller's settings stay as set."""
+    if state_partitions is None:
+        return rows.writeStream
+    spark, view = rows.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**_STATE_ON_DISK, **spark.conf.getAll}.items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").writeStream
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def fixed_at_first_start(spark: SparkSession, folder: str, name: str, value: int) -> int:
+    """`value`, unless the stream in `folder` has begun with another, which its state relies on."""
+    marks = f"{checkpoint_path(folder)}/{name}"
+    if not filesystem.child_names(spark, marks):
+        filesystem.make_folder(spark, f"{marks}/{value}")
+    return int(*filesystem.child_names(spark, marks))
+
+
+def checkpoint_path(folder: str) -> str:
+    return f"{folder}/checkpoint"
+
+
 def table_path(folder: str) -> str:
     return f"{folder}/table"

@@ -1,5 +1,7 @@
 """Live tables of matches, odds, form and features."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from matchform.jobs.stores import FeatureStore
 from matchform.operators import form
 from matchform.operators.model_table import labelled, require_columns, with_kickoff
 from matchform.operators.odds import priced
-from matchform.operators.revisions import MATCH_VERSION
+from matchform.operators.pruning import rows_with_keys
+from matchform.operators.revisions import MATCH_VERSION, newer_than_stored
 from matchform.operators.rows import named, where_computed
 from matchform.sources import season_csv
 from matchform.sources.versioned_table import VersionedTable
@@ -23,23 +26,40 @@ def loaded_files(files: DataFrame, folder: str) -> LiveTable:
 
 
 def latest_states(updates: DataFrame, folder: str) -> LiveTable:
-    """Keep each match's newest update. A late one never displaces a newer one."""
-    state = F.max(F.struct(*MATCH_VERSION, *MATCH_FIELDS)).alias("state")
-    latest = updates.groupBy("match_id").agg(state).select("match_id", "state.*")
-    return LiveTable.upserting(latest, folder, MATCH_ID)
+    """Keep each match's newest update. A late one never displaces a newer one.
+
+    Each batch is merged into the table itself, so the stream holds no state.
+    """
+
+    def newer(batch: DataFrame, table: VersionedTable) -> DataFrame:
+        return newer_than_stored(batch, table.read_if_exists(), "match_id", MATCH_VERSION)
+
+    states = updates.select("match_id", *MATCH_VERSION, *MATCH_FIELDS)
+    return LiveTable.upserting(states, folder, MATCH_ID, newer)
 
 
 def opening_and_closing_odds(updates: DataFrame, folder: str) -> LiveTable:
-    """Keep each match's first and last implied probabilities from before its kickoff."""
-    quotes = where_computed(with_kickoff(priced(updates)), F.col("sent_at") < F.col("kickoff"))
+    """Keep each match's first and last implied probabilities from before its kickoff.
+
+    The table holds both quotes with their versions, so the stream holds no state.
+    """
+
+    def widened(batch: DataFrame, table: VersionedTable) -> DataFrame:
+        if (stored := table.read_if_exists()) is not None:
+            batch = batch.unionByName(rows_with_keys(stored, batch, "match_id"))
+        ends = F.min("opening").alias("opening"), F.max("closing").alias("closing")
+        return batch.groupBy("match_id").agg(*ends)
+
     quote = F.struct(*MATCH_VERSION, *MARKET_FEATURES)
-    opening, closing = F.min(quote), F.max(quote)
+    in_time = where_computed(with_kickoff(priced(updates)), F.col("sent_at") < F.col("kickoff"))
+    quotes = in_time.select("match_id", quote.alias("opening"), quote.alias("closing"))
     columns = {
-        "closed_at": closing["sent_at"],
-        **{name: opening[implied] for name, implied in zip(OPENING, IMPLIED)},
-        **{name: closing[name] for name in MARKET_FEATURES},
+        "closed_at": F.col("closing.sent_at"),
+        **{name: F.col("opening")[implied] for name, implied in zip(OPENING, IMPLIED)},
+        **{name: F.col("closing")[name] for name in MARKET_FEATURES},
     }
-    return LiveTable.upserting(quotes.groupBy("match_id").agg(*named(columns)), folder, MATCH_ID)
+    live = LiveTable.upserting(quotes, folder, MATCH_ID, widened)
+    return replace(live, read=lambda: live.read().select("match_id", *named(columns)))
 
 
 def weekly_balance(matches: DataFrame, folder: str) -> LiveTable:
@@ -51,7 +71,8 @@ def weekly_balance(matches: DataFrame, folder: str) -> LiveTable:
         for outcome in OUTCOMES
     }
     weeks = results.groupBy(week).agg(*named({"n_matches": F.count("*"), **shares}))
-    return LiveTable.upserting(weeks, folder, ["week_start"])
+    # However many matches come, the state has only one row per week.
+    return LiveTable.upserting(weeks, folder, ["week_start"], state_partitions=4)
 
 
 def current_team_form(matches: DataFrame, folder: str) -> LiveTable:

@@ -7,6 +7,7 @@ import pytest
 
 from matchform import settings
 from matchform.columns import FILE_ROW
+from matchform.jobs.forecasting import publish_baseline
 from matchform.plans import files, streams, streams_sql
 from matchform.sources import raw_folder, tables
 from matchform.streaming import forecasts, matches
@@ -33,28 +34,52 @@ def forget_commit(folder: Path, batch_no: int) -> None:
         (folder / "checkpoint" / "commits" / name).unlink()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_late_rows_and_a_repeated_batch(spark, awkward_dir, tmp_path, name):
-    job, feed_names, sql = JOBS[name]
-    at_rest = [tables.raw_matches(spark, awkward_dir)] if name == "scores" else []
+def run_with_restarts(spark, data_dir, folder, job, feed_names, *at_rest):
+    """The table after the feeds came in two interleaved halves, the second of them twice."""
 
     def deliver(half: int) -> None:
         for feed in feed_names:
-            rows = pq.read_table(tables.location(awkward_dir, feed))
-            (tmp_path / feed).mkdir(exist_ok=True)
-            pq.write_table(rows[half::2], tmp_path / feed / f"{half}.parquet")
+            rows = pq.read_table(tables.location(data_dir, feed))
+            (folder / feed).mkdir(exist_ok=True)
+            pq.write_table(rows[half::2], folder / feed / f"{half}.parquet")
 
     def start_and_catch_up():
         readers = {feed: spark.readStream.schema(tables.FEED_SCHEMAS[feed]) for feed in feed_names}
-        feeds = (reader.parquet(str(tmp_path / feed)) for feed, reader in readers.items())
-        return job(*feeds, *at_rest, str(tmp_path)).catch_up()
+        feeds = (reader.parquet(str(folder / feed)) for feed, reader in readers.items())
+        return job(*feeds, *at_rest, str(folder)).catch_up()
 
     for half in (1, 0):
         deliver(half)
         start_and_catch_up()
-    forget_commit(tmp_path, 1)
+    forget_commit(folder, 1)
+    return start_and_catch_up()
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_late_rows_and_a_repeated_batch(spark, awkward_dir, tmp_path, configure, name):
+    job, feed_names, sql = JOBS[name]
+    at_rest = [tables.raw_matches(spark, awkward_dir)] if name == "scores" else []
+    cluster_sizes = iter([2, 9, 3])
+
+    def resized(*arguments):
+        configure("spark.sql.shuffle.partitions", next(cluster_sizes))
+        return job(*arguments)
+
+    table = run_with_restarts(spark, awkward_dir, tmp_path, resized, feed_names, *at_rest)
     expected = run_sql(sql, awkward_dir)
-    assert_same_rows(start_and_catch_up().select(expected.column_names), expected)
+    assert_same_rows(table.select(expected.column_names), expected)
+    state_files = {path.suffix for path in tmp_path.glob("checkpoint/state/**/1.*")}
+    assert (".changelog" in state_files) == (name in ("balance", "scores", "settled"))
+    assert ".delta" not in state_files
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_fixture_forecasts_resume_after_a_stop(spark, awkward_dir, tmp_path):
+    played = tables.raw_matches(spark, awkward_dir)
+    at_rest = played, publish_baseline(played, str(tmp_path / "model"))
+    job = forecasts.fixture_forecasts
+    table = run_with_restarts(spark, awkward_dir, tmp_path, job, ["match_updates"], *at_rest)
+    assert_same_rows(table, streams.stream_score_fixtures(spark, awkward_dir))
 
 
 def test_each_arriving_file_is_loaded_once_under_its_own_header(spark, tmp_path):
@@ -64,13 +89,14 @@ def test_each_arriving_file_is_loaded_once_under_its_own_header(spark, tmp_path)
 
     (tmp_path / "raw").mkdir()
     assert start_and_catch_up().count() == 0
-    for name, text in {"b.csv": "Div,FTR\nE0,H\n", "a.csv": "FTR,Crowd,Div\nA,900,D1\n"}.items():
+    texts = {"_a.csv": "FTR,Crowd,Div\nA,900,D1\n", "b.csv": "Div,FTR\nE0,H\n"}
+    for name, text in texts.items():
         (tmp_path / "raw" / name).write_text(text)
         (tmp_path / "raw" / f"{name}.bak").write_text(text)
         start_and_catch_up()
     forget_commit(tmp_path, 1)
     loaded = start_and_catch_up().selectExpr(*FILE_ROW, "division", "ftr", "other_fields.Crowd")
-    assert rows_of(loaded) == [("a.csv", 1, "D1", "A", "900"), ("b.csv", 1, "E0", "H", None)]
+    assert rows_of(loaded) == [("_a.csv", 1, "D1", "A", "900"), ("b.csv", 1, "E0", "H", None)]
 
 
 def test_a_feed_without_a_required_column_is_refused(spark, awkward_dir, tmp_path):
