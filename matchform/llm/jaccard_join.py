@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from matchform.llm.batches import map_texts, text_or_empty
 from matchform.llm.components import component_roots
-from matchform.llm.joins import lookup, split_by_keys
 from matchform.llm.ragged import Ragged
 from matchform.llm.shingles import SHINGLE_WORDS, Banding, shingles
+from matchform.operators.pruning import split_by_keys
+from matchform.operators.skew import lookup
 from matchform.sources.scratch import materialize
 
 # A tile's sets are multiplied as a matrix of zeros and ones, so many cells at a time.

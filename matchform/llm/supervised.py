@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from matchform.columns import SEED
 from matchform.llm.batches import map_texts, slices, valid_text
-from matchform.llm.joins import split_by_keys
 from matchform.llm.shingles import string_hashes
+from matchform.operators.pruning import split_by_keys
 from matchform.operators.sampling import sample_exact
 from matchform.session import ship_library
 from matchform.sources.scratch import materialize
