@@ -9,7 +9,6 @@ return the columns that they were given.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchform.llm import queries
 from matchform.llm.byte_pairs import round_trip
