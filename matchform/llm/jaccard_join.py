@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchform.llm.batches import map_texts, text_or_empty
@@ -23,6 +23,7 @@ from matchform.llm.components import component_roots
 from matchform.llm.ragged import Ragged
 from matchform.llm.shingles import SHINGLE_WORDS, Banding, shingles
 from matchform.operators.pruning import split_by_keys
+from matchform.operators.rows import named
 from matchform.operators.skew import lookup
 from matchform.sources.scratch import materialize
 
@@ -62,9 +63,19 @@ class JaccardJoin:
         that are similar enough, copies included. The representative is the least id with the
         same set. Rows with a null id have a null class.
         """
-        classes = self._classes(docs).select("doc_id", "class_id", "n_links", "representative")
+        members, sets = self._distinct_sets(docs)
+        summaries = self._summaries(docs, sets, _all_tiles(self._in_buckets(sets)))
+        degrees = summaries.groupBy("node").agg(F.sum("n_links").alias("near"))
+        by_set = _with_class(sets, component_roots(summaries.drop("n_links")))
+        by_set = by_set.join(degrees, "node", "left").select(
+            "digest",
+            "class_id",
+            (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.col("node").alias("representative"),
+        )
+        classes = lookup(members.select("doc_id", "digest"), by_set, ["digest"], "doc_id")
         anonymous = docs.where(F.col("doc_id").isNull()).select("doc_id", F.lit(0).alias("n_links"))
-        return classes.unionByName(anonymous, allowMissingColumns=True)
+        return classes.drop("digest").unionByName(anonymous, allowMissingColumns=True)
 
     def links(self, docs: DataFrame) -> DataFrame:
         """Each link between representatives once: `left_id` < `right_id`, and their `jaccard`.
@@ -72,13 +83,20 @@ class JaccardJoin:
         A dense group has quadratically many. `classes` sums them up without listing them.
         """
         _, sets = self._distinct_sets(docs)
+        tiles = self._tiles(docs, sets, _all_tiles(self._in_buckets(sets)))
         schema = "left_id bigint, right_id bigint, jaccard double"
-        return self._tiles(docs, sets).applyInArrow(lambda tile: self._list_links(tile), schema)
+        return tiles.applyInArrow(lambda tile: self._list_links(tile), schema)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One row of each class, that of its least id, and the rows with null ids."""
+        """One row of each class, that of its least id, and the rows with null ids.
+
+        This needs no link counts, so even a huge group of near copies costs about linear time.
+        """
+        members, sets = self._distinct_sets(docs)
+        by_set = _with_class(sets, self._roots(docs, sets))
         stays = F.col("doc_id") == F.col("class_id")
-        contested = self._classes(docs).where(~stays | (F.col("n_rows") > 1))
+        classes = lookup(members, by_set, ["digest"], "doc_id")
+        contested = classes.where(~stays | (F.col("n_rows") > 1))
         contested = contested.select("doc_id", "text_hash", stays.alias("stays"))
         contested = materialize(contested, "contested")
         doubtful, unique = split_by_keys(docs, contested, "doc_id")
@@ -87,24 +105,40 @@ class JaccardJoin:
         kept = packed.join(contested, "doc_id", "left").where(F.coalesce(chosen, F.lit(True)))
         return unique.union(kept.dropDuplicates(["doc_id"]).select("row.*"))
 
-    def _classes(self, docs: DataFrame) -> DataFrame:
-        members, sets = self._distinct_sets(docs)
-        summaries = self._tiles(docs, sets).applyInArrow(
-            lambda tile: self._sum_up_links(tile), "node bigint, towards bigint, n_links bigint"
-        )
-        summaries = materialize(summaries, "tile-links")
-        linked = (
-            sets.select("digest", F.col("doc_id").alias("node"), "copies")
-            .join(summaries.groupBy("node").agg(F.sum("n_links").alias("near")), "node", "left")
-            .join(component_roots(summaries.select("node", "towards")), "node", "left")
-        )
-        by_set = linked.select(
-            "digest",
-            F.coalesce("root", "node").alias("class_id"),
-            (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.col("node").alias("representative"),
+    def _roots(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The components of all links, without comparing most pairs that are known to connect.
+
+        Comparing within blocks connects a dense group, as every band deals its blocks anew. In a
+        large bucket, only members outside its main component must then meet all the others.
+        """
+        placed = materialize(self._in_buckets(sets), "placed")
+        own = _block(F.col("n_blocks"))
+        within = self._summaries(docs, sets, _meeting(placed, own, own, own + 1))
+        roots = component_roots(within.drop("n_links"))
+        crowded = placed.where(F.col("n_blocks") > 1)
+        if crowded.isEmpty():
+            return roots
+
+        crowded = crowded.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        crowded = materialize(crowded.withColumn("root", F.coalesce("root", "doc_id")), "crowded")
+        loads = crowded.groupBy("bucket", "root").agg(self._load().alias("load"))
+        plans = loads.groupBy("bucket").agg(
+            F.max(F.struct("load", "root")).root.alias("main"),
+            F.ceil(F.max("load")).alias("n_inside"),
+            F.ceil(F.sum("load") - F.max("load")).alias("n_outside"),
         )
-        return lookup(members, by_set, ["digest"], spread_by="doc_id")
+        n_inside, n_outside = F.col("n_inside"), F.col("n_outside")
+        planned = lookup(crowded, materialize(plans.where(n_outside > 0)), ["bucket"], "doc_id")
+        is_inside = F.col("root") == F.col("main")
+        block = F.when(is_inside, n_outside + _block(n_inside)).otherwise(_block(n_outside))
+        end = F.when(is_inside, n_outside).otherwise(n_outside + n_inside)
+        across = self._summaries(docs, sets, _meeting(planned, block, F.lit(0), end))
+        return component_roots(roots.union(across.drop("n_links")))
+
+    def _summaries(self, docs: DataFrame, sets: DataFrame, places: DataFrame) -> DataFrame:
+        schema = "node bigint, towards bigint, n_links bigint"
+        tiles = self._tiles(docs, sets, places)
+        return materialize(tiles.applyInArrow(lambda tile: self._sum_up(tile), schema), "tiles")
 
     def _distinct_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each document's set `digest`, and each set's representative, copies and buckets."""
@@ -125,18 +159,20 @@ class JaccardJoin:
         sets = signed.drop("digest").join(representatives, ["doc_id", "text_hash"])
         return members, materialize(sets.dropDuplicates(["doc_id", "text_hash"]), "sets")
 
-    def _placements(self, sets: DataFrame) -> DataFrame:
-        """For each set that must be compared, the buckets to which it goes."""
+    def _load(self) -> Column:
+        """How many blocks a group of sets fills. A set is never cut, so it fills one at most."""
+        by_size = F.sum(F.least("n_shingles", F.lit(self.block_shingles))) / self.block_shingles
+        return F.greatest(F.count("*") / self.block_documents, by_size)
+
+    def _in_buckets(self, sets: DataFrame) -> DataFrame:
+        """`doc_id`, `band`, `bucket` and its `n_blocks`, for the buckets that need comparing."""
         bands = F.posexplode("buckets").alias("band", "bucket")
         banded = sets.select("doc_id", "n_shingles", bands)
-        load = F.greatest(
-            F.count("*") / self.block_documents, F.sum("n_shingles") / self.block_shingles
-        )
         buckets = banded.groupBy("bucket").agg(
             F.min("band").alias("band"),
             F.count("*").alias("n_members"),
             F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
-            F.least(F.ceil(load), F.count("*")).cast("int").alias("n_blocks"),
+            F.ceil(self._load()).alias("n_blocks"),
         )
         earliest = (
             buckets.where(F.col("n_members") > 1)
@@ -144,15 +180,13 @@ class JaccardJoin:
             .agg(F.min_by("bucket", "band").alias("bucket"))
         )
         earliest = materialize(earliest.select("bucket", "n_blocks"), "buckets")
-        likely, _ = split_by_keys(banded.drop("n_shingles"), earliest, "bucket")
-        placed = lookup(likely, earliest, ["bucket"], spread_by="doc_id")
-        places = F.collect_list(F.struct("bucket", "band", "n_blocks")).alias("places")
-        return placed.groupBy("doc_id").agg(places)
+        likely, _ = split_by_keys(banded, earliest, "bucket")
+        return lookup(likely, earliest, ["bucket"], spread_by="doc_id")
 
-    def _tiles(self, docs: DataFrame, sets: DataFrame) -> GroupedData:
+    def _tiles(self, docs: DataFrame, sets: DataFrame, places: DataFrame) -> GroupedData:
         """The full sets, grouped by bucket and pair of blocks."""
         carried = ["doc_id", "copies", "buckets", "places"]
-        wanted = sets.join(self._placements(sets), "doc_id").select("text_hash", *carried)
+        wanted = sets.join(places, "doc_id").select("text_hash", *carried)
         wanted = materialize(wanted, "candidates")
         likely, _ = split_by_keys(docs.select("doc_id", "text"), wanted, "doc_id")
         identity = ["doc_id", "text_hash"]
@@ -160,12 +194,10 @@ class JaccardJoin:
         placed = map_texts(texts, self._pack_sets, "shingles binary", keep=carried).select(
             "doc_id", "copies", "buckets", "shingles", F.inline("places")
         )
-        block = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("n_blocks")).cast("int")
         tiled = placed.select(
-            *("doc_id", "copies", "shingles", "bucket"),
+            *("doc_id", "copies", "shingles", "bucket", "block"),
             F.slice("buckets", 1, F.col("band")).alias("earlier_buckets"),
-            block.alias("block"),
-            F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("opposite"),
+            F.explode(F.sequence("first", F.col("end") - 1)).alias("opposite"),
         )
         corners = {"low": F.least("block", "opposite"), "high": F.greatest("block", "opposite")}
         return tiled.withColumns(corners).groupBy("bucket", *corners)
@@ -200,7 +232,7 @@ class JaccardJoin:
         lower, higher = np.sort([ids[left], ids[right]], axis=0)
         return pa.table({"left_id": lower, "right_id": higher, "jaccard": jaccard})
 
-    def _sum_up_links(self, tile: pa.Table) -> pa.Table:
+    def _sum_up(self, tile: pa.Table) -> pa.Table:
         left, right, _ = self._verify(tile)
         ends, others = np.concatenate([left, right]), np.concatenate([right, left])
         ids, n_links = tile["doc_id"].to_numpy(), np.zeros(len(tile), np.int64)
@@ -219,6 +251,25 @@ def _identified(docs: DataFrame) -> DataFrame:
     )
 
 
+def _with_class(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    nodes = sets.select("digest", F.col("doc_id").alias("node"), "copies")
+    return nodes.join(roots, "node", "left").withColumn("class_id", F.coalesce("root", "node"))
+
+
+def _block(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "bucket"), n_blocks)
+
+
+def _meeting(placed: DataFrame, block: Column, first: Column, end: Column) -> DataFrame:
+    """Each set's `places`: in every bucket its block, and the range of blocks that it meets."""
+    place = F.struct("bucket", "band", *named({"block": block, "first": first, "end": end}))
+    return placed.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+
+
+def _all_tiles(placed: DataFrame) -> DataFrame:
+    return _meeting(placed, _block(F.col("n_blocks")), F.lit(0), F.col("n_blocks"))
+
+
 def _intersection_sizes(sets: Ragged, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """How many values each of the sets `rows` shares with each other set of `columns`."""
     order = np.argsort(sets.values)

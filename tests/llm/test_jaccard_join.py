@@ -72,11 +72,25 @@ def test_the_query_agrees_with_all_pairs(spark, corpus_dir, corpus_texts):
     assert sorted(found) == all_classes(corpus_texts)
 
 
-def test_a_large_bucket_is_cut_into_small_tiles(spark):
+def test_deduplication_in_tiny_blocks_still_finds_every_class(spark, texts):
+    kept = JaccardJoin(block_documents=2).deduplicate(table(spark, texts.items()))
+    class_ids = {class_id for _, class_id, *_ in all_classes(texts)}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(class_ids)
+
+
+def test_a_dense_group_is_cut_into_small_tiles_and_deduplicated_in_linear_work(spark, monkeypatch):
+    tiles_of, sizes = JaccardJoin._tiles, []
+
+    def measuring(*arguments):
+        tiles = tiles_of(*arguments)
+        sizes.extend(row["count"] for row in tiles.count().collect())
+        return tiles
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", measuring)
     join = JaccardJoin(block_documents=50)
-    docs = table(spark, [(n, f"{prose(1, 100)} page{n}") for n in range(400)])
-    sizes = join._tiles(docs, join._distinct_sets(docs)[1]).count().collect()
-    assert max(row["count"] for row in sizes) < 150
+    docs = table(spark, [(n, f"{prose(1, 100)} page{n}") for n in range(600)])
+    assert [row.doc_id for row in join.deduplicate(docs).collect()] == [0]
+    assert max(sizes) < 100 and sum(sizes) <= 600 * join.banding.bands
 
 
 def test_banding_reaches_its_recall_at_the_threshold():
