@@ -12,13 +12,14 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.columns import SEED
 from matchform.llm.batches import map_texts, slices, valid_text
 from matchform.llm.shingles import string_hashes
 from matchform.operators.pruning import split_by_keys
+from matchform.operators.rows import small_table
 from matchform.operators.sampling import sample_exact
 from matchform.session import ship_library
 from matchform.sources.scratch import materialize
@@ -90,14 +91,14 @@ def fit_classifier(
     """
     known = materialize(_known_labels(docs, labels, label), "labels")
     sample = _draw_sample(docs, known, bound)
-    examples = sample.select("text", "label", "doc_id").toArrow().sort_by("doc_id")
-    texts = examples["text"].cast(pa.string()).combine_chunks()
-    truth = examples["label"].to_numpy() == 1
+    texts = sample["text"].cast(pa.string()).combine_chunks()
+    truth = sample["label"].to_numpy() == 1
     model, unseen_margins = _fit_folds(docs.sparkSession, texts, truth, learn)
 
-    others = known.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
     cases = np.column_stack([unseen_margins, truth, np.ones(len(truth))])
     if known.count() > len(truth):
+        sampled = small_table(docs.sparkSession, zip(sample["doc_id"].to_pylist()), "doc_id bigint")
+        others = known.join(F.broadcast(sampled), "doc_id", "left_anti")
         cases = np.vstack([cases, _margin_counts(docs, others, model)])
     return TextClassifier(model, *fit_sigmoid(*(cases if len(cases) else np.c_[0, usual, 1]).T))
 
@@ -111,29 +112,29 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _known_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    given = labels.select("doc_id", F.col(label).cast("double").alias("value"))
-    agreed = given.where(F.col("value").isin(0, 1)).groupBy("doc_id").agg(F.avg("value").alias("m"))
-    clear = agreed.where(F.col("m").isin(0, 1)).select("doc_id", F.col("m").cast("int"))
-    return clear.toDF("doc_id", "label").join(docs.select("doc_id"), "doc_id", "left_semi")
+    value = F.col(label).cast("double")
+    means = labels.where(value.isin(0, 1)).groupBy("doc_id").agg(F.avg(value).alias("label"))
+    agreed = means.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))
+    return agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
 
 
-def _draw_sample(docs: DataFrame, known: DataFrame, bound: SampleBound) -> DataFrame:
+def _draw_sample(docs: DataFrame, known: DataFrame, bound: SampleBound) -> pa.Table:
     """The ids are drawn first and broadcast, so no other text leaves the task that reads it."""
     zeros, ones = (
         sample_exact(known.where(F.col("label") == value), bound.rows, key=["doc_id"])
         for value in (0, 1)
     )
     texts = docs.select("doc_id", valid_text().alias("text"))
-    drawn = texts.join(F.broadcast(zeros.union(ones)), "doc_id")
-    drawn = materialize(drawn.groupBy("doc_id", "label").agg(F.min("text").alias("text")), "drawn")
-    sizes = drawn.select("doc_id", "label", F.octet_length("text").alias("bytes"))
-    so_far = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(SEED), "doc_id"), "doc_id")
-    fitting = (
-        sizes.where(F.col("bytes") <= bound.text_bytes)
-        .withColumn("total", F.sum("bytes").over(so_far))
-        .where(F.col("total") <= bound.text_bytes)
-    )
-    return drawn.join(F.broadcast(materialize(fitting.select("doc_id"), "sample")), "doc_id")
+    drawn = materialize(texts.join(F.broadcast(zeros.union(ones)), "doc_id"), "drawn")
+    sizes = drawn.groupBy(F.xxhash64(F.lit(SEED), "doc_id"), "doc_id", "label")
+    room, chosen = [bound.text_bytes] * 2, []
+    for _, doc_id, label, size in sorted(sizes.agg(F.max(F.octet_length("text"))).collect()):
+        if size <= room[label]:
+            room[label] -= size
+            chosen.append([doc_id])
+    ids = small_table(docs.sparkSession, chosen, "doc_id bigint")
+    sample = drawn.join(F.broadcast(ids), "doc_id").groupBy("doc_id", "label")
+    return sample.agg(F.min("text").alias("text")).toArrow().sort_by("doc_id")
 
 
 def _fit_folds(
