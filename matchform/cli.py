@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,11 +43,11 @@ _QUERY_MODULES = (
 )
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `matchform.plans`, by name."""
+def named_queries(modules: Sequence[ModuleType] = _QUERY_MODULES) -> dict[str, Callable]:
+    """The public functions of these modules, by name."""
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -69,20 +70,22 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Outputs(spark, options.output).table("result", result)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(
+    folder_jobs: Mapping[str, Callable], query_modules: Sequence[ModuleType]
+) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="matchform", description="Pre-match features and outcome models, on Spark."
     )
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in _FOLDER_JOBS.items():
+    for name, job in folder_jobs.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         command.add_argument("raw_folder", help="a folder of season CSV files")
         command.add_argument("output", help="the folder for the results")
         command.set_defaults(run=_run_folder_job, function=job)
     query = commands.add_parser("query", help="Run a named query on a folder of Parquet tables.")
     names = query.add_subparsers(required=True, metavar="NAME")
-    for name, function in named_queries().items():
+    for name, function in named_queries(query_modules).items():
         command = names.add_parser(name, help=_summary(function), description=function.__doc__)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--output", help="a folder for the result and any tables it writes")
@@ -90,8 +93,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None,
+    folder_jobs: Mapping[str, Callable] = _FOLDER_JOBS,
+    query_modules: Sequence[ModuleType] = _QUERY_MODULES,
+) -> None:
+    options = _parser(folder_jobs, query_modules).parse_args(arguments)
     try:
         result = options.run(build_session(), options)
     except (FileNotFoundError, FileExistsError, ValueError) as problem:
