@@ -1,64 +1,22 @@
 """Named queries that apply each operator to the whole `documents` table of a folder."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.llm import inputs
 from matchform.llm.batches import text_or_empty
-from matchform.llm.byte_pairs import BytePairVocabulary, round_trip
+from matchform.llm.byte_pairs import round_trip, token_digests
 from matchform.llm.decontamination import ContainmentSearch
 from matchform.llm.jaccard_join import JaccardJoin
 from matchform.llm.quality import KEEP_SCORE, fit_quality
 from matchform.llm.secret_scan import BASE_KINDS, scan_secrets
 from matchform.llm.sharding import assign_shards
 from matchform.llm.surrogates import replace_entities
-from matchform.llm.token_counts import UnigramVocabulary, count_tokens
+from matchform.llm.token_counts import count_tokens
 from matchform.llm.toxicity import TOXIC_SCORE, fit_toxicity
-from matchform.sources.tables import read_table
 
 N_SHARDS = 16
 
-# Spark hides settings with "secret" in their names from its logs.
-SURROGATE_SECRET = "spark.matchform.surrogateSecret"
-# It makes trial runs repeatable, but anyone can use it to test guesses of the real values.
-_PUBLIC_SECRET = "matchform-trial"
-
-
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
-
-
-def is_held_out() -> Column:
-    """A fixed fifth of the documents, whose labels no model learns from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-
-
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labels").where(~is_held_out())
-
-
-def surrogate_key(spark: SparkSession) -> bytes:
-    return spark.conf.get(SURROGATE_SECRET, _PUBLIC_SECRET).encode()
-
-
-def byte_pair_vocabulary(tokenizer_dir: str | None = None) -> BytePairVocabulary:
-    return BytePairVocabulary.load(_tokenizer_file(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
-
-
-def token_digests() -> list[Column]:
-    """What identifies the tokens of a `round_trip`, and the text that they decode to."""
-    return [
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    ]
-
-
-def _tokenizer_file(tokenizer_dir: str | None, name: str) -> Path:
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
 
 def _span_list(findings: Column) -> Column:
     spans = F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end))
@@ -67,7 +25,7 @@ def _span_list(findings: Column) -> Column:
 
 def _verdicts(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+    return scores.select("doc_id", inputs.is_held_out().alias("held_out"), "score", predicted)
 
 
 def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +38,7 @@ def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     def having(field: str, *values: str) -> Column:
         return F.filter(findings, lambda finding: finding[field].isin(*values))
 
-    return scan_secrets(documents(spark, data_dir)).select(
+    return scan_secrets(inputs.documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(_span_list(having("kind", *BASE_KINDS)), 256).alias("base_sha256"),
@@ -94,19 +52,21 @@ def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and their text."""
-    encoded = round_trip(documents(spark, data_dir), byte_pair_vocabulary(tokenizer_dir))
+    vocabulary = inputs.byte_pair_vocabulary(tokenizer_dir)
+    encoded = round_trip(inputs.documents(spark, data_dir), vocabulary)
     return encoded.select("doc_id", *token_digests())
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and whether it is good enough to keep."""
-    docs = documents(spark, data_dir)
-    return _verdicts(fit_quality(docs, training_labels(spark, data_dir)).score(docs), KEEP_SCORE)
+    docs = inputs.documents(spark, data_dir)
+    classifier = fit_quality(docs, inputs.training_labels(spark, data_dir))
+    return _verdicts(classifier.score(docs), KEEP_SCORE)
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shuffled shards of equal row counts, with its size and CRC."""
-    entries = documents(spark, data_dir).select(
+    entries = inputs.documents(spark, data_dir).select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("bigint") + 1).alias("size"),
         F.crc32(text_or_empty()).alias("text_crc32"),
@@ -122,7 +82,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with look-alikes in place of personal data, and where they stand."""
-    replaced = replace_entities(documents(spark, data_dir), surrogate_key(spark))
+    replaced = replace_entities(inputs.documents(spark, data_dir), inputs.surrogate_key(spark))
     return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
 
 
@@ -130,25 +90,26 @@ def unigram_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens under a unigram model of 32,000 pieces."""
-    vocabulary = UnigramVocabulary.load(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
-    return count_tokens(documents(spark, data_dir), vocabulary)
+    vocabulary = inputs.unigram_vocabulary(tokenizer_dir)
+    return count_tokens(inputs.documents(spark, data_dir), vocabulary)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether it counts as toxic."""
-    docs = documents(spark, data_dir)
-    return _verdicts(fit_toxicity(docs, training_labels(spark, data_dir)).score(docs), TOXIC_SCORE)
+    docs = inputs.documents(spark, data_dir)
+    classifier = fit_toxicity(docs, inputs.training_labels(spark, data_dir))
+    return _verdicts(classifier.score(docs), TOXIC_SCORE)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies and near copies, and its number of links."""
-    return JaccardJoin().classes(documents(spark, data_dir))
+    return JaccardJoin().classes(inputs.documents(spark, data_dir))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains items of `benchmark`, and which."""
-    benchmark = read_table(spark, data_dir, "benchmark")
-    marked = ContainmentSearch().mark(documents(spark, data_dir), benchmark)
+    benchmark = inputs.benchmark(spark, data_dir)
+    marked = ContainmentSearch().mark(inputs.documents(spark, data_dir), benchmark)
     return marked.select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),

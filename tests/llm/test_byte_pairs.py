@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchform.llm import byte_pairs, queries
+from matchform.llm import byte_pairs, inputs, queries
 from matchform.llm.pretokens import PreTokens
 from tests.llm.made_up import odd_rows, table
 
@@ -20,7 +20,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return queries.byte_pair_vocabulary()
+    return inputs.byte_pair_vocabulary()
 
 
 @pytest.fixture(scope="module")

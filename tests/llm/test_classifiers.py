@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.llm import quality, queries, toxicity
+from matchform.llm import inputs, quality, queries, toxicity
 from matchform.llm.supervised import SampleBound, fit_classifier, fit_sigmoid
 from tests.llm.made_up import odd_rows, prose, table
 
@@ -61,7 +61,7 @@ def test_held_out_toxicity_is_predicted(spark, corpus_dir):
 
 
 def test_held_out_labels_are_never_offered_for_training(spark, corpus_dir):
-    ids = [row.doc_id for row in queries.training_labels(spark, corpus_dir).collect()]
+    ids = [row.doc_id for row in inputs.training_labels(spark, corpus_dir).collect()]
     remainders = {zlib.crc32(str(doc_id).encode()) % 5 for doc_id in ids}
     assert remainders == {1, 2, 3, 4}
 

@@ -4,7 +4,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from matchform.llm import queries
+from matchform.llm import inputs
 from matchform.llm.entities import Detector
 from matchform.sources.scratch import materialize
 from tests.llm.made_up import with_clashing_columns
@@ -23,7 +23,7 @@ def after_each_stage(spark, docs, data_dir):
 
 
 def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus_dir):
-    *filtered, tokens = after_each_stage(spark, queries.documents(spark, corpus_dir), corpus_dir)
+    *filtered, tokens = after_each_stage(spark, inputs.documents(spark, corpus_dir), corpus_dir)
     good, unique, clean, private = ({row.doc_id: row.text for row in rows} for rows in filtered)
     labels = pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()
     assert sum((row["doc_id"] in good) != row["quality"] for row in labels) <= 0.01 * len(labels)
@@ -40,7 +40,7 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus_dir):
 
 
 def test_odd_rows_pass_through_every_stage(spark, sample_dir, odd_docs):
-    docs = with_clashing_columns(queries.documents(spark, sample_dir).where("doc_id > 9"))
+    docs = with_clashing_columns(inputs.documents(spark, sample_dir).where("doc_id > 9"))
     docs = docs.unionByName(odd_docs, allowMissingColumns=True)
     *_, clean, private, tokens = after_each_stage(spark, docs, sample_dir)
     ids = [Counter(row.doc_id for row in rows) for rows in (clean, private, tokens)]
