@@ -10,20 +10,19 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.llm import queries
-from matchform.llm.byte_pairs import round_trip
+from matchform.llm import inputs
+from matchform.llm.byte_pairs import round_trip, token_digests
 from matchform.llm.decontamination import ContainmentSearch
 from matchform.llm.jaccard_join import JaccardJoin
 from matchform.llm.quality import KEEP_SCORE, fit_quality
 from matchform.llm.surrogates import replace_entities
 from matchform.session import build_session
 from matchform.sources.scratch import materialize
-from matchform.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. A null text is judged as empty."""
-    classifier = fit_quality(docs, queries.training_labels(spark, sf_dir))
+    """Drop what a classifier of the folder's labels rejects. A null text is judged as empty."""
+    classifier = fit_quality(inputs.documents(spark, sf_dir), inputs.training_labels(spark, sf_dir))
     return classifier.keep(docs, lowest=KEEP_SCORE)
 
 
@@ -34,18 +33,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item. A null or empty text contains none."""
-    return ContainmentSearch().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return ContainmentSearch().drop_contaminated(docs, inputs.benchmark(spark, sf_dir))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put look-alikes in place of personal data. Every row stays, and clean ones as they are."""
-    return replace_entities(docs, queries.surrogate_key(spark), spans=None)
+    return replace_entities(docs, inputs.surrogate_key(spark), spans=None)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, with digests of them and of their decoding."""
-    encoded = round_trip(docs, queries.byte_pair_vocabulary())
-    return encoded.select("doc_id", *queries.token_digests(), "token_ids")
+    encoded = round_trip(docs, inputs.byte_pair_vocabulary())
+    return encoded.select("doc_id", *token_digests(), "token_ids")
 
 
 STAGES = [
@@ -59,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of the folder's documents that pass all stages."""
-    docs = queries.documents(spark, sf_dir)
+    docs = inputs.documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
