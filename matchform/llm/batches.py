@@ -8,10 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from matchform.llm.texts import valid_text
 from matchform.operators.rows import quoted
 from matchform.session import ship_library
 
@@ -19,15 +19,6 @@ from matchform.session import ship_library
 SLICE_BYTES = 2**19
 
 
-def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
-
-
-def valid_text(column: str = "text") -> Column:
-    """A text that Python can decode: empty for null, with U+FFFD for bytes that aren't UTF-8."""
-    return F.make_valid_utf8(text_or_empty(column))
-
-
 def _sizes(values: pa.Array) -> np.ndarray:
     """The lengths of texts or lists, or of the first field of structs."""
     if pa.types.is_struct(values.type):

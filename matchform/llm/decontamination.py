@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.batches import map_texts, slices, valid_text
+from matchform.llm.batches import map_texts, slices
 from matchform.llm.characters import words
 from matchform.llm.ragged import Ragged, sorted_set
 from matchform.llm.shingles import SHINGLE_WORDS, permutations, shingles, signatures, trials_for
+from matchform.llm.texts import valid_text
 from matchform.sources.scratch import materialize
 
 _MATCHES = "matches array<struct<item_id: bigint, containment: double>>"

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.batches import text_or_empty
+from matchform.llm.texts import text_or_empty
 
 # A table has three parts of this many cells, and nearly always yields 20 differing paragraphs.
 WIDTH = 16

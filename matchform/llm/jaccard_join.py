@@ -18,10 +18,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from matchform.llm.batches import map_texts, text_or_empty
+from matchform.llm.batches import map_texts
 from matchform.llm.components import component_roots
 from matchform.llm.ragged import Ragged
 from matchform.llm.shingles import SHINGLE_WORDS, Banding, shingles
+from matchform.llm.texts import text_or_empty
 from matchform.operators.pruning import split_by_keys
 from matchform.operators.rows import named
 from matchform.operators.skew import lookup

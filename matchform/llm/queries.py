@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm import inputs
-from matchform.llm.batches import text_or_empty
 from matchform.llm.byte_pairs import round_trip, token_digests
 from matchform.llm.decontamination import ContainmentSearch
 from matchform.llm.jaccard_join import JaccardJoin
@@ -12,6 +11,7 @@ from matchform.llm.quality import KEEP_SCORE, fit_quality
 from matchform.llm.secret_scan import BASE_KINDS, scan_secrets
 from matchform.llm.sharding import assign_shards
 from matchform.llm.surrogates import replace_entities
+from matchform.llm.texts import text_or_empty
 from matchform.llm.token_counts import count_tokens
 from matchform.llm.toxicity import TOXIC_SCORE, fit_toxicity
 

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.columns import SEED
-from matchform.llm.batches import map_texts, slices, valid_text
+from matchform.llm.batches import map_texts, slices
 from matchform.llm.shingles import string_hashes
+from matchform.llm.texts import valid_text
 from matchform.operators.pruning import split_by_keys
 from matchform.operators.rows import small_table
 from matchform.operators.sampling import sample_exact

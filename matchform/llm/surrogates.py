@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.batches import map_texts, valid_text
+from matchform.llm.batches import map_texts
 from matchform.llm.entities import KINDS, Detector, surrogate
+from matchform.llm.texts import valid_text
 from matchform.operators.skew import lookup
 from matchform.session import ship_library
 from matchform.sources.scratch import materialize
