@@ -1,32 +1,38 @@
 """Counting the tokens of a unigram language model's best segmentation (Kudo, 2018).
 
-The best score of a prefix doesn't depend on what follows it. Each worker therefore puts the
-distinct pre-tokens of its texts into a trie, in which a node's forward score and token count are
-computed once, from its ancestors', for all pre-tokens that share that prefix. A pre-token's count
-is then read from its terminal node. No token is ever materialised, and nothing is shuffled.
+The best score of a prefix doesn't depend on what follows it. Each task therefore puts the
+distinct pre-tokens of a slice of texts into a trie, in which a node's forward score and token
+count are computed once, from its ancestors', for all pre-tokens that share that prefix. The trie
+grows by a whole level at a time, in array operations, and a pre-token's count is read from its
+terminal node. No token is ever materialised, and nothing is shuffled.
 """
 
 import math
-import re
-from array import array
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from matchform.llm.batches import map_texts
+from matchform.llm.characters import Characters
 from matchform.llm.ragged import Ragged
 
-# A worker starts a new trie once its own has more nodes than this, about 150 MB.
-_MAX_NODES = 2**20
-
-# A run of blanks belongs to the word after it. No piece reaches across such a cut.
-_PRE_TOKEN = re.compile(" +[^ ]*")
 # How SentencePiece writes a blank, and by how much it scores an unknown character below any piece.
 _BLANK = "▁"
 _UNKNOWN_PENALTY = 10.0
+# The first code points that take two, three and four bytes in UTF-8.
+_UTF8_STEPS = (0x80, 0x800, 0x10000)
+
+# An edge of a trie is one integer: its parent times this, plus its code point.
+_EDGE_BASE = 2**21
+_NO_MATCH = -1
+# Deeper levels would hold too few nodes for array operations, so longer pre-tokens go one by one.
+_TRIE_DEPTH = 48
 
 
 class UnigramVocabulary:
@@ -35,9 +41,11 @@ class UnigramVocabulary:
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
         self.unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        # With all endings of pieces listed, a search for longer pieces can stop at the first miss.
-        endings = (piece[start:] for piece in scores for start in range(len(piece)))
-        self.endings = dict.fromkeys(endings, -math.inf) | scores
+        beginnings = sorted({"", *(piece[: n + 1] for piece in scores for n in range(len(piece)))})
+        self._matches = {beginning: number for number, beginning in enumerate(beginnings)}
+        edges = (self._matches[each[:-1]] * _EDGE_BASE + ord(each[-1]) for each in beginnings[1:])
+        self._edges = pd.Index([_NO_MATCH, *edges])
+        self.match_scores = np.array([scores.get(each, -np.inf) for each in [*beginnings, None]])
 
     @classmethod
     def load(cls, path: str | Path) -> "UnigramVocabulary":
@@ -57,66 +65,95 @@ class UnigramVocabulary:
         pieces = (model.id_to_piece(n).replace(_BLANK, " ") for n in ids)
         return cls(dict(zip(pieces, scores.tolist(), strict=True)))
 
-
-def pre_tokens(text: str) -> list[str]:
-    """A text's words with the blanks before them. As in SentencePiece, one blank is put first."""
-    return _PRE_TOKEN.findall(" " + text.replace(_BLANK, " ")) if text else []
-
-
-class ForwardTrie:
-    """Prefixes, each with the score and the token count of its best segmentation."""
-
-    def __init__(self, vocabulary: UnigramVocabulary):
-        self._vocabulary = vocabulary
-        self._children: dict[int, int] = {}
-        self._terminals: dict[str, int] = {}
-        self.scores = array("d", [0.0])
-        self.counts = array("q", [0])
-
-    def terminals(self, words: list[str]) -> np.ndarray:
-        """The terminal node of each word. Only words that are new are inserted."""
-        known = self._terminals.get
-        return np.array([known(word) or self.insert(word) for word in words], np.int64)
-
-    def insert(self, word: str) -> int:
-        """Add the prefixes of `word` that are new, and return its terminal node."""
-        children, scores, counts = self._children, self.scores, self.counts
-        piece_score, unknown = self._vocabulary.endings.get, self._vocabulary.unknown_score
-        node, path = 0, [0]
-        for end, character in enumerate(word, 1):
-            # A code point has 21 bits, so a parent and a character make one integer key.
-            parent, node = node, children.setdefault(node << 21 | ord(character), len(scores))
-            if node == len(scores):
-                best, count = scores[parent] + unknown, counts[parent] + len(character.encode())
-                start = end - 1
-                while start >= 0 and (score := piece_score(word[start:end])) is not None:
-                    ancestor = path[start]
-                    score += scores[ancestor]
-                    if score > best or (score == best and counts[ancestor] < count):
-                        best, count = score, counts[ancestor] + 1
-                    start -= 1
-                scores.append(best)
-                counts.append(count)
-            path.append(node)
-        self._terminals[word] = node
-        return node
-
-
-class TokenCounter:
-    """Counts slice after slice on one trie. How full the trie is doesn't affect the counts."""
-
-    def __init__(self, vocabulary: UnigramVocabulary, max_nodes: int = _MAX_NODES):
-        self._vocabulary, self._max_nodes = vocabulary, max_nodes
-        self._trie = ForwardTrie(vocabulary)
-
-    def __call__(self, texts: pa.StringArray) -> list[np.ndarray]:
+    def extend(self, matches: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """What numbered beginnings of pieces become with one more character. 0 is the empty one."""
+        return self._edges.get_indexer(matches * _EDGE_BASE + codes)
+
+    def segment(self, word: str) -> tuple[float, int]:
+        """The score and the token count of one pre-token, in time linear in its length."""
+        best = [(0.0, 0)] + [(-math.inf, 0)] * len(word)
+        for start, character in enumerate(word):
+            (score, brevity), end = best[start], start + 1
+            as_bytes = score + self.unknown_score, brevity - len(character.encode())
+            best[end] = max(best[end], as_bytes)
+            while end <= len(word) and (piece := word[start:end]) in self._matches:
+                best[end] = max(best[end], (score + self.scores.get(piece, -math.inf), brevity - 1))
+                end += 1
+        return best[-1][0], -best[-1][1]
+
+    def count(self, texts: pa.StringArray) -> list[np.ndarray]:
         """Each text's number of pre-tokens, number of tokens and log probability."""
-        if len(self._trie.scores) > self._max_nodes:
-            self._trie = ForwardTrie(self._vocabulary)
-        trie = self._trie
-        nodes = Ragged.of_rows([trie.terminals(pre_tokens(text)) for text in texts.to_pylist()])
-        stored = (np.asarray(values)[nodes.values] for values in (trie.counts, trie.scores))
-        return [nodes.sizes, *(Ragged(values, nodes.offsets).sums() for values in stored)]
+        listed = pre_tokens(texts)
+        encoded, offsets = listed.values.dictionary_encode(), listed.offsets.to_numpy()
+        scores, counts = terminals(encoded.dictionary, self)
+        in_texts = (Ragged(each[encoded.indices.to_numpy()], offsets) for each in (counts, scores))
+        return [np.diff(offsets), *(values.sums() for values in in_texts)]
+
+
+def pre_tokens(texts: pa.StringArray) -> pa.ListArray:
+    """Each text's words with the blanks before them. No piece reaches across such a cut.
+
+    As in SentencePiece, one more blank is put before a text that isn't empty.
+    """
+    marked = pc.binary_join_element_wise("", pc.replace_substring(texts, _BLANK, " "), " ")
+    text = Characters.of(pc.if_else(pc.equal(texts, ""), texts, marked))
+    is_blank = text.codes == ord(" ")
+    is_blank[text.separators] = False
+    opens = is_blank & ~np.roll(is_blank, 1)
+    cuts = opens.copy()
+    cuts[text.separators] = True
+    words = text.cut(np.flatnonzero(cuts)).filter(opens[cuts])
+    return pa.ListArray.from_arrays(text.text_offsets(np.flatnonzero(opens)), words)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The trie's nodes at one depth, a row each. Column `k` is about the ancestor `k` levels up.
+
+    It holds that ancestor's forward score and token count, and which beginning of a piece the
+    characters since then match. Column 0 is the node itself.
+    """
+
+    matches: np.ndarray
+    scores: np.ndarray
+    counts: np.ndarray
+
+    def below(self, edges: np.ndarray, vocabulary: UnigramVocabulary) -> "_Level":
+        parents, codes = np.divmod(edges, _EDGE_BASE)
+        matches, scores, counts = (each.take(parents, axis=0) for each in vars(self).values())
+        best = scores[:, 0] + vocabulary.unknown_score
+        fewest = counts[:, 0] + 1 + np.searchsorted(_UTF8_STEPS, codes, "right")
+        reach = 0
+        for back in range(matches.shape[1]):
+            nodes = np.flatnonzero(matches[:, back] != _NO_MATCH)
+            matches[nodes, back] = found = vocabulary.extend(matches[nodes, back], codes[nodes])
+            score, count = scores[nodes, back] + vocabulary.match_scores[found], counts[nodes, back]
+            wins = (score > best[nodes]) | ((score == best[nodes]) & (count < fewest[nodes]))
+            best[nodes[wins]], fewest[nodes[wins]] = score[wins], count[wins] + 1
+            reach = back + 1 if np.any(found != _NO_MATCH) else reach
+        columns = zip((np.zeros_like(codes), best, fewest), (matches, scores, counts), strict=True)
+        return _Level(*(np.column_stack([own, above[:, :reach]]) for own, above in columns))
+
+
+def terminals(words: pa.StringArray, vocabulary: UnigramVocabulary) -> tuple[np.ndarray, ...]:
+    """Insert words into a trie, and give the score and the token count at each one's end."""
+    text, sizes = Characters.of(words), pc.utf8_length(words).to_numpy()
+    starts = text.separators - sizes
+    scores, counts = np.zeros(len(words)), np.zeros(len(words), np.int64)
+    for word in np.flatnonzero(sizes > _TRIE_DEPTH):
+        scores[word], counts[word] = vocabulary.segment(words[word].as_py())
+
+    level = _Level(*(np.zeros((1, 1), kind) for kind in (np.int64, float, np.int64)))
+    growing = np.flatnonzero((sizes > 0) & (sizes <= _TRIE_DEPTH))
+    nodes = np.zeros(len(growing), np.int64)
+    for depth in range(sizes[growing].max(initial=0)):
+        nodes, edges = pd.factorize(nodes * _EDGE_BASE + text.codes[starts[growing] + depth])
+        level = level.below(edges, vocabulary)
+        ends = sizes[growing] == depth + 1
+        scores[growing[ends]] = level.scores[nodes[ends], 0]
+        counts[growing[ends]] = level.counts[nodes[ends], 0]
+        growing, nodes = growing[~ends], nodes[~ends]
+    return scores, counts
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
@@ -126,4 +163,4 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     and repeated rows get equal counts. Texts aren't normalised.
     """
     columns = "n_pre_tokens bigint, n_tokens bigint, log_prob double"
-    return map_texts(docs, TokenCounter(vocabulary), columns, keep=["doc_id"])
+    return map_texts(docs, vocabulary.count, columns, keep=["doc_id"])

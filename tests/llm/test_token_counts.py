@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
-from matchform.llm import queries
-from matchform.llm.token_counts import ForwardTrie, TokenCounter, UnigramVocabulary, count_tokens
-from tests.llm.made_up import odd_rows, prose
+from matchform.llm import queries, token_counts
+from matchform.llm.token_counts import UnigramVocabulary, count_tokens
+from tests.llm.made_up import odd_rows
 
 
 @pytest.fixture(scope="module")
@@ -43,23 +43,28 @@ def segmentations(word, vocabulary):
 )
 def test_terminals_hold_the_best_of_all_segmentations(scores, words):
     vocabulary = UnigramVocabulary(scores)
-    trie = ForwardTrie(vocabulary)
-    for word in words:
-        node = trie.insert(word)
-        assert (trie.scores[node], -trie.counts[node]) == max(segmentations(word, vocabulary))
-    assert len(trie.scores) == len({"", *(w[: n + 1] for w in words for n in range(len(w)))})
+    found = zip(*token_counts.terminals(pa.array(words, pa.string()), vocabulary))
+    for word, (score, count) in zip(words, found, strict=True):
+        assert (score, -count) == max(segmentations(word, vocabulary))
+        assert (score, count) == vocabulary.segment(word)
 
 
 def test_ranked_pieces_get_probabilities(vocabulary):
     assert sum(map(math.exp, vocabulary.scores.values())) == pytest.approx(1)
-    n_pre_tokens, n_tokens, _ = TokenCounter(vocabulary)(pa.array(["the cat sat", ""]))
+    n_pre_tokens, n_tokens, _ = vocabulary.count(pa.array(["the cat sat", ""]))
     assert n_pre_tokens.tolist() == n_tokens.tolist() == [3, 0]
 
 
-def test_starting_a_new_trie_changes_no_count(vocabulary):
-    roomy, cramped = TokenCounter(vocabulary), TokenCounter(vocabulary, max_nodes=10)
-    for texts in (pa.array([prose(seed, 100)]) for seed in range(5)):
-        assert list(map(list, roomy(texts))) == list(map(list, cramped(texts)))
+def test_a_shared_prefix_is_scored_once(vocabulary, monkeypatch):
+    below, sizes = token_counts._Level.below, []
+
+    def counting(level, edges, vocabulary):
+        sizes.append(len(edges))
+        return below(level, edges, vocabulary)
+
+    monkeypatch.setattr(token_counts._Level, "below", counting)
+    vocabulary.count(pa.array(["tea team ten tea", "tea to"]))
+    assert sizes == [1, 1, 2, 2, 1]
 
 
 def test_the_query_agrees_with_a_search_of_whole_texts(
