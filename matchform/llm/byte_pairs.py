@@ -5,8 +5,7 @@ distinct pre-token once, and spreads the ids back over the texts. Nothing is shu
 """
 
 import base64
-import heapq
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.batches import map_texts
+from matchform.llm.merging import PairMerger
 from matchform.llm.pretokens import PreTokens
 from matchform.llm.ragged import Ragged
 
-# A worker remembers the ids of so many pre-tokens of up to so many bytes.
-_CACHED_PIECES = 2**18
-_CACHED_BYTES = 32
-
 _TOKENS = "token_ids array<int>, token_starts array<int>"
 
 
@@ -46,46 +42,15 @@ class BytePairVocabulary:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
-        """The ids of one pre-token. The pair of lowest rank merges first, the leftmost of equals.
-
-        A heap of pairs keeps the time near linear even for megabytes without a break.
-        """
-        ranks, size = self.ranks, len(piece)
-        if piece in ranks:
-            return (ranks[piece],)
-        # By its first byte: where each part ends, or 0 once absorbed, and where the last began.
-        ends, previous = [*range(1, size + 1), 0], list(range(-1, size))
-        pairs = [
-            (rank, start, start + 1, start + 2)
-            for start in range(size - 1)
-            if (rank := ranks.get(piece[start : start + 2])) is not None
-        ]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, middle, end = heapq.heappop(pairs)
-            if ends[start] != middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start and (rank := ranks.get(piece[previous[start] : end])) is not None:
-                heapq.heappush(pairs, (rank, previous[start], start, end))
-            if end < size and (rank := ranks.get(piece[start : ends[end]])) is not None:
-                heapq.heappush(pairs, (rank, start, end, ends[end]))
-        return tuple([ranks[piece[start:end]] for start, end in enumerate(ends) if end])
-
     @cached_property
-    def _merge_cached(self):
-        return lru_cache(_CACHED_PIECES)(self.merge)
+    def _merger(self) -> PairMerger:
+        return PairMerger(self.ranks)
 
     def encode(self, texts: pa.StringArray) -> tuple[pa.ListArray, pa.ListArray]:
         """Each text's token ids, and the offsets in its UTF-8 bytes at which the tokens start."""
         pretokens = PreTokens.of(texts)
         pieces = pretokens.pieces.cast(pa.binary()).dictionary_encode()
-        merged = [
-            self._merge_cached(piece) if len(piece) <= _CACHED_BYTES else self.merge(piece)
-            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        by_piece = pa.array(merged, pa.list_(pa.int32())).take(pieces.indices)
+        by_piece = self._merger.ids(pieces.dictionary).take(pieces.indices)
         ids = Ragged(by_piece.values.to_numpy(), by_piece.offsets.to_numpy()[pretokens.offsets])
         positions = np.concatenate([[0], np.cumsum(self._lengths[ids.values])])
         starts = positions[:-1] - np.repeat(positions[ids.starts], ids.sizes)

@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchform.llm import byte_pairs, inputs, queries
+from matchform.llm import byte_pairs, inputs, merging, queries
 from matchform.llm.pretokens import PreTokens
-from tests.llm.made_up import odd_rows, table
+from tests.llm.made_up import odd_rows, prose, table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -52,6 +52,12 @@ def test_code_points_of_all_planes_have_the_classes_of_tiktoken(vocabulary, expe
     assert vocabulary.encode(pa.array([text]))[0].to_pylist() == [expected_ids(text)]
 
 
+def test_a_full_cache_changes_no_id(vocabulary, expected_ids, monkeypatch):
+    monkeypatch.setattr(merging, "_CACHE_BYTES", 20_000)
+    for text in (prose(seed, 100) for seed in range(6)):
+        assert vocabulary.encode(pa.array([text]))[0].to_pylist() == [expected_ids(text)]
+
+
 def test_the_query_gives_the_digests_of_ids_and_text(spark, corpus_dir, corpus_texts, expected_ids):
     rows = queries.byte_pair_round_trip(spark, corpus_dir).collect()
     assert len(rows) == len(corpus_texts)
