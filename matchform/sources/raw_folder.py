@@ -21,10 +21,11 @@ from matchform.sources.season_csv import ROWS_BEFORE, SUFFIX
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 LEDGER = "_ledger"
+_INDEX = "_matchform_index"
 # A name that can't be stored is percent-encoded behind this prefix, and no other is decoded. It
-# would leave the folder, be refused by Hadoop, or pass for the ledger or for a checksum file.
+# would leave the folder, be refused by Hadoop, or pass for a checksum file or one of those two.
 _ESCAPED = "%escaped%"
-_UNSTORABLE = re.compile(rf"[/:\0]|^(\.{{0,2}}|{LEDGER}|\..*\.crc)\Z|^{_ESCAPED}")
+_UNSTORABLE = re.compile(rf"[/:\0]|^(\.{{0,2}}|{LEDGER}|{_INDEX}|\..*\.crc)\Z|^{_ESCAPED}")
 
 
 def stored_name(name: str) -> str:
@@ -73,9 +74,18 @@ def write_files(files: DataFrame, folder: str) -> Row:
 
 
 def unpack(files: DataFrame) -> str:
-    """Write a table of files into a new raw folder in scratch space, and return that folder."""
-    folder = scratch_path(files.sparkSession, "raw")
-    write_files(files, folder)
+    """Write a table of files into a new raw folder in scratch space, and return that folder.
+
+    Very many files get an index, a table that `read_files` uses instead of listing the folder.
+    """
+    spark = files.sparkSession
+    folder = scratch_path(spark, "raw")
+    sized = files.select("file_name", "file_bytes", F.length("file_bytes").alias("length"))
+    writer = writing_files(sized, folder).write
+    if files.count() > settings.MAX_LISTED_FILES.get(spark):
+        writer.parquet(f"{folder}/{_INDEX}")
+    else:
+        writer.format("noop").mode("append").save()
     return folder
 
 
@@ -99,6 +109,11 @@ def read_files(spark: SparkSession, folder: str, names: Collection[str] | None =
     """
     if names is None and not filesystem.has_file(spark, folder, SUFFIX):
         raise FileNotFoundError(f"There is no CSV file in {folder}. Land the season files first.")
+    is_wanted = _file_name().endswith(SUFFIX) if names is None else _file_name().isin(list(names))
+    if filesystem.exists(spark, index := f"{folder}/{_INDEX}"):
+        path = F.concat(F.lit(f"{filesystem.qualified(spark, folder)}/"), "stored_name")
+        listing = spark.read.parquet(index).select(path.alias("path"), "length")
+        return _by_name(_read_listed(listing.where(is_wanted)))
     reader = spark.read.format("binaryFile").option("pathGlobFilter", _pattern(names))
     files = reader.load(folder).where(~_is_hidden(_base_name()))
     is_large = _is_large(spark, F.col("length"))
@@ -110,8 +125,7 @@ def read_files(spark: SparkSession, folder: str, names: Collection[str] | None =
     if n_large:
         parts = parts.union(_pieces(files.where(is_large)))
     if (hidden := hidden_files.list_hidden(spark, folder)) is not None:
-        wanted = hidden if names is None else hidden.where(_file_name().isin(list(names)))
-        parts = parts.union(_read_listed(wanted))
+        parts = parts.union(_read_listed(hidden.where(is_wanted)))
     return _by_name(parts)
 
 

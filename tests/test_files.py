@@ -94,6 +94,14 @@ def test_records_align_by_header_name(spark, data_dir, query):
     assert_same_rows(loaded, expected_records(CSV_FILES))
 
 
+def test_very_many_files_are_found_through_an_index(spark, data_dir, configure):
+    configure(settings.MAX_LISTED_FILES, 3)
+    configure(settings.FILE_PIECE_BYTES, 1_000)
+    records = ingest.read_matches(spark, raw_folder.unpack(tables.season_files(spark, data_dir)))
+    assert not any(path.endswith(".csv") for path in records.inputFiles())
+    assert_same_rows(records.select(*FILE_ROW, *MATCH_FIELDS), expected_records(CSV_FILES))
+
+
 def test_the_sample_files_load_as_python_reads_them(spark, sample_dir):
     archive = pq.read_table(f"{sample_dir}/season_files.parquet").to_pylist()
     contents = {f["file_name"]: f["file_bytes"] for f in archive if f["file_name"].endswith(".csv")}
