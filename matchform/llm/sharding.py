@@ -78,7 +78,8 @@ def assign_shards(
 
     The result depends only on the rows and the seed, not on their order or partitioning. Rows
     with a null `doc_id` are numbered first, and rows with equal ids by the `tie_breakers`.
-    Repeated rows get a slot each. Only the columns that are used later are shuffled.
+    Repeated rows get a slot each. Only the columns that are used later are shuffled, by ranges of
+    ids, so equal texts or sources never crowd a task.
     """
     if n_shards < 1:
         raise ValueError(f"There must be at least one shard, not {n_shards}.")
