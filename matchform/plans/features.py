@@ -16,7 +16,7 @@ from matchform.columns import (
 )
 from matchform.functions.parsing import finite
 from matchform.jobs.forecasting import upcoming_features
-from matchform.operators import form, odds
+from matchform.operators import form, odds, ratings
 from matchform.operators import model_table as builder
 from matchform.operators.rows import stack
 from matchform.operators.timeline import Timeline
@@ -112,6 +112,11 @@ def team_form_windows(
     return wide.select(*_GAME, stack(map(of_window, windows)))
 
 
+def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give both teams' Elo ratings at the start of each match's month, and the expected score."""
+    return ratings.with_ratings(builder.with_kickoff(tables.raw_matches(spark, data_dir)))
+
+
 def current_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the form that each team takes into its next match."""
     return form.with_current_form(form.recent_games(_timed(spark, data_dir))).drop("recent")
