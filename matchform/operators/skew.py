@@ -11,6 +11,8 @@ from matchform.operators.rows import left_join_nulls_equal
 
 # Salts are hashed to tasks, so it takes several per task to reach them all.
 _SALTS_PER_TASK = 4
+# With a salt for every so many rows, a key's copies are that many times fewer than its pairs.
+_ROWS_PER_SALT = 8
 
 
 def heavy_keys(rows: DataFrame, key: Sequence[str], more_than: int) -> dict[int, int]:
@@ -48,12 +50,13 @@ def salted_left_join(
 
 def salt_counts(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """How many salts a row's key needs for its number of `rows`, or None if all need just one."""
-    per_salt = settings.MAX_UNSALTED_MATCHES.get(rows.sparkSession)
+    unsalted = settings.MAX_UNSALTED_MATCHES.get(rows.sparkSession)
     most = _SALTS_PER_TASK * settings.task_count(rows.sparkSession)
-    sizes = heavy_keys(rows, key, per_salt)
+    sizes = heavy_keys(rows, key, unsalted)
     if not sizes:
         return None
-    pairs = (f"{hashed}L, {min(math.ceil(n / per_salt), most)}" for hashed, n in sizes.items())
+    extra = {hashed: math.ceil((n - unsalted) / _ROWS_PER_SALT) for hashed, n in sizes.items()}
+    pairs = (f"{hashed}L, {min(1 + n, most)}" for hashed, n in extra.items())
     by_hash, key_hash = F.expr(f"map({', '.join(pairs)})"), F.xxhash64(*key)
     # A set is searched by hash, but a map from end to end.
     return F.when(key_hash.isin(list(sizes)), by_hash[key_hash]).otherwise(1)

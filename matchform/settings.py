@@ -20,7 +20,7 @@ class Setting:
 
 # A key with at most this many rows is cheaper to sort in one task than to cut into slices.
 MIN_SLICE_ROWS = Setting("spark.matchform.minSliceRows", 65_536)
-# A join key gets one salt for every so many rows that it matches.
+# A join key that matches more rows than this gets salts, in proportion to the excess.
 MAX_UNSALTED_MATCHES = Setting("spark.matchform.maxUnsaltedMatches", 32)
 # Up to so many keys are looked up in a stored table by a filter on its scan; more are joined.
 MAX_LISTED_KEYS = Setting("spark.matchform.maxListedKeys", 500)

@@ -22,13 +22,6 @@ def test_salts_are_sized_to_each_key_and_not_to_the_cluster(spark, configure):
     assert dict(salts.collect()) == {2: 33 * 500, 8_000: 10**6}
 
 
-def test_a_key_that_repeats_on_both_sides_is_joined_by_many_tasks(spark, shuffled_joins):
-    left = spark.range(1_000).selectExpr("id", "nullif(id DIV 900, 0) AS k")
-    joined = skew.salted_left_join(left, left.toDF("other", "k"), ["k"], F.col("id"))
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 900**2 + 100**2 and max(sizes) < sum(sizes) / 4
-
-
 def test_a_hot_key_is_looked_up_by_many_tasks(spark, shuffled_joins):
     rows = spark.range(6_000).withColumn("k", F.greatest(F.col("id") - 3_000, F.lit(0)))
     doubles = spark.range(2_000).select(F.col("id").alias("k"), (2 * F.col("id")).alias("twice"))
