@@ -96,7 +96,9 @@ def in_pieces(files: DataFrame) -> DataFrame:
     large = files.where(is_large)
     if large.count() == 0:
         return files
-    pieces = read_files(spark, unpack(large)).join(large.drop("file_bytes"), "file_name")
+    pieces = read_files(spark, unpack(large)).join(large.drop("file_bytes"), "file_name", "right")
+    # A file of nothing but blank lines has no piece.
+    pieces = pieces.withColumn("file_bytes", F.coalesce("file_bytes", F.lit(b"")))
     spread = pieces.repartition(settings.task_count(spark), "file_name", ROWS_BEFORE)
     return files.where(~is_large).unionByName(spread, allowMissingColumns=True)
 

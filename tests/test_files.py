@@ -29,6 +29,7 @@ TEXTS = {
     "2122_e0.csv": 'Home,Res,Div\nO"Neil,"a"b,"open\nto the end',
     "2425_I1_b.csv": HEADER,
     "empty.csv": "",
+    "blank.csv": " \n" * 30,
     "_hidden é [1]: 100%2F/..x.csv": "Div\nodd name\n",
     "_b.csv": "Div\nunderscore\n",
     "._c=1.csv": "Div\ndot\n",
