@@ -2,7 +2,7 @@
 
 1. Documents with equal n-gram sets are represented by one of them.
 2. Representatives that share the hash of a band fall into one bucket. Only hashes are shuffled.
-3. Buckets of one member go, and so do those whose members all met in an earlier band.
+3. Buckets of one member go, and so do those with the same members as one of an earlier band.
 4. The other members' full sets are sent to their buckets and compared there. A large bucket is
    cut into blocks, and each pair of blocks, a tile, is one task's matrix product.
 5. A pair counts only in the first band that it shares. A tile reports each member's number of
