@@ -12,12 +12,11 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.columns import SEED
 from matchform.llm.batches import map_texts, slices
-from matchform.llm.shingles import string_hashes
 from matchform.llm.texts import valid_text
 from matchform.operators.pruning import split_by_keys
 from matchform.operators.rows import small_table
@@ -26,6 +25,7 @@ from matchform.session import ship_library
 from matchform.sources.scratch import materialize
 
 _FOLDS = 4
+_NO_FOLD = _FOLDS
 # Calibration counts margins in bins of this width within ±_MAX_MARGIN, and clips those beyond.
 _MARGIN_STEP = 1 / 128
 _MAX_MARGIN = 16.0
@@ -92,14 +92,9 @@ def fit_classifier(
     """
     known = materialize(_known_labels(docs, labels, label), "labels")
     sample = _draw_sample(docs, known, bound)
-    texts = sample["text"].cast(pa.string()).combine_chunks()
-    truth = sample["label"].to_numpy() == 1
-    model, unseen_margins = _fit_folds(docs.sparkSession, texts, truth, learn)
-
-    cases = np.column_stack([unseen_margins, truth, np.ones(len(truth))])
-    if known.count() > len(truth):
-        sampled = small_table(docs.sparkSession, zip(sample["doc_id"].to_pylist()), "doc_id bigint")
-        others = known.join(F.broadcast(sampled), "doc_id", "left_anti")
+    model, cases = _fit_folds(sample, learn)
+    if known.count() > len(cases):
+        others = known.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
         cases = np.vstack([cases, _margin_counts(docs, others, model)])
     return TextClassifier(model, *fit_sigmoid(*(cases if len(cases) else np.c_[0, usual, 1]).T))
 
@@ -119,7 +114,7 @@ def _known_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
 
 
-def _draw_sample(docs: DataFrame, known: DataFrame, bound: SampleBound) -> pa.Table:
+def _draw_sample(docs: DataFrame, known: DataFrame, bound: SampleBound) -> DataFrame:
     """The ids are drawn first and broadcast, so no other text leaves the task that reads it."""
     zeros, ones = (
         sample_exact(known.where(F.col("label") == value), bound.rows, key=["doc_id"])
@@ -135,46 +130,44 @@ def _draw_sample(docs: DataFrame, known: DataFrame, bound: SampleBound) -> pa.Ta
             chosen.append([doc_id])
     ids = small_table(docs.sparkSession, chosen, "doc_id bigint")
     sample = drawn.join(F.broadcast(ids), "doc_id").groupBy("doc_id", "label")
-    return sample.agg(F.min("text").alias("text")).toArrow().sort_by("doc_id")
+    return sample.agg(F.min("text").alias("text"))
 
 
-def _fit_folds(
-    spark: SparkSession, texts: pa.StringArray, truth: np.ndarray, learn: Learner
-) -> tuple[Model, np.ndarray]:
-    """The model of the whole sample, and each text's margin from a model without its fold.
+def _fit_folds(sample: DataFrame, learn: Learner) -> tuple[Model, np.ndarray]:
+    """The whole sample's model, and `_margin_counts` from models without each text's fold.
 
-    The fits run side by side on the executors. Equal texts share a fold.
+    Each fit is a task that gets the sample. Equal texts share a fold.
     """
-    ship_library(spark)
-    folds = string_hashes(texts) % _FOLDS
-    shared = spark.sparkContext.broadcast((texts, truth, folds))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fits = [_fit_without(fold, *shared.value, learn) for fold in batch["id"].to_pylist()]
-            yield batch.append_column("fit", pa.array(map(cloudpickle.dumps, fits), pa.binary()))
-
-    tasks = spark.range(_FOLDS + 1, numPartitions=_FOLDS + 1)
-    results = tasks.mapInArrow(fit, "id bigint, fit binary").collect()
-    fitted = {fold: cloudpickle.loads(result) for fold, result in results}
-    shared.destroy()
-    margins = np.zeros(len(texts))
-    for fold in range(_FOLDS):
-        margins[folds == fold] = fitted[fold]
-    return fitted[_FOLDS], margins.clip(-_MAX_MARGIN, _MAX_MARGIN)
-
-
-def _fit_without(
-    fold: int, texts: pa.StringArray, truth: np.ndarray, folds: np.ndarray, learn: Learner
-) -> Model | np.ndarray:
-    """The margins of a fold's texts or, for the number after the last fold, the whole model."""
-    seen = folds != fold
+        if received := list(batches):
+            examples = pa.Table.from_batches(received).sort_by("doc_id")
+            left_out = examples["left_out"][0].as_py()
+            result = cloudpickle.dumps(_fit_without(left_out, examples, learn))
+            yield pa.record_batch({"left_out": [left_out], "result": [result]})
+
+    ship_library(sample.sparkSession)
+    copies = sample.select(
+        "*",
+        F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"),
+        F.explode(F.sequence(F.lit(0), F.lit(_NO_FOLD))).alias("left_out"),
+    )
+    tasks = copies.repartitionById(_FOLDS + 1, "left_out")
+    results = tasks.mapInArrow(fit, "left_out bigint, result binary").collect()
+    fitted = {left_out: cloudpickle.loads(result) for left_out, result in results}
+    return fitted.pop(_NO_FOLD, _Indifferent()), np.vstack([np.empty((0, 3)), *fitted.values()])
+
+
+def _fit_without(fold: int, examples: pa.Table, learn: Learner) -> Model | np.ndarray:
+    texts = examples["text"].cast(pa.string()).combine_chunks()
+    truth, seen = examples["label"].to_numpy() == 1, examples["fold"].to_numpy() != fold
     both_labels = 0 < truth[seen].sum() < seen.sum()
     model = learn(texts.filter(seen), truth[seen]) if both_labels else _Indifferent()
-    if fold == _FOLDS:
+    if fold == _NO_FOLD:
         return model
     unseen = texts.filter(~seen)
-    return np.concatenate([[], *(model.margins(unseen[rows]) for rows in slices(unseen))])
+    margins = np.concatenate([[], *(model.margins(unseen[rows]) for rows in slices(unseen))])
+    return np.c_[margins.clip(-_MAX_MARGIN, _MAX_MARGIN), truth[~seen], np.ones(len(unseen))]
 
 
 def _margin_counts(docs: DataFrame, labelled: DataFrame, model: Model) -> np.ndarray:
