@@ -71,6 +71,7 @@ def map_texts(
             for rows in slices(values):
                 results = map(_as_arrow, shared.value(values[rows]), types)
                 yield pa.record_batch([*(array[rows] for array in passed), *results], schema.names)
+            pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(run, schema).toDF(*kept, *added.names)
 

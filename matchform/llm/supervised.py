@@ -144,6 +144,8 @@ def _fit_folds(sample: DataFrame, learn: Learner) -> tuple[Model, np.ndarray]:
             examples = pa.Table.from_batches(received).sort_by("doc_id")
             left_out = examples["left_out"][0].as_py()
             result = cloudpickle.dumps(_fit_without(left_out, examples, learn))
+            # The worker lives on, and Arrow would keep what the fit has freed.
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch({"left_out": [left_out], "result": [result]})
 
     ship_library(sample.sparkSession)
