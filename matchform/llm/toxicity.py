@@ -4,6 +4,9 @@ One Zstandard dictionary is trained on ordinary text and another on toxic text.
 document is compressed twice: with the ordinary dictionary, and with the toxic one in front of it,
 since even a toxic window consists mostly of ordinary words. The bytes that the toxic dictionary
 saves in the document's worst passage are its evidence, and calibration sets the threshold.
+
+Texts are first respelled with codes of equal width for each word and its stems. In plain letters,
+a reference to a short insult costs as much as it saves, and fragments match in harmless words.
 """
 
 from dataclasses import dataclass
@@ -18,32 +21,41 @@ from pyspark.sql import DataFrame
 from matchform.llm.batches import slices
 from matchform.llm.characters import words
 from matchform.llm.ragged import Ragged
-from matchform.llm.shingles import Banding, shingles
+from matchform.llm.shingles import Banding, mix, shingles, string_hashes
 from matchform.llm.supervised import SampleBound, TextClassifier, fit_classifier
 
 # The lowest score of a document that counts as toxic.
 TOXIC_SCORE = 0.5
 
-_WINDOW_BYTES = 64
-_STRIDE_BYTES = 52
+# A word is spelled as a 64-bit code for each of these beginnings, and one for all of it.
+_STEM_LETTERS = (4, 6)
+WORD_BYTES = 8 * (len(_STEM_LETTERS) + 1)
+
+_WINDOW_BYTES = 32 * WORD_BYTES
 # A passage is so many windows in a row. A toxic one isn't diluted by a long document around it.
-_PASSAGE_WINDOWS = 32
+_PASSAGE_WINDOWS = 8
 _DICTIONARY_BYTES = 110 * 2**10
 # Zstandard stores a block raw unless it saves a few bytes. This tail always does.
-_TAIL = bytes(16)
+_TAIL = bytes(48)
 
-_STEM_LETTERS = 4
 _MIN_ODDS = 20
+_LUCK = 1.0
 _COPY_BANDING = Banding(bands=16, rows=2)
 
 
-def _all_words(texts: pa.StringArray) -> pa.ListArray:
-    return pa.concat_arrays([words(texts[part]) for part in slices(texts)])
-
-
-def _spelled(listed: pa.ListArray) -> list[bytes]:
-    """Lists of words as they are compressed: with single blanks between and around them."""
-    return [f" {text} ".encode() for text in pc.binary_join(listed, " ").to_pylist()]
+def spell(texts: pa.StringArray) -> Ragged:
+    """Each text's words, as rows of the codes of their stems and of themselves."""
+    codes, sizes = [], []
+    for part in slices(texts):
+        listed = words(texts[part])
+        encoded = listed.values.dictionary_encode()
+        stems = (pc.utf8_slice_codeunits(encoded.dictionary, 0, n) for n in _STEM_LETTERS)
+        hashes = np.column_stack([*map(string_hashes, (*stems, encoded.dictionary))])
+        # A short word is its own stem, but its codes must not repeat each other.
+        distinct = mix(hashes + np.arange(hashes.shape[1], dtype=np.uint64))
+        codes.append(distinct[encoded.indices.to_numpy()])
+        sizes.append(pc.list_value_length(listed).to_numpy())
+    return Ragged.of_sizes(np.concatenate(codes), np.concatenate(sizes))
 
 
 def _without_near_copies(texts: pa.StringArray) -> pa.StringArray:
@@ -56,40 +68,40 @@ def _without_near_copies(texts: pa.StringArray) -> pa.StringArray:
     return texts.filter(is_first)
 
 
-def _is_telling(terms: pa.Array, offsets: np.ndarray, n_toxic: int, luck: float) -> np.ndarray:
-    """Whether each term belongs to the first `n_toxic` texts more than chance explains.
+def _presences(texts: Ragged, place: int) -> np.ndarray:
+    """The codes at this place of a word, each once for every text that has it."""
+    return Ragged(texts.values[:, place], texts.offsets).distinct().values
+
 
-    Its odds must be `_MIN_ODDS` times the usual ones, and by Chernoff's bound at most `luck` of
-    all terms that are as frequent should be as lopsided.
+def _telling_codes(in_toxic: np.ndarray, in_ordinary: np.ndarray) -> np.ndarray:
+    """The codes that are present in toxic texts more often than chance explains.
+
+    Their odds must be `_MIN_ODDS` times the usual ones, and by Chernoff's bound at most `_LUCK` of
+    all codes that are as frequent should be as lopsided.
     """
-    encoded = terms.dictionary_encode()
-    present = Ragged(encoded.indices.to_numpy(), offsets).distinct()
-    toxic, ordinary = (
-        np.bincount(side, minlength=len(encoded.dictionary))
-        for side in np.split(present.values, [present.offsets[n_toxic]])
-    )
-    total, share = toxic + ordinary, (toxic.sum() + 1) / (len(present.values) + 2)
+    codes, total = np.unique(np.concatenate([in_toxic, in_ordinary]), return_counts=True)
+    toxic = np.bincount(np.searchsorted(codes, in_toxic), minlength=len(codes))
+    ordinary, share = total - toxic, (len(in_toxic) + 1) / (total.sum() + 2)
     surprise = sum(
         count * np.log(np.maximum(count, 1) / (total * expected))
         for count, expected in ((toxic, share), (ordinary, 1 - share))
     )
     rivals = len(total) - np.searchsorted(np.sort(total), total)
     lopsided = toxic * (1 - share) > _MIN_ODDS * ordinary * share
-    return (lopsided & (surprise >= np.log(rivals / luck)))[encoded.indices.to_numpy()]
+    return codes[lopsided & (surprise >= np.log(rivals / _LUCK))]
 
 
-def _toxic_wording(toxic: pa.ListArray, ordinary: pa.ListArray) -> bytes:
+def _toxic_wording(toxic: Ragged, ordinary: Ragged) -> bytes:
     """What is left of the toxic texts without the words that ordinary texts use just as well.
 
     A label marks a whole document, of which a few words may be toxic. A dictionary trained on
     all of it would learn the language once more, and nothing else.
     """
-    both = pa.concat_arrays([toxic, ordinary])
-    offsets, stems = both.offsets.to_numpy(), pc.utf8_slice_codeunits(both.values, 0, _STEM_LETTERS)
-    telling = _is_telling(both.values, offsets, len(toxic), luck=0.05)
-    telling |= _is_telling(stems, offsets, len(toxic), luck=1.0)
-    telling[offsets[len(toxic)] :] = False
-    return " ".join(["", *both.values.filter(telling).unique().to_pylist(), ""]).encode()
+    places = range(toxic.values.shape[1])
+    telling = [_telling_codes(_presences(toxic, at), _presences(ordinary, at)) for at in places]
+    codes = pa.array(toxic.values.ravel())
+    left = codes.filter(pc.is_in(codes, pa.array(np.concatenate(telling))))
+    return left.unique().to_numpy().tobytes()
 
 
 def _train_dictionary(text: bytes) -> bytes:
@@ -109,7 +121,7 @@ def _train_dictionary(text: bytes) -> bytes:
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """Only matches of five bytes count, and literals cost the same under every dictionary."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2,
+        strategy=zstandard.STRATEGY_GREEDY,
         window_log=18,
         hash_log=18,
         chain_log=18,
@@ -122,9 +134,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def windows(text: bytes) -> list[bytes]:
-    """Overlapping windows that cover the whole text. An empty text has one."""
-    last_start = max(len(text) - _WINDOW_BYTES + _STRIDE_BYTES, 1)
-    return [text[start : start + _WINDOW_BYTES] for start in range(0, last_start, _STRIDE_BYTES)]
+    """A spelled text, cut between words into windows. An empty text has one."""
+    return [text[at : at + _WINDOW_BYTES] for at in range(0, max(len(text), 1), _WINDOW_BYTES)]
 
 
 @dataclass(frozen=True)
@@ -137,11 +148,11 @@ class CompressionModel:
 
     @classmethod
     def fit(cls, texts: pa.StringArray, labels: np.ndarray) -> "CompressionModel":
-        toxic = _all_words(_without_near_copies(texts.filter(labels)))
-        ordinary = _all_words(texts.filter(~labels))
+        toxic = spell(_without_near_copies(texts.filter(labels)))
+        ordinary = spell(texts.filter(~labels))
         return cls(
             _train_dictionary(_toxic_wording(toxic, ordinary)),
-            _train_dictionary(b"".join(_spelled(ordinary))),
+            _train_dictionary(ordinary.values.tobytes()),
         )
 
     @cached_property
@@ -161,11 +172,11 @@ class CompressionModel:
     def margins(self, texts: pa.StringArray) -> np.ndarray:
         """The log of one plus the bytes saved per 1,000 in each text's worst passage."""
         rates = []
-        for text in _spelled(words(texts)):
-            saved = self.savings(text).clip(min=0)
+        for text in spell(texts):
+            saved = self.savings(text.tobytes()).clip(min=0)
             passage = np.ones(min(len(saved), _PASSAGE_WINDOWS))
             worst = np.convolve(saved, passage, "valid").max()
-            rates.append(worst / (len(passage) + 2) / _STRIDE_BYTES)
+            rates.append(worst / (len(passage) + 2) / _WINDOW_BYTES)
         return np.log1p(1000 * np.array(rates))
 
 

@@ -108,11 +108,21 @@ def test_the_end_of_a_long_text_counts(toxicity_classifier, quality_classifier):
     assert (quality_classifier.probabilities(texts) >= 0.3).tolist() == [True, False]
 
 
-def test_windows_cover_every_short_word_whole():
-    for size in range(200):
-        text = bytes(range(size))
-        windows = toxicity.windows(text)
-        assert all(any(text[at : at + 12] in w for w in windows) for at in range(size + 1))
+def test_windows_cover_every_word_whole():
+    for n_words, spelled in enumerate(toxicity.spell(pa.array([prose(n, n) for n in range(200)]))):
+        windows = toxicity.windows(spelled.tobytes())
+        assert b"".join(windows) == spelled.tobytes() and len(spelled) == n_words
+        assert windows and all(len(window) % toxicity.WORD_BYTES == 0 for window in windows)
+
+
+def test_a_short_insult_counts_but_not_inside_a_harmless_word():
+    def with_word(seed, word):
+        return f" {word} ".join(prose(3 * seed + part, 40) for part in range(3))
+
+    texts = [with_word(n, "zog") for n in range(30)] + [prose(-n, 120) for n in range(100, 300)]
+    model = toxicity.CompressionModel.fit(pa.array(texts), np.arange(len(texts)) < 30)
+    unseen = pa.array([with_word(500, word) for word in ("ZOG!", "herzog", "zogging")])
+    assert (model.margins(unseen) > 1).tolist() == [True, False, False]
 
 
 @pytest.mark.parametrize("classifier", ["quality_classifier", "toxicity_classifier"])
