@@ -1,27 +1,32 @@
 """Working in the order of `doc_id` without sorting the table in one task."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform import settings
 from matchform.operators.sampling import sample_exact
+from matchform.sources.scratch import materialize
 
 _RANGES_PER_TASK = 16
 
 
-def _constants(values: Iterable[int]) -> Column:
-    return F.expr(f"cast(array({', '.join(f'{value}L' for value in values)}) as array<bigint>)")
+def _literal(value: int | Sequence) -> str:
+    """SQL for a number or nested lists of them, which is far quicker to build than `F.lit`."""
+    return f"{value}L" if isinstance(value, int) else f"array({', '.join(map(_literal, value))})"
 
 
 @dataclass(frozen=True)
 class IdRanges:
-    """Consecutive ranges of ids, several per task, each of which starts at an id that occurs."""
+    """Consecutive ranges of ids, several per task, each of which starts at an id that occurs.
 
-    starts: tuple[int, ...]
+    An id is an integer or an array of integers.
+    """
+
+    starts: tuple
 
     @classmethod
     def of(cls, docs: DataFrame) -> "IdRanges":
@@ -31,11 +36,12 @@ class IdRanges:
             return cls((0,))
         n_ranges = _RANGES_PER_TASK * settings.task_count(docs.sparkSession)
         drawn = sample_exact(ids, n_ranges, key=["doc_id"], rough_count=n_ids).collect()
-        return cls(tuple(sorted({least, *(row.doc_id for row in drawn)})))
+        ascending = sorted([least, *(row.doc_id for row in drawn)])
+        return cls(tuple(start for start, _ in groupby(ascending)))
 
     def start(self, number: Column) -> Column:
         """The first id of a range, or null beyond the last one."""
-        return F.get(_constants(self.starts), number)
+        return F.get(F.expr(_literal(self.starts)), number)
 
     def number(self, doc_id: Column) -> Column:
         """The range of an id, by binary search. Null ids belong to the first."""
@@ -47,15 +53,33 @@ class IdRanges:
         )
 
 
-def row_numbers(docs: DataFrame, tie_breakers: Sequence[Column] = ()) -> tuple[Column, int]:
-    """Each row's place, from 0, by `doc_id` with nulls first, and the number of rows.
+def with_row_numbers(docs: DataFrame, tie_breakers: Sequence[Column] = ()) -> tuple[DataFrame, int]:
+    """Add `row_number`, from 0, by `doc_id` with nulls first. Also gives the number of rows.
 
-    Each range of ids is numbered by one task, from where the earlier ranges end.
+    The `tie_breakers` are integers that are never null. If one id has more than a task's share of
+    the rows, the table is stored with a finer key of the same order, which splits even equal rows.
     """
+    spark = docs.sparkSession
+    number, sizes = _numbering(docs, tie_breakers)
+    fair_share = max(sum(sizes) / settings.task_count(spark), settings.MIN_SLICE_ROWS.get(spark))
+    if max(sizes) <= fair_share:
+        return docs.withColumn("row_number", number), sum(sizes)
+
+    nulls_first = F.col("doc_id").isNotNull().cast("int"), F.coalesce("doc_id", F.lit(0))
+    # The serial numbers are arbitrary, but fixed once they are stored.
+    finer = F.array(*nulls_first, *tie_breakers, F.monotonically_increasing_id())
+    keyed = materialize(docs.select(F.struct("*").alias("row"), finer.alias("doc_id")), "keyed")
+    number, sizes = _numbering(keyed)
+    numbered = keyed.select(F.col("row").withField("row_number", number).alias("row"))
+    return numbered.select("row.*"), sum(sizes)
+
+
+def _numbering(docs: DataFrame, tie_breakers: Sequence[Column] = ()) -> tuple[Column, list[int]]:
+    """Each row's place, and each range's size. A range is numbered from where earlier ones end."""
     ranges = IdRanges.of(docs)
     number = ranges.number(F.col("doc_id"))
-    sizes = dict(docs.groupBy(number.alias("range")).count().collect())
-    in_order = (sizes.get(index, 0) for index in range(len(ranges.starts)))
-    *offsets, n_rows = accumulate(in_order, initial=0)
+    counts = dict(docs.groupBy(number.alias("range")).count().collect())
+    sizes = [counts.get(index, 0) for index in range(len(ranges.starts))]
+    offsets = F.expr(_literal(list(accumulate(sizes[:-1], initial=0))))
     place = F.row_number().over(Window.partitionBy(number).orderBy("doc_id", *tie_breakers)) - 1
-    return F.get(_constants(offsets), number) + place, n_rows
+    return F.get(offsets, number) + place, sizes

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.columns import SEED
-from matchform.llm.ordering import row_numbers
+from matchform.llm.ordering import with_row_numbers
 from matchform.operators.rows import quoted
 
 _ROUNDS = 8
@@ -79,13 +79,13 @@ def assign_shards(
     The result depends only on the rows and the seed, not on their order or partitioning. Rows
     with a null `doc_id` are numbered first, and rows with equal ids by the `tie_breakers`.
     Repeated rows get a slot each. Only the columns that are used later are shuffled, by ranges of
-    ids, so equal texts or sources never crowd a task.
+    ids, so equal texts or sources never crowd a task. Nor does a frequent id, which is split.
     """
     if n_shards < 1:
         raise ValueError(f"There must be at least one shard, not {n_shards}.")
-    number, n_rows = row_numbers(docs, [F.xxhash64(quoted(name)) for name in tie_breakers])
+    numbered, n_rows = with_row_numbers(docs, [F.xxhash64(quoted(name)) for name in tie_breakers])
     position = FeistelPermutation(n_rows, seed).forward(F.col("row_number"))
-    return docs.withColumn("row_number", number).withColumns(
+    return numbered.withColumns(
         {
             "shard": (position % n_shards).cast("int"),
             "slot": F.call_function("div", position, F.lit(n_shards)),
