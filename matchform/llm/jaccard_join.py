@@ -7,6 +7,9 @@
    cut into blocks, and each pair of blocks, a tile, is one task's matrix product.
 5. A pair counts only in the first band that it shares. A tile reports each member's number of
    links and one edge towards its cluster, so a dense group's pairs are never written out.
+
+Near copies of one text would still cost quadratic work. But Jaccard distance is a metric, so all
+sets within half the allowed distance of one pivot are a clique, whose links need only be counted.
 """
 
 from dataclasses import dataclass
@@ -23,14 +26,12 @@ from matchform.llm.components import component_roots
 from matchform.llm.ragged import Ragged
 from matchform.llm.shingles import SHINGLE_WORDS, Banding, shingles
 from matchform.llm.texts import text_or_empty
+from matchform.llm.tiles import list_links, sum_up
 from matchform.operators.pruning import split_by_keys
 from matchform.operators.rows import named
 from matchform.operators.skew import lookup
 from matchform.sources.scratch import materialize
 
-# A tile's sets are multiplied as a matrix of zeros and ones, so many cells at a time.
-_MATRIX_CELLS = 2**22
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -65,7 +66,7 @@ class JaccardJoin:
         same set. Rows with a null id have a null class.
         """
         members, sets = self._distinct_sets(docs)
-        summaries = self._summaries(docs, sets, _all_tiles(self._in_buckets(sets)))
+        summaries = self._link_counts(docs, sets)
         degrees = summaries.groupBy("node").agg(F.sum("n_links").alias("near"))
         by_set = _with_class(sets, component_roots(summaries.drop("n_links")))
         by_set = by_set.join(degrees, "node", "left").select(
@@ -84,9 +85,7 @@ class JaccardJoin:
         A dense group has quadratically many. `classes` sums them up without listing them.
         """
         _, sets = self._distinct_sets(docs)
-        tiles = self._tiles(docs, sets, _all_tiles(self._in_buckets(sets)))
-        schema = "left_id bigint, right_id bigint, jaccard double"
-        return tiles.applyInArrow(lambda tile: self._list_links(tile), schema)
+        return self._links(docs, sets, _all_tiles(self._in_buckets(sets)))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each class, that of its least id, and the rows with null ids.
@@ -106,6 +105,50 @@ class JaccardJoin:
         kept = packed.join(contested, "doc_id", "left").where(F.coalesce(chosen, F.lit(True)))
         return unique.union(kept.dropDuplicates(["doc_id"]).select("row.*"))
 
+    def _link_counts(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Summaries that count each link once, without comparing most pairs within a clique."""
+        placed = materialize(self._in_buckets(sets), "placed")
+        crowded, small = placed.where("n_blocks > 1"), _all_tiles(placed.where("n_blocks = 1"))
+        if crowded.isEmpty():
+            return self._summaries(docs, sets, small)
+
+        pivots = self._close_pivots(docs, sets, crowded)
+        sets = sets.join(pivots, "doc_id", "left")
+        sets = sets.withColumn("clique", F.coalesce("pivot", "doc_id"))
+        between = self._summaries(docs, sets, small.union(self._beyond_main(crowded, pivots)))
+
+        members = sets.select("doc_id", "clique", "copies").join(crowded, "doc_id", "left_semi")
+        members = materialize(members, "cliques")
+        totals = members.groupBy("clique").agg(F.sum("copies").alias("total"))
+        within = lookup(members, totals, ["clique"], "doc_id")
+        return between.union(within.select("doc_id", "clique", F.col("total") - F.col("copies")))
+
+    def _close_pivots(self, docs: DataFrame, sets: DataFrame, crowded: DataFrame) -> DataFrame:
+        """`doc_id` and `pivot` of the sets that lie within half the allowed distance of theirs.
+
+        A set's pivot is the most typical member of its buckets: the one in the most crowded ones.
+        Each pivot is made a bucket, in which it alone meets the blocks of the sets that chose it.
+        """
+        weights = crowded.groupBy("doc_id").agg(F.sum("n_blocks").alias("weight"))
+        typical = F.max(F.struct("weight", "doc_id")).alias("typical")
+        offered = crowded.join(weights, "doc_id").groupBy("bucket").agg(typical)
+        offers = lookup(crowded, offered, ["bucket"], "doc_id").groupBy("doc_id", "n_shingles")
+        is_pivot, n_blocks = F.col("doc_id") == F.col("bucket"), F.col("n_blocks")
+        chosen = offers.agg(F.max("typical").doc_id.alias("bucket")).where(~is_pivot)
+        chosen = materialize(chosen, "chosen")
+
+        sizes = chosen.groupBy("bucket").agg(F.ceil(self._load()).alias("n_blocks"))
+        around = lookup(chosen.drop("n_shingles"), sizes, ["bucket"], "doc_id")
+        placed = around.unionByName(sizes.withColumn("doc_id", F.col("bucket")))
+        block = F.when(is_pivot, n_blocks).otherwise(_block(n_blocks))
+        first = F.when(is_pivot, 0).otherwise(n_blocks)
+        end = F.when(is_pivot, n_blocks).otherwise(n_blocks + 1)
+        places = _meeting(placed.withColumn("band", F.lit(0)), block, first, end)
+        close = self._links(docs, sets, places).where(F.col("jaccard") > (1 + self.threshold) / 2)
+        ends = {"left_id": F.least("doc_id", "bucket"), "right_id": F.greatest("doc_id", "bucket")}
+        accepted = chosen.withColumns(ends).join(close, list(ends), "left_semi")
+        return materialize(accepted.select("doc_id", F.col("bucket").alias("pivot")), "pivots")
+
     def _roots(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
         """The components of all links, without comparing most pairs that are known to connect.
 
@@ -119,7 +162,11 @@ class JaccardJoin:
         crowded = placed.where(F.col("n_blocks") > 1)
         if crowded.isEmpty():
             return roots
+        across = self._summaries(docs, sets, self._beyond_main(crowded, roots))
+        return component_roots(roots.union(across.drop("n_links")))
 
+    def _beyond_main(self, crowded: DataFrame, roots: DataFrame) -> DataFrame:
+        """Places in which all of a bucket's members meet, but for those of its most common root."""
         crowded = crowded.join(roots.toDF("doc_id", "root"), "doc_id", "left")
         crowded = materialize(crowded.withColumn("root", F.coalesce("root", "doc_id")), "crowded")
         loads = crowded.groupBy("bucket", "root").agg(self._load().alias("load"))
@@ -133,13 +180,19 @@ class JaccardJoin:
         is_inside = F.col("root") == F.col("main")
         block = F.when(is_inside, n_outside + _block(n_inside)).otherwise(_block(n_outside))
         end = F.when(is_inside, n_outside).otherwise(n_outside + n_inside)
-        across = self._summaries(docs, sets, _meeting(planned, block, F.lit(0), end))
-        return component_roots(roots.union(across.drop("n_links")))
+        return _meeting(planned, block, F.lit(0), end)
 
     def _summaries(self, docs: DataFrame, sets: DataFrame, places: DataFrame) -> DataFrame:
-        schema = "node bigint, towards bigint, n_links bigint"
-        tiles = self._tiles(docs, sets, places)
-        return materialize(tiles.applyInArrow(lambda tile: self._sum_up(tile), schema), "tiles")
+        summaries = self._tiles(docs, sets, places).applyInArrow(
+            lambda tile: sum_up(tile, self.threshold), "node bigint, towards bigint, n_links bigint"
+        )
+        return materialize(summaries, "tiles")
+
+    def _links(self, docs: DataFrame, sets: DataFrame, places: DataFrame) -> DataFrame:
+        return self._tiles(docs, sets, places).applyInArrow(
+            lambda tile: list_links(tile, self.threshold),
+            "left_id bigint, right_id bigint, jaccard double",
+        )
 
     def _distinct_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each document's set `digest`, and each set's representative, copies and buckets."""
@@ -158,7 +211,8 @@ class JaccardJoin:
             F.count("*").alias("copies"),
         )
         sets = signed.drop("digest").join(representatives, ["doc_id", "text_hash"])
-        return members, materialize(sets.dropDuplicates(["doc_id", "text_hash"]), "sets")
+        sets = materialize(sets.dropDuplicates(["doc_id", "text_hash"]), "sets")
+        return members, sets.withColumn("clique", F.col("doc_id"))
 
     def _load(self) -> Column:
         """How many blocks a group of sets fills. A set is never cut, so it fills one at most."""
@@ -186,17 +240,18 @@ class JaccardJoin:
 
     def _tiles(self, docs: DataFrame, sets: DataFrame, places: DataFrame) -> GroupedData:
         """The full sets, grouped by bucket and pair of blocks."""
-        carried = ["doc_id", "copies", "buckets", "places"]
-        wanted = sets.join(places, "doc_id").select("text_hash", *carried)
+        carried = ["doc_id", "copies", "clique", "buckets", "places"]
+        listed = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+        wanted = sets.join(listed, "doc_id").select("text_hash", *carried)
         wanted = materialize(wanted, "candidates")
         likely, _ = split_by_keys(docs.select("doc_id", "text"), wanted, "doc_id")
         identity = ["doc_id", "text_hash"]
         texts = _identified(likely).join(wanted, identity).dropDuplicates(identity)
         placed = map_texts(texts, self._pack_sets, "shingles binary", keep=carried).select(
-            "doc_id", "copies", "buckets", "shingles", F.inline("places")
+            "doc_id", "copies", "clique", "buckets", "shingles", F.inline("places")
         )
         tiled = placed.select(
-            *("doc_id", "copies", "shingles", "bucket", "block"),
+            *("doc_id", "copies", "clique", "shingles", "bucket", "block"),
             F.slice("buckets", 1, F.col("band")).alias("earlier_buckets"),
             F.explode(F.sequence("first", F.col("end") - 1)).alias("opposite"),
         )
@@ -212,38 +267,6 @@ class JaccardJoin:
     def _pack_sets(self, texts: pa.StringArray) -> list:
         return [[row.tobytes() for row in shingles(texts, self.n).distinct()]]
 
-    def _verify(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The two rows and the exact similarity of each link that is this tile's to report."""
-        sets = Ragged.of_rows([np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()])
-        blocks, low, high = tile["block"].to_numpy(), tile["low"][0], tile["high"][0]
-        rows, columns = (np.flatnonzero(blocks == side.as_py()) for side in (low, high))
-        shared = _intersection_sizes(sets, rows, columns)
-        jaccard = shared / (sets.sizes[rows, None] + sets.sizes[columns] - shared)
-        similar = jaccard >= self.threshold
-        above, beside = np.nonzero(np.triu(similar, 1) if low == high else similar)
-        earlier = tile["earlier_buckets"].combine_chunks().flatten().to_numpy()
-        for band in earlier.reshape(len(sets), -1).T:
-            new = band[rows[above]] != band[columns[beside]]
-            above, beside = above[new], beside[new]
-        return rows[above], columns[beside], jaccard[above, beside]
-
-    def _list_links(self, tile: pa.Table) -> pa.Table:
-        left, right, jaccard = self._verify(tile)
-        ids = tile["doc_id"].to_numpy()
-        lower, higher = np.sort([ids[left], ids[right]], axis=0)
-        return pa.table({"left_id": lower, "right_id": higher, "jaccard": jaccard})
-
-    def _sum_up(self, tile: pa.Table) -> pa.Table:
-        left, right, _ = self._verify(tile)
-        ends, others = np.concatenate([left, right]), np.concatenate([right, left])
-        ids, n_links = tile["doc_id"].to_numpy(), np.zeros(len(tile), np.int64)
-        np.add.at(n_links, ends, tile["copies"].to_numpy()[others])
-        least = ids.copy()
-        while np.any(least[left] != least[right]):
-            np.minimum.at(least, ends, least[others])
-        linked = n_links > 0
-        return pa.table({"node": ids[linked], "towards": least[linked], "n_links": n_links[linked]})
-
 
 def _identified(docs: DataFrame) -> DataFrame:
     """The rows that have an id, with a hash that tells apart different texts under one id."""
@@ -262,28 +285,10 @@ def _block(n_blocks: Column) -> Column:
 
 
 def _meeting(placed: DataFrame, block: Column, first: Column, end: Column) -> DataFrame:
-    """Each set's `places`: in every bucket its block, and the range of blocks that it meets."""
+    """Each set's `place` in every bucket: its block, and the range of blocks that it meets."""
     place = F.struct("bucket", "band", *named({"block": block, "first": first, "end": end}))
-    return placed.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    return placed.select("doc_id", place.alias("place"))
 
 
 def _all_tiles(placed: DataFrame) -> DataFrame:
     return _meeting(placed, _block(F.col("n_blocks")), F.lit(0), F.col("n_blocks"))
-
-
-def _intersection_sizes(sets: Ragged, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """How many values each of the sets `rows` shares with each other set of `columns`."""
-    order = np.argsort(sets.values)
-    repeated = np.diff(sets.values[order]) == 0
-    follows, precedes = np.append(False, repeated), np.append(repeated, False)
-    # Only values that occur in several sets are numbered and put in the matrix.
-    numbers = (np.cumsum(precedes & ~follows) - 1)[follows | precedes]
-    owners = sets.owners[order[follows | precedes]]
-    shared = np.zeros((len(rows), len(columns)))
-    width, n_values = _MATRIX_CELLS // len(sets), numbers.max(initial=-1) + 1
-    for first in range(0, n_values, width):
-        start, end = np.searchsorted(numbers, [first, first + width])
-        matrix = np.zeros((len(sets), min(width, n_values - first)), np.float32)
-        matrix[owners[start:end], numbers[start:end] - first] = 1
-        shared += matrix[rows] @ matrix[columns].T
-    return shared

@@ -78,7 +78,9 @@ def test_deduplication_in_tiny_blocks_still_finds_every_class(spark, texts):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(class_ids)
 
 
-def test_a_dense_group_is_cut_into_small_tiles_and_deduplicated_in_linear_work(spark, monkeypatch):
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of sets in every tile that is compared during a test."""
     tiles_of, sizes = JaccardJoin._tiles, []
 
     def measuring(*arguments):
@@ -87,10 +89,21 @@ def test_a_dense_group_is_cut_into_small_tiles_and_deduplicated_in_linear_work(s
         return tiles
 
     monkeypatch.setattr(JaccardJoin, "_tiles", measuring)
+    return sizes
+
+
+def test_a_dense_group_is_cut_into_small_tiles_and_deduplicated_in_linear_work(spark, tile_sizes):
     join = JaccardJoin(block_documents=50)
     docs = table(spark, [(n, f"{prose(1, 100)} page{n}") for n in range(600)])
     assert [row.doc_id for row in join.deduplicate(docs).collect()] == [0]
-    assert max(sizes) < 100 and sum(sizes) <= 600 * join.banding.bands
+    assert max(tile_sizes) < 100 and sum(tile_sizes) <= 600 * join.banding.bands
+
+
+def test_the_links_of_a_dense_group_are_counted_in_linear_work(spark, tile_sizes):
+    docs = table(spark, [(n, f"{prose(1, 100)} page{n % 2_000}") for n in range(2_500)])
+    found = JaccardJoin(block_documents=50).classes(docs).collect()
+    assert sorted(found) == [(n, 0, 2_499, n % 2_000) for n in range(2_500)]
+    assert max(tile_sizes) < 100 and sum(tile_sizes) <= 2 * 2_000
 
 
 def test_banding_reaches_its_recall_at_the_threshold():
