@@ -9,10 +9,10 @@ coefficients, its *offsets*, are eliminated from the Newton system on their own,
 to solve is only as large as the number of features.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,6 +29,12 @@ from matchform.operators.rows import left_join_nulls_equal, small_table
 from matchform.sources.scratch import materialize
 
 _OFFSETS_SCHEMA = "fit int, division string, offsets array<double>"
+# The inputs of so many rows, and their products, fit in a processor's cache.
+_PIECE_ROWS = 2**13
+# The softmax loss bends by p_a * p_b along the difference of each two classes a and b.
+_FIRST, _SECOND = np.transpose(list(combinations(CLASS_CODES, 2)))
+_CONTRASTS = np.eye(N_CLASSES)[_FIRST] - np.eye(N_CLASSES)[_SECOND]
+_PAIR_BENDS = _CONTRASTS[:, :, None] * _CONTRASTS[:, None]
 
 
 @dataclass(frozen=True)
@@ -105,7 +111,7 @@ class LogisticRegression(Classifier):
         }
 
         def evaluate(points: dict[int, np.ndarray]) -> dict[int, Evaluation]:
-            sums = training.blocks.sum(partial(_measure, objectives, points))
+            sums = training.blocks.sum(partial(_measure, objectives, columns, points))
             return {fit: objectives[fit].evaluate(points[fit], sums[fit]) for fit in points}
 
         searches = {
@@ -114,7 +120,7 @@ class LogisticRegression(Classifier):
         }
         points = minimize_together(searches, evaluate, self.tolerance, self.max_iterations)
         fits = {fit: objectives[fit].linear_fit(point) for fit, point in points.items()}
-        return LogisticModel(features, fits, _offsets_table(training, objectives, points))
+        return LogisticModel(features, fits, _offsets_table(training, objectives, columns, points))
 
     def with_categories(self, features: Sequence[str], categories: Sequence[str]) -> OneHotLogistic:
         return OneHotLogistic(self.features or features, categories, self.cost, self.max_iterations)
@@ -151,40 +157,46 @@ class _Objective:
         return LinearFit(self.mean, self.scale, terms[:, :-1], intercepts)
 
     def score(self, rows: Rows, point: np.ndarray) -> "_Scored":
-        """Score a task's rows, with each local division at its best offsets for this point."""
+        """Score rows of `_pieces`, with each local division at its best offsets for this point."""
         terms, shared_offsets = self.split(point)
         inputs = np.ones((terms.shape[1], len(rows)))
-        inputs[:-1] = ((rows.features[:, self.columns] - self.mean) / self.scale).T
+        inputs[:-1] = rows.features.T
+        inputs[:-1] -= self.mean[:, None]
+        inputs[:-1] *= 1 / self.scale[:, None]
         scores = terms @ inputs
         scores[~self.is_present] = -np.inf
         weights = self.class_weights[rows.labels]
         runs = _Runs(rows.division_keys)
         slots = rows.slots[runs.starts]
         offsets = np.zeros((len(slots), N_CLASSES))
+        if (slots == LOCAL).any():
+            offsets = _best_offsets(runs, rows.labels, scores, weights)
         offsets[slots != LOCAL] = shared_offsets[slots[slots != LOCAL]]
-        if (local := rows.slots == LOCAL).any():
-            offsets[slots == LOCAL] = _best_offsets(rows[local], scores[:, local], weights[local])
         return _Scored(inputs, scores + runs.spread(offsets), weights, runs, slots, offsets)
 
-    def measure(self, rows: Rows, point: np.ndarray) -> dict[str, np.ndarray]:
-        """A task's share of the loss and of the Newton system, local divisions eliminated."""
+    def no_sums(self) -> dict[str, np.ndarray]:
+        return {
+            "loss": np.zeros(()),
+            "gradient": self.origin(),
+            "hessian": np.zeros((self.n_terms, self.n_terms)),
+            "coupling": np.zeros((self.n_shared, N_CLASSES, self.n_terms)),
+        }
+
+    def measure(self, rows: Rows, point: np.ndarray, sums: dict[str, np.ndarray]) -> None:
+        """Add the rows' share of the loss and of the Newton system, local divisions eliminated."""
         scored = self.score(rows, point)
         truth, log_p = indicators(rows.labels), log_softmax(scored.scores)
         p = np.exp(log_p)
         errors = scored.weights * (p - truth)
         hessian, coupling = _second_derivatives(scored, p)
         local = scored.slots == LOCAL
-        offset_gradient = np.zeros((self.n_shared, N_CLASSES))
-        offset_gradient[scored.slots[~local]] = scored.runs.sum(errors)[~local]
-        shared_coupling = np.zeros((self.n_shared, N_CLASSES, self.n_terms))
-        shared_coupling[scored.slots[~local]] = coupling[~local]
-        loss = -scored.weights @ log_p[rows.labels, np.arange(len(rows))]
-        return {
-            "loss": loss + (scored.offsets[local] ** 2).sum() / 2,
-            "gradient": np.concatenate([errors @ scored.inputs.T, offset_gradient], axis=None),
-            "hessian": hessian - _absorbed_curvature(coupling[local]),
-            "coupling": shared_coupling,
-        }
+        term_gradient, offset_gradient = self.split(sums["gradient"])
+        term_gradient += errors @ scored.inputs.T
+        offset_gradient[scored.slots[~local]] += scored.runs.sum(errors)[~local]
+        sums["coupling"][scored.slots[~local]] += coupling[~local]
+        sums["hessian"] += hessian - _absorbed_curvature(coupling[local])
+        sums["loss"] -= scored.weights @ log_p[rows.labels, np.arange(len(rows))]
+        sums["loss"] += (scored.offsets[local] ** 2).sum() / 2
 
     def evaluate(self, point: np.ndarray, sums: Mapping[str, np.ndarray]) -> Evaluation:
         """Add the penalty to the tasks' sums."""
@@ -218,13 +230,15 @@ class _Runs:
     """The stretches of one division each among sorted rows."""
 
     def __init__(self, division_keys: np.ndarray):
-        self.keys, self.starts, self.sizes = np.unique(
-            division_keys, return_index=True, return_counts=True
-        )
+        is_first = np.ones(len(division_keys), bool)
+        is_first[1:] = division_keys[1:] != division_keys[:-1]
+        self.starts = np.flatnonzero(is_first)
+        self.keys = division_keys[self.starts]
+        self.sizes = np.diff(self.starts, append=len(division_keys))
 
     def sum(self, per_row: np.ndarray) -> np.ndarray:
         """From a last axis of rows to a first axis of divisions."""
-        return np.moveaxis(np.add.reduceat(per_row, self.starts, axis=-1), -1, 0)
+        return np.add.reduceat(per_row, self.starts, axis=-1).T
 
     def spread(self, per_division: np.ndarray) -> np.ndarray:
         """From a first axis of divisions to a last axis of rows."""
@@ -243,14 +257,14 @@ class _Scored:
 
 def _second_derivatives(scored: _Scored, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Those among the class terms, and the coupling of each division's offsets with the terms."""
-    width = len(scored.inputs)
-    hessian = np.empty((N_CLASSES, width, N_CLASSES, width))
-    coupling = np.empty((len(scored.slots), N_CLASSES, N_CLASSES, width))
-    for a, b in combinations_with_replacement(CLASS_CODES, 2):
-        bent = scored.inputs * (scored.weights * p[a] * ((a == b) - p[b]))
-        hessian[a, :, b] = hessian[b, :, a] = bent @ scored.inputs.T
-        coupling[:, a, b] = coupling[:, b, a] = scored.runs.sum(bent)
-    n_terms = N_CLASSES * width
+    products, totals = [], []
+    for bend in scored.weights * p[_FIRST] * p[_SECOND]:
+        bent = scored.inputs * bend
+        products.append(bent @ scored.inputs.T)
+        totals.append(scored.runs.sum(bent))
+    hessian = np.einsum("pab,pij->aibj", _PAIR_BENDS, products)
+    coupling = np.einsum("pab,pdi->dabi", _PAIR_BENDS, totals)
+    n_terms = N_CLASSES * len(scored.inputs)
     return hessian.reshape(n_terms, n_terms), coupling.reshape(-1, N_CLASSES, n_terms)
 
 
@@ -266,15 +280,19 @@ def _absorbed_curvature(coupling: np.ndarray) -> np.ndarray:
     return np.tensordot(coupling, response, axes=([0, 1], [0, 1]))
 
 
-def _best_offsets(rows: Rows, scores: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _best_offsets(
+    runs: _Runs, labels: np.ndarray, scores: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """The offsets that minimise the loss of divisions whose rows are all at hand."""
-    runs, truth, identity = _Runs(rows.division_keys), indicators(rows.labels), np.eye(N_CLASSES)
+    observed = runs.sum(weights * indicators(labels))
     offsets = np.zeros((len(runs.keys), N_CLASSES))
     reach = np.inf
     while np.max(reach) > 1e-7:
         p = softmax(scores + runs.spread(offsets))
-        gradient = runs.sum(weights * (p - truth)) + offsets
-        curvature = runs.sum(weights * p[:, None] * (identity[:, :, None] - p)) + identity
+        weighted = weights * p
+        gradient = runs.sum(weighted) - observed + offsets
+        bends = runs.sum(weighted[_FIRST] * p[_SECOND])
+        curvature = np.einsum("dp,pab->dab", bends, _PAIR_BENDS) + np.eye(N_CLASSES)
         step = np.linalg.solve(curvature, -gradient[:, :, None])[:, :, 0]
         # A Newton step shortened by this factor never raises a softmax loss.
         reach = np.ptp(step, axis=1, keepdims=True) + np.finfo(float).tiny
@@ -282,14 +300,30 @@ def _best_offsets(rows: Rows, scores: np.ndarray, weights: np.ndarray) -> np.nda
     return offsets
 
 
+def _pieces(block: Block, columns: list[int], fits: Iterable[int]) -> Iterator[tuple[int, Rows]]:
+    """Each fit's rows with just these features, a few at a time, so that no block is copied."""
+    for piece in block.pieces(_PIECE_ROWS):
+        narrow = replace(piece.rows, features=piece.rows.features.take(columns, axis=1))
+        yield from Block(narrow, piece.members).per_fit(fits)
+
+
 def _measure(
-    objectives: Mapping[int, _Objective], points: Mapping[int, np.ndarray], block: Block
+    objectives: Mapping[int, _Objective],
+    columns: list[int],
+    points: Mapping[int, np.ndarray],
+    block: Block,
 ) -> dict:
-    return {fit: objectives[fit].measure(rows, points[fit]) for fit, rows in block.per_fit(points)}
+    sums = {fit: objectives[fit].no_sums() for fit in points}
+    for fit, rows in _pieces(block, columns, points):
+        objectives[fit].measure(rows, points[fit], sums[fit])
+    return sums
 
 
 def _offsets_table(
-    training: TrainingSet, objectives: Mapping[int, _Objective], points: Mapping[int, np.ndarray]
+    training: TrainingSet,
+    objectives: Mapping[int, _Objective],
+    columns: list[int],
+    points: Mapping[int, np.ndarray],
 ) -> DataFrame:
     def shared_rows() -> Iterator[tuple]:
         for fit, point in points.items():
@@ -298,7 +332,7 @@ def _offsets_table(
                 yield fit, training.shared_divisions[slot], offsets[slot].tolist()
 
     def local_rows(block: Block) -> Iterator[tuple]:
-        for fit, rows in block.per_fit():
+        for fit, rows in _pieces(block, columns, points):
             scored = objectives[fit].score(rows[rows.slots == LOCAL], points[fit])
             for key, offsets in zip(scored.runs.keys.tolist(), scored.offsets.tolist()):
                 yield fit, key, offsets

@@ -74,6 +74,17 @@ class Block:
         for fit in self.members if fits is None else fits:
             yield fit, self.rows[self.members[fit]]
 
+    def pieces(self, n_rows: int) -> Iterator["Block"]:
+        """Views of about `n_rows` rows each. A local division stays whole."""
+        keys, start = self.rows.division_keys, 0
+        while start < len(keys):
+            stop = min(start + n_rows, len(keys))
+            if self.rows.slots[stop - 1] == LOCAL:
+                stop = np.searchsorted(keys, keys[stop - 1], "right")
+            members = {fit: is_member[start:stop] for fit, is_member in self.members.items()}
+            yield Block(self.rows[start:stop], members)
+            start = stop
+
 
 @dataclass(frozen=True)
 class FitSummary:
