@@ -24,12 +24,12 @@ _FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 20
 
 
-def _merge(add: Callable[[Any, Any], Any], left: Any, right: Any) -> Any:
+def merge_sums(add: Callable[[Any, Any], Any], left: Any, right: Any) -> Any:
     if isinstance(left, dict):
-        both = {key: _merge(add, left[key], right[key]) for key in left if key in right}
+        both = {key: merge_sums(add, left[key], right[key]) for key in left if key in right}
         return left | right | both
     if isinstance(left, list):
-        return [_merge(add, a, b) for a, b in zip(left, right, strict=True)]
+        return [merge_sums(add, a, b) for a, b in zip(left, right, strict=True)]
     return add(left, right)
 
 
@@ -80,7 +80,7 @@ class Blocks:
             _settle_worker()
             return map(measure, blocks)
 
-        combine = partial(_merge, add)
+        combine = partial(merge_sums, add)
         measured = self._rdd.mapPartitions(measure_partition)
         levels = math.ceil(math.log(self._rdd.getNumPartitions(), _FAN_IN))
         result = measured.treeReduce(combine, levels) if levels > 1 else measured.reduce(combine)

@@ -10,10 +10,11 @@ one task, which settles it alone. The models come out the same either way.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from matchform import settings
 from matchform.columns import FEATURES, MATCH_ID
 from matchform.ml.arrays import N_CLASSES
-from matchform.ml.blocks import Blocks
+from matchform.ml.blocks import Blocks, merge_sums
 from matchform.operators.rows import named, small_table
 
 FIT = "fit"
@@ -34,6 +35,7 @@ LOCAL = -1
 _ROWS_WORTH_A_TASK = 5_000
 # A spread this small relative to the mean is rounding noise, and the column counts as constant.
 _CONSTANT_SPREAD = 1e-12
+_SUMMARY_ROWS = 2**12
 
 
 def division_key() -> Column:
@@ -211,20 +213,35 @@ def _to_block(
     table: pa.Table, features: Sequence[str], fits: Sequence[int], shared: np.ndarray
 ) -> Block:
     # A fixed row order makes every floating-point sum repeatable.
-    table = table.sort_by([("division_key", "ascending"), ("row_key", "ascending")])
-    division_keys = table["division_key"].to_numpy()
+    order = np.lexsort([table[name].to_numpy() for name in ("row_key", "division_key")])
+
+    def column(name: str) -> np.ndarray:
+        return table[name].to_numpy()[order]
+
+    division_keys = column("division_key")
     distinct, codes = np.unique(division_keys, return_inverse=True)
     slot_of = {key: slot for slot, key in enumerate(shared.tolist())}
     rows = Rows(
-        features=np.column_stack([table[name].to_numpy() for name in features]),
-        labels=table["label"].to_numpy(),
-        row_keys=table["row_key"].to_numpy(),
+        features=np.empty((len(table), len(features))),
+        labels=column("label"),
+        row_keys=column("row_key"),
         division_keys=division_keys,
         slots=np.array([slot_of.get(key, LOCAL) for key in distinct.tolist()], np.int32)[codes],
     )
+    for position, name in enumerate(features):
+        rows.features[:, position] = column(name)
     if not np.isfinite(rows.features).all() or not np.isin(rows.labels, range(N_CLASSES)).all():
         raise ValueError("Training rows need finite features and a label of 0, 1 or 2.")
-    return Block(rows, {fit: table[_member_column(fit)].to_numpy() for fit in fits})
+    return Block(rows, {fit: column(_member_column(fit)) for fit in fits})
+
+
+def _sum_by_fit(measure: Callable[[int, Rows], object], block: Block) -> dict:
+    """Measure each fit's rows a piece at a time, so that the block is never copied."""
+    measured = (
+        {fit: measure(fit, rows) for fit, rows in piece.per_fit()}
+        for piece in list(block.pieces(_SUMMARY_ROWS)) or [block]
+    )
+    return reduce(partial(merge_sums, add), measured)
 
 
 def _summarize(blocks: Blocks, n_shared: int) -> dict[int, FitSummary]:
@@ -232,21 +249,21 @@ def _summarize(blocks: Blocks, n_shared: int) -> dict[int, FitSummary]:
         is_local = rows.slots == LOCAL
         return {
             "classes": np.bincount(rows.labels, minlength=N_CLASSES),
-            "features": rows.features.sum(axis=0),
+            "features": np.einsum("rf->f", rows.features),
             "shared": np.bincount(rows.slots[~is_local], minlength=n_shared),
             "n_local": len(np.unique(rows.division_keys[is_local])),
         }
 
-    totals = blocks.sum(lambda block: {fit: count(rows) for fit, rows in block.per_fit()})
+    totals = blocks.sum(partial(_sum_by_fit, lambda _, rows: count(rows)))
     sizes = {fit: max(1, total["classes"].sum()) for fit, total in totals.items()}
     rough_means = {fit: total["features"] / sizes[fit] for fit, total in totals.items()}
 
-    def deviations(block: Block) -> dict:
-        gaps = ((fit, rows.features - rough_means[fit]) for fit, rows in block.per_fit())
-        return {fit: np.array([gap.sum(axis=0), (gap**2).sum(axis=0)]) for fit, gap in gaps}
+    def deviations(fit: int, rows: Rows) -> np.ndarray:
+        gaps = rows.features - rough_means[fit]
+        return np.array([np.einsum("rf->f", gaps), np.einsum("rf,rf->f", gaps, gaps)])
 
     summaries = {}
-    for fit, sums in blocks.sum(deviations).items():
+    for fit, sums in blocks.sum(partial(_sum_by_fit, deviations)).items():
         correction, mean_square = sums / sizes[fit]
         mean = rough_means[fit] + correction
         spread = np.sqrt(np.maximum(mean_square - correction**2, 0))
