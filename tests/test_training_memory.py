@@ -16,7 +16,7 @@ def test_summaries_need_far_less_memory_than_a_block():
     rows = Rows(features, keys % 3, keys, keys // 1_000, np.full(len(keys), LOCAL))
     blocks = SimpleNamespace(sum=lambda measure: measure(Block(rows, {0: is_member})))
     tracemalloc.start()
-    summary = training._summarize(blocks, 0)[0]
+    summary = training.summarize(blocks, 0)[0]
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < features.nbytes / 2
