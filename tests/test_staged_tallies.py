@@ -5,6 +5,8 @@ import pytest
 
 from matchform.ml import boosting
 from matchform.ml.arrays import indicators, log_softmax
+from tests.comparing import assert_same_rows
+from tests.made_up import POINT_FEATURES, labelled_points
 
 
 def test_a_tally_gives_ties_to_the_lowest_class():
@@ -13,3 +15,10 @@ def test_a_tally_gives_ties_to_the_lowest_class():
     *cells, n_rows, loss = boosting._tally(scores, labels, 1.0 * indicators(labels)).values()
     assert cells == np.bincount(3 * labels + scores.argmax(axis=0)).tolist() and n_rows == 500
     assert loss == pytest.approx(-log_softmax(scores)[labels, range(500)].sum(), abs=1e-9)
+
+
+def test_only_the_named_rounds_are_tallied(store_points):
+    rows = store_points(labelled_points(200).assign(part=0))
+    model = boosting.BoostedTrees(n_rounds=4, max_depth=1).fit(rows, POINT_FEATURES)
+    expected = model.staged_tallies(rows, "part").where("round_no IN (2, 4)")
+    assert_same_rows(model.staged_tallies(rows, "part", rounds=[2, 4]), expected)
