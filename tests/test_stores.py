@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from matchform import settings
 from matchform.jobs.stores import FeatureStore, MatchStore
 from matchform.operators import revisions
-from matchform.operators.model_table import model_table
+from matchform.operators.form import team_games
+from matchform.operators.model_table import model_table, parse_matches
 from matchform.operators.rows import small_table
 from matchform.plans import corrections, corrections_sql
 from matchform.plans.features import MODEL_TABLE_COLUMNS
@@ -108,6 +110,22 @@ def test_a_correction_in_a_huge_team_recomputes_only_the_next_games(
     assert_same_rows(store.model_table().select(*MODEL_TABLE_COLUMNS), rebuilt)
 
 
+@pytest.mark.parametrize("slice_rows", [20, 1_000])
+def test_only_a_large_teams_spans_are_copied_and_the_same_games_are_near(
+    spark, configure, load, slice_rows
+):
+    configure(settings.MIN_SLICE_ROWS, slice_rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    matches = parse_matches(load(*(match(n, 4 * n, "A", f"Club {n}", (1, 0)) for n in range(300))))
+    games = scratch.materialize(team_games(matches).select(*revisions.GAME_COLUMNS))
+    changes = games.where("match_id IN (3, 150, 155)").withColumn("change", F.lit("gained"))
+    near = revisions.games_near(games, changes)
+    found = sorted(game.match_id for game in near.where("team = 'A'").collect())
+    assert found == [*range(9), *range(145, 161), *range(295, 300)]
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") <= (7 if slice_rows < 300 else 6)
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_temporary_ones_leave_it(spark, rows):
     def file_of(table) -> Path:
         return Path(table.inputFiles()[0].removeprefix("file://"))
