@@ -77,9 +77,10 @@ def _monthly_ratings(games: DataFrame, months: list[int]) -> DataFrame:
 def _after_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
     """Both teams have a row of each meeting, so one join and a window pair up their ratings.
 
-    The join's inputs are plain scans, which lets adaptive execution split a very busy team.
+    The join's inputs are plain scans, which lets adaptive execution split a very busy team. It is
+    never a broadcast, which would take all teams' ratings through the driver once a month.
     """
-    rated = meetings.join(ratings, "team", "left").fillna(FIRST_RATING, ["rating"])
+    rated = meetings.join(ratings.hint("merge"), "team", "left").fillna(FIRST_RATING, ["rating"])
     both_rows = Window.partitionBy(F.least("team", "opponent"), F.greatest("team", "opponent"))
     opposing = 2 * F.avg("rating").over(both_rows) - F.col("rating")
     surprise = F.col("score") - F.col("n_games") * expectation(F.col("rating"), opposing)

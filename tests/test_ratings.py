@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+from matchform.operators import ratings
+from matchform.operators.rows import small_table
 from matchform.plans import features, features_sql
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
@@ -48,3 +50,11 @@ def test_awkward_matches_and_a_very_busy_team(spark, tmp_path):
 def test_no_matches_give_no_ratings(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, {"raw_matches": []})
     assert features.elo_ratings(spark, data_dir).isEmpty()
+
+
+def test_a_month_takes_no_ratings_through_the_driver(spark):
+    before = small_table(spark, [("A", 1500.0)], ratings._RATINGS)
+    meetings = small_table(spark, [("A", "B", 1, 1.0), ("B", "A", 1, 0.0)], ratings._MEETINGS)
+    after = ratings._after_month(before, meetings)
+    assert sorted(after.collect()) == [("A", 1510), ("B", 1490)]
+    assert "Broadcast" not in after._jdf.queryExecution().executedPlan().toString()
