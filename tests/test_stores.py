@@ -142,3 +142,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
+def test_large_batches_leave_a_rebuild_that_is_read_without_a_shuffle(
+    spark, awkward_dir, tmp_path, configure
+):
+    configure("spark.matchform.bulkRows", 5)
+    matches, store = tables.raw_matches(spark, awkward_dir), FeatureStore(spark, str(tmp_path))
+    n = F.pmod("match_id", F.lit(6))
+    moved = {"home_team": F.lit("X"), "away_team": F.lit("Y"), "fthg": F.lit(7)}
+    replacements = matches.where(n == 1).withColumns(moved)
+    store.load(matches.where(n < 3))
+    store.apply(matches.where(n >= 3))
+    store.apply(replacements)
+    assert "Exchange" not in store.model_table()._jdf.queryExecution().executedPlan().toString()
+    shifted = {"match_id": -F.col("match_id") - 2**50, "home_team": F.lit("Club A")}
+    for batch in (replacements.withColumns(shifted), replacements.orderBy("match_id").limit(1)):
+        store.apply(batch)
+    final = matches.where(n != 1).union(replacements).union(replacements.withColumns(shifted))
+    rebuilt = model_table(final).select(*MODEL_TABLE_COLUMNS)
+    assert_same_rows(store.model_table().select(*MODEL_TABLE_COLUMNS), rebuilt)
