@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matchform.columns import CLASS_CODES, OUTCOMES
 from matchform.functions.outcomes import decode_label
-from matchform.ml.arrays import N_CLASSES, indicators, log_softmax, softmax
+from matchform.ml.arrays import N_CLASSES, indicators
 from matchform.ml.base import PREDICTION_COLUMNS, Classifier, LinearFit, OutcomeModel
 from matchform.ml.descent import Evaluation, Search, minimize_together
 from matchform.ml.one_hot_logistic import OneHotLogistic
@@ -31,6 +31,8 @@ from matchform.sources.scratch import materialize
 _OFFSETS_SCHEMA = "fit int, division string, offsets array<double>"
 # The inputs of so many rows, and their products, fit in a processor's cache.
 _PIECE_ROWS = 2**13
+# Odds are floored at e to this power, so that not even their squares round to zero.
+_LEAST_LOG_ODDS = -300.0
 # The softmax loss bends by p_a * p_b along the difference of each two classes a and b.
 _FIRST, _SECOND = np.transpose(list(combinations(CLASS_CODES, 2)))
 _CONTRASTS = np.eye(N_CLASSES)[_FIRST] - np.eye(N_CLASSES)[_SECOND]
@@ -143,8 +145,8 @@ class _Objective:
     def score(self, rows: Rows, point: np.ndarray) -> "_Scored":
         """Score rows of `_pieces`, with each local division at its best offsets for this point."""
         terms, shared_offsets = self.split(point)
-        inputs = np.ones((terms.shape[1], len(rows)))
-        inputs[:-1] = rows.features.T
+        inputs = np.empty((terms.shape[1], len(rows)))
+        inputs[:-1], inputs[-1] = rows.features.T, 1
         inputs[:-1] -= self.mean[:, None]
         inputs[:-1] *= 1 / self.scale[:, None]
         scores = terms @ inputs
@@ -169,9 +171,12 @@ class _Objective:
     def measure(self, rows: Rows, point: np.ndarray, sums: dict[str, np.ndarray]) -> None:
         """Add the rows' share of the loss and of the Newton system, local divisions eliminated."""
         scored = self.score(rows, point)
-        truth, log_p = indicators(rows.labels), log_softmax(scored.scores)
-        p = np.exp(log_p)
-        errors = scored.weights * (p - truth)
+        log_odds = scored.scores - scored.scores.max(axis=0)
+        p = np.exp(log_odds)
+        total_odds = p.sum(axis=0)
+        p *= 1 / total_odds
+        losses = np.log(total_odds) - log_odds[rows.labels, np.arange(len(rows))]
+        errors = scored.weights * (p - indicators(rows.labels))
         hessian, coupling = _second_derivatives(scored, p)
         local = scored.slots == LOCAL
         term_gradient, offset_gradient = self.split(sums["gradient"])
@@ -179,8 +184,7 @@ class _Objective:
         offset_gradient[scored.slots[~local]] += scored.runs.sum(errors)[~local]
         sums["coupling"][scored.slots[~local]] += coupling[~local]
         sums["hessian"] += hessian - _absorbed_curvature(coupling[local])
-        sums["loss"] -= scored.weights @ log_p[rows.labels, np.arange(len(rows))]
-        sums["loss"] += (scored.offsets[local] ** 2).sum() / 2
+        sums["loss"] += scored.weights @ losses + (scored.offsets[local] ** 2).sum() / 2
 
     def evaluate(self, point: np.ndarray, sums: Mapping[str, np.ndarray]) -> Evaluation:
         """Add the penalty to the tasks' sums."""
@@ -269,13 +273,18 @@ def _best_offsets(
 ) -> np.ndarray:
     """The offsets that minimise the loss of divisions whose rows are all at hand."""
     observed = runs.sum(weights * indicators(labels))
+    odds = np.exp(np.maximum(scores - scores.max(axis=0), _LEAST_LOG_ODDS))
+    odds[np.isneginf(scores)] = 0
+    weighted = weights * odds
+    paired = weighted[_FIRST] * odds[_SECOND]
     offsets = np.zeros((len(runs.keys), N_CLASSES))
     reach = np.inf
     while np.max(reach) > 1e-7:
-        p = softmax(scores + runs.spread(offsets))
-        weighted = weights * p
-        gradient = runs.sum(weighted) - observed + offsets
-        bends = runs.sum(weighted[_FIRST] * p[_SECOND])
+        # Offsets multiply the odds of all rows of a division alike, so they are applied to sums.
+        factors = np.exp(offsets - offsets.max(axis=1, keepdims=True))
+        shares = 1 / np.einsum("cr,cr->r", odds, runs.spread(factors))
+        gradient = factors * runs.sum(weighted * shares) - observed + offsets
+        bends = factors[:, _FIRST] * factors[:, _SECOND] * runs.sum(paired * shares**2)
         curvature = np.einsum("dp,pab->dab", bends, _PAIR_BENDS) + np.eye(N_CLASSES)
         step = np.linalg.solve(curvature, -gradient[:, :, None])[:, :, 0]
         # A Newton step shortened by this factor never raises a softmax loss.

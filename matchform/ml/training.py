@@ -147,8 +147,9 @@ class TrainingSet:
     def divisions(self) -> DataFrame:
         """Each fit's categories: one row per `fit` and `division` among its rows."""
         fits = F.array(*(F.when(F.col(_member_column(fit)), fit) for fit in self.fits))
-        pairs = self._rows.select(F.explode(fits).alias(FIT), "division")
-        return pairs.dropna(subset=FIT).distinct()
+        seen = (F.max(name).alias(name) for name in map(_member_column, self.fits))
+        divisions = self._rows.groupBy("division").agg(*seen)
+        return divisions.select(F.explode(fits).alias(FIT), "division").dropna(subset=FIT)
 
     def _find_shared_divisions(self) -> int:
         """Choose the shared divisions, of which there are boundedly many; return the row count.

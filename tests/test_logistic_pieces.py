@@ -6,6 +6,7 @@ import numpy as np
 from numpy.testing import assert_allclose
 
 from matchform.ml import logistic
+from matchform.ml.arrays import indicators, softmax
 from matchform.ml.training import LOCAL, Block, Rows
 
 
@@ -26,3 +27,15 @@ def test_a_pass_needs_less_memory_than_its_block_and_gives_the_same_sums(monkeyp
     monkeypatch.setattr(logistic, "_PIECE_ROWS", n_rows)
     for name, whole in logistic._measure({0: objective}, columns, {0: point}, block)[0].items():
         assert_allclose(in_pieces[name], whole, rtol=1e-9, atol=1e-7)
+
+
+def test_the_best_offsets_take_the_exponential_of_each_score_once(monkeypatch):
+    random, n_rows, exp, sizes = np.random.default_rng(0), 9_000, np.exp, []
+    runs, labels = logistic._Runs(np.arange(n_rows) // 1_000), random.integers(3, size=n_rows)
+    scores, weights = random.normal([[3], [0], [-2]], size=(3, n_rows)), 1.0 + labels
+    scores[0, 0] = 1e4
+    monkeypatch.setattr(np, "exp", lambda values: sizes.append(values.size) or exp(values))
+    offsets = logistic._best_offsets(runs, labels, scores, weights)
+    assert sum(sizes) < 2 * scores.size
+    errors = softmax(scores + runs.spread(offsets)) - indicators(labels)
+    assert_allclose(runs.sum(weights * errors) + offsets, 0, atol=1e-8)
