@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from matchform.columns import FORM_GAPS, FORM_MEANS, FORM_WINDOW, MATCH_ID, SIDES
 from matchform.functions.outcomes import league_points
 from matchform.functions.scoring import all_of
+from matchform.operators.pruning import split_by_keys
 from matchform.operators.rows import named, stack, where_computed
 from matchform.operators.skew import salted_left_join
 from matchform.operators.timeline import Timeline
+from matchform.sources.scratch import materialize
 
 _RESULT_FIELDS = ("home_team", "away_team", "fthg", "ftag", "ftr")
+# Lookups find the games before them by periods of so many days. It has no effect on any result.
+_PERIOD_DAYS = 14
 
 
 def is_complete() -> Column:
@@ -191,13 +195,22 @@ def form_history(
 
 
 def _history_for(lookups: DataFrame, history: DataFrame) -> DataFrame:
-    """The part of a `form_history` that can matter to rows of `team` and `kickoff`."""
-    spans = lookups.groupBy("team").agg(
-        F.min("kickoff").alias("since"), F.max("kickoff").alias("until")
-    )
-    is_outdated = (F.col("superseded_at") < F.col("since")).eqNullSafe(True)
-    needed = history.join(spans, "team").where((F.col("kickoff") < F.col("until")) & ~is_outdated)
-    return needed.drop("since", "until", "superseded_at")
+    """The part of a `form_history` that can matter to rows of `team` and `kickoff`.
+
+    Most form is superseded by the end of the next period, and then matters only if its team is
+    looked up in one of these two. Finding that out shuffles none of the history.
+    """
+
+    def period(moment: str) -> Column:
+        return F.floor(F.unix_date(F.col(moment).cast("date")) / _PERIOD_DAYS)
+
+    own, any_period = period("kickoff"), F.lit(None).cast("bigint")
+    slots = F.array(*(F.xxhash64("team", each) for each in (own, own - 1, any_period)))
+    wanted = lookups.select(F.explode(slots).alias("_slot"))
+    slot = F.xxhash64("team", F.when(period("superseded_at") <= own + 1, own).otherwise(any_period))
+    lasting = history.where(~F.col("superseded_at").eqNullSafe(F.col("kickoff")))
+    needed, _ = split_by_keys(lasting.withColumn("_slot", slot), wanted, "_slot")
+    return needed.drop("_slot", "superseded_at")
 
 
 def form_as_of(
@@ -209,18 +222,17 @@ def form_as_of(
     """Give rows of `team`, `kickoff` and `is_home` the form from strictly earlier games.
 
     This as-of join sorts lookups into the history, ahead of games with the same kickoff, and so
-    never pairs a lookup with all of a team's games.
+    never pairs a lookup with all of a team's games. It reads `history` once.
     """
     timeline = Timeline(
         key=["team"],
         order=["kickoff", "is_game", -F.col("is_home")],
         identity=list(dict.fromkeys([*history_key, *lookup_key])),
-        census=lookups.select("team").union(history.select("team")),
     )
     merged = lookups.withColumn("is_game", F.lit(False)).unionByName(
         _history_for(lookups, history).withColumn("is_game", F.lit(True)), allowMissingColumns=True
     )
-    filled = timeline.fill_forward(merged, "form")
+    filled = timeline.fill_forward(materialize(merged, "form-lookups"), "form")
     return filled.where(~F.col("is_game")).select(*lookups.columns, "form.*")
 
 
