@@ -1,7 +1,9 @@
 """The rules of the model table, on made-up matches worked out by hand."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +119,12 @@ def test_the_plan_prunes_pushes_down_and_stays_in_the_jvm(spark, sample_dir, cap
     assert plan.count(") Exchange") == 3
     assert "IsNotNull(home_team)" in plan
     assert not any(unwanted in plan for unwanted in ("remarks", "Python", "Broadcast"))
+
+
+def test_fixture_features_store_no_copy_of_the_whole_history(spark, load):
+    matches = load(*(match(n, 7 * n, "A", "B", (1, 0) if n < 200 else None) for n in range(201)))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    assert upcoming_features(matches).select("match_id", "home_gf_roll").collect() == [(200, 1.0)]
+    written = set(shared.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) < 50
