@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -17,6 +18,7 @@ from matchform.session import ship_library
 
 # Array code needs some tens of bytes per character, so this bounds a Python worker's memory.
 SLICE_BYTES = 2**19
+_COMPRESSION_LEVEL = 6
 
 
 def _sizes(values: pa.Array) -> np.ndarray:
@@ -50,7 +52,7 @@ def map_texts(
     """
     spark = docs.sparkSession
     ship_library(spark)
-    shared = spark.sparkContext.broadcast(_Portable(compute))
+    shared = spark.sparkContext.broadcast(Portable(compute))
     added = StructType.fromDDL(columns)
     types = [to_arrow_type(field.dataType) for field in added]
     kept = [
@@ -76,14 +78,21 @@ def map_texts(
     return inputs.mapInArrow(run, schema).toDF(*kept, *added.names)
 
 
-class _Portable:
-    """Unpickles as the function that it wraps, even one defined in a script or a notebook."""
+class Portable:
+    """Unpickles as the function or model that it wraps, even one defined in a script or notebook.
 
-    def __init__(self, function: Callable):
-        self._pickled = cloudpickle.dumps(function)
+    It travels compressed, because Spark keeps several copies of what it collects or broadcasts.
+    """
+
+    def __init__(self, value: object):
+        self._packed = zstandard.compress(cloudpickle.dumps(value), _COMPRESSION_LEVEL)
 
     def __reduce__(self):
-        return cloudpickle.loads, (self._pickled,)
+        return _unpack, (self._packed,)
+
+
+def _unpack(packed: bytes) -> object:
+    return cloudpickle.loads(zstandard.decompress(packed))
 
 
 def _as_arrow(values, kind: pa.DataType) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.columns import SEED
-from matchform.llm.batches import map_texts, slices
+from matchform.llm.batches import Portable, map_texts, slices
 from matchform.llm.texts import valid_text
 from matchform.operators.pruning import split_by_keys
 from matchform.operators.rows import small_table
@@ -91,11 +91,11 @@ def fit_classifier(
     class's side, and with no label at all on the side of the `usual` one.
     """
     known = materialize(_known_labels(docs, labels, label), "labels")
-    sample = _draw_sample(docs, known, bound)
+    ids, sample = _draw_sample(docs, known, bound)
     model, cases = _fit_folds(sample, learn)
     if known.count() > len(cases):
-        others = known.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
-        cases = np.vstack([cases, _margin_counts(docs, others, model)])
+        others = known.join(F.broadcast(ids), "doc_id", "left_anti")
+        cases = np.vstack([cases, _margin_counts(docs, materialize(others, "labels"), model)])
     return TextClassifier(model, *fit_sigmoid(*(cases if len(cases) else np.c_[0, usual, 1]).T))
 
 
@@ -114,8 +114,13 @@ def _known_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
 
 
-def _draw_sample(docs: DataFrame, known: DataFrame, bound: SampleBound) -> DataFrame:
-    """The ids are drawn first and broadcast, so no other text leaves the task that reads it."""
+def _draw_sample(
+    docs: DataFrame, known: DataFrame, bound: SampleBound
+) -> tuple[DataFrame, DataFrame]:
+    """The sample's ids, and its labelled texts.
+
+    The ids are drawn first and broadcast, so no other text leaves the task that reads it.
+    """
     zeros, ones = (
         sample_exact(known.where(F.col("label") == value), bound.rows, key=["doc_id"])
         for value in (0, 1)
@@ -128,9 +133,9 @@ def _draw_sample(docs: DataFrame, known: DataFrame, bound: SampleBound) -> DataF
         if size <= room[label]:
             room[label] -= size
             chosen.append([doc_id])
-    ids = small_table(docs.sparkSession, chosen, "doc_id bigint")
+    ids = materialize(small_table(docs.sparkSession, chosen, "doc_id bigint").coalesce(1), "ids")
     sample = drawn.join(F.broadcast(ids), "doc_id").groupBy("doc_id", "label")
-    return sample.agg(F.min("text").alias("text"))
+    return ids, sample.agg(F.min("text").alias("text"))
 
 
 def _fit_folds(sample: DataFrame, learn: Learner) -> tuple[Model, np.ndarray]:
@@ -143,7 +148,7 @@ def _fit_folds(sample: DataFrame, learn: Learner) -> tuple[Model, np.ndarray]:
         if received := list(batches):
             examples = pa.Table.from_batches(received).sort_by("doc_id")
             left_out = examples["left_out"][0].as_py()
-            result = cloudpickle.dumps(_fit_without(left_out, examples, learn))
+            result = cloudpickle.dumps(Portable(_fit_without(left_out, examples, learn)))
             # The worker lives on, and Arrow would keep what the fit has freed.
             pa.default_memory_pool().release_unused()
             yield pa.record_batch({"left_out": [left_out], "result": [result]})

@@ -51,3 +51,10 @@ def test_a_few_keys_reach_the_scan(spark, tmp_path, configure, capsys, limit, pl
     found = pruning.rows_with_keys(stored, spark.range(98, 101), "id")
     found.explain("formatted")
     assert plan_part in capsys.readouterr().out and sorted(found.collect()) == [(98,), (99,)]
+
+
+def test_a_lookup_gathers_each_keys_salts_where_it_meets_the_table(spark, shuffled_joins):
+    rows = spark.range(100).withColumn("k", F.col("id") % 7)
+    joined = skew.lookup(rows, spark.range(7).selectExpr("id + 1 AS k"), ["k"], spread_by="id")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 4
+    assert sorted(row.id for row in joined.collect()) == [n for n in range(100) if n % 7]
